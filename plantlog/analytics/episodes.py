@@ -28,13 +28,13 @@ def run_state_intervals(readings: DataFrame) -> DataFrame:
     logged = readings.where((F.col("parameter_name") == "run_state") & F.col("value").isin(*RUN_STATES))
     samples = logged.where(F.isnotnull("ts")).groupBy(*MACHINE, "ts")
     samples = samples.agg(F.max(F.array_position(states, F.col("value")).cast("int")).alias("state"))
-    successor = F.when(F.col("following.ts") - F.col("last_ts") <= F.lit(MAX_GAP), F.col("following"))
-    return find_runs(samples, MACHINE, F.col("state")).select(
+    is_followed = F.col("following.ts") - F.col("last_ts") <= F.lit(MAX_GAP)
+    return find_runs(samples, MACHINE, F.element_at(states, F.col("state"))).select(
         *MACHINE,
         F.col("first_ts").alias("start_ts"),
-        F.coalesce(successor["ts"], "last_ts").alias("end_ts"),
-        F.element_at(states, F.col("label")).alias("run_state"),
-        F.element_at(states, successor["label"]).alias("next_state"),
+        F.when(is_followed, F.col("following.ts")).otherwise(F.col("last_ts")).alias("end_ts"),
+        F.col("label").alias("run_state"),
+        F.when(is_followed, F.col("following.label")).alias("next_state"),
         F.col("point_count").alias("sample_count"),
     )
 
