@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def sensor_segments(
 
 def _segments(slots: pa.Table, min_slots: int, penalty: float) -> pa.Table:
     size, mean, variance = (slots[name].to_numpy() for name in ("size", "mean", "variance"))
-    edges = _edges(mean, variance, min_slots, penalty * np.log(len(mean)))
+    edges = _edges(*_without_spikes(mean, variance), min_slots, penalty * np.log(len(mean)))
     starts, lengths = edges[:-1], np.diff(edges)
     count = np.add.reduceat(size, starts)
     level = np.add.reduceat(size * mean, starts) / count
@@ -76,6 +77,15 @@ def _segments(slots: pa.Table, min_slots: int, penalty: float) -> pa.Table:
     )
 
 
+def _without_spikes(mean: np.ndarray, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level out each slot that is four times as far off as any slot near it: one spike is no change."""
+    level = np.sort(sliding_window_view(np.pad(mean, 2, "reflect"), 5))[:, 2]
+    unrest = sliding_window_view(np.pad(np.square(mean - level) + variance, 4), 9)
+    usual = np.maximum(unrest[:, :4].max(axis=1), unrest[:, 5:].max(axis=1))
+    is_spike = unrest[:, 4] > 16 * usual
+    return np.where(is_spike, level, mean), np.where(is_spike, usual, variance)
+
+
 def _edges(mean: np.ndarray, variance: np.ndarray, min_slots: int, min_gain: float) -> np.ndarray:
     """Binary segmentation under a normal model with free mean and variance (Scott and Knott, 1974)."""
     edges, waiting = [0, len(mean)], [(0, len(mean))]

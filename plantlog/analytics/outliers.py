@@ -1,18 +1,21 @@
 """Telling spikes from the ordinary behaviour of a sensor."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegerType
 
-from plantlog.analytics.points import in_block, sensor_points, with_margins
+from plantlog.analytics.points import sensor_points, with_margins
 from plantlog.functions.numbers import sample_stddev
-from plantlog.schemas import SENSOR
+from plantlog.schemas import DOUBLE, SENSOR, SENSORS, TIME, schema_of
 from plantlog.scratch import materialize
 from plantlog.session import ship_with_tasks
 
@@ -21,6 +24,9 @@ ship_with_tasks(__name__)
 # A sensor with at most this many readings is clipped in one go inside a task.
 ROWS_IN_MEMORY = 1_000_000
 
+_OUTLIERS = schema_of(
+    SENSORS, ts=TIME, value_numeric=DOUBLE, history_count=IntegerType(), history_mean=DOUBLE, z_score=DOUBLE
+)
 _BASELINE = {
     "point_count": pa.int64(),
     "kept_count": pa.int64(),
@@ -41,33 +47,50 @@ def rolling_outliers(
     """Points more than `threshold` standard deviations from the mean of their sensor's recent points.
 
     The default lies just above 4 so that quantized values exactly on that limit are not flagged.
+    Spark's sliding frames aggregate anew for every row, which is ten times slower than numpy here.
     """
-    ordered, steps = in_block(SENSOR), range(1, history_points + 1)
+    block = ["block", *SENSOR]
     points = with_margins(sensor_points(readings), before=history_span)
-    # One column per earlier point keeps the arithmetic in generated code; an array would be interpreted.
-    oldest = F.col("ts") - F.lit(history_span)
-    lagged = points.withColumns(
-        {
-            f"back_{step}": F.when(F.lag("ts", step).over(ordered) >= oldest, F.lag("number", step).over(ordered))
-            for step in steps
-        }
-    )
-    history = [f"back_{step}" for step in steps]
-
-    def total(term: str) -> Column:
-        return F.expr(" + ".join(f"coalesce({term.format(name)}, 0)" for name in history))
-
-    scored = (
-        lagged.where(F.col("is_own") & F.isnotnull(history[min_history - 1]))
-        .where(F.least(*history) < F.greatest(*history))
-        .withColumn("history_count", total("int({} IS NOT NULL)"))
-        .withColumn("history_mean", total("{}") / F.col("history_count"))
-        .withColumn("variance", total("({0} - history_mean) * ({0} - history_mean)") / (F.col("history_count") - 1))
-        .withColumn("z_score", F.try_divide(F.col("number") - F.col("history_mean"), F.sqrt("variance")))
-    )
-    # As a filter, the test would be pushed down with the mean written out again in each of its terms.
-    result = F.struct(F.col("number").alias("value_numeric"), "history_count", "history_mean", "z_score")
-    return scored.select(*SENSOR, "ts", F.inline(F.when(F.abs("z_score") > threshold, F.array(result))))
+    test = _RollingTest(threshold, history_points, history_span, min_history)
+    return points.repartition(*block).sortWithinPartitions(*block, "ts").mapInArrow(test, _OUTLIERS)
+
+
+@dataclass(frozen=True)
+class _RollingTest:
+    """Scores sorted points batch by batch, carrying over just enough of them to serve as history."""
+
+    threshold: float
+    history_points: int
+    history_span: timedelta
+    min_history: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            points = pa.concat_batches([*carried, batch])
+            yield self._outliers(points, first=len(points) - len(batch))
+            carried = [points[-self.history_points :]]
+
+    def _outliers(self, points: pa.RecordBatch, first: int) -> pa.RecordBatch:
+        ts, numbers, is_own = (np.asarray(points[name]) for name in ("ts", "number", "is_own"))
+        changes = reduce(pc.or_, (pc.not_equal(points[key][1:], points[key][:-1]) for key in ("block", *SENSOR)))
+        block_start = np.maximum.accumulate(np.arange(len(points)) * np.r_[False, changes])
+
+        rows = first + np.flatnonzero(is_own[first:])
+        oldest = ts[rows] - np.timedelta64(self.history_span)
+        earlier = rows - np.arange(1, self.history_points + 1)[:, None]
+        counts = (earlier >= block_start[rows]) & (ts.take(earlier, mode="clip") >= oldest)
+        history, size = numbers.take(earlier, mode="clip"), counts.sum(axis=0)
+        # Measured from its latest point, a history of equal numbers has a spread of exactly zero.
+        offsets = np.where(counts, history - history[0], 0.0)
+        with np.errstate(all="ignore"):
+            shift = offsets.sum(axis=0) / size
+            spread = np.sqrt(np.square((offsets - shift) * counts).sum(axis=0) / (size - 1))
+            score = (numbers[rows] - history[0] - shift) / spread
+        flagged = (size >= self.min_history) & (spread > 0) & (np.abs(score) > self.threshold)
+        found = points.take(rows[flagged]).select([*SENSOR, "ts", "number"])
+        measures = (size.astype(np.int32), history[0] + shift, score)
+        return pa.record_batch([*found.columns, *(measure[flagged] for measure in measures)], names=_OUTLIERS.names)
 
 
 def clipped_baselines(

@@ -55,7 +55,7 @@ def with_block(points: DataFrame) -> DataFrame:
 
 
 def in_block(series: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*series, "block").orderBy("ts")
+    return Window.partitionBy("block", *series).orderBy("ts")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -71,9 +71,11 @@ def with_margins(points: DataFrame, before: timedelta = NO_TIME, after: timedelt
 
     A window over `in_block` is then exact up to those distances. Keep `is_own` rows afterwards.
     """
-    ts = F.col("ts")
-    blocks = F.sequence(slot_number(ts - F.lit(after), BLOCK), slot_number(ts + F.lit(before), BLOCK))
-    return points.withColumn("block", F.explode(blocks)).withColumn("is_own", F.col("block") == slot_number(ts, BLOCK))
+    ts, home = F.col("ts"), F.col("home")
+    first = slot_number(ts - F.lit(after), BLOCK) if after else home
+    last = slot_number(ts + F.lit(before), BLOCK) if before else home
+    copies = points.withColumn("home", slot_number(ts, BLOCK)).withColumn("block", F.explode(F.sequence(first, last)))
+    return copies.withColumn("is_own", F.col("block") == home).drop("home")
 
 
 def with_previous_time(times: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -110,9 +112,17 @@ def find_runs(
         (F.col("ts") if opens is None else F.when(opens, F.col("ts"))).alias("opens_at"),
         (F.lit(0) if peak is None else peak).alias("peak"),
     )
+    linked = marked.withColumns(
+        {
+            "continues": _continues("ts", "ts", ordered),
+            "stands_alone": (F.lag("label").over(ordered) != F.col("label"))
+            & (F.lead("label").over(ordered) != F.col("label")),
+        }
+    )
+    if min_points > 1:
+        linked = linked.where("stands_alone IS NOT TRUE")
     pieces = (
-        marked.withColumn("continues", _continues("ts", "ts", ordered))
-        .withColumn("piece_ts", _start_of_stretch("ts", ordered))
+        linked.withColumn("piece_ts", _start_of_stretch("ts", ordered))
         .withColumn("is_open", F.max("opens_at").over(so_far(ordered)) >= F.col("piece_ts"))
         .groupBy(*series, "block", "piece_ts", "label")
         .agg(
@@ -133,7 +143,7 @@ def _stitch(pieces: DataFrame, series: Sequence[str], min_points: int) -> DataFr
     Only the first and last piece of a block can be cut, so only those meet in one lane per series.
     """
     start = F.struct(F.col("piece_ts").alias("ts"), "label")
-    by_block = Window.partitionBy(*series, "block").orderBy("piece_ts")
+    by_block = Window.partitionBy("block", *series).orderBy("piece_ts")
     by_lane = Window.partitionBy(*series, "lane").orderBy("piece_ts")
     opened_earlier = F.max("opens_at").over(before_now(by_lane)) >= F.col("run_ts")
     return (

@@ -20,6 +20,7 @@ from plantlog.analytics.points import (
 )
 from plantlog.functions.times import HOUR, slot_number, slot_start, to_seconds
 from plantlog.schemas import MACHINE, SENSOR
+from plantlog.scratch import checkpoint
 
 _TICK = timedelta(microseconds=1)
 
@@ -87,15 +88,10 @@ def interpolate_missing(readings: DataFrame) -> DataFrame:
     """
     point = F.when(F.isnotnull("number"), F.struct("ts", "number"))
     samples = with_block(sensor_samples(readings)).withColumn("point", point)
-    forwards, backwards = in_block(SENSOR), Window.partitionBy(*SENSOR, "block").orderBy(F.desc("ts"))
-    near = samples.withColumns(
-        {
-            "earlier": F.last("point", ignorenulls=True).over(before_now(forwards)),
-            "later": F.last("point", ignorenulls=True).over(before_now(backwards)),
-        }
-    )
+    sides = {"earlier": "lag(point) IGNORE NULLS", "later": "lead(point) IGNORE NULLS"}
+    near = samples.withColumns({name: F.expr(nearest).over(in_block(SENSOR)) for name, nearest in sides.items()})
     # Besides the holes, only each block's first and last point are needed from here on.
-    near = near.where(F.isnull("point") | F.isnull("earlier") | F.isnull("later"))
+    near = checkpoint(near.where(F.isnull("point") | F.isnull("earlier") | F.isnull("later")))
 
     blocks = near.groupBy(*SENSOR, "block").agg(F.min("point").alias("first"), F.max("point").alias("last"))
     series = Window.partitionBy(*SENSOR)

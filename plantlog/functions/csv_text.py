@@ -13,7 +13,9 @@ MISSING_VALUES = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_OTHER_LINE_END = r"\r\n?|[\x0B\f\x1C-\x1E\x85\u2028\u2029]"
+# Everything besides LF that ends a line.
+LINE_ENDS = ("\r\n", "\r", "\v", "\f", "\x1c", "\x1d", "\x1e", "\x85", "\u2028", "\u2029")
+
 _TRAILING_COMMAS = r",(?<!,,),*+(?=\n|\z)"
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
@@ -25,7 +27,11 @@ _RECORD = rf"(?<![^\n])(?=[ \t]*+[^\n]){_CELL}(?:,{_CELL})*+"
 
 
 def normalize_line_ends(text: Column) -> Column:
-    return F.regexp_replace(text, _OTHER_LINE_END, "\n")
+    """Ten plain replacements take half the time of one regular expression."""
+    line_feed = F.lit("\n")
+    for line_end in LINE_ENDS:
+        text = F.replace(text, F.lit(line_end), line_feed)
+    return text
 
 
 def count_lines(text: Column) -> Column:
@@ -54,6 +60,10 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
+def first_cell(record: Column) -> Column:
+    return F.when(record.startswith('"'), F.regexp_extract(record, _CELL, 0)).otherwise(F.substring_index(record, ",", 1))
+
+
 def count_cells(record: Column) -> Column:
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     return F.when(record.contains('"'), F.size(split_cells(record))).otherwise(commas + 1)

@@ -5,28 +5,29 @@ only to keep the first few. Instead the readings are first counted per time slot
 each request learns the few slots that hold its first `row_limit` readings, and meets only those.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.functions.times import HOUR, MINUTE, slot_number
-from plantlog.operators.ledger import LEDGER_KEY, tag_events
+from plantlog.functions.times import HOUR, floor_time, slot_number, to_seconds
+from plantlog.operators.ledger import LEDGER_KEY
 from plantlog.operators.selection import DEFAULT_LIMIT, METADATA, READING_ORDER, reading_order, with_numeric_value
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 
-# Slots are narrowed step by step while some request would meet more than `SPARE_ROWS` readings
-# that it does not need. This affects only the cost, never the result.
-SLOT_WIDTHS = (HOUR, MINUTE, timedelta(seconds=1))
-SPARE_ROWS = 20_000
+# A slot is an hour of one machine, cut into equal parts if it holds more readings than this.
+# The number affects only the cost, never the result.
+ROWS_PER_SLOT = 4000
+
+# Readings without a time sort last, so they share an hour after all others.
+_UNTIMED = 2**62
 
-# Readings without a time sort last, so they share a slot after all others.
-_UNTIMED_SLOT = 2**62
+_HOUR = [*MACHINE, "hour"]
+_SLOT = [*_HOUR, "part"]
+_SELECTOR = ["event", "choice"]
 
 
 def answer_requests(
-    requests: DataFrame, readings: DataFrame, ledger: DataFrame, spare_rows: int = SPARE_ROWS
+    requests: DataFrame, readings: DataFrame, ledger: DataFrame, rows_per_slot: int = ROWS_PER_SLOT
 ) -> DataFrame:
     """For each request its first `row_limit` readings in time order, numbered in `row_no`.
 
@@ -34,14 +35,21 @@ def answer_requests(
     `start_time`, `end_time`, `event`, `sensor_names` and `row_limit`.
     """
     requests = _with_defaults(requests)
-    for width in SLOT_WIDTHS:
-        readings = readings.withColumn("slot", F.coalesce(slot_number(F.col("ts"), width), F.lit(_UNTIMED_SLOT)))
-        slots = materialize(_needed_slots(requests, _tallies(readings, ledger, requests)), "slots")
-        if width == SLOT_WIDTHS[-1] or slots.where(F.col("spare") > spare_rows).isEmpty():
-            break
-        readings = readings.join(slots.select(*MACHINE, "slot").distinct(), [*MACHINE, "slot"], "left_semi")
-
-    matches = _matching_readings(requests.join(slots.select("request_id", "slot"), "request_id"), readings, ledger)
+    readings = readings.withColumn("hour", F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED)))
+    crowded = materialize(_crowded_hours(readings, rows_per_slot), "crowded-hours")
+    is_crowded = not crowded.isEmpty()
+    readings = _with_parts(readings, crowded) if is_crowded else readings.withColumn("part", F.lit(0))
+    tallies = materialize(_tallies(readings, ledger, requests), "tallies")
+
+    choices = _with_choices(requests)
+    if is_crowded:
+        # Narrowing down to hours first keeps a request from meeting every slot of a busy machine.
+        hours = _needed(choices.join(_sum_tallies(tallies, _HOUR), [*MACHINE, *_SELECTOR]), _HOUR)
+        choices = choices.join(hours.select("request_id", "hour"), "request_id")
+    slots = _needed(choices.join(tallies, [*(_HOUR if is_crowded else MACHINE), *_SELECTOR]), _SLOT)
+
+    targets = materialize(_with_sensors(requests.join(slots.drop(*MACHINE), "request_id"), tallies), "targets")
+    matches = _matching_readings(targets, readings, ledger)
     taken = _numbered(matches).where(F.col("row_no") <= F.col("row_limit"))
     return with_numeric_value(taken).select(
         "request_id", "row_no", "ts", "parameter_id", "parameter_name", "unit", "value_numeric"
@@ -85,61 +93,88 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
     ).where(F.col("row_limit") > 0)
 
 
+def _with_choices(requests: DataFrame) -> DataFrame:
+    """One row per listed sensor, as a `choice` of one name; the empty choice stands for all names."""
+    listed = F.transform("sensor_names", lambda name: F.array(name))
+    return requests.withColumn("choice", F.explode(F.coalesce(listed, F.array(F.array()))))
+
+
+def _crowded_hours(readings: DataFrame, rows_per_slot: int) -> DataFrame:
+    hours = readings.where(F.isnotnull("ts")).groupBy(*_HOUR)
+    return hours.agg(F.ceil(F.count("*") / rows_per_slot).alias("parts")).where(F.col("parts") > 1)
+
+
+def _with_parts(readings: DataFrame, crowded: DataFrame) -> DataFrame:
+    elapsed = to_seconds(F.col("ts") - floor_time(F.col("ts"), HOUR)) / HOUR.total_seconds()
+    part = F.when(F.isnotnull("parts"), F.floor(elapsed * F.col("parts"))).otherwise(0)
+    return readings.join(crowded, _HOUR, "left").withColumn("part", part)
+
+
 def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """Readings per machine and slot, for each event and name and for "any event" and "any name".
+    """Readings per slot for each requested event and each name, and for "any event" and "any name".
 
-    However many files and rows a machine has, a request meets one tally per slot and listed name.
+    However many files and rows a slot has, a request meets one tally in it per listed name.
     """
-    per_file = readings.groupBy(*MACHINE, "slot", "source_file", "parameter_name").agg(
+    per_file = readings.groupBy(*_SLOT, "source_file", "parameter_name").agg(
         F.count("*").alias("size"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    asked = ledger.where(F.col("event") != "").join(requests.select("event").distinct(), "event", "left_semi")
-    per_event = per_file.withColumn("event", F.lit("")).unionByName(tag_events(per_file, asked, "inner"))
-    choices = per_event.withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
-    return choices.groupBy(*MACHINE, "event", "choice", "slot").agg(
+    asked = ledger.where(F.col("event") != "").join(requests, "event", "left_semi")
+    events = asked.groupBy("source_file").agg(F.collect_list("event").alias("events"))
+    selectable = (
+        per_file.join(events, "source_file", "left")
+        .withColumn("event", F.explode(F.array_append(F.coalesce("events", F.array()), "")))
+        .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
+    )
+    return _sum_tallies(selectable, _SLOT)
+
+
+def _sum_tallies(tallies: DataFrame, period: list[str]) -> DataFrame:
+    return tallies.groupBy(*period, *_SELECTOR).agg(
         F.sum("size").alias("size"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
 
 
-def _needed_slots(requests: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The slots up to the one in which a request is certain to reach its limit."""
-    listed = F.transform("sensor_names", lambda name: F.array(name))
-    choices = requests.withColumn("choice", F.explode(F.coalesce(listed, F.array(F.array()))))
-    wholly_inside = _in_bounds(at_least="first_ts", at_most="last_ts")
-    slots = (
-        choices.join(tallies, [*MACHINE, "event", "choice"])
-        .where(_in_bounds(at_least="last_ts", at_most="first_ts"))
-        .groupBy("request_id", *MACHINE, "row_limit", "slot")
-        .agg(F.sum("size").alias("possible"), F.sum(F.when(wholly_inside, F.col("size")).otherwise(0)).alias("certain"))
+def _needed(tallied_requests: DataFrame, period: list[str]) -> DataFrame:
+    """Each request's periods with readings, up to the one in which it is certain to reach its limit."""
+    certain = F.when(_in_bounds(at_least="first_ts", at_most="last_ts"), F.col("size")).otherwise(0)
+    earlier = Window.partitionBy("request_id").orderBy(*period).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tallied_requests.where(_in_bounds(at_least="last_ts", at_most="first_ts"))
+        .groupBy("request_id", "row_limit", *period)
+        .agg(F.sum(certain).alias("certain"))
+        .withColumn("reached", F.coalesce(F.sum("certain").over(earlier), F.lit(0)))
+        .where(F.col("reached") < F.col("row_limit"))
+        .select("request_id", *period)
     )
-    so_far = Window.partitionBy("request_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    wanted = F.col("row_limit") - (F.sum("certain").over(so_far) - F.col("certain"))
-    spare = F.col("possible") - F.least("wanted", "certain")
-    needed = slots.withColumn("wanted", wanted).where(F.col("wanted") > 0)
-    return needed.select("request_id", *MACHINE, "slot", spare.alias("spare"))
 
 
 def _in_bounds(at_least: str, at_most: str) -> Column:
     return F.expr(f"(start_time IS NULL OR {at_least} >= start_time) AND (end_time IS NULL OR {at_most} <= end_time)")
 
 
-def _matching_readings(slotted_requests: DataFrame, readings: DataFrame, ledger: DataFrame) -> DataFrame:
+def _with_sensors(slotted_requests: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One row per wanted name in the slot, so a request for a slow sensor never meets a fast one."""
+    present = tallies.select(*_SLOT, "event", F.explode("choice").alias("parameter_name"))
     is_listed = F.isnull("sensor_names") | F.array_contains("sensor_names", F.col("parameter_name"))
+    return slotted_requests.join(present, [*_SLOT, "event"]).where(is_listed).drop("sensor_names")
+
+
+def _matching_readings(targets: DataFrame, readings: DataFrame, ledger: DataFrame) -> DataFrame:
     marks = ledger.select(*LEDGER_KEY, F.lit(True).alias("marked"))
     return (
-        readings.join(slotted_requests, [*MACHINE, "slot"])
-        .where(is_listed & _in_bounds("ts", "ts"))
+        readings.join(targets, [*_SLOT, "parameter_name"])
+        .where(_in_bounds("ts", "ts"))
         .join(marks, LEDGER_KEY, "left")
         .where((F.col("event") == "") | F.col("marked"))
-        .select("request_id", "row_limit", "slot", *READING_ORDER)
+        .select("request_id", "row_limit", "hour", "part", *READING_ORDER)
     )
 
 
 def _numbered(matches: DataFrame) -> DataFrame:
     """Number rows per slot and add the sizes of earlier slots, so no request is sorted in one task."""
-    key = ["request_id", "slot"]
+    key = ["request_id", "hour", "part"]
     in_slot = F.row_number().over(Window.partitionBy(*key).orderBy(*reading_order()))
     ranked = materialize(matches.withColumn("place", in_slot).where(F.col("place") <= F.col("row_limit")), "matches")
-    so_far = Window.partitionBy("request_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("request_id").orderBy("hour", "part").rowsBetween(Window.unboundedPreceding, 0)
     offsets = ranked.groupBy(*key).count().select(*key, (F.sum("count").over(so_far) - F.col("count")).alias("offset"))
     return ranked.join(offsets, key).withColumn("row_no", F.col("offset") + F.col("place"))

@@ -18,33 +18,38 @@ PARAMETER = ["prefix", "parameter_id"]
 def first_file_wins(readings: DataFrame) -> DataFrame:
     """The rows of the owning files among converted `readings`, with `prefix` in front."""
     rows = with_prefix(readings)
-    claims = with_prefix(readings.select("source_file", "parameter_id").distinct())
-    owners = claims.groupBy(*PARAMETER).agg(F.min("source_file").alias("source_file"))
+    owners = rows.groupBy(*PARAMETER).agg(F.min("source_file").alias("source_file"))
     return rows.join(owners, ["source_file", "parameter_id"], "left_semi").select(rows.columns)
 
 
-def keep_owned_columns(logs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Parsed `logs` without the columns that another file owns.
+def stored_holders(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    """For the sets of `logs`, each `holder` file from which a parameter is already stored."""
+    held = with_prefix(stored.select("source_file", "parameter_id").distinct())
+    related = held.join(with_prefix(logs).select("prefix"), "prefix", "left_semi")
+    return related.withColumnRenamed("source_file", "holder")
+
 
-    This looks at headers only, so lost columns are never unpivoted. A parameter that the `stored`
-    readings hold from another file of the set stays with that file, even if a newcomer sorts first.
+def owned_parameters(logs: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+    """The `owned_ids` of each `owner` among parsed `logs`, judged by their headers alone.
+
+    A parameter stays with its holder even if a newcomer sorts first. `is_stored` says that the
+    owner already holds one of its ids, so some of its readings may be in the store.
     """
     with_rows = logs.where(F.col("reading_count") > 0)
     claims = with_prefix(with_rows.select(*FILE, F.explode(kept_columns()["parameter_id"]).alias("parameter_id")))
-    if stored is not None:
-        claims = _not_held_by_others(claims, stored)
-    owners = claims.groupBy(*PARAMETER).agg(F.min(F.struct(*FILE)).alias("owner"))
-    owned = owners.groupBy("owner").agg(F.collect_list("parameter_id").alias("owned_ids"))
-    columns = F.filter("columns", lambda column: F.array_contains("owned_ids", column["parameter_id"]))
-    owning = with_rows.withColumn("owner", F.struct(*FILE)).join(owned, "owner")
-    return owning.withColumn("columns", columns).select(logs.columns)
+    is_stored = F.lit(False)
+    if holders is not None:
+        held = holders.groupBy(*PARAMETER).agg(F.min("holder").alias("holder"), F.count("*").alias("holders"))
+        claims = claims.join(held, PARAMETER, "left").where("holder IS NULL OR (holder = source_file AND holders = 1)")
+        is_stored = F.isnotnull("holder")
+    owners = claims.groupBy(*PARAMETER).agg(F.min(F.struct(*FILE)).alias("owner"), F.max(is_stored).alias("is_stored"))
+    return owners.groupBy("owner").agg(
+        F.collect_list("parameter_id").alias("owned_ids"), F.max("is_stored").alias("is_stored")
+    )
 
 
-def _not_held_by_others(claims: DataFrame, stored: DataFrame) -> DataFrame:
-    held = with_prefix(stored.select("source_file", "parameter_id").distinct())
-    holders = held.groupBy(*PARAMETER).agg(
-        F.min("source_file").alias("first_holder"), F.max("source_file").alias("last_holder")
-    )
-    claimant = F.col("source_file")
-    sole_holder = (F.col("first_holder") == claimant) & (F.col("last_holder") == claimant)
-    return claims.join(holders, PARAMETER, "left").where(F.isnull("first_holder") | sole_holder).select(claims.columns)
+def keep_owned_columns(logs: DataFrame, owned: DataFrame) -> DataFrame:
+    """Parsed `logs` without the columns that other files own, which are thus never unpivoted."""
+    columns = F.filter("columns", lambda column: F.array_contains("owned_ids", column["parameter_id"]))
+    owning = logs.withColumn("owner", F.struct(*FILE)).join(owned, "owner")
+    return owning.withColumn("columns", columns).drop("owner", "owned_ids")

@@ -14,6 +14,9 @@ from plantlog.schemas import FILE, MACHINE, READINGS
 
 HEADER_FIELDS = ("parameter_id", "parameter_name", "unit")
 
+# The columns that tie a reading to the file it came from.
+ORIGIN = (*FILE, "sensor_type", *MACHINE, "file_date")
+
 # Label of an empty header cell, by column and header record. It keeps blank ids apart.
 BLANK_HEADER = "Unnamed: %d_level_%d"
 
@@ -31,11 +34,12 @@ def clean_texts(contents: DataFrame) -> DataFrame:
     )
 
 
-def parse_logs(contents: DataFrame) -> DataFrame:
-    """One row per decoded file, with its `columns`, its data `records` and its `reading_count`.
+def parse_logs(contents: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+    """One row per decoded file: its `ORIGIN`, `columns`, data `records`, their `times` and a summary.
 
-    A misshapen file is rejected whole: like one that failed earlier, it has a `stage` and a
-    `reason` but neither columns nor records.
+    The summary is the `reading_count` and `may_repeat`, which is false if no two of the readings
+    can be equal. A misshapen file is rejected whole: like one that failed earlier, it has a `stage`
+    and a `reason` but neither columns nor records.
     """
     records, depth = F.col("records"), len(HEADER_FIELDS)
     split = clean_texts(contents).select(
@@ -53,9 +57,24 @@ def parse_logs(contents: DataFrame) -> DataFrame:
         F.when(sound, F.transform(F.arrays_zip(*header_cells), _label_blanks)).alias("columns"),
         F.when(sound, F.slice(records, depth + 1, F.size(records))).alias("records"),
     )
-    reading_count = F.array_size(records).cast("long") * F.array_size(kept_columns())
-    return headed.withColumn("columns", _classify_columns(F.col("columns"))).withColumn(
-        "reading_count", F.coalesce(reading_count, F.lit(0))
+    fields = name_fields(F.col("source_file"))
+    described = headed.withColumns(
+        {
+            **{name: fields[name] for name in ("sensor_type", *MACHINE)},
+            "file_date": fields["start_time"].cast("date"),
+            "columns": _classify_columns(F.col("columns")),
+            "times": F.transform(
+                F.transform(records, csv_text.first_cell),
+                lambda cell: parse_log_time(csv_text.unquote(cell), timestamp_format),
+            ),
+        }
+    )
+    headers = F.transform(kept_columns(), lambda column: column.dropFields("column_no"))
+    return described.withColumns(
+        {
+            "reading_count": F.coalesce(F.array_size(records).cast("long") * F.array_size(headers), F.lit(0)),
+            "may_repeat": _has_repeats(F.col("times")) | _has_repeats(headers),
+        }
     )
 
 
@@ -80,19 +99,27 @@ def data_rows(logs: DataFrame) -> DataFrame:
     return values.select(*FILE, row_no.alias("row_no"), F.concat("cells", padding).alias("cells"))
 
 
-def unpivot_readings(logs: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+def split_logs(logs: DataFrame, records_per_piece: int = 32) -> DataFrame:
+    """Cut parsed logs into pieces of similar size, so that a huge one can be unpivoted by many tasks."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(records_per_piece))
+
+    def piece(start: Column) -> Column:
+        return F.struct(*(F.slice(name, start, records_per_piece).alias(name) for name in ("records", "times")))
+
+    return logs.select(*ORIGIN, "columns", F.inline(F.transform(starts, piece)))
+
+
+def unpivot_readings(logs: DataFrame) -> DataFrame:
     """One reading per data record and kept column, with `source_zip` after the stored columns.
 
     Missing values and unreadable times become null, and their rows stay.
     """
-    lineage = (*FILE, "sensor_type", *MACHINE, "file_date")
-    fields = name_fields(F.col("source_file"))
-    files = logs.withColumns({**fields, "file_date": fields["start_time"].cast("date"), "columns": kept_columns()})
-    records = files.select(*lineage, "columns", F.explode(_unless_rejected("records")).alias("record"))
-    timed = records.withColumn("cells", csv_text.split_cells(F.col("record"))).withColumn(
-        "ts", parse_log_time(csv_text.unquote(F.get("cells", 0)), timestamp_format)
+    records = logs.withColumn("columns", kept_columns()).select(
+        *ORIGIN, "columns", F.inline(F.arrays_zip("times", "records")).alias("ts", "record")
+    )
+    cells = records.withColumn("cells", csv_text.split_cells(F.col("record"))).select(
+        *ORIGIN, "ts", "cells", F.inline(_unless_rejected("columns"))
     )
-    cells = timed.select(*lineage, "ts", "cells", F.inline(_unless_rejected("columns")))
     value = csv_text.cell_value(F.get("cells", F.col("column_no")))
     return cells.withColumn("value", value).select(*READINGS.names, "source_zip")
 
@@ -102,6 +129,10 @@ def _unless_rejected(array: str) -> Column:
     return F.when(F.isnotnull(array), F.col(array))
 
 
+def _has_repeats(array: Column) -> Column:
+    return F.array_size(F.array_distinct(array)) < F.array_size(array)
+
+
 def _shape_fault(records: Column, widths: Column) -> Column:
     depth, width = len(HEADER_FIELDS), F.get(widths, 0)
     return (

@@ -29,8 +29,6 @@ def reading_order() -> list[Column]:
 
 
 def filter_machine(readings: DataFrame, plant_code: str, machine_no: str) -> DataFrame:
-    if not isinstance(machine_no, str):
-        raise TypeError("machine_no must be text: '007' and '7' are different machines")
     return readings.where((F.col("plant_code") == plant_code) & (F.col("machine_no") == machine_no))
 
 
@@ -106,12 +104,12 @@ def wide_cells(wide: DataFrame) -> DataFrame:
 
 
 def pivot_fleet(readings: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per machine and time. A cell with several readings is null and counts in `clashes`."""
+    """One row per machine and time. A cell with several readings is null and named in `clashing`."""
     rows = with_numeric_value(filter_sensors(readings, names).where(F.isnotnull("ts")))
-    cells, clashes = [], F.lit(0)
+    cells, clashing = [], []
     for name in names:
         is_name = F.col("parameter_name") == name
         count = F.count_if(is_name)
         cells.append(F.when(count == 1, F.max(F.when(is_name, F.col("value_numeric")))).alias(name))
-        clashes += (count > 1).cast("int")
-    return rows.groupBy(*MACHINE, "ts").agg(*cells, clashes.alias("clashes"))
+        clashing.append(F.when(count > 1, name))
+    return rows.groupBy(*MACHINE, "ts").agg(*cells, F.array_compact(F.array(*clashing)).alias("clashing"))

@@ -73,14 +73,12 @@ def export_event(readings: DataFrame, ledger: DataFrame, event: str, output: str
 
 def export_fleet_table(readings: DataFrame, sensor_names: Sequence[str], output: str) -> DataFrame:
     """Write one `wide` table for all machines; quarantine the readings that clash in a cell."""
-    wide = write_table(selection.pivot_fleet(readings, sensor_names), f"{output}/wide")
-    cell = [*MACHINE, "ts", "parameter_name"]
-    suspects = selection.filter_sensors(readings, sensor_names).join(
-        wide.where(F.col("clashes") > 0).select(*MACHINE, "ts"), [*MACHINE, "ts"], "left_semi"
-    )
-    crowded = suspects.groupBy(*cell).count().where(F.col("count") > 1)
-    write_table(suspects.join(crowded, cell, "left_semi"), f"{output}/quarantine")
-    return wide
+    wide = selection.pivot_fleet(readings, sensor_names).withColumn("clashes", F.size("clashing"))
+    wide = write_table(wide, f"{output}/wide")
+    cells = wide.where(F.col("clashes") > 0).select(*MACHINE, "ts", F.explode("clashing").alias("parameter_name"))
+    clashing = selection.filter_sensors(readings, sensor_names).join(materialize(cells, "cells"), cells.columns, "semi")
+    write_table(clashing, f"{output}/quarantine")
+    return wide.drop("clashing")
 
 
 def deliver_requests(requests: DataFrame, readings: DataFrame, ledger: DataFrame, output: str) -> DataFrame:

@@ -60,7 +60,10 @@ def take_readings(
     snapshot = store.readings_table.latest()
     if snapshot.version == 0:
         raise FileNotFoundError(f"there is no store at {store.path}")
-    readings = selection.filter_machine(snapshot.read(), plant_code, machine_no)
+    if not isinstance(plant_code, str) or not isinstance(machine_no, str):
+        raise TypeError("plant_code and machine_no must be text: '007' and '7' are different machines")
+    readings = snapshot.read(values={"plant_code": plant_code, "machine_no": machine_no})
+    readings = selection.filter_machine(readings, plant_code, machine_no)
     readings = selection.filter_time_range(readings, start_time, end_time)
     readings = selection.filter_sensors(readings, sensor_names)
     readings = selection.filter_event(readings, store.ledger(), event)

@@ -7,17 +7,19 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlog.functions.names import named_start_time
 from plantlog.operators.catalog import accepted, find_logs, rejected, with_prefix
 from plantlog.operators.ledger import ledger_marks, needed_files
 from plantlog.operators.novelty import from_same_files, unseen_rows
-from plantlog.operators.ownership import keep_owned_columns
-from plantlog.operators.parsing import parse_logs, unpivot_readings
-from plantlog.plans.updates import Period, upsert_ledger
+from plantlog.operators.ownership import keep_owned_columns, owned_parameters, stored_holders
+from plantlog.operators.parsing import parse_logs, split_logs, unpivot_readings
+from plantlog.plans.updates import Extent, upsert_ledger
+from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
+from plantlog.session import tasks_for_rows
 from plantlog.sources.events import Events, event_windows
 from plantlog.sources.logs import LogFolder, LogSource
-from plantlog.sources.store import Store
+from plantlog.sources.store import READINGS_LAYOUT, Store
+from plantlog.sources.versioned import Placement
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class IngestRun:
     windows: DataFrame
     catalog: DataFrame
     logs: DataFrame
-    period: Period
+    extent: Extent
     added: DataFrame
     rejects: DataFrame
 
@@ -87,25 +89,24 @@ def store_readings(
     windows = event_windows(store.spark, events)
     found = materialize(find_logs(source.entries(), name_patterns), "catalog")
     catalog = accepted(found)
-    logs = read_logs(source, needed_files(catalog, windows, store.ledger()), encoding)
-    period = Period.of(logs, named_start_time(F.col("source_file")).cast("date"))
+    logs = read_logs(source, needed_files(catalog, windows, store.ledger()), encoding, timestamp_format)
+    extent = Extent.of(logs, F.col("reading_count"))
 
     snapshot = store.create().readings_table.latest()
-    stored = period.stored_in(snapshot)
-    batch = unpivot_readings(keep_owned_columns(logs, stored), timestamp_format).drop("source_zip")
-    added = snapshot.append(unseen_rows(batch, from_same_files(stored, logs)))
+    new = _new_readings(logs, extent.stored_in(snapshot), tasks_for_rows(store.spark, extent.rows))
+    added = snapshot.append(new, placement=Placement(extent.folder_by, clustered=True))
     rejects = store.quarantine(rejected(found).unionByName(rejected(logs)))
-    return IngestRun(windows, catalog, logs, period, added, rejects)
+    return IngestRun(windows, catalog, logs, extent, added, rejects)
 
 
 def record_marks(store: Store, run: IngestRun) -> None:
     """Second half of `ingest`: note in the ledger which files `run` loaded for which events."""
-    upsert_ledger(store, ledger_marks(run.logs, run.catalog, run.windows), run.period.months)
+    upsert_ledger(store, ledger_marks(run.logs, run.catalog, run.windows), run.extent.months)
 
 
-def read_logs(source: LogSource, files: DataFrame, encoding: str) -> DataFrame:
+def read_logs(source: LogSource, files: DataFrame, encoding: str, timestamp_format: str | None = None) -> DataFrame:
     """Read and parse `files` exactly once, so that all later steps agree even if a log still grows."""
-    return materialize(parse_logs(source.read(files, encoding)), "logs")
+    return materialize(parse_logs(source.read(files, encoding), timestamp_format), "logs")
 
 
 def load_file_sets(
@@ -116,5 +117,25 @@ def load_file_sets(
     `sets` is the result of `group_file_sets`, or simply the catalog rows of their files.
     """
     files = sets.select(F.inline("files")) if "files" in sets.columns else sets
-    logs = read_logs(source, files, encoding)
-    return with_prefix(unpivot_readings(keep_owned_columns(logs), timestamp_format)), rejected(logs)
+    logs = read_logs(source, files, encoding, timestamp_format)
+    owned = materialize(owned_parameters(logs), "owners")
+    return with_prefix(unpivot_readings(keep_owned_columns(logs, owned))), rejected(logs)
+
+
+def _new_readings(logs: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The distinct readings that `logs` own and the store lacks, clustered for writing.
+
+    Unpivoting makes the data some thirty times larger. Most logs are new and cannot repeat a
+    reading, so they are shuffled once while still compact and are unpivoted straight into their
+    files. Only the readings of the other logs are compared row by row.
+    """
+    owned = materialize(owned_parameters(logs, stored_holders(stored, logs)), "owners")
+    owning, is_doubtful = keep_owned_columns(logs, owned), F.col("may_repeat") | F.col("is_stored")
+
+    fresh = split_logs(owning.where(~is_doubtful))
+    fresh = fresh.repartitionByRange(tasks, READINGS_LAYOUT.month(), *MACHINE, F.get("times", 0))
+
+    doubtful = split_logs(owning.where(is_doubtful)).repartition(tasks, "source_file", "records")
+    known = from_same_files(stored, owned.where("is_stored").select("owner.source_file"))
+    checked = unseen_rows(unpivot_readings(doubtful).drop("source_zip"), known)
+    return unpivot_readings(fresh).drop("source_zip").unionByName(READINGS_LAYOUT.cluster(checked).drop("month"))

@@ -9,33 +9,52 @@ from pyspark.sql import functions as F
 
 from plantlog.operators.ledger import apply_marks, files_of_event, settled
 from plantlog.operators.novelty import new_readings
+from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 from plantlog.sources.store import LEDGER_LAYOUT, READINGS_LAYOUT, Store
-from plantlog.sources.versioned import Snapshot
+from plantlog.sources.versioned import Placement, Snapshot
+
+# A segment gets folders per plant, or per machine, once these would hold this many readings on
+# average. Below that they would shatter every append into tiny files.
+ROWS_PER_FOLDER = 2_000_000
 
 
 @dataclass(frozen=True)
-class Period:
-    """The file dates of a batch. Only stored readings of these dates can come from its sets."""
+class Extent:
+    """The size and file dates of a batch of readings, and the folders that are worth making for it."""
 
+    rows: int
     months: list[int]
     first: date | None
     last: date | None
+    folder_by: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, file_date: Column) -> "Period":
-        dates = rows.select(file_date.alias("file_date"))
-        return cls(*dates.agg(F.collect_set(READINGS_LAYOUT.month()), F.min("file_date"), F.max("file_date")).first())
+    def of(cls, rows: DataFrame, weight: Column | None = None) -> "Extent":
+        """Measure rows with a machine and a `file_date`, each standing for `weight` readings."""
+        size, months, first, last, *folder_counts = (
+            rows.withColumn("month", READINGS_LAYOUT.month())
+            .agg(
+                F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0)),
+                F.collect_set("month"),
+                F.min("file_date"),
+                F.max("file_date"),
+                *(F.approx_count_distinct(F.xxhash64("month", *MACHINE[:depth]), rsd=0.2) for depth in (1, 2)),
+            )
+            .first()
+        )
+        depth = sum(size >= ROWS_PER_FOLDER * max(folders, 1) for folders in folder_counts)
+        return cls(size, sorted(months), first, last, MACHINE[:depth])
 
     def stored_in(self, snapshot: Snapshot) -> DataFrame:
+        """The stored readings of these file dates. No others can come from the batch's files or sets."""
         return snapshot.read(self.months).where(F.col("file_date").between(self.first, self.last))
 
 
 def append_readings(store: Store, batch: DataFrame) -> DataFrame:
     """Append the distinct readings of `batch` that the store lacks, and return them as stored."""
-    snapshot = store.readings_table.latest()
-    stored = Period.of(batch, F.col("file_date")).stored_in(snapshot)
-    return snapshot.append(new_readings(batch, stored))
+    snapshot, extent = store.readings_table.latest(), Extent.of(batch)
+    return snapshot.append(new_readings(batch, extent.stored_in(snapshot)), placement=Placement(extent.folder_by))
 
 
 def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None = None) -> None:
@@ -56,10 +75,15 @@ def purge_event(store: Store, event: str) -> DataFrame:
     mark_counts = marks.join(files_of_event(marks, event), "source_file", "left_semi").groupBy("source_file").count()
     files = materialize(mark_counts.select("source_file", (F.col("count") == 1).alias("orphaned")), "purged-files")
     orphans = files.where("orphaned").select("source_file")
-    doomed = readings.read().join(orphans, "source_file", "left_semi")
-    removed = materialize(doomed.groupBy("source_file", "file_date").count(), "purged-readings")
-
-    readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), READINGS_LAYOUT.months_of(removed))
+    sizes = readings.read().groupBy("source_file", *MACHINE, "file_date").count()
+    sizes = materialize(sizes.join(files, "source_file", "left"), "file-sizes")
+    removed = sizes.where("orphaned")
+
+    months = READINGS_LAYOUT.months_of(removed)
+    extent = Extent.of(sizes.where(READINGS_LAYOUT.month().isin(months)), F.col("count"))
+    # Removing rows leaves the rest as well placed as it was, so nothing is shuffled.
+    placement = Placement(extent.folder_by, clustered=True)
+    readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), months, placement=placement)
     ledger.rewrite(lambda rows: rows.where(F.col("event") != event), LEDGER_LAYOUT.months_of(files))
 
     def remaining(rows: DataFrame, name: str) -> DataFrame:
@@ -77,4 +101,5 @@ def purge_event(store: Store, event: str) -> DataFrame:
 def compact(store: Store) -> None:
     """Merge the segments of every month that several appends have split, sorted by machine and time."""
     snapshot = store.readings_table.latest()
-    snapshot.rewrite(lambda rows: rows, None if snapshot.adopted else snapshot.fragmented_months())
+    months = None if snapshot.adopted else snapshot.fragmented_months()
+    snapshot.rewrite(lambda rows: rows, months, placement=Placement(Extent.of(snapshot.read(months)).folder_by))

@@ -4,11 +4,15 @@ Nothing is kept on executors alone, so a job survives the loss of any of them.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.sources.filesystem import SharedPath
+from plantlog.sources.filesystem import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that does not exist yet."""
-    return f"{shared_root(spark).rstrip('/')}/plantlog-{label}-{uuid.uuid4().hex}"
+    return ScratchFolder(spark, shared_root(spark), label).qualified()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,8 +46,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     its true size when it chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    folder = ScratchFolder(spark, shared_root(spark), label)
+    _scope.get([]).append(folder)
     # A row may hold a whole log, so the writer has to watch its buffer from the first row on.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
-    SharedPath(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder.qualified())
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.qualified())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized inside the block at its end, for applications that keep running."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

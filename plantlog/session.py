@@ -1,5 +1,6 @@
 """Session settings and shipping of task code."""
 
+import math
 import sys
 
 from pyspark import cloudpickle
@@ -34,3 +35,8 @@ def task_count(spark: SparkSession) -> int:
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     configured = int(shuffle_partitions) if shuffle_partitions.isdigit() else 1
     return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def tasks_for_rows(spark: SparkSession, rows: int, fewest_each: int = 20_000, most_each: int = 4_000_000) -> int:
+    """Number of tasks for a step that expands its input to `rows`: all cores, within these bounds."""
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest_each), math.ceil(rows / most_each))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.operators.requests import EVENT_FIELDS, check_events
+from plantlog.schemas import TIME
 
 Events = DataFrame | Iterable[Mapping[str, str | date]]
 
@@ -33,7 +34,8 @@ def event_windows(spark: SparkSession, events: Events) -> DataFrame:
     bad = checked.where(F.size("bad_fields") > 0).orderBy("seq").first()
     if bad is not None:
         raise InvalidEventError(f"event {bad.seq} ({bad.event!r}) has a missing or bad {', '.join(bad.bad_fields)}")
-    return checked.select("seq", *EVENT_FIELDS)
+    is_typed = all(events.schema[name].dataType == TIME for name in ("start_time", "end_time"))
+    return (events if is_typed else checked).select("seq", *EVENT_FIELDS)
 
 
 def _as_text(value: object) -> str | None:

@@ -49,6 +49,16 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.qualified())
 
+
+class ScratchFolder(SharedPath):
+    """A folder with a fresh random name. Being this run's own, it is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/plantlog-{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """For scratch folders that this run created: remove the folder when the application ends."""
         self._fs.deleteOnExit(self._path)

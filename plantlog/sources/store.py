@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.functions.names import named_start_time
-from plantlog.schemas import LEDGER, LONG, READINGS, REJECTS, TIME, schema_of
-from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
+from plantlog.schemas import LEDGER, LONG, MACHINE, READINGS, REJECTS, TIME, schema_of
+from plantlog.sources.versioned import Layout, VersionedTable
 
-# Ingest and maintenance skip by month folder. An extract skips by plant folder and then, thanks to
-# the sort, by Parquet statistics. A folder per machine would shatter every append into tiny files.
-READINGS_LAYOUT = Layout(
-    READINGS,
-    dated_by=lambda: F.col("file_date"),
-    folder_by=("plant_code",),
-    sort_by=("machine_no", "ts", "parameter_id"),
-)
+# Ingest and maintenance skip other months by folder. An extract skips other machines by folder in
+# large segments, and by Parquet statistics, thanks to the sort, in small ones.
+READINGS_LAYOUT = Layout(READINGS, dated_by=lambda: F.col("file_date"), sort_by=(*MACHINE, "ts", "parameter_id"))
 
 # `first_mark` and `window_mark` number the streamed marks that gave a row its archive and its
 # window, so that a mark which arrives out of order can still take its place.
@@ -64,7 +59,7 @@ class Store:
         """What every run so far has quarantined, with the time of the run."""
         return self.quarantine_table.read()
 
-    def quarantine(self, rejects: DataFrame, batch: StreamBatch | None = None) -> DataFrame:
+    def quarantine(self, rejects: DataFrame) -> DataFrame:
         """Record `rejects` and return them as written."""
         stamped = rejects.withColumn("rejected_at", F.localtimestamp())
-        return self.quarantine_table.latest().append(stamped, batch).select(REJECTS.names)
+        return self.quarantine_table.latest().append(stamped).select(REJECTS.names)

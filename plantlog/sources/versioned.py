@@ -4,6 +4,7 @@ Spark cannot update Parquet in place, and overwriting a path that a job reads de
 change writes a new segment folder and then a small numbered file that lists the live folders:
 
     <table>/data/segment=<id>/month=202401/...parquet
+    <table>/data-plant_code/segment=<id>/month=202401/plant_code=TKY/...parquet
     <table>/versions/00000007.json
 
 Readers see the old version or the new one, never a mix. Nothing is deleted, so a running query
@@ -12,9 +13,11 @@ keeps its files. Months are the unit of replacement: an update rewrites only tho
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +40,10 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged: by month, then in `folder_by` folders, then sorted."""
+    """A table's columns, the date that gives a row its month, and the order within a file."""
 
     schema: StructType
     dated_by: Callable[[], Column] | None = None
-    folder_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     def month(self) -> Column:
@@ -55,6 +57,28 @@ class Layout:
         """The months that `rows` fall in. The calendar bounds this list, whatever the row count."""
         return sorted(rows.agg(F.collect_set(self.month())).first()[0])
 
+    def with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.month().alias("month"))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """`with_month`, shuffled so that each task writes few files. A hot key is split over many tasks."""
+        rows = self.with_month(rows)
+        if self.sort_by:
+            return rows.repartitionByRange("month", *self.sort_by)
+        return rows.hint("rebalance", "month") if self.dated_by else rows
+
+
+@dataclass(frozen=True)
+class Placement:
+    """How one segment is written.
+
+    `folder_by` adds folders below the month for leading columns of the sort order, which must be
+    non-null text. `clustered` says that the rows are already well distributed and need no shuffle.
+    """
+
+    folder_by: Sequence[str] = ()
+    clustered: bool = False
+
 
 class VersionedTable:
     """A table folder. It reads as empty until something is written."""
@@ -65,9 +89,14 @@ class VersionedTable:
         self.layout = layout
 
     def latest(self) -> "Snapshot":
-        names = SharedPath(self.spark, f"{self.path}/versions").child_names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.at(max(versions)) if versions else Snapshot(self, version=0)
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        version, step = 0, 1
+        while step:
+            if self.version_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return self.at(version) if version else Snapshot(self, version=0)
 
     def at(self, version: int) -> "Snapshot":
         return Snapshot(self, version, **json.loads(self.version_file(version).read_text()))
@@ -75,6 +104,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.latest().read()
 
+    def retired_folders(self, oldest_kept: int) -> list[str]:
+        """Folders that only versions before `oldest_kept` use, for a retention job to remove."""
+        used = {folder for version in range(1, oldest_kept) for folder in self.at(version).folders}
+        return sorted(f"{self.path}/{folder}" for folder in used - set(self.at(oldest_kept).folders))
+
     def version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/versions/{version:08d}.json")
 
@@ -89,23 +123,25 @@ class Snapshot:
     adopted: list[str] = field(default_factory=list)
     streams: dict[str, int] = field(default_factory=dict)
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """All rows, or at least those of `months`: adopted files are not divided by month."""
-        return self._scan(self._folders_of(months), self.adopted)
+    def read(self, months: Collection[int] | None = None, values: Mapping[str, str] | None = None) -> DataFrame:
+        """All rows, or at least those of `months` and with these column `values`.
+
+        Both only spare Spark from listing folders that cannot match; the caller still has to filter.
+        """
+        return self._scan(self._folders_of(months), self.adopted, values)
 
     def appended_since(self, earlier: "Snapshot") -> DataFrame:
         """The rows that appends have added since an earlier version."""
         if self.adopted != earlier.adopted or not set(earlier.folders) <= set(self.folders):
             raise ValueError(f"{self.table.path} was rewritten after version {earlier.version}")
-        return self._scan(sorted(set(self.folders) - set(earlier.folders)), [])
+        return self._scan(sorted(set(self.folders) - set(earlier.folders)))
 
     def has_applied(self, batch: StreamBatch) -> bool:
         return self.streams.get(batch.stream_id, -1) >= batch.batch_id
 
     def fragmented_months(self) -> list[int]:
         """The months that lie in more than one segment."""
-        months = [_month_of(folder) for folder in self.folders]
-        return sorted(month for month in set(months) if months.count(month) > 1)
+        return sorted(month for month, segments in Counter(map(_month_of, self.folders)).items() if segments > 1)
 
     def create(self) -> None:
         """Write an empty first version unless the table exists."""
@@ -116,18 +152,19 @@ class Snapshot:
         """Make existing Parquet files part of the table without copying or ever changing them."""
         self._commit(self.folders, [*self.adopted, SharedPath(self.table.spark, parquet_path).qualified()])
 
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: StreamBatch | None = None, placement: Placement | None = None) -> DataFrame:
         """Add `rows` and return them as read back from the table."""
-        written = self._write_segment(rows)
+        written = self._write_segment(rows, placement or Placement())
         if written:
             self._commit(self.folders + written, self.adopted, batch)
-        return self._scan(written, [])
+        return self._scan(written)
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
         months: Collection[int] | None = None,
         batch: StreamBatch | None = None,
+        placement: Placement | None = None,
     ) -> None:
         """Replace the rows of `months` (default: all) with `change` applied to them.
 
@@ -137,30 +174,40 @@ class Snapshot:
         if months is not None and not months:
             return
         replaced = self._folders_of(None if self.adopted else months)
-        written = self._write_segment(change(self._scan(replaced, self.adopted)))
+        written = self._write_segment(change(self._scan(replaced, self.adopted)), placement or Placement())
         self._commit(sorted(set(self.folders) - set(replaced)) + written, [], batch)
 
     def _folders_of(self, months: Collection[int] | None) -> list[str]:
         return [folder for folder in self.folders if months is None or _month_of(folder) in months]
 
-    def _scan(self, folders: list[str], adopted: list[str]) -> DataFrame:
-        spark, layout, data = self.table.spark, self.table.layout, f"{self.table.path}/data"
-        parts = [spark.read.schema(layout.schema).parquet(path).select(layout.schema.names) for path in adopted]
-        if folders:
-            reader = spark.read.schema(layout.schema).option("basePath", data)
-            own = reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(layout.schema.names)
+    def _scan(
+        self, folders: Sequence[str], adopted: Sequence[str] = (), values: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """One scan per kind of folder structure, however many segments there are."""
+        spark, schema = self.table.spark, self.table.layout.schema
+        parts = [spark.read.schema(schema).parquet(path).select(schema.names) for path in adopted]
+        roots = defaultdict(list)
+        for folder in folders:
+            root = folder.partition("/")[0]
+            known = takewhile(lambda name: _needs_no_escape((values or {}).get(name, "")), _folder_columns(root))
+            below = "".join(f"/{name}={values[name]}" for name in known)
+            path = f"{self.table.path}/{folder}{below}"
+            if not below or SharedPath(spark, path).exists():
+                roots[root].append(path)
+        for root, paths in roots.items():
+            rows = spark.read.schema(schema).option("basePath", f"{self.table.path}/{root}").parquet(*paths)
             # Spark reads an empty folder value back as null.
-            parts.append(own.fillna("", list(layout.folder_by)) if layout.folder_by else own)
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, layout.schema)
-
-    def _write_segment(self, rows: DataFrame) -> list[str]:
-        layout, segment = self.table.layout, f"segment=s{uuid.uuid4().hex}"
-        path = f"{self.table.path}/data/{segment}"
-        order = ["month", *layout.folder_by, *layout.sort_by]
-        rows = rows.select(layout.schema.names).withColumn("month", layout.month())
-        # Ranges give each file a narrow slice of the sort key and split a hot key over many tasks.
-        spread = rows.repartitionByRange(*order) if layout.sort_by else rows.hint("rebalance", *order)
-        spread.sortWithinPartitions(*order).write.partitionBy("month", *layout.folder_by).parquet(path)
+            columns = (f"coalesce({name}, '') {name}" if name in _folder_columns(root) else name for name in schema.names)
+            parts.append(rows.selectExpr(*columns))
+        return reduce(DataFrame.unionByName, parts) if parts else _no_rows(spark, schema)
+
+    def _write_segment(self, rows: DataFrame, placement: Placement) -> list[str]:
+        layout = self.table.layout
+        segment = f"{'-'.join(['data', *placement.folder_by])}/segment=s{uuid.uuid4().hex}"
+        path = f"{self.table.path}/{segment}"
+        rows = layout.with_month(rows) if placement.clustered else layout.cluster(rows)
+        ordered = rows.sortWithinPartitions("month", *layout.sort_by)
+        ordered.write.partitionBy("month", *placement.folder_by).parquet(path)
         names = SharedPath(self.table.spark, path).child_names()
         return [f"{segment}/{name}" for name in names if name.startswith("month=")]
 
@@ -173,11 +220,19 @@ class Snapshot:
             raise ConcurrentWriteError(f"{self.table.path} has changed since version {self.version}") from error
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table in a form that the optimizer removes from joins and unions."""
     columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _folder_columns(root: str) -> list[str]:
+    return root.split("-")[1:]
+
+
+def _needs_no_escape(value: str) -> bool:
+    return value.isascii() and value.isalnum()

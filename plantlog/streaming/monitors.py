@@ -18,7 +18,7 @@ from plantlog.operators.intervals import with_event_names
 from plantlog.operators.novelty import unseen_rows
 from plantlog.plans import rollup
 from plantlog.schemas import DOUBLE, LONG, MACHINE, READINGS, SENSOR, SENSORS, TEXT, TEXTS, TIME, schema_of
-from plantlog.scratch import checkpoint, materialize
+from plantlog.scratch import materialize
 from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
 from plantlog.streaming.runner import StreamJob
 
@@ -44,7 +44,7 @@ class LatestValues(StreamJob):
         return newest.select(*SENSOR, "reading.*", "point.*")
 
     def apply(self, rows: DataFrame, batch: StreamBatch) -> None:
-        changed = checkpoint(rows)
+        changed = materialize(rows, "changes")
         self.board.latest().rewrite(lambda board: board.join(changed, list(SENSOR), "left_anti").unionByName(changed))
 
 
@@ -136,7 +136,7 @@ class RangeAlerts(StreamJob):
         return judged.where("value_numeric < known_low OR value_numeric > known_high")
 
     def apply(self, rows: DataFrame, batch: StreamBatch) -> None:
-        strays, alerts = checkpoint(rows), self.alerts.latest()
+        strays, alerts = materialize(rows, "strays"), self.alerts.latest()
         raised = alerts.read(self.alerts.layout.months_of(strays))
         alerts.append(with_event_names(unseen_rows(strays, raised), self.windows, "ts"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from plantlog.scratch import scratch_scope
 from plantlog.sources.filesystem import SharedPath
 from plantlog.sources.versioned import StreamBatch
 
@@ -36,7 +37,8 @@ class StreamJob(ABC):
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(rows, StreamBatch(stream_id or checkpoint, batch_id))
+            with scratch_scope():
+                self.apply(rows, StreamBatch(stream_id or checkpoint, batch_id))
 
         writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

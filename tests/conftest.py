@@ -7,6 +7,7 @@ import pytest
 
 from plantlog import build_session
 from tests.support import awkward_tables
+from tests.support.builders import SESSION_ZONE
 from tests.support.tables import Tables
 
 # `awkward` is built by the tests; the others are folders in TEST_DATA_DIR.
@@ -18,8 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
-        # A zone with daylight saving shows any result that wrongly depends on it.
-        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.session.timeZone": SESSION_ZONE,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,8 +27,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return Tables(awkward_tables.write(tmp_path_factory.mktemp("awkward")))
+
+
 @pytest.fixture(scope="session", params=DATA_FOLDERS)
-def tables(request, tmp_path_factory):
-    if request.param == "awkward":
-        return Tables(awkward_tables.write(tmp_path_factory.mktemp("awkward")))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def tables(request, awkward):
+    return awkward if request.param == "awkward" else Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)

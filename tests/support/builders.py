@@ -5,6 +5,9 @@ import warnings
 import zipfile
 from datetime import date, datetime, timedelta
 
+# A zone with daylight saving shows any result that wrongly depends on the session's.
+SESSION_ZONE = "America/New_York"
+
 NOON = datetime(2024, 11, 21, 12)
 
 
