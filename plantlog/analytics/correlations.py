@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plantlog.analytics.points import sensor_points
+from plantlog.operators.lookups import measured
 from plantlog.schemas import MACHINE
 from plantlog.session import ship_with_tasks
 
@@ -33,7 +34,8 @@ def sensor_correlations(readings: DataFrame, min_shared: int = 10, points_per_pa
     It is null if either sensor is constant at those times.
     """
     part_counts = readings.groupBy(*MACHINE).agg(F.ceil(F.count("*") / points_per_part).alias("parts"))
-    dealt = sensor_points(readings).join(part_counts, list(MACHINE)).withColumn("part", F.pmod(F.xxhash64("ts"), "parts"))
+    points = sensor_points(readings).join(measured(part_counts), list(MACHINE))
+    dealt = points.withColumn("part", F.pmod(F.xxhash64("ts"), "parts"))
     moments = dealt.groupBy(*MACHINE, "part").applyInArrow(_part_moments, from_arrow_schema(_MOMENTS))
 
     size, pair = F.col("size"), Window.partitionBy(*PAIR)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from plantlog.analytics.points import MAX_GAP, find_runs, machine_samples, sensor_points, so_far, with_previous_time
 from plantlog.functions.times import latest_first, slot_number, to_seconds
 from plantlog.operators.intervals import with_event_names
+from plantlog.operators.lookups import measured
 from plantlog.schemas import MACHINE, SENSOR
+from plantlog.scratch import checkpoint
 
 # Where a machine logged several states at once, the later one in this list wins.
 RUN_STATES = ("IDLE", "RUN", "STOP")
@@ -67,13 +69,13 @@ def temperature_excursions(
 def sampling_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a logger's sample times that exceed `factor` times its (lower) median step."""
     times = readings.where(F.isnotnull("ts")).select(*LOGGER, "ts").distinct()
-    steps = with_previous_time(times, LOGGER).withColumn("step", F.col("ts") - F.col("previous_ts"))
+    steps = checkpoint(with_previous_time(times, LOGGER)).withColumn("step", F.col("ts") - F.col("previous_ts"))
     # The exact median comes from a histogram. It stays short: n different steps need a span of n²/2.
     histogram = steps.groupBy(*LOGGER, "step").count()
     logger = Window.partitionBy(*LOGGER)
     past_half = 2 * F.sum("count").over(so_far(logger.orderBy("step"))) >= F.sum("count").over(logger)
     usual = histogram.withColumn("past_half", past_half).where("past_half").groupBy(*LOGGER)
-    gaps = steps.join(usual.agg(F.min("step").alias("usual")), list(LOGGER))
+    gaps = steps.join(measured(usual.agg(F.min("step").alias("usual"))), list(LOGGER))
     return gaps.where(F.col("step") > F.col("usual") * factor).select(
         *LOGGER,
         F.col("previous_ts").alias("gap_start"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.operators.lookups import splittable
 from plantlog.operators.parsing import PLACEHOLDER
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
@@ -19,13 +20,13 @@ def identity_groups(readings: DataFrame) -> DataFrame:
     named = pairs.where(F.col("parameter_name") != PLACEHOLDER)
     # Tying each id to the smallest id of its name connects them all with one link each.
     anchors = named.groupBy(*MACHINE, "parameter_name").agg(F.min("parameter_id").alias("lower"))
-    links = named.join(anchors, [*MACHINE, "parameter_name"]).withColumnRenamed("parameter_id", "node")
+    links = named.withColumnRenamed("parameter_id", "node").join(splittable(anchors), [*MACHINE, "parameter_name"])
     roots = _component_roots(links).withColumnRenamed("node", "parameter_id")
     grouped = pairs.join(roots, [*MACHINE, "parameter_id"], "left").select(
         *pairs.columns, F.coalesce("lower", "parameter_id").alias("group_id")
     )
     sizes = grouped.groupBy(*MACHINE, "group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, [*MACHINE, "group_id"]).select(*grouped.columns, "group_size")
+    return grouped.join(splittable(sizes), [*MACHINE, "group_id"]).select(*grouped.columns, "group_size")
 
 
 def _component_roots(links: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def _component_roots(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(*_NODE).agg(F.min("lower").alias("lowest"))
+    return splittable(links.groupBy(*_NODE).agg(F.min("lower").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plantlog.functions.numbers import is_finite, to_finite_number
 from plantlog.operators.ledger import tag_events
+from plantlog.operators.lookups import splittable
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 
@@ -87,7 +88,7 @@ def _with_search_radius(profiles: DataFrame, axes: list[str], places: int) -> Da
     # At the top level all runs of the event share one cell.
     tops = profiles.groupBy("event").agg((F.ceil(F.log2(extent)) + 2).alias("top"))
     placed = (
-        profiles.join(tops, "event")
+        profiles.join(splittable(tops), "event")
         .withColumn("level", F.explode(F.sequence(F.lit(FINEST_LEVEL).cast("long"), "top")))
         .withColumns({f"cell_{axis}": _cell(F.col(axis), F.col("level")) for axis in axes})
     )
@@ -103,7 +104,7 @@ def _with_search_radius(profiles: DataFrame, axes: list[str], places: int) -> Da
     )
     # The slack covers floating-point error at the rim of the search.
     radius = F.min(farthest_corner) * (1 + 1e-9) + 2.0**FINEST_LEVEL
-    searches = placed.join(enough, cell).groupBy(*RUN, *axes).agg(radius.alias("radius"))
+    searches = placed.join(splittable(enough), cell).groupBy(*RUN, *axes).agg(radius.alias("radius"))
     return searches.withColumn("level", F.floor(F.log2("radius")) + 1)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantlog.functions.times import HOUR, floor_time, slot_number, to_seconds
 from plantlog.operators.ledger import LEDGER_KEY
+from plantlog.operators.lookups import splittable
 from plantlog.operators.selection import DEFAULT_LIMIT, METADATA, READING_ORDER, reading_order, with_numeric_value
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
@@ -79,7 +80,8 @@ def pivot_answers(answers: DataFrame) -> DataFrame:
     cells = F.map_from_entries(F.collect_list(F.struct("parameter_name", "value_numeric")))
     rows = answers.groupBy("request_id", "ts").agg(cells.alias("cells"))
     values = F.transform("sensor_names", lambda name: F.try_element_at("cells", name))
-    return rows.join(names, "request_id").select("request_id", "ts", "sensor_names", values.alias("sensor_values"))
+    named = rows.join(splittable(names), "request_id")
+    return named.select("request_id", "ts", "sensor_names", values.alias("sensor_values"))
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> Dat
     asked = ledger.where(F.col("event") != "").join(requests, "event", "left_semi")
     events = asked.groupBy("source_file").agg(F.collect_list("event").alias("events"))
     selectable = (
-        per_file.join(events, "source_file", "left")
+        per_file.join(splittable(events), "source_file", "left")
         .withColumn("event", F.explode(F.array_append(F.coalesce("events", F.array()), "")))
         .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
     )

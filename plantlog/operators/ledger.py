@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantlog.functions.times import latest_first
 from plantlog.operators.catalog import LONGEST_LOG, accepted, set_bounds, with_prefix
 from plantlog.operators.intervals import join_windows
+from plantlog.operators.lookups import splittable
 from plantlog.schemas import FILE, LEDGER, MACHINE
 
 LEDGER_KEY = ["source_file", "event"]
@@ -44,7 +45,7 @@ def needed_files(catalog: DataFrame, windows: DataFrame, ledger: DataFrame) -> D
 
 def with_set_bounds(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `prefix`, `set_start` and `set_end`. The bounds span the whole set, needed or not."""
-    return with_prefix(files).join(set_bounds(catalog), "prefix")
+    return with_prefix(files).join(splittable(set_bounds(catalog)), "prefix")
 
 
 def productive_sets(logs: DataFrame) -> DataFrame:
@@ -57,8 +58,10 @@ def ledger_marks(logs: DataFrame, catalog: DataFrame, windows: DataFrame) -> Dat
 
     Rejected files and sets without a single reading get none, so the next run tries them again.
     """
-    loaded = with_set_bounds(accepted(logs).select(*FILE), catalog).join(productive_sets(logs), "prefix", "left_semi")
-    return overlap_events(loaded, windows, "set_start", "set_end").select(
+    sets = set_bounds(catalog).join(productive_sets(logs), "prefix")
+    reached = overlap_events(sets, windows, "set_start", "set_end")
+    loaded = with_prefix(accepted(logs).select(*FILE))
+    return loaded.join(reached, "prefix").select(
         F.col("seq").cast("long").alias("mark_no"),
         *FILE,
         "event",

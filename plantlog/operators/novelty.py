@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.operators.lookups import measured
 from plantlog.schemas import READINGS
 
 CELL = ["source_file", "parameter_id", "parameter_name", "unit", "ts"]
@@ -19,14 +20,18 @@ def unseen_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
     return both.groupBy(*columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
 
 
-def from_same_files(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored rows whose `source_file` occurs in `files`. No other row can equal one of theirs."""
-    return stored.join(files.select("source_file").distinct(), "source_file", "left_semi")
+def files_in(rows: DataFrame) -> DataFrame:
+    return measured(rows.select("source_file").distinct())
+
+
+def from_files(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """The stored rows of these files. No other stored row can equal a row from one of them."""
+    return stored.join(files, "source_file", "left_semi")
 
 
 def new_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct readings of `batch` that are not stored. A changed value is a new reading."""
-    return unseen_rows(batch.select(READINGS.names), from_same_files(stored, batch))
+    return unseen_rows(batch.select(READINGS.names), from_files(stored, files_in(batch)))
 
 
 def corrected_values(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def corrected_values(batch: DataFrame, stored: DataFrame) -> DataFrame:
     offered = batch.where(F.isnotnull("ts")).select(*CELL, F.col("value").alias("new_value")).distinct()
     texts = F.sort_array(F.collect_set("value"))
     held = (
-        from_same_files(stored, batch)
+        from_files(stored, files_in(batch))
         .groupBy(*CELL)
         .agg(F.when(F.bool_or(F.isnull("value")), F.array_append(texts, None)).otherwise(texts).alias("stored_values"))
     )

@@ -22,29 +22,35 @@ def first_file_wins(readings: DataFrame) -> DataFrame:
     return rows.join(owners, ["source_file", "parameter_id"], "left_semi").select(rows.columns)
 
 
-def stored_holders(stored: DataFrame, logs: DataFrame) -> DataFrame:
-    """For the sets of `logs`, each `holder` file from which a parameter is already stored."""
-    held = with_prefix(stored.select("source_file", "parameter_id").distinct())
-    related = held.join(with_prefix(logs).select("prefix"), "prefix", "left_semi")
-    return related.withColumnRenamed("source_file", "holder")
-
-
-def owned_parameters(logs: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+def owned_parameters(logs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The `owned_ids` of each `owner` among parsed `logs`, judged by their headers alone.
 
-    A parameter stays with its holder even if a newcomer sorts first. `is_stored` says that the
-    owner already holds one of its ids, so some of its readings may be in the store.
+    A parameter that the `stored` readings hold from another file of the set is lost to a log, even
+    if the log sorts first. `is_stored` says that some of the owner's readings may be in the store.
     """
-    with_rows = logs.where(F.col("reading_count") > 0)
-    claims = with_prefix(with_rows.select(*FILE, F.explode(kept_columns()["parameter_id"]).alias("parameter_id")))
-    is_stored = F.lit(False)
-    if holders is not None:
-        held = holders.groupBy(*PARAMETER).agg(F.min("holder").alias("holder"), F.count("*").alias("holders"))
-        claims = claims.join(held, PARAMETER, "left").where("holder IS NULL OR (holder = source_file AND holders = 1)")
-        is_stored = F.isnotnull("holder")
-    owners = claims.groupBy(*PARAMETER).agg(F.min(F.struct(*FILE)).alias("owner"), F.max(is_stored).alias("is_stored"))
-    return owners.groupBy("owner").agg(
-        F.collect_list("parameter_id").alias("owned_ids"), F.max("is_stored").alias("is_stored")
+    claims = logs.where(F.col("reading_count") > 0).select(
+        "source_file",
+        F.explode(kept_columns()["parameter_id"]).alias("parameter_id"),
+        F.struct(*FILE).alias("owner"),
+        F.lit(False).alias("is_stored"),
+    )
+    parties = with_prefix(claims)
+    if stored is not None:
+        held = with_prefix(stored.select("source_file", "parameter_id").distinct())
+        held = held.join(with_prefix(logs), "prefix", "left_semi").withColumn("is_stored", F.lit(True))
+        parties = (
+            parties.unionByName(held, allowMissingColumns=True)
+            .groupBy(*PARAMETER, "source_file")
+            .agg(F.min("owner").alias("owner"), F.max("is_stored").alias("is_stored"))
+        )
+    # A holder ranks first. If it is not among the logs, or there are two, no log gets the parameter.
+    first = F.min(F.struct(~F.col("is_stored"), "owner"))["owner"]
+    return (
+        parties.groupBy(*PARAMETER)
+        .agg(first.alias("owner"), F.count_if("is_stored").alias("holders"))
+        .where(F.isnotnull("owner") & (F.col("holders") <= 1))
+        .groupBy("owner")
+        .agg(F.collect_list("parameter_id").alias("owned_ids"), (F.max("holders") > 0).alias("is_stored"))
     )
 
 

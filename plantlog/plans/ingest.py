@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plantlog.operators.catalog import accepted, find_logs, rejected, with_prefix
 from plantlog.operators.ledger import ledger_marks, needed_files
-from plantlog.operators.novelty import from_same_files, unseen_rows
-from plantlog.operators.ownership import keep_owned_columns, owned_parameters, stored_holders
+from plantlog.operators.novelty import from_files, unseen_rows
+from plantlog.operators.ownership import keep_owned_columns, owned_parameters
 from plantlog.operators.parsing import parse_logs, split_logs, unpivot_readings
 from plantlog.plans.updates import Extent, upsert_ledger
 from plantlog.schemas import MACHINE
@@ -129,13 +129,13 @@ def _new_readings(logs: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
     reading, so they are shuffled once while still compact and are unpivoted straight into their
     files. Only the readings of the other logs are compared row by row.
     """
-    owned = materialize(owned_parameters(logs, stored_holders(stored, logs)), "owners")
+    owned = materialize(owned_parameters(logs, stored), "owners")
     owning, is_doubtful = keep_owned_columns(logs, owned), F.col("may_repeat") | F.col("is_stored")
 
     fresh = split_logs(owning.where(~is_doubtful))
     fresh = fresh.repartitionByRange(tasks, READINGS_LAYOUT.month(), *MACHINE, F.get("times", 0))
 
     doubtful = split_logs(owning.where(is_doubtful)).repartition(tasks, "source_file", "records")
-    known = from_same_files(stored, owned.where("is_stored").select("owner.source_file"))
+    known = from_files(stored, owned.where("is_stored").select("owner.source_file"))
     checked = unseen_rows(unpivot_readings(doubtful).drop("source_zip"), known)
     return unpivot_readings(fresh).drop("source_zip").unionByName(READINGS_LAYOUT.cluster(checked).drop("month"))

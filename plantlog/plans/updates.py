@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.operators.audits import count_rows
 from plantlog.operators.ledger import apply_marks, files_of_event, settled
 from plantlog.operators.novelty import new_readings
 from plantlog.schemas import MACHINE
@@ -86,16 +87,9 @@ def purge_event(store: Store, event: str) -> DataFrame:
     readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), months, placement=placement)
     ledger.rewrite(lambda rows: rows.where(F.col("event") != event), LEDGER_LAYOUT.months_of(files))
 
-    def remaining(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(files, "source_file", "left_semi").groupBy("source_file").agg(F.count("*").alias(name))
-
-    return (
-        files.select("source_file")
-        .join(removed.groupBy("source_file").agg(F.sum("count").alias("readings_removed")), "source_file", "left")
-        .join(remaining(store.readings(), "readings_left"), "source_file", "left")
-        .join(remaining(store.ledger(), "marks_left"), "source_file", "left")
-        .fillna(0)
-    )
+    left = count_rows({"readings_left": store.readings(), "marks_left": store.ledger()}, ["source_file"])
+    lost = removed.groupBy("source_file").agg(F.sum("count").alias("readings_removed"))
+    return files.select("source_file").join(lost, "source_file", "left").join(left, "source_file", "left").fillna(0)
 
 
 def compact(store: Store) -> None:

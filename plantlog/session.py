@@ -8,10 +8,17 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these; they only make the jobs faster.
 TUNING = {
+    # Splits a hot key of a join even where the next step then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets sort-merge joins whose partitions turn out small run as hash joins.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Readings compress about thirtyfold, so even a small file is worth splitting.
+    # Readings compress about thirtyfold, so even a small file or shuffle is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One ingest compiles more than the default hundred classes; keep them for the next run or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A fleet has more kinds of sensor than the 128 groups after which sketches fall back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

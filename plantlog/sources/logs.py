@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from plantlog.functions.names import has_suffix
 from plantlog.schemas import FILE
-from plantlog.scratch import checkpoint
+from plantlog.scratch import checkpoint, materialize
 from plantlog.session import task_count
 from plantlog.sources import file_tasks
 from plantlog.sources.filesystem import SharedPath
@@ -129,11 +129,12 @@ class PackedLogs(LogSource):
     def _read(self, wanted: DataFrame, encoding: str | None) -> DataFrame:
         # One row per archive, so its bytes travel once. The list is smaller than the archive itself.
         containers = wanted.groupBy(F.coalesce("source_zip", "source_file").alias("file_path")).agg(
-            F.collect_list(F.when(F.isnotnull("source_zip"), F.col("source_file"))).alias("members")
+            F.collect_set(F.when(F.isnotnull("source_zip"), F.col("source_file"))).alias("members")
         )
-        packed = containers.hint("shuffle_hash").join(self.table.select("file_path", "file_bytes"), "file_path")
+        # With the true size of the list, Spark can drop unwanted files before their bytes are shuffled.
+        packed = self.table.select("file_path", "file_bytes").join(materialize(containers, "wanted"), "file_path")
         read = partial(file_tasks.read_packed_logs, encoding=encoding)
-        return packed.mapInArrow(read, from_arrow_schema(file_tasks.contents_schema(encoding)))
+        return packed.repartition("file_path").mapInArrow(read, from_arrow_schema(file_tasks.contents_schema(encoding)))
 
     def unpack(self, root: str | PathLike, timezone: str = "UTC") -> LogFolder:
         """Restore the files, with their modification times, into a new folder.

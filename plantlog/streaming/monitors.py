@@ -15,7 +15,7 @@ from plantlog.analytics.points import MAX_GAP
 from plantlog.functions.numbers import to_finite_number
 from plantlog.functions.times import slot_number, slot_start
 from plantlog.operators.intervals import with_event_names
-from plantlog.operators.novelty import unseen_rows
+from plantlog.operators.novelty import files_in, from_files, unseen_rows
 from plantlog.plans import rollup
 from plantlog.schemas import DOUBLE, LONG, MACHINE, READINGS, SENSOR, SENSORS, TEXT, TEXTS, TIME, schema_of
 from plantlog.scratch import materialize
@@ -70,7 +70,7 @@ class WindowStats(StreamJob):
         months = self.windows.layout.months_of(self._in_windows(rows))
         # Rows are stamped with their batch, so a replay finds the ones that it has already set down.
         stamp = f"{batch.stream_id}/{batch.batch_id}"
-        known = counted.read(months).join(rows.select("source_file").distinct(), "source_file", "left_semi")
+        known = from_files(counted.read(months), files_in(rows))
         counted.append(unseen_rows(rows, known).withColumn("counted_in", F.lit(stamp)))
         fresh = self.counted.latest().read(months).where(F.col("counted_in") == stamp)
         numbers = fresh.withColumn("number", to_finite_number(F.col("value")))
