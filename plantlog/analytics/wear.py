@@ -84,8 +84,9 @@ def service_forecast(
             "service_date": F.date_add(F.col("last_seen").cast("date"), F.ceil(days_left(per_day)).cast("int")),
         }
     )
-    urgency = [F.array_position(F.lit(list(STATUSES)), F.col("status")), "service_date", F.desc(level / limit), "signal"]
-    ranked = forecasts.withColumn("place", F.row_number().over(Window.partitionBy(*MACHINE).orderBy(*urgency)))
+    urgency = F.array_position(F.lit(list(STATUSES)), F.col("status"))
+    most_urgent = Window.partitionBy(*MACHINE).orderBy(urgency, "service_date", F.desc(level / limit), "signal")
+    ranked = forecasts.withColumn("place", F.row_number().over(most_urgent))
     return ranked.where(F.col("place") == 1).drop("place", "slope_error")
 
 
@@ -119,8 +120,9 @@ def _trends(hours: DataFrame, min_hours: int) -> DataFrame:
     per_day = F.when(_separable(), joint_per_day).otherwise(F.try_divide(F.covar_pop("days", "number"), spread))
     per_rpm = F.when(_separable(), joint_per_rpm).otherwise(0.0)
     explained = per_day * F.covar_pop("days", "number") + per_rpm * F.covar_pop("shaft_speed", "number")
-    shared = F.when(_separable(), F.pow(F.covar_pop("days", "shaft_speed"), 2) / F.var_pop("shaft_speed")).otherwise(0.0)
-    error = F.try_divide(F.greatest(F.var_pop("number") - explained, F.lit(0.0)), (size - 3) * (spread - shared))
+    shared = F.try_divide(F.pow(F.covar_pop("days", "shaft_speed"), 2), F.var_pop("shaft_speed"))
+    own_spread = spread - F.when(_separable(), shared).otherwise(0.0)
+    error = F.try_divide(F.greatest(F.var_pop("number") - explained, F.lit(0.0)), (size - 3) * own_spread)
     trend = F.when((size >= min_hours) & (F.max("days") - F.min("days") >= MIN_DAYS), per_day)
     elapsed = F.max(_days_since("2000-01-01")) - F.avg("days")
     return hours.groupBy(*MACHINE, "signal", "service_limit").agg(

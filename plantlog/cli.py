@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("ingest", _ingest)
     load.add_argument("folder", help="root of the log tree")
-    load.add_argument("--events", type=Path, required=True, help="JSON list of event, description, start_time, end_time")
+    load.add_argument("--events", type=Path, required=True, help="JSON file with the list of events")
     load.add_argument("--patterns", nargs="+", required=True, help="load the files whose name holds one of these")
     load.add_argument("--encoding", default="utf-8")
     load.add_argument("--timezone", help="the plant's zone, for modification times")

@@ -61,7 +61,8 @@ def split_cells(record: Column) -> Column:
 
 
 def first_cell(record: Column) -> Column:
-    return F.when(record.startswith('"'), F.regexp_extract(record, _CELL, 0)).otherwise(F.substring_index(record, ",", 1))
+    quote_aware = F.regexp_extract(record, _CELL, 0)
+    return F.when(record.startswith('"'), quote_aware).otherwise(F.substring_index(record, ",", 1))
 
 
 def count_cells(record: Column) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from plantlog.operators import batch_extract, selection
 from plantlog.operators.catalog import accepted, find_logs, rejected
+from plantlog.operators.ledger import files_of_event
+from plantlog.operators.novelty import from_files
 from plantlog.operators.parsing import clean_texts, data_rows, parse_logs
 from plantlog.operators.requests import check_event_lists
 from plantlog.schemas import FILE, MACHINE
@@ -63,7 +65,7 @@ def validate_event_lists(requests: DataFrame, output: str) -> DataFrame:
 
 def export_event(readings: DataFrame, ledger: DataFrame, event: str, output: str) -> DataFrame:
     """Write all `readings` loaded for an event in a folder per machine, with their `sensors`."""
-    rows = selection.with_numeric_value(selection.filter_event(readings, ledger, event)).select(
+    rows = selection.with_numeric_value(from_files(readings, files_of_event(ledger, event))).select(
         *MACHINE, "ts", "parameter_id", "parameter_name", "unit", "value", "value_numeric", "source_file"
     )
     exported = write_table(rows, f"{output}/readings", folder_by=MACHINE)

@@ -19,7 +19,7 @@ from plantlog.session import tasks_for_rows
 from plantlog.sources.events import Events, event_windows
 from plantlog.sources.logs import LogFolder, LogSource
 from plantlog.sources.store import READINGS_LAYOUT, Store
-from plantlog.sources.versioned import Placement
+from plantlog.sources.versioned import Placement, Snapshot
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def store_readings(
     extent = Extent.of(logs, F.col("reading_count"))
 
     snapshot = store.create().readings_table.latest()
-    new = _new_readings(logs, extent.stored_in(snapshot), tasks_for_rows(store.spark, extent.rows))
+    new = _new_readings(logs, extent, snapshot)
     added = snapshot.append(new, placement=Placement(extent.folder_by, clustered=True))
     rejects = store.quarantine(rejected(found).unionByName(rejected(logs)))
     return IngestRun(windows, catalog, logs, extent, added, rejects)
@@ -122,13 +122,14 @@ def load_file_sets(
     return with_prefix(unpivot_readings(keep_owned_columns(logs, owned))), rejected(logs)
 
 
-def _new_readings(logs: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+def _new_readings(logs: DataFrame, extent: Extent, snapshot: Snapshot) -> DataFrame:
     """The distinct readings that `logs` own and the store lacks, clustered for writing.
 
     Unpivoting makes the data some thirty times larger. Most logs are new and cannot repeat a
     reading, so they are shuffled once while still compact and are unpivoted straight into their
     files. Only the readings of the other logs are compared row by row.
     """
+    stored, tasks = snapshot.read(extent.months), tasks_for_rows(logs.sparkSession, extent.rows)
     owned = materialize(owned_parameters(logs, stored), "owners")
     owning, is_doubtful = keep_owned_columns(logs, owned), F.col("may_repeat") | F.col("is_stored")
 
@@ -136,6 +137,6 @@ def _new_readings(logs: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
     fresh = fresh.repartitionByRange(tasks, READINGS_LAYOUT.month(), *MACHINE, F.get("times", 0))
 
     doubtful = split_logs(owning.where(is_doubtful)).repartition(tasks, "source_file", "records")
-    known = from_files(stored, owned.where("is_stored").select("owner.source_file"))
+    known = from_files(extent.clip(stored), owned.where("is_stored").select("owner.source_file"))
     checked = unseen_rows(unpivot_readings(doubtful).drop("source_zip"), known)
     return unpivot_readings(fresh).drop("source_zip").unionByName(READINGS_LAYOUT.cluster(checked).drop("month"))

@@ -47,15 +47,16 @@ class Extent:
         depth = sum(size >= ROWS_PER_FOLDER * max(folders, 1) for folders in folder_counts)
         return cls(size, sorted(months), first, last, MACHINE[:depth])
 
-    def stored_in(self, snapshot: Snapshot) -> DataFrame:
-        """The stored readings of these file dates. No others can come from the batch's files or sets."""
-        return snapshot.read(self.months).where(F.col("file_date").between(self.first, self.last))
+    def clip(self, stored: DataFrame) -> DataFrame:
+        """The stored readings within these file dates. No others can equal one of the batch."""
+        return stored.where(F.col("file_date").between(self.first, self.last))
 
 
 def append_readings(store: Store, batch: DataFrame) -> DataFrame:
     """Append the distinct readings of `batch` that the store lacks, and return them as stored."""
     snapshot, extent = store.readings_table.latest(), Extent.of(batch)
-    return snapshot.append(new_readings(batch, extent.stored_in(snapshot)), placement=Placement(extent.folder_by))
+    stored = extent.clip(snapshot.read(extent.months))
+    return snapshot.append(new_readings(batch, stored), placement=Placement(extent.folder_by))
 
 
 def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None = None) -> None:

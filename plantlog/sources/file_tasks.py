@@ -60,6 +60,7 @@ def expand_folders(batches: Batches, root: str, hand_over_at: float) -> Batches:
     """Replace each folder row by what lies below it.
 
     Once `hand_over_at` subfolders are waiting they are returned unlisted, for other tasks to share.
+    The order is fixed, so a retried task hands over the same ones.
     """
     system, base = _resolve(root)
 
@@ -67,7 +68,7 @@ def expand_folders(batches: Batches, root: str, hand_over_at: float) -> Batches:
         waiting = deque([folder])
         while 0 < len(waiting) < hand_over_at:
             selector = fs.FileSelector(f"{base}/{waiting.popleft()}".rstrip("/"), allow_not_found=True)
-            for info in system.get_file_info(selector):
+            for info in sorted(system.get_file_info(selector), key=lambda info: info.path):
                 path = info.path[len(base) + 1 :]
                 if info.type == fs.FileType.File:
                     yield path, False, info.mtime_ns // 1000

@@ -152,7 +152,9 @@ class Snapshot:
         """Make existing Parquet files part of the table without copying or ever changing them."""
         self._commit(self.folders, [*self.adopted, SharedPath(self.table.spark, parquet_path).qualified()])
 
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None, placement: Placement | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: StreamBatch | None = None, placement: Placement | None = None
+    ) -> DataFrame:
         """Add `rows` and return them as read back from the table."""
         written = self._write_segment(rows, placement or Placement())
         if written:
@@ -197,8 +199,8 @@ class Snapshot:
         for root, paths in roots.items():
             rows = spark.read.schema(schema).option("basePath", f"{self.table.path}/{root}").parquet(*paths)
             # Spark reads an empty folder value back as null.
-            columns = (f"coalesce({name}, '') {name}" if name in _folder_columns(root) else name for name in schema.names)
-            parts.append(rows.selectExpr(*columns))
+            restored = {name: F.coalesce(name, F.lit("")) for name in _folder_columns(root)}
+            parts.append(rows.withColumns(restored).select(schema.names))
         return reduce(DataFrame.unionByName, parts) if parts else _no_rows(spark, schema)
 
     def _write_segment(self, rows: DataFrame, placement: Placement) -> list[str]:

@@ -34,7 +34,8 @@ SENSORS = {
     "Vib_RMS": [0.1],
     "vib.peak`|温度": [-1, 0, "-0.0", 1],
 }
-ODD_VALUES = [None, "", "ERR", " 5\t", "5.", ".5", "1_0", "1__0", "1,5", "3d", "0x1F", "１２", "-Inf", "+nan", "1e999", "4e3"]
+ODD_VALUES = [None, "", "ERR", " 5\t", "5.", ".5", "1_0", "1__0", "1,5", "3d", "0x1F", "１２"]
+ODD_VALUES += ["-Inf", "+nan", "1e999", "4e3"]
 
 HEADER = ",C1,C2, C2,C3,C3,,C4\n,motor_load,温度,温度 ,-,-,\"a,b\",-\n,%,℃,℃,-,-,5\",V\n"
 BODY = (
@@ -221,12 +222,13 @@ def _ingest_requests(chance: random.Random, events: list[dict]) -> list[dict]:
     bad_times = [None, "", " 2024-01-05", "2024/01/05", "2024-02-30", "2024-01-05T24:00", "2024-01-05T03", "0000-01-01"]
     bad = [None, {**good[0], "description": None}, {**good[0], "start_time": "2024-01-05T03:00:00Z"}]
     bad += [{**good[0], "end_time": text} for text in bad_times]
+    patterns = [None, [], [""], ["Vib", None], ["Vib"], ["Cond", ".csv"], ["Cond", ".csv"]]
     lists = [None, [], good, good, good[:1], good[3:6]]
     return [
         {
             "run_id": number,
             "target_folder": chance.choice([None, "", "logs", "logs", "logs/A", "logs/AB", "logs/KVR"]),
-            "name_patterns": chance.choice([None, [], [""], ["Vib", None], ["Vib"], ["Cond", ".csv"], ["Cond", ".csv"]]),
+            "name_patterns": chance.choice(patterns),
             "text_encoding": "utf-8",
             "run_label": None if number == 5 else "",
             "event_list": event_list,

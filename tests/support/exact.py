@@ -42,9 +42,11 @@ def assert_nearest_peers(result: list[dict], runs: list[dict], axes: list[str])
     assert set(found) <= set(map(run_key, runs))
     for rivals in group_by(runs, itemgetter("event")).values():
         for run in rivals:
-            true = {run_key(other)[1:]: math.dist(position(run), position(other)) for other in rivals if other is not run}
+            others = (other for other in rivals if other is not run)
+            true = {run_key(other)[1:]: math.dist(position(run), position(other)) for other in others}
             rows = found[run_key(run)]
-            peers, distances = [(row["peer_plant"], row["peer_machine"]) for row in rows], [row["distance"] for row in rows]
+            peers = [(row["peer_plant"], row["peer_machine"]) for row in rows]
+            distances = [row["distance"] for row in rows]
             assert [row["place"] for row in rows] == list(range(1, len(set(peers)) + 1))
             assert distances == pytest.approx([true[peer] for peer in peers], rel=1e-12, abs=1e-9)
             assert distances == pytest.approx(sorted(true.values())[:3], rel=1e-12, abs=1e-6)

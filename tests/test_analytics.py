@@ -80,10 +80,9 @@ def test_identity_follows_a_long_shuffled_chain(spark):
 
 def test_peers_among_clumps_twins_and_far_outliers(spark):
     chance, axes = np.random.default_rng(5), list("wxyz")
+    cloud, clump = chance.normal(size=(150, 4)), 1 + chance.normal(size=(100, 4)) * 1e-4
     events = {
-        "mixed": np.vstack(
-            [chance.normal(size=(150, 4)), 1 + chance.normal(size=(100, 4)) * 1e-4, np.zeros((60, 4)), [[1e12, 0, -5, 0]]]
-        ),
+        "mixed": np.vstack([cloud, clump, np.zeros((60, 4)), [[1e12, 0, -5, 0]]]),
         "lattice": chance.integers(-2, 3, size=(80, 4)) / 2,
         "pair": np.array([[0.5, 0, 0, 0], [-700, 0, 0, 0]]),
         "alone": np.ones((1, 4)),

@@ -81,7 +81,8 @@ def test_clipped_baselines(spark, tables):
 
 
 def test_similar_runs_are_the_nearest(spark, tables):
-    means = (f"avg(number) FILTER (parameter_name = '{name}') / {unit} AS {name}" for name, unit in PROFILE_SCALES.items())
+    mean = "avg(number) FILTER (parameter_name = '{0}') / {1} AS {0}"
+    means = (mean.format(name, scale) for name, scale in PROFILE_SCALES.items())
     runs = tables.select(
         f"SELECT {', '.join([*RUN, *means])} FROM readings JOIN load_ledger USING (source_file) GROUP BY ALL"
     )
@@ -153,7 +154,8 @@ def test_segments_tile_each_sensors_history(spark, tables):
 def test_every_monitored_machine_gets_one_consistent_forecast(spark, tables):
     monitored = tables.select("""
         SELECT DISTINCT plant_code, machine_no FROM readings
-        WHERE parameter_name IN ('vib_rms', 'bearing_temp') AND number IS NOT NULL AND abs(ts::DATE - file_date) <= 1""")
+        WHERE parameter_name IN ('vib_rms', 'bearing_temp') AND number IS NOT NULL
+            AND abs(ts::DATE - file_date) <= 1""")
     forecast = models.remaining_life_forecast(spark, tables.folder)
     assert_same_rows(forecast.select(*MACHINE), monitored)
     for row in rows_of(forecast):

@@ -67,8 +67,8 @@ def test_plan_ingest_requests(spark, tables):
         is_complete = None not in request.values() and None not in request["name_patterns"]
         accepted = is_complete and all(entry["list_ok"] for entry in events)
         if accepted:
-            logs = tables.logs.catalog(request["name_patterns"])
-            logs = [log for log in logs if (log.source_zip or log.source_file).startswith(request["target_folder"] + "/")]
+            logs, folder = tables.logs.catalog(request["name_patterns"]), request["target_folder"] + "/"
+            logs = [log for log in logs if (log.source_zip or log.source_file).startswith(folder)]
             counts = len(logs), sum(bool(log.events(events)) for log in logs), len(store.pending(logs, events))
         names = ("catalog_files", "overlapping_count", "pending_count")
         expected.append({**request, "accepted": accepted, **dict(zip(names, counts))})
@@ -112,7 +112,8 @@ def test_load_file_sets(spark, tables):
 def test_rejected_files(spark, tables):
     folder = tables.logs
     expected = [{"source_file": path, "source_zip": None, "stage": "archive"} for path in folder.broken_archives]
-    expected += [{**log.key, "stage": "name"} for log in folder.named if log.matches(NAME_PATTERNS) and not log.start_time]
+    undated = [log for log in folder.named if log.matches(NAME_PATTERNS) and not log.start_time]
+    expected += [{**log.key, "stage": "name"} for log in undated]
     expected += [{**log.key, "stage": log.parse().stage} for log in folder.catalog() if log.parse().stage]
     rejects = files.rejected_files(spark, tables.folder)
     assert_same_rows(rejects.drop("reason"), expected)
@@ -185,7 +186,7 @@ def test_event_coverage(spark, tables):
             if spans := [(start, end) for start, end in clipped if start < end]:
                 cuts = sorted({event["start_time"], event["end_time"], *(edge for span in spans for edge in span)})
                 pieces = group_by(zip(cuts, cuts[1:]), lambda piece: any(a <= piece[0] < b for a, b in spans))
-                covered, gaps = ([(end - start).total_seconds() for start, end in pieces[kind]] for kind in (True, False))
+                covered, gaps = ([(b - a).total_seconds() for a, b in pieces[kind]] for kind in (True, False))
                 lengths = {"covered_seconds": sum(covered), "longest_gap_seconds": max(gaps, default=0.0)}
                 expected.append({**vars(logs[0]), **event, "file_count": len(spans), **lengths})
     assert_same_rows(audits.event_coverage(spark, tables.folder), expected)

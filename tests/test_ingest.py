@@ -70,7 +70,10 @@ def store(spark, tmp_path):
 def test_load_extract_and_extend(spark, folder, store):
     run = ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP)
     assert sizes(store) == (14, 2)
-    assert sorted(run.counts.collect()) == [("TKY#101211124000000", 2, 2, 0, 16, 14), ("TKY#101211124020000", 1, 0, 0, 0, 0)]
+    assert sorted(run.counts.collect()) == [
+        ("TKY#101211124000000", 2, 2, 0, 16, 14),
+        ("TKY#101211124020000", 1, 0, 0, 0, 0),
+    ]
     assert store.rejects().select("source_file", "stage").collect() == [("broken.zip", "archive")]
 
     wide, metadata = extract(spark, store.path, "TKY", "101", event="startup", sensor_names=["振動", "回転数"])
@@ -117,7 +120,9 @@ def test_a_repaired_log_is_retried_and_leaves_stored_parameters_with_their_file(
     assert sizes(store) == (12, 2)
 
 
-@pytest.mark.parametrize("fault", [{"description": None}, {"end_time": "2024/11/21"}, {"end_time": "2024-11-21T01:00Z"}])
+@pytest.mark.parametrize(
+    "fault", [{"description": None}, {"end_time": "2024/11/21"}, {"end_time": "2024-11-21T01:00Z"}]
+)
 def test_a_bad_event_stops_the_run_before_any_write(spark, folder, store, fault):
     with pytest.raises(InvalidEventError, match=f"event 1 .* {next(iter(fault))}"):
         ingest(spark, folder, PATTERNS, "shift_jis", store, [*STARTUP, {**STARTUP[0], **fault}])

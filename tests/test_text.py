@@ -97,7 +97,8 @@ def test_numbers_agree_with_python(spark, texts):
 @few_large_batches
 @given(batches_of(*'",\n\r \ta-　\x85', '""', "NA", ",x\n", "t,a\n,b\n,c\n", 't,"a",a\n,-,-\n,-,-\r\n', longest=10))
 def test_parsing_agrees_with_a_character_by_character_reader(spark, texts):
-    models = [({"source_file": str(n), "source_zip": None}, brute_force.parse_text(text)) for n, text in enumerate(texts)]
+    keys = [{"source_file": str(number), "source_zip": None} for number in range(len(texts))]
+    models = list(zip(keys, map(brute_force.parse_text, texts)))
     source = contents(spark, texts)
     cleaned = [{**key, "line_count": len(log.lines), "clean_text": "\n".join(log.lines)} for key, log in models]
     assert_same_rows(clean_texts(source).drop("stage", "reason"), cleaned)
