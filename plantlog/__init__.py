@@ -4,7 +4,7 @@ from plantlog.operators.selection import PivotConflictError
 from plantlog.plans.extract import Extract, extract
 from plantlog.plans.ingest import IngestRun, ingest, load_file_sets
 from plantlog.plans.updates import append_readings, compact, purge_event, upsert_ledger
-from plantlog.session import build_session
+from plantlog.session import build_session, tune
 from plantlog.sources.events import InvalidEventError
 from plantlog.sources.logs import LogFolder, PackedLogs
 from plantlog.sources.store import Store
@@ -26,5 +26,6 @@ __all__ = [
     "ingest",
     "load_file_sets",
     "purge_event",
+    "tune",
     "upsert_ledger",
 ]

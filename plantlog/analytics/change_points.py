@@ -8,14 +8,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import sensor_points
-from plantlog.functions.times import slot_number
+from plantlog.analytics.points import MAX_GAP, points_in_blocks
+from plantlog.functions.numbers import varies
+from plantlog.functions.times import HOUR, slot_number
 from plantlog.schemas import DOUBLE, LONG, SENSOR, SENSORS, TIME, schema_of
 from plantlog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SEGMENTS = schema_of(SENSORS, start_ts=TIME, end_ts=TIME, point_count=LONG, mean_value=DOUBLE, stddev_value=DOUBLE)
+# A series counts as a running meter if it rises at least this many times for each fall.
+RISES_PER_FALL = 15
+
+_SEGMENTS = schema_of(
+    SENSORS, start_ts=TIME, end_ts=TIME, point_count=LONG, mean_value=DOUBLE, stddev_value=DOUBLE, hourly_rate=DOUBLE
+)
 
 
 def sensor_segments(
@@ -28,19 +34,20 @@ def sensor_segments(
     least `min_slots` slots with data; a higher `penalty` gives fewer of them.
 
     `level_shift` and `spread_ratio` compare a segment with the one before, and `change` names the
-    one that matters more.
+    one that matters more. A running meter never holds a level, so it is split where its
+    `hourly_rate` shifts, and its `change` is rate. Other sensors have no rate.
     """
 
     def split(slots: pa.Table) -> pa.Table:
         return _segments(slots.sort_by("start_ts"), min_slots, penalty)
 
-    slots = sensor_points(readings).groupBy(*SENSOR, slot_number(F.col("ts"), resolution).alias("slot"))
+    slots = points_in_blocks(readings).groupBy(*SENSOR, slot_number(F.col("ts"), resolution).alias("slot"))
     moments = slots.agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("size"),
-        F.avg("number").alias("mean"),
-        F.var_pop("number").alias("variance"),
+        F.when(varies("number"), F.avg("number")).otherwise(F.min("number")).alias("mean"),
+        F.when(varies("number"), F.var_pop("number")).otherwise(0.0).alias("variance"),
     )
     segments = moments.groupBy(*SENSOR).applyInArrow(split, _SEGMENTS)
 
@@ -48,33 +55,49 @@ def sensor_segments(
     spread, spread_before = F.col("stddev_value"), F.lag("stddev_value").over(ordered)
     level_shift = F.col("mean_value") - F.lag("mean_value").over(ordered)
     is_level = F.abs(level_shift) >= F.abs(spread - spread_before)
+    change = F.when(F.isnotnull("hourly_rate"), "rate").when(is_level, "level").otherwise("spread")
     return segments.select(
         *SENSOR,
         F.row_number().over(ordered).alias("segment_no"),
         *_SEGMENTS.names[len(SENSOR) :],
         level_shift.alias("level_shift"),
         F.try_divide(spread, spread_before).alias("spread_ratio"),
-        F.when(is_level, "level").when(~is_level, "spread").alias("change"),
+        F.when(level_shift.isNotNull(), change).alias("change"),
     )
 
 
 def _segments(slots: pa.Table, min_slots: int, penalty: float) -> pa.Table:
     size, mean, variance = (slots[name].to_numpy() for name in ("size", "mean", "variance"))
-    edges = _edges(*_without_spikes(mean, variance), min_slots, penalty * np.log(len(mean)))
+    rates = _meter_rates(mean, slots["start_ts"].to_numpy(), slots["end_ts"].to_numpy())
+    searched = (mean, variance) if rates is None else (rates, np.zeros_like(rates))
+    edges = _edges(*_without_spikes(*searched), min_slots, penalty * np.log(len(mean)))
+
     starts, lengths = edges[:-1], np.diff(edges)
     count = np.add.reduceat(size, starts)
-    level = np.add.reduceat(size * mean, starts) / count
-    squares = np.add.reduceat(size * (variance + np.square(mean - np.repeat(level, lengths))), starts)
+    # Measured from its first slot, a segment of equal numbers has a spread of exactly zero.
+    offsets = mean - np.repeat(mean[starts], lengths)
+    shift = np.add.reduceat(size * offsets, starts) / count
+    squares = np.add.reduceat(size * (variance + np.square(offsets - np.repeat(shift, lengths))), starts)
     first = slots.take(starts)
-    return pa.table(
-        {
-            **{name: first[name] for name in (*SENSOR, "start_ts")},
-            "end_ts": slots["end_ts"].take(edges[1:] - 1),
-            "point_count": count,
-            "mean_value": level,
-            "stddev_value": np.sqrt(squares / count),
-        }
-    )
+    columns = {
+        **{name: first[name] for name in (*SENSOR, "start_ts")},
+        "end_ts": slots["end_ts"].take(edges[1:] - 1),
+        "point_count": count,
+        "mean_value": mean[starts] + shift,
+        "stddev_value": np.sqrt(squares / count),
+    }
+    hourly_rate = pa.nulls(len(starts), pa.float64()) if rates is None else np.add.reduceat(rates, starts) / lengths
+    return pa.table({**columns, "hourly_rate": hourly_rate})
+
+
+def _meter_rates(mean: np.ndarray, start_ts: np.ndarray, end_ts: np.ndarray) -> np.ndarray | None:
+    """A running meter's rise per hour in each slot, bridged over pauses and rollovers; None for other series."""
+    rises, is_logged = np.diff(mean), start_ts[1:] - end_ts[:-1] <= np.timedelta64(MAX_GAP)
+    if np.sum(is_logged & (rises > 0)) < RISES_PER_FALL * max(np.sum(is_logged & (rises < 0)), 1):
+        return None
+    hours = np.diff(start_ts + (end_ts - start_ts) / 2) / np.timedelta64(HOUR)
+    known = np.flatnonzero(is_logged & (rises >= 0))
+    return np.interp(np.arange(len(mean)), known + 1, rises[known] / hours[known])
 
 
 def _without_spikes(mean: np.ndarray, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +114,7 @@ def _edges(mean: np.ndarray, variance: np.ndarray, min_slots: int, min_gain: flo
     edges, waiting = [0, len(mean)], [(0, len(mean))]
     # A floor at the sensor's resolution keeps a few equal values from passing for zero spread.
     steps = np.concatenate([np.abs(np.diff(mean)), np.sqrt(variance)])
-    steps = steps[steps > 1e-9 * np.abs(np.median(mean))]
+    steps = steps[steps > 1e-9 * np.abs(np.concatenate([mean[1:], mean]))]
     floor = np.square(steps.min()) / 12 if len(steps) else np.inf
     while waiting and np.isfinite(floor):
         start, end = waiting.pop()

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import MAX_GAP, find_runs, machine_samples, sensor_points, so_far, with_previous_time
+from plantlog.analytics.blocks import greatest_per_time, place_in_blocks, so_far, with_previous_time
+from plantlog.analytics.points import MAX_GAP, points_in_blocks
+from plantlog.analytics.runs import find_runs
 from plantlog.functions.times import latest_first, slot_number, to_seconds
 from plantlog.operators.intervals import with_event_names
 from plantlog.operators.lookups import measured
 from plantlog.schemas import MACHINE, SENSOR
-from plantlog.scratch import checkpoint
+from plantlog.scratch import checkpoint, materialize
 
 # Where a machine logged several states at once, the later one in this list wins.
 RUN_STATES = ("IDLE", "RUN", "STOP")
@@ -18,7 +20,7 @@ LOGGER = (*MACHINE, "sensor_type")
 
 def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     """Runs in which a sensor repeated one number. Zero is normal for a machine at rest."""
-    runs = find_runs(sensor_points(readings), SENSOR, F.col("number"), min_points=min_points)
+    runs = find_runs(points_in_blocks(readings), SENSOR, F.col("number"), min_points=min_points)
     return runs.where(F.col("label") != 0).select(
         *SENSOR, "first_ts", "last_ts", "point_count", F.col("label").alias("stuck_value")
     )
@@ -28,10 +30,10 @@ def run_state_intervals(readings: DataFrame) -> DataFrame:
     """Each machine's stop, idle and run periods. One ends where the next begins, unless a gap follows."""
     states = F.lit(list(RUN_STATES))
     logged = readings.where((F.col("parameter_name") == "run_state") & F.col("value").isin(*RUN_STATES))
-    samples = logged.where(F.isnotnull("ts")).groupBy(*MACHINE, "ts")
-    samples = samples.agg(F.max(F.array_position(states, F.col("value")).cast("int")).alias("state"))
+    coded = logged.where(F.isnotnull("ts")).withColumn("number", F.array_position(states, F.col("value")).cast("int"))
+    samples = greatest_per_time(place_in_blocks(coded, MACHINE), MACHINE)
     is_followed = F.col("following.ts") - F.col("last_ts") <= F.lit(MAX_GAP)
-    return find_runs(samples, MACHINE, F.element_at(states, F.col("state"))).select(
+    return find_runs(samples, MACHINE, F.element_at(states, F.col("number"))).select(
         *MACHINE,
         F.col("first_ts").alias("start_ts"),
         F.when(is_followed, F.col("following.ts")).otherwise(F.col("last_ts")).alias("end_ts"),
@@ -48,9 +50,9 @@ def temperature_excursions(
 
     The lower threshold for the end keeps a temperature that hovers at the limit in one episode.
     """
-    temperature = F.col("bearing_temp")
+    temperature = F.col("number")
     episodes = find_runs(
-        machine_samples(readings, ["bearing_temp"]),
+        points_in_blocks(readings.where(F.col("parameter_name") == "bearing_temp"), MACHINE),
         MACHINE,
         temperature >= ends_below,
         opens=temperature > starts_above,
@@ -60,7 +62,7 @@ def temperature_excursions(
         F.col("first_ts").alias("start_ts"),
         F.col("last_ts").alias("end_ts"),
         "point_count",
-        F.col("peak.bearing_temp").alias("peak_value"),
+        F.col("peak.number").alias("peak_value"),
         F.col("peak.ts").alias("peak_ts"),
     )
     return with_event_names(episodes, windows, "peak_ts")
@@ -68,7 +70,7 @@ def temperature_excursions(
 
 def sampling_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a logger's sample times that exceed `factor` times its (lower) median step."""
-    times = readings.where(F.isnotnull("ts")).select(*LOGGER, "ts").distinct()
+    times = materialize(readings.where(F.isnotnull("ts")).select(*LOGGER, "ts").distinct(), "times")
     steps = checkpoint(with_previous_time(times, LOGGER)).withColumn("step", F.col("ts") - F.col("previous_ts"))
     # The exact median comes from a histogram. It stays short: n different steps need a span of n²/2.
     histogram = steps.groupBy(*LOGGER, "step").count()

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import sensor_points
-from plantlog.functions.numbers import sample_stddev, to_finite_number
+from plantlog.analytics.points import points_in_blocks, timed_numbers
+from plantlog.functions.numbers import sample_stddev
 from plantlog.functions.times import HOUR
 from plantlog.operators.intervals import during_event, join_windows
 from plantlog.operators.ledger import tag_events
@@ -16,7 +16,7 @@ from plantlog.schemas import MACHINE, SENSOR
 def sensor_summary(readings: DataFrame, windows: DataFrame, baseline: timedelta = HOUR) -> DataFrame:
     """Statistics of every sensor during every event, beside its mean in the `baseline` before."""
     is_near = F.col("ts").between(F.col("event_start") - F.lit(baseline), F.col("event_end"))
-    points = join_windows(sensor_points(readings), windows, "ts", is_near, lead=baseline)
+    points = join_windows(points_in_blocks(readings), windows, "ts", is_near, lead=baseline)
     has_begun = F.col("ts") >= F.col("event_start")
     number, ts = F.when(has_begun, F.col("number")), F.when(has_begun, F.col("ts"))
     return (
@@ -44,7 +44,7 @@ def fleet_curves(readings: DataFrame, windows: DataFrame, step_minutes: int = 10
     elapsed_seconds = (F.col("ts") - F.col("event_start")).cast("long")
     curve = ["seq", "event", "parameter_name", "unit", "offset_minutes"]
     return (
-        join_windows(sensor_points(readings), windows, "ts", during_event("ts"))
+        join_windows(points_in_blocks(readings), windows, "ts", during_event("ts"))
         .withColumn("offset_minutes", F.floor(elapsed_seconds / (60 * step_minutes)) * step_minutes)
         .groupBy(*curve, *MACHINE)
         .agg(F.avg("number").alias("level"))
@@ -60,9 +60,7 @@ def fleet_curves(readings: DataFrame, windows: DataFrame, step_minutes: int = 10
 
 def top_machines(readings: DataFrame, ledger: DataFrame, name: str = "vib_rms", places: int = 5) -> DataFrame:
     """Per event, the machines with the highest peak of a sensor in the files loaded for it."""
-    numbers = readings.where((F.col("parameter_name") == name) & F.isnotnull("ts")).withColumn(
-        "number", to_finite_number(F.col("value"))
-    )
+    numbers = timed_numbers(readings.where(F.col("parameter_name") == name))
     highest_then_earliest = F.when(F.isnotnull("number"), F.struct(-F.col("number"), "ts", "number"))
     # One peak per file is all that has to be repeated for the file's events.
     per_file = numbers.groupBy("source_file", *MACHINE).agg(F.min(highest_then_earliest).alias("peak")).dropna()

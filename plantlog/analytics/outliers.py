@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from plantlog.analytics.points import sensor_points, with_margins
+from plantlog.analytics.points import points_in_blocks, sensor_points, timed_numbers
 from plantlog.functions.numbers import sample_stddev
 from plantlog.schemas import DOUBLE, SENSOR, SENSORS, TIME, schema_of
 from plantlog.scratch import materialize
@@ -49,10 +49,9 @@ def rolling_outliers(
     The default lies just above 4 so that quantized values exactly on that limit are not flagged.
     Spark's sliding frames aggregate anew for every row, which is ten times slower than numpy here.
     """
-    block = ["block", *SENSOR]
-    points = with_margins(sensor_points(readings), before=history_span)
+    points = points_in_blocks(readings, before=history_span, depth=history_points)
     test = _RollingTest(threshold, history_points, history_span, min_history)
-    return points.repartition(*block).sortWithinPartitions(*block, "ts").mapInArrow(test, _OUTLIERS)
+    return points.sortWithinPartitions("block", *SENSOR, "ts").mapInArrow(test, _OUTLIERS)
 
 
 @dataclass(frozen=True)
@@ -104,16 +103,17 @@ def clipped_baselines(
     sizes = readings.groupBy(*SENSOR).count()
     large = materialize(sizes.where(F.col("count") > rows_in_memory).select(*SENSOR), "large-sensors")
     if large.isEmpty():
-        return _clip_in_tasks(sensor_points(readings), sigmas, max_passes)
-    small_points = sensor_points(readings.join(large, list(SENSOR), "left_anti"))
+        return _clip_in_tasks(readings, sigmas, max_passes)
+    small = _clip_in_tasks(readings.join(large, list(SENSOR), "left_anti"), sigmas, max_passes)
     large_points = sensor_points(readings.join(large, list(SENSOR), "left_semi"))
-    return _clip_in_tasks(small_points, sigmas, max_passes).unionByName(
-        _clip_by_passes(large_points, large, sigmas, max_passes)
-    )
+    return small.unionByName(_clip_by_passes(large_points, large, sigmas, max_passes))
 
 
-def _clip_in_tasks(points: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    series = points.repartition(*SENSOR).groupBy(*SENSOR).agg(F.collect_list("number").alias("numbers"))
+def _clip_in_tasks(readings: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """These sensors are known to be small, so one shuffle by sensor serves both groupings."""
+    numbers = timed_numbers(readings).select(*SENSOR, "ts", "number").repartition(*SENSOR)
+    points = numbers.groupBy(*SENSOR, "ts").agg(F.max("number").alias("number")).where(F.isnotnull("number"))
+    series = points.groupBy(*SENSOR).agg(F.collect_list("number").alias("numbers"))
     clip = partial(_clip_batches, sigmas=sigmas, max_passes=max_passes)
     return series.mapInArrow(clip, from_arrow_schema(_BASELINES))
 

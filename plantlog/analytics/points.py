@@ -1,38 +1,44 @@
-"""Numeric points, and ways to walk along a series without sorting it in one task.
-
-A window over a whole sensor would put its entire history in one task. All windows here span one
-time block of one series; what crosses a block's edge is either copied in (`with_margins`) or
-stitched together afterwards from one or two rows per block (`find_runs`, `with_previous_time`).
-"""
+"""Numeric points: at each time, the greatest finite number that a series logged."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlog.analytics.blocks import NO_TIME, greatest_per_time, place_in_blocks
 from plantlog.functions.numbers import to_finite_number
-from plantlog.functions.times import slot_number
 from plantlog.schemas import MACHINE, SENSOR
 
-# Length of a time block. It decides how work is divided, never what comes out.
-BLOCK = timedelta(hours=6)
-
 # Samples further apart than this belong to separate recordings.
 MAX_GAP = timedelta(minutes=30)
 
-NO_TIME = timedelta(0)
 
-
-def sensor_samples(readings: DataFrame) -> DataFrame:
-    """Per sensor and time the greatest finite `number`; null where its readings hold none."""
-    number = F.max(to_finite_number(F.col("value")))
-    return readings.where(F.isnotnull("ts")).groupBy(*SENSOR, "ts").agg(number.alias("number"))
+def timed_numbers(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, with their finite `number` or null."""
+    return readings.where(F.isnotnull("ts")).withColumn("number", to_finite_number(F.col("value")))
 
 
 def sensor_points(readings: DataFrame) -> DataFrame:
-    """The samples that have a number."""
-    return sensor_samples(readings).where(F.isnotnull("number"))
+    """The points of each sensor, spread evenly over the tasks and in no order."""
+    samples = timed_numbers(readings).groupBy(*SENSOR, "ts").agg(F.max("number").alias("number"))
+    return samples.where(F.isnotnull("number"))
+
+
+def points_in_blocks(
+    readings: DataFrame,
+    series: Sequence[str] = SENSOR,
+    *,
+    before: timedelta = NO_TIME,
+    after: timedelta = NO_TIME,
+    depth: int = 1,
+) -> DataFrame:
+    """The points of each series, gathered in sorted blocks by one shuffle; see `place_in_blocks`.
+
+    Besides windows, this suits aggregates by period, which then shrink before their own shuffle.
+    """
+    placed = place_in_blocks(timed_numbers(readings), series, before, after, depth)
+    return greatest_per_time(placed, series).where(F.isnotnull("number"))
 
 
 def machine_points(readings: DataFrame, names: Sequence[str], *more: Column) -> DataFrame:
@@ -40,140 +46,11 @@ def machine_points(readings: DataFrame, names: Sequence[str], *more: Column) ->
 
     `more` adds aggregates over the same readings.
     """
-    rows = readings.where(F.isnotnull("ts") & F.col("parameter_name").isin(*names))
+    rows = timed_numbers(readings.where(F.col("parameter_name").isin(*names)))
     columns = (F.max(F.when(F.col("parameter_name") == name, F.col("number"))).alias(name) for name in names)
-    return rows.withColumn("number", to_finite_number(F.col("value"))).groupBy(*MACHINE, "ts").agg(*columns, *more)
+    return rows.groupBy(*MACHINE, "ts").agg(*columns, *more)
 
 
 def machine_samples(readings: DataFrame, names: Sequence[str]) -> DataFrame:
     """The times at which a machine has a point for every one of `names`."""
     return machine_points(readings, names).dropna(subset=list(names))
-
-
-def with_block(points: DataFrame) -> DataFrame:
-    return points.withColumn("block", slot_number(F.col("ts"), BLOCK))
-
-
-def in_block(series: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("block", *series).orderBy("ts")
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before_now(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_margins(points: DataFrame, before: timedelta = NO_TIME, after: timedelta = NO_TIME) -> DataFrame:
-    """Put each point in its `block`, and a copy in every block that looks back or ahead to it.
-
-    A window over `in_block` is then exact up to those distances. Keep `is_own` rows afterwards.
-    """
-    ts, home = F.col("ts"), F.col("home")
-    first = slot_number(ts - F.lit(after), BLOCK) if after else home
-    last = slot_number(ts + F.lit(before), BLOCK) if before else home
-    copies = points.withColumn("home", slot_number(ts, BLOCK)).withColumn("block", F.explode(F.sequence(first, last)))
-    return copies.withColumn("is_own", F.col("block") == home).drop("home")
-
-
-def with_previous_time(times: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Each distinct `ts` of a series except its first, with the `previous_ts` at any distance."""
-    blocks = with_block(times)
-    inside = blocks.select(*series, "ts", F.lag("ts").over(in_block(series)).alias("previous_ts"))
-    edges = blocks.groupBy(*series, "block").agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
-    previous_block_end = F.lag("last_ts").over(Window.partitionBy(*series).orderBy("block"))
-    across = edges.select(*series, "ts", previous_block_end.alias("previous_ts"))
-    return inside.unionByName(across).where(F.isnotnull("previous_ts"))
-
-
-def find_runs(
-    points: DataFrame,
-    series: Sequence[str],
-    label: Column,
-    *,
-    opens: Column | None = None,
-    peak: Column | None = None,
-    min_points: int = 1,
-) -> DataFrame:
-    """Longest stretches of successive points with one `label`, each within `MAX_GAP` of the last.
-
-    A run counts only from its first point for which `opens` holds. Each row has the series,
-    `label`, `first_ts`, `last_ts`, `point_count` and the greatest `peak`. With the default
-    `min_points` it also has `following`, the `ts` and `label` of the point after the run.
-    """
-    ordered = in_block(series)
-    marked = with_block(points).select(
-        *series,
-        "block",
-        "ts",
-        label.alias("label"),
-        (F.col("ts") if opens is None else F.when(opens, F.col("ts"))).alias("opens_at"),
-        (F.lit(0) if peak is None else peak).alias("peak"),
-    )
-    linked = marked.withColumns(
-        {
-            "continues": _continues("ts", "ts", ordered),
-            "stands_alone": (F.lag("label").over(ordered) != F.col("label"))
-            & (F.lead("label").over(ordered) != F.col("label")),
-        }
-    )
-    if min_points > 1:
-        linked = linked.where("stands_alone IS NOT TRUE")
-    pieces = (
-        linked.withColumn("piece_ts", _start_of_stretch("ts", ordered))
-        .withColumn("is_open", F.max("opens_at").over(so_far(ordered)) >= F.col("piece_ts"))
-        .groupBy(*series, "block", "piece_ts", "label")
-        .agg(
-            F.min("opens_at").alias("opens_at"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("size"),
-            F.count_if("is_open").alias("open_size"),
-            F.max("peak").alias("peak"),
-        )
-    )
-    runs = _stitch(pieces, series, min_points).where(F.col("point_count") >= min_points)
-    return runs if min_points == 1 else runs.drop("following")
-
-
-def _stitch(pieces: DataFrame, series: Sequence[str], min_points: int) -> DataFrame:
-    """Join the pieces of runs that block edges have cut.
-
-    Only the first and last piece of a block can be cut, so only those meet in one lane per series.
-    """
-    start = F.struct(F.col("piece_ts").alias("ts"), "label")
-    by_block = Window.partitionBy("block", *series).orderBy("piece_ts")
-    by_lane = Window.partitionBy(*series, "lane").orderBy("piece_ts")
-    opened_earlier = F.max("opens_at").over(before_now(by_lane)) >= F.col("run_ts")
-    return (
-        pieces.withColumns({"is_first": F.row_number().over(by_block) == 1, "following": F.lead(start).over(by_block)})
-        .withColumn("lane", F.when(~F.col("is_first") & F.isnotnull("following"), F.col("block")))
-        .where(F.isnull("lane") | (F.col("open_size") >= min_points))
-        .withColumns(
-            {
-                "continues": F.col("is_first") & _continues("piece_ts", "last_ts", by_lane),
-                "following": F.coalesce("following", F.lead(start).over(by_lane)),
-            }
-        )
-        .withColumn("run_ts", _start_of_stretch("piece_ts", by_lane))
-        .withColumn("counted", F.when(opened_earlier, F.col("size")).otherwise(F.col("open_size")))
-        .groupBy(*series, "lane", "run_ts", "label")
-        .agg(
-            F.min("opens_at").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("counted").alias("point_count"),
-            F.max("peak").alias("peak"),
-            F.max_by("following", "piece_ts").alias("following"),
-        )
-        .drop("lane", "run_ts")
-    )
-
-
-def _continues(start: str, previous_end: str, ordered: WindowSpec) -> Column:
-    is_near = F.col(start) - F.lag(previous_end).over(ordered) <= F.lit(MAX_GAP)
-    return F.col("label").eqNullSafe(F.lag("label").over(ordered)) & is_near
-
-
-def _start_of_stretch(start: str, ordered: WindowSpec) -> Column:
-    return F.max(F.when(~F.col("continues"), F.col(start))).over(so_far(ordered))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import so_far
+from plantlog.analytics.blocks import so_far
 from plantlog.functions.numbers import is_finite, to_finite_number, to_number
 from plantlog.operators.selection import METADATA
 from plantlog.schemas import FILE, MACHINE, SENSOR

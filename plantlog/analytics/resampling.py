@@ -6,18 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import (
-    MAX_GAP,
-    before_now,
-    in_block,
-    machine_points,
-    machine_samples,
-    sensor_points,
-    sensor_samples,
-    so_far,
-    with_block,
-    with_margins,
-)
+from plantlog.analytics.blocks import before_now, greatest_per_time, in_block, place_in_blocks, so_far
+from plantlog.analytics.points import MAX_GAP, points_in_blocks, timed_numbers
 from plantlog.functions.times import HOUR, slot_number, slot_start, to_seconds
 from plantlog.schemas import MACHINE, SENSOR
 from plantlog.scratch import checkpoint
@@ -27,8 +17,14 @@ _TICK = timedelta(microseconds=1)
 
 def holds(readings: DataFrame) -> DataFrame:
     """Each point with the time `until` which it holds: the next point, but at most `MAX_GAP` on."""
-    until = F.least(F.lead("ts").over(in_block(SENSOR)), F.col("ts") + F.lit(MAX_GAP))
-    return with_margins(sensor_points(readings), after=MAX_GAP).withColumn("until", until).where("is_own")
+    rows = place_in_blocks(timed_numbers(readings), SENSOR, after=MAX_GAP)
+    # Of several numbers at one time the greatest sorts last, so the others hold for no time at all.
+    next_ts = F.expr("lead(point_ts) IGNORE NULLS").over(in_block(SENSOR).orderBy("ts", "number"))
+    return (
+        rows.withColumn("point_ts", F.when(F.isnotnull("number"), F.col("ts")))
+        .withColumn("until", F.least(next_ts, F.col("ts") + F.lit(MAX_GAP)))
+        .where(F.col("is_own") & (F.col("point_ts") < F.col("until")))
+    )
 
 
 def resample(readings: DataFrame, step: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -36,12 +32,8 @@ def resample(readings: DataFrame, step: timedelta = timedelta(minutes=10)) -> Da
     first = slot_number(F.col("ts") - F.lit(_TICK), step) + 1
     last = slot_number(F.col("until") - F.lit(_TICK), step)
     grid = holds(readings).withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return grid.select(
-        *SENSOR,
-        slot_start(F.col("tick"), step).alias("grid_ts"),
-        F.col("number").alias("held_value"),
-        F.col("ts").alias("point_ts"),
-    )
+    grid_ts = slot_start(F.col("tick"), step)
+    return grid.select(*SENSOR, grid_ts.alias("grid_ts"), F.col("number").alias("held_value"), "point_ts")
 
 
 def time_weighted_averages(readings: DataFrame) -> DataFrame:
@@ -69,16 +61,24 @@ def align_asof(
 
     `companions` maps a parameter name to the name of the column that gets that point's time.
     """
-    history = so_far(in_block(MACHINE))
-    points = with_margins(machine_points(readings, [anchor, *companions]), before=tolerance)
-    columns = []
-    for name, time_column in companions.items():
-        seen_at = F.max(F.when(F.isnotnull(name), F.col("ts"))).over(history)
+    name, number = F.col("parameter_name"), F.col("number")
+    numbers = timed_numbers(readings.where(name.isin(anchor, *companions)))
+    rows = place_in_blocks(numbers, [*MACHINE, "parameter_name"], before=tolerance)
+    # Within one time, the greatest number of each name sorts last, and the anchor after all others.
+    ordered = in_block(MACHINE).orderBy("ts", "is_anchor", "number")
+    columns = {anchor: number}
+    for companion, time_column in companions.items():
+        is_point = (name == companion) & number.isNotNull()
+        seen_at = F.max(F.when(is_point, F.col("ts"))).over(so_far(ordered))
+        latest = F.last(F.when(is_point, number), ignorenulls=True).over(so_far(ordered))
         is_recent = F.col("ts") - seen_at <= F.lit(tolerance)
-        columns.append(F.when(is_recent, F.last(name, ignorenulls=True).over(history)).alias(name))
-        columns.append(F.when(is_recent, seen_at).alias(time_column))
-    aligned = points.select(*MACHINE, "ts", anchor, *columns, "is_own")
-    return aligned.where(F.col("is_own") & F.isnotnull(anchor)).drop("is_own")
+        columns |= {companion: F.when(is_recent, latest), time_column: F.when(is_recent, seen_at)}
+    return (
+        rows.withColumn("is_anchor", name == anchor)
+        .withColumns({**columns, "next_ts": F.lead("ts").over(ordered)})
+        .where("is_own AND is_anchor AND number IS NOT NULL AND next_ts IS DISTINCT FROM ts")
+        .select(*MACHINE, "ts", *columns)
+    )
 
 
 def interpolate_missing(readings: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def interpolate_missing(readings: DataFrame) -> DataFrame:
     `filled_value` lies on the line between the two if both are within `MAX_GAP`.
     """
     point = F.when(F.isnotnull("number"), F.struct("ts", "number"))
-    samples = with_block(sensor_samples(readings)).withColumn("point", point)
+    samples = greatest_per_time(place_in_blocks(timed_numbers(readings), SENSOR), SENSOR).withColumn("point", point)
     sides = {"earlier": "lag(point) IGNORE NULLS", "later": "lead(point) IGNORE NULLS"}
     near = samples.withColumns({name: F.expr(nearest).over(in_block(SENSOR)) for name, nearest in sides.items()})
     # Besides the holes, only each block's first and last point are needed from here on.
@@ -118,8 +118,9 @@ def interpolate_missing(readings: DataFrame) -> DataFrame:
 def daily_meter_use(readings: DataFrame, meter: str = "energy_total") -> DataFrame:
     """Per machine and day, the sum of a running meter's rises. A rollover adds nothing."""
     ordered = in_block(MACHINE)
-    steps = with_margins(machine_samples(readings, [meter]), before=MAX_GAP).withColumns(
-        {"change": F.col(meter) - F.lag(meter).over(ordered), "length": F.col("ts") - F.lag("ts").over(ordered)}
+    points = points_in_blocks(readings.where(F.col("parameter_name") == meter), MACHINE, before=MAX_GAP)
+    steps = points.withColumns(
+        {"change": F.col("number") - F.lag("number").over(ordered), "length": F.col("ts") - F.lag("ts").over(ordered)}
     )
     return (
         steps.where(F.col("is_own") & (F.col("length") <= F.lit(MAX_GAP)))

@@ -10,19 +10,20 @@ DECIMAL_NUMBER = rf"\A\s*+[+-]?{_DECIMAL}\s*+\z"
 INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
 NOT_A_NUMBER = r"(?i)\A\s*+[+-]?nan\s*+\z"
 
+# Nearly all values are spelled like this, which is quicker to recognize and too short to overflow.
+PLAIN_NUMBER = r"\A-?[0-9]{1,300}+\.?+[0-9]*+\z"
+
 
 def to_number(value: Column) -> Column:
     """The double that the text spells, infinities and NaN included; null for any other text."""
     castable = value.rlike(DECIMAL_NUMBER) | value.rlike(INFINITY)
-    return F.when(castable, _cast(value)).when(value.rlike(NOT_A_NUMBER), float("nan"))
+    return _when_plain(value).when(castable, _cast(value)).when(value.rlike(NOT_A_NUMBER), float("nan"))
 
 
 def to_finite_number(value: Column) -> Column:
     """Like `to_number`, but null for infinities, NaN and numbers too large for a double."""
     number = _cast(value)
-    # Only an exponent or hundreds of digits can overflow; other text need not be converted twice.
-    cannot_overflow = (F.octet_length(value) < 300) & ~value.contains("e") & ~value.contains("E")
-    return F.when(value.rlike(DECIMAL_NUMBER) & (cannot_overflow | is_finite(number)), number)
+    return _when_plain(value).when(value.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def is_finite(number: Column) -> Column:
@@ -40,5 +41,9 @@ def varies(number: Column | str) -> Column:
     return F.min(number) < F.max(number)
 
 
+def _when_plain(value: Column) -> Column:
+    return F.when(value.rlike(PLAIN_NUMBER), value.try_cast("double"))
+
+
 def _cast(value: Column) -> Column:
     return F.replace(value, F.lit("_")).try_cast("double")

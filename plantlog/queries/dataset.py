@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlog import schemas
 from plantlog.operators.catalog import accepted, find_logs
 from plantlog.scratch import scratch_path
+from plantlog.session import tune
 from plantlog.sources.logs import LogSource, PackedLogs, is_mounted
 from plantlog.sources.store import Store
 
@@ -28,11 +29,14 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with one `<name>.parquet` for each of `TABLES`."""
+    """A folder with one `<name>.parquet` for each of `TABLES`. Opening it tunes the session."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A fleet has more kinds of sensor than the 128 groups after which sketches fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A window over one time block fits in memory; by default it is buffered for spilling from 4096 rows on.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,6 +34,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the `TUNING` that can still be set. Its own choices stay."""
+    for name, value in TUNING.items():
+        if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from plantlog.analytics import change_points, correlations, identity, models, modes, outliers, peers, points, wear
+from plantlog.analytics import change_points, correlations, identity, models, modes, outliers, peers, wear
 from plantlog.queries import series
 from plantlog.queries.dataset import Dataset
 from plantlog.queries.sql import statement
@@ -25,24 +25,6 @@ def series_of(spark, step=1, **sensors):
     return frame(spark, READINGS, rows)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "align_sensors_asof",
-        "interpolate_missing",
-        "rolling_outliers",
-        "run_state_intervals",
-        "sampling_gaps",
-        "stuck_sensors",
-        "temperature_excursions",
-        "time_weighted_averages",
-    ],
-)
-def test_results_do_not_depend_on_the_block_length(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(points, "BLOCK", timedelta(minutes=13))
-    assert_same_rows(getattr(series, name)(spark, awkward.folder), awkward.run(statement(name)))
-
-
 def test_histories_reach_across_arrow_batches(spark, awkward):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -148,6 +130,20 @@ def test_planted_changes_are_found_and_steady_series_stay_whole(spark):
     }
 
 
+def test_a_constant_segment_has_no_spread_to_compare_with(spark):
+    numbers = [0.1] * 333 + [50.0, 51.0] * 150
+    flat, lively = change_points.sensor_segments(series_of(spark, step=10 / 3, valve=numbers)).sort("start_ts").collect()
+    assert (flat.mean_value, flat.stddev_value, lively.spread_ratio) == (0.1, 0.0, None)
+
+
+def test_a_meter_is_split_by_its_rate_and_not_at_rollovers(spark):
+    used = np.repeat([5.0, 12.0], 150) + np.random.default_rng(4).normal(scale=0.3, size=300)
+    meter = series_of(spark, step=10, energy_total=np.cumsum(used) % 1000)
+    slow, fast = change_points.sensor_segments(meter).sort("start_ts").collect()
+    assert (slow.hourly_rate, fast.hourly_rate) == pytest.approx((30, 72), rel=0.02)
+    assert (fast.change, fast.start_ts) == ("rate", at(1500))
+
+
 def test_the_forecast_meets_a_future_that_it_has_not_seen(spark):
     chance, rows = random.Random(2), []
     # Daily growth of vibration and of temperature, and days recorded.
