@@ -3,6 +3,7 @@
 from plantlog.operators.selection import PivotConflictError
 from plantlog.plans.extract import Extract, extract
 from plantlog.plans.ingest import IngestRun, ingest, load_file_sets
+from plantlog.plans.migration import import_tables
 from plantlog.plans.updates import append_readings, compact, purge_event, upsert_ledger
 from plantlog.session import build_session, tune
 from plantlog.sources.events import InvalidEventError
@@ -23,6 +24,7 @@ __all__ = [
     "build_session",
     "compact",
     "extract",
+    "import_tables",
     "ingest",
     "load_file_sets",
     "purge_event",

@@ -1,12 +1,14 @@
 """Stretches of time in which something held: a state, a frozen value, heat, silence or recording."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.blocks import greatest_per_time, place_in_blocks, so_far, with_previous_time
+from plantlog.analytics.blocks import NO_TIME, greatest_per_time, in_block, place_in_blocks, so_far, with_previous_time
 from plantlog.analytics.points import MAX_GAP, points_in_blocks
 from plantlog.analytics.runs import find_runs
-from plantlog.functions.times import latest_first, slot_number, to_seconds
+from plantlog.functions.times import DAY, latest_first, slot_number, slot_start, slots_touched, to_seconds
 from plantlog.operators.intervals import with_event_names
 from plantlog.operators.lookups import measured
 from plantlog.schemas import MACHINE, SENSOR
@@ -26,14 +28,19 @@ def stuck_sensors(readings: DataFrame, min_points: int = 6) -> DataFrame:
     )
 
 
-def run_state_intervals(readings: DataFrame) -> DataFrame:
-    """Each machine's stop, idle and run periods. One ends where the next begins, unless a gap follows."""
+def run_states(readings: DataFrame, after: timedelta = NO_TIME) -> DataFrame:
+    """Each machine's logged `state` per time, in sorted blocks. Other values of the signal are ignored."""
     states = F.lit(list(RUN_STATES))
     logged = readings.where((F.col("parameter_name") == "run_state") & F.col("value").isin(*RUN_STATES))
     coded = logged.where(F.isnotnull("ts")).withColumn("number", F.array_position(states, F.col("value")).cast("int"))
-    samples = greatest_per_time(place_in_blocks(coded, MACHINE), MACHINE)
+    samples = greatest_per_time(place_in_blocks(coded, MACHINE, after=after), MACHINE)
+    return samples.withColumn("state", F.element_at(states, F.col("number")))
+
+
+def run_state_intervals(readings: DataFrame) -> DataFrame:
+    """Each machine's stop, idle and run periods. One ends where the next begins, unless a gap follows."""
     is_followed = F.col("following.ts") - F.col("last_ts") <= F.lit(MAX_GAP)
-    return find_runs(samples, MACHINE, F.element_at(states, F.col("number"))).select(
+    return find_runs(run_states(readings), MACHINE, F.col("state")).select(
         *MACHINE,
         F.col("first_ts").alias("start_ts"),
         F.when(is_followed, F.col("following.ts")).otherwise(F.col("last_ts")).alias("end_ts"),
@@ -43,6 +50,31 @@ def run_state_intervals(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_utilization(readings: DataFrame) -> DataFrame:
+    """Per machine and day, the seconds spent in each state and the starts, on which service intervals depend.
+
+    A state lasts until the next sample if that follows within `MAX_GAP`; time in longer pauses is not
+    counted. A start is a step from STOP to another state, and counts on the day of the stop's last sample.
+    """
+    ts, until, day, ordered = F.col("ts"), F.col("until"), F.col("day"), in_block(MACHINE)
+    steps = run_states(readings, after=MAX_GAP).withColumns(
+        {"until": F.lead("ts").over(ordered), "next_state": F.lead("state").over(ordered)}
+    )
+    days = F.explode(slots_touched(ts, until, DAY))
+    held = F.least(until, slot_start(day + 1, DAY)) - F.greatest(ts, slot_start(day, DAY))
+    seconds = (
+        F.zeroifnull(to_seconds(F.sum(F.when(F.col("state") == state, held)))).alias(f"{state.lower()}_seconds")
+        for state in RUN_STATES
+    )
+    is_start = (F.col("state") == "STOP") & (F.col("next_state") != "STOP") & (day == slot_number(ts, DAY))
+    return (
+        steps.where(F.col("is_own") & (until - ts <= F.lit(MAX_GAP)))
+        .withColumn("day", days)
+        .groupBy(*MACHINE, slot_start(day, DAY).cast("date").alias("usage_date"))
+        .agg(*seconds, F.count_if(is_start).alias("start_count"))
+    )
+
+
 def temperature_excursions(
     readings: DataFrame, windows: DataFrame, starts_above: float = 80, ends_below: float = 75
 ) -> DataFrame:

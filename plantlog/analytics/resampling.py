@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from plantlog.analytics.blocks import before_now, greatest_per_time, in_block, place_in_blocks, so_far
 from plantlog.analytics.points import MAX_GAP, points_in_blocks, timed_numbers
-from plantlog.functions.times import HOUR, slot_number, slot_start, to_seconds
+from plantlog.functions.times import HOUR, TICK, slot_number, slot_start, slots_touched, to_seconds
 from plantlog.schemas import MACHINE, SENSOR
 from plantlog.scratch import checkpoint
 
-_TICK = timedelta(microseconds=1)
-
 
 def holds(readings: DataFrame) -> DataFrame:
     """Each point with the time `until` which it holds: the next point, but at most `MAX_GAP` on."""
@@ -29,8 +27,8 @@ def holds(readings: DataFrame) -> DataFrame:
 
 def resample(readings: DataFrame, step: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Every sensor's `held_value` at the multiples of `step` at which one of its points holds."""
-    first = slot_number(F.col("ts") - F.lit(_TICK), step) + 1
-    last = slot_number(F.col("until") - F.lit(_TICK), step)
+    first = slot_number(F.col("ts") - F.lit(TICK), step) + 1
+    last = slot_number(F.col("until") - F.lit(TICK), step)
     grid = holds(readings).withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
     grid_ts = slot_start(F.col("tick"), step)
     return grid.select(*SENSOR, grid_ts.alias("grid_ts"), F.col("number").alias("held_value"), "point_ts")
@@ -38,12 +36,11 @@ def resample(readings: DataFrame, step: timedelta = timedelta(minutes=10)) -> Da
 
 def time_weighted_averages(readings: DataFrame) -> DataFrame:
     """Hourly means that weigh each value by how long it held, so dense sampling adds no bias."""
-    hours = F.sequence(slot_number(F.col("ts"), HOUR), slot_number(F.col("until") - F.lit(_TICK), HOUR))
     held = F.least("until", F.col("hour_start") + F.lit(HOUR)) - F.greatest("ts", "hour_start")
     total = to_seconds(F.sum("held"))
     return (
         holds(readings)
-        .withColumn("hour", F.explode(hours))
+        .withColumn("hour", F.explode(slots_touched(F.col("ts"), F.col("until"), HOUR)))
         .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
         .withColumn("held", held)
         .groupBy(*SENSOR, "hour_start")

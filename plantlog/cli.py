@@ -1,42 +1,88 @@
-"""Command line for the everyday jobs: ingest, extract, compact and purge."""
+"""Load plant sensor logs into a store, maintain it, and query it."""
 
 import argparse
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlog import Store, build_session, compact, extract, ingest, purge_event
+from plantlog import Store, build_session, compact, extract, import_tables, ingest, purge_event
+from plantlog.analytics import change_points, clocks, correlations, episodes, outliers, profiles, resampling, wear
+from plantlog.operators import audits
 from plantlog.operators.selection import DEFAULT_LIMIT
+from plantlog.queries.registry import ready_made_jobs
+
+# Analyses that need nothing but a store's readings.
+REPORTS = {
+    report.__name__: report
+    for report in (
+        audits.clock_audit,
+        audits.pivot_conflicts,
+        change_points.sensor_segments,
+        clocks.repaired_times,
+        correlations.sensor_correlations,
+        episodes.daily_utilization,
+        episodes.logging_sessions,
+        episodes.run_state_intervals,
+        episodes.sampling_gaps,
+        episodes.stuck_sensors,
+        outliers.clipped_baselines,
+        outliers.rolling_outliers,
+        profiles.header_history,
+        profiles.sensor_dictionary,
+        profiles.sensor_quantiles,
+        profiles.value_quality,
+        resampling.daily_meter_use,
+        resampling.interpolate_missing,
+        resampling.resample,
+        resampling.time_weighted_averages,
+        wear.service_forecast,
+    )
+}
+
+# Spark's defaults would trim texts, escape quotes with backslashes and cut times to milliseconds.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    options.run(build_session(), options)
+    options.run(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plantlog", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.add_argument("store", help="folder of the store")
+    on_store = argparse.ArgumentParser(add_help=False)
+    on_store.add_argument("store", help="folder of the store")
+    delivers = argparse.ArgumentParser(add_help=False)
+    delivers.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    delivers.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         subparser.set_defaults(run=run)
         return subparser
 
-    load = command("ingest", _ingest)
+    load = command("ingest", _ingest, on_store)
     load.add_argument("folder", help="root of the log tree")
     load.add_argument("--events", type=Path, required=True, help="JSON file with the list of events")
     load.add_argument("--patterns", nargs="+", required=True, help="load the files whose name holds one of these")
     load.add_argument("--encoding", default="utf-8")
     load.add_argument("--timezone", help="the plant's zone, for modification times")
     load.add_argument("--timestamp-format", help="Spark datetime pattern, for logs that are not year first")
+    load.add_argument("--reread", action="store_true", help="also read the logs that the ledger covers")
 
-    serve = command("extract", _extract)
+    serve = command("extract", _extract, on_store, delivers)
     serve.add_argument("plant")
     serve.add_argument("machine")
     serve.add_argument("--start")
@@ -45,17 +91,27 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--sensors", nargs="+")
     serve.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="most readings to take")
     serve.add_argument("--all", dest="limit", action="store_const", const=None, help="take every reading")
-    serve.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
-    command("compact", _compact)
-    command("purge", _purge).add_argument("event")
+    command("report", _report, on_store, delivers).add_argument("name", choices=sorted(REPORTS))
+    command("compact", _compact, on_store)
+    command("purge", _purge, on_store, delivers).add_argument("event")
+
+    take_over = command("import", _import, on_store)
+    take_over.add_argument("readings", help="Parquet export of the long table")
+    take_over.add_argument("ledger", help="Parquet export of the table of loaded files")
+    take_over.add_argument("--log-root", required=True, help="the log folder as these tables spell it")
+
+    command("jobs", _jobs)
+    job = command("run", _run, delivers)
+    job.add_argument("job", choices=ready_made_jobs(), metavar="job", help="one of those that `jobs` lists")
+    job.add_argument("data_dir", help="folder of Parquet tables")
     return parser
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+def _ingest(options: argparse.Namespace) -> None:
     """Load the logs that the events still need, and print the totals as JSON."""
     run = ingest(
-        spark,
+        build_session(),
         options.folder,
         options.patterns,
         options.encoding,
@@ -63,32 +119,66 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         json.loads(options.events.read_text("utf-8")),
         timezone=options.timezone,
         timestamp_format=options.timestamp_format,
+        reread=options.reread,
     )
     counts = run.counts.drop("prefix")
     totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).fillna(0).first()
     print(json.dumps({**totals.asDict(), "quarantined": run.rejects.count()}))
 
 
-def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+def _extract(options: argparse.Namespace) -> None:
     """Serve one machine's readings as a wide table."""
-    filters = (options.start, options.end, options.event, options.sensors, options.limit)
+    spark, filters = build_session(), (options.start, options.end, options.event, options.sensors, options.limit)
     result = extract(spark, options.store, options.plant, options.machine, *filters)
-    for name, table in result._asdict().items():
-        if options.output:
-            with _case_sensitive(spark):
-                table.write.parquet(f"{options.output}/{name}")
-        else:
-            table.show(truncate=False)
+    with _case_sensitive(spark):
+        for name, table in result._asdict().items():
+            _deliver(table, options, name)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def _report(options: argparse.Namespace) -> None:
+    """Run an audit or analysis over all readings of a store."""
+    _deliver(REPORTS[options.name](_open_store(options).readings()), options)
+
+
+def _compact(options: argparse.Namespace) -> None:
     """Merge the small files that appends have left."""
-    compact(Store(spark, options.store))
+    compact(_open_store(options))
 
 
-def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _purge(options: argparse.Namespace) -> None:
     """Retire an event and the readings that only it needs."""
-    purge_event(Store(spark, options.store), options.event).show(truncate=False)
+    _deliver(purge_event(_open_store(options), options.event), options)
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Take over the tables of a single-machine loader, and print the totals as JSON."""
+    spark = build_session()
+    readings, ledger = spark.read.parquet(options.readings), spark.read.parquet(options.ledger)
+    added, rejects = import_tables(Store(spark, options.store), readings, ledger, options.log_root)
+    print(json.dumps({"rows_added": added.count(), "quarantined": rejects.count()}))
+
+
+def _jobs(options: argparse.Namespace) -> None:
+    """List the ready-made jobs and what each is for."""
+    for name, job in ready_made_jobs().items():
+        print(f"{name:28}{job.__doc__}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made job over a folder of tables."""
+    _deliver(ready_made_jobs()[options.job](build_session(), options.data_dir), options)
+
+
+def _open_store(options: argparse.Namespace) -> Store:
+    return Store(build_session(), options.store).require()
+
+
+def _deliver(table: DataFrame, options: argparse.Namespace, subfolder: str = "") -> None:
+    if options.output is None:
+        table.show(truncate=False)
+    else:
+        settings = CSV_OPTIONS if options.format == "csv" else {}
+        table.write.save(f"{options.output}/{subfolder}", options.format, **settings)
 
 
 @contextmanager

@@ -9,7 +9,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE = timedelta(minutes=1)
+TICK = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -37,6 +38,11 @@ def slot_start(number: Column, width: timedelta) -> Column:
     return wall_clock(datetime.min) + F.lit(width) * number
 
 
+def slots_touched(start: Column, end: Column, width: timedelta) -> Column:
+    """The numbers of the slots that share time with the span from `start` to a later `end`."""
+    return F.sequence(slot_number(start, width), slot_number(end - F.lit(TICK), width))
+
+
 def floor_time(ts: Column, width: timedelta) -> Column:
     return slot_start(slot_number(ts, width), width)
 
@@ -65,4 +71,4 @@ def parse_iso_time(text: Column) -> Column:
 def _parse_by_pattern(text: Column, pattern: str) -> Column:
     """`try_to_timestamp` yields an instant, so pin it to UTC and count from the epoch."""
     instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
-    return wall_clock("1970-01-01") + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return wall_clock("1970-01-01") + F.lit(TICK) * F.unix_micros(instant)

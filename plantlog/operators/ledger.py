@@ -25,6 +25,11 @@ def overlap_events(
     return join_windows(spans, windows, start, overlaps, lead=LONGEST_LOG, on=on)
 
 
+def overlapping_files(catalog: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each file that overlaps at least one event, once."""
+    return overlap_events(catalog, windows).select(*FILE).distinct()
+
+
 def with_coverage(pairs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `covered`: the file was loaded for this event name with a window that contains today's."""
     loaded = ledger.select(*LEDGER_KEY, F.col("start_time").alias("loaded_from"), F.col("end_time").alias("loaded_to"))

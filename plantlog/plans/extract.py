@@ -57,9 +57,7 @@ def take_readings(
     limit: int | None = selection.DEFAULT_LIMIT,
 ) -> DataFrame:
     """The readings that `extract` would pivot, in long form and with their values as text."""
-    snapshot = store.readings_table.latest()
-    if snapshot.version == 0:
-        raise FileNotFoundError(f"there is no store at {store.path}")
+    snapshot = store.require().readings_table.latest()
     if not isinstance(plant_code, str) or not isinstance(machine_no, str):
         raise TypeError("plant_code and machine_no must be text: '007' and '7' are different machines")
     readings = snapshot.read(values={"plant_code": plant_code, "machine_no": machine_no})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.operators.catalog import accepted, find_logs, rejected, with_prefix
-from plantlog.operators.ledger import ledger_marks, needed_files
+from plantlog.operators.ledger import ledger_marks, needed_files, overlapping_files
 from plantlog.operators.novelty import from_files, unseen_rows
 from plantlog.operators.ownership import keep_owned_columns, owned_parameters
 from plantlog.operators.parsing import parse_logs, split_logs, unpivot_readings
@@ -60,19 +60,21 @@ def ingest(
     *,
     timezone: str | None = None,
     timestamp_format: str | None = None,
+    reread: bool = False,
 ) -> IngestRun:
     """Load, whole, every log that overlaps an event and is not yet in the ledger for it.
 
     A log is considered if its name holds one of `name_patterns`. Bad files are quarantined and stay
     pending; they stop nothing. `timezone` is the plant's zone, needed for the modification times
     of a folder. `timestamp_format` is a Spark datetime pattern for logs that are not year first.
+    `reread` also reads the logs that the ledger covers, to pick up rows they have gained since.
 
     The readings are written before the ledger. A run that stops in between is repaired by the
     next one, which reads the same files and finds their readings stored.
     """
     source = folder if isinstance(folder, LogSource) else LogFolder(spark, folder, timezone)
     store = store if isinstance(store, Store) else Store(spark, store)
-    run = store_readings(source, name_patterns, encoding, store, events, timestamp_format)
+    run = store_readings(source, name_patterns, encoding, store, events, timestamp_format, reread)
     record_marks(store, run)
     return run
 
@@ -84,12 +86,14 @@ def store_readings(
     store: Store,
     events: Events,
     timestamp_format: str | None = None,
+    reread: bool = False,
 ) -> IngestRun:
     """First half of `ingest`: append the new readings and quarantine the bad files."""
     windows = event_windows(store.spark, events)
     found = materialize(find_logs(source.entries(), name_patterns), "catalog")
     catalog = accepted(found)
-    logs = read_logs(source, needed_files(catalog, windows, store.ledger()), encoding, timestamp_format)
+    wanted = overlapping_files(catalog, windows) if reread else needed_files(catalog, windows, store.ledger())
+    logs = read_logs(source, wanted, encoding, timestamp_format)
     extent = Extent.of(logs, F.col("reading_count"))
 
     snapshot = store.create().readings_table.latest()

@@ -7,7 +7,7 @@ from plantlog.functions.numbers import to_finite_number
 from plantlog.functions.times import HOUR, floor_time
 from plantlog.schemas import DOUBLE, LONG, SENSOR, SENSORS, TIME, schema_of
 from plantlog.scratch import materialize
-from plantlog.sources.versioned import Layout, VersionedTable
+from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
 
 
 def summary_layout(start: str) -> Layout:
@@ -53,17 +53,19 @@ class HourlyRollup:
     def rebuild(self, readings: DataFrame) -> None:
         self.table.latest().rewrite(lambda _: self._hours(readings))
 
-    def merge(self, added: DataFrame) -> DataFrame:
+    def merge(self, added: DataFrame, batch: StreamBatch | None = None) -> DataFrame:
         """Take in readings that are not counted yet, such as the result of an append.
 
-        Only the months that they fall in are rewritten. Returns the hours that changed, with their
-        new values and the `merge_action` updated or inserted.
+        Only the months that they fall in are rewritten, and a numbered `batch` counts once however
+        often it is retried. Returns the hours that changed, with their new values and the
+        `merge_action` updated or inserted.
         """
         key = [*SENSOR, "hour_start"]
         changes = materialize(self._hours(added), "hours")
         months = self.table.layout.months_of(changes)
         before = self.table.latest()
-        before.rewrite(lambda hours: combine(hours.unionByName(changes), "hour_start"), months)
+        if batch is None or not before.has_applied(batch):
+            before.rewrite(lambda hours: combine(hours.unionByName(changes), "hour_start"), months, batch)
 
         gained = changes.select(*key, F.col("reading_count").alias("gained"))
         action = F.when(F.col("reading_count") > F.col("gained"), "updated").otherwise("inserted")

@@ -69,27 +69,31 @@ def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None
 def purge_event(store: Store, event: str) -> DataFrame:
     """Retire an event: remove its marks, and the readings of files that no other event needs.
 
-    The readings go first. If the job stops there, the marks still say what was to be removed.
-    Returns per file of the event `readings_removed`, `readings_left` and `marks_left`.
+    Returns per file of the event `readings_removed`, `readings_left` and `marks_left`. What is to be
+    removed is recorded first and the marks go last, so a purge that stops midway can be run again
+    and still reports everything.
     """
     readings, ledger = store.readings_table.latest(), store.ledger_table.latest()
     marks = ledger.read()
     mark_counts = marks.join(files_of_event(marks, event), "source_file", "left_semi").groupBy("source_file").count()
     files = materialize(mark_counts.select("source_file", (F.col("count") == 1).alias("orphaned")), "purged-files")
-    orphans = files.where("orphaned").select("source_file")
     sizes = readings.read().groupBy("source_file", *MACHINE, "file_date").count()
     sizes = materialize(sizes.join(files, "source_file", "left"), "file-sizes")
-    removed = sizes.where("orphaned")
-
-    months = READINGS_LAYOUT.months_of(removed)
-    extent = Extent.of(sizes.where(READINGS_LAYOUT.month().isin(months)), F.col("count"))
-    # Removing rows leaves the rest as well placed as it was, so nothing is shuffled.
-    placement = Placement(extent.folder_by, clustered=True)
-    readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), months, placement=placement)
+    this_purge = {"event": F.lit(event), "ledger_version": F.lit(ledger.version).cast("long")}
+
+    months = READINGS_LAYOUT.months_of(sizes.where("orphaned"))
+    if months:
+        orphans = sizes.where("orphaned").groupBy("source_file").agg(F.sum("count").alias("readings_removed"))
+        orphans = store.purges_table.latest().append(orphans.withColumns(this_purge))
+        extent = Extent.of(sizes.where(READINGS_LAYOUT.month().isin(months)), F.col("count"))
+        # Removing rows leaves the rest as well placed as it was, so nothing is shuffled.
+        placement = Placement(extent.folder_by, clustered=True)
+        readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), months, placement=placement)
     ledger.rewrite(lambda rows: rows.where(F.col("event") != event), LEDGER_LAYOUT.months_of(files))
 
+    recorded = store.purges_table.read().where((F.col("event") == event) & (F.col("ledger_version") == ledger.version))
+    lost = recorded.groupBy("source_file").agg(F.max("readings_removed").alias("readings_removed"))
     left = count_rows({"readings_left": store.readings(), "marks_left": store.ledger()}, ["source_file"])
-    lost = removed.groupBy("source_file").agg(F.sum("count").alias("readings_removed"))
     return files.select("source_file").join(lost, "source_file", "left").join(left, "source_file", "left").fillna(0)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlog.analytics import identity, profiles
+from plantlog.analytics import clocks, identity, profiles
 from plantlog.operators import audits
 from plantlog.operators.ledger import needed_files
 from plantlog.plans.ingest import read_logs
@@ -49,6 +49,11 @@ def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.clock_audit(Dataset(spark, data_dir).readings())
 
 
+def repaired_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of shifted and reset logger clocks, with the time at which they were really taken."""
+    return clocks.repaired_times(Dataset(spark, data_dir).readings())
+
+
 def pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell at which an extract would fail because several readings meet."""
     return audits.pivot_conflicts(Dataset(spark, data_dir).readings())

@@ -28,14 +28,14 @@ def extract_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earliest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings behind `extract_wide` in long form, which also works where they clash."""
-    taken = take_readings(Dataset(spark, data_dir).store(), **ENDURANCE_START)
-    return selection.with_numeric_value(taken).select(*_READING, "value_numeric")
+    """The thousand oldest readings of the whole store, among which reset clocks stand out."""
+    taken = selection.earliest_readings(Dataset(spark, data_dir).readings(), selection.DEFAULT_LIMIT)
+    return selection.with_numeric_value(taken).select(*MACHINE, *_READING, "value_numeric")
 
 
 def sensor_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and unit of each column of `extract_wide`."""
-    return selection.sensor_metadata(take_readings(Dataset(spark, data_dir).store(), **ENDURANCE_START))
+    """Every name, id and unit that can stand behind a column of an extract, sorted."""
+    return selection.sensor_metadata(Dataset(spark, data_dir).readings())
 
 
 def extract_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,12 @@ def ingest_retry_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled_ingest(data, store, "utf-8").added
 
 
+def ingest_reread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with covered logs read again, so that grown and corrected ones catch up; return what is added."""
+    data = Dataset(spark, data_dir)
+    return ingest(spark, data.logs(), NAME_PATTERNS, ENCODING, data.store(), data.windows(), reread=True).added
+
+
 def ledger_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks that the next ingest would issue, without touching the store."""
     data = Dataset(spark, data_dir)
@@ -88,6 +94,12 @@ def corrected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return novelty.corrected_values(data.table("staged_readings"), data.readings())
 
 
+def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged readings that an append would add, without touching the store."""
+    data = Dataset(spark, data_dir)
+    return novelty.new_readings(data.table("staged_readings"), data.readings())
+
+
 def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged batch to the store and return the readings that it gained."""
     data = Dataset(spark, data_dir)
@@ -112,7 +124,7 @@ def merge_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     summary = rollup.HourlyRollup(spark, data.new_folder("rollup"))
     summary.rebuild(data.readings())
-    return summary.merge(novelty.new_readings(data.table("staged_readings"), data.readings()))
+    return summary.merge(new_readings(spark, data_dir))
 
 
 def _totals(run_no: int, run: IngestRun, store: Store) -> DataFrame:

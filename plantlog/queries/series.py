@@ -21,6 +21,11 @@ def run_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.run_state_intervals(Dataset(spark, data_dir).readings())
 
 
+def machine_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's daily running, idle and standing time and its starts, for scheduling service."""
+    return episodes.daily_utilization(Dataset(spark, data_dir).readings())
+
+
 def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes in which a bearing passed 80 degrees, until it fell below 75."""
     data = Dataset(spark, data_dir)

@@ -1,18 +1,7 @@
-WITH stamped AS (
-    SELECT source_file, ts,
-        regexp_extract(split_part(source_file, '/', -1), '^[A-Z]+#\d+(\d{10}[0-5]\d)_[^.]', 1) AS stamp
-    FROM stored_readings
-),
-dated AS (
-    SELECT source_file, ts, try_strptime(
-        stamp[1:4] || CASE WHEN stamp[5:6] >= '69' THEN '19' ELSE '20' END || stamp[5:12], '%d%m%Y%H%M%S'
-    ) AS file_start
-    FROM stamped WHERE stamp <> ''
-)
 SELECT source_file, file_start, count(*) AS reading_count,
     count(*) FILTER (ts < file_start) AS early_count,
     count(*) FILTER (ts > file_start + INTERVAL 2 HOUR) AS late_count,
     count(*) FILTER (ts IS NULL) AS null_times,
     min(ts) AS first_ts, max(ts) AS last_ts
-FROM dated WHERE file_start IS NOT NULL
+FROM stored_readings JOIN file_starts USING (source_file)
 GROUP BY ALL HAVING early_count + late_count + null_times > 0

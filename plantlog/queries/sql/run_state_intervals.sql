@@ -1,16 +1,10 @@
-WITH samples AS (
-    SELECT plant_code, machine_no, ts, arg_min(value, list_position(['STOP', 'RUN', 'IDLE'], value)) AS state
-    FROM stored_readings
-    WHERE parameter_name = 'run_state' AND ts IS NOT NULL AND value IN ('STOP', 'RUN', 'IDLE')
-    GROUP BY ALL
-),
-marked AS (
+WITH marked AS (
     SELECT *,
         (state = lag(state) OVER machine AND ts <= lag(ts) OVER machine + INTERVAL 30 MINUTE) IS NOT TRUE AS starts,
         lead(ts) OVER machine <= ts + INTERVAL 30 MINUTE AS is_followed,
         CASE WHEN is_followed THEN lead(ts) OVER machine ELSE ts END AS ends,
         CASE WHEN is_followed THEN lead(state) OVER machine END AS successor
-    FROM samples
+    FROM state_samples
     WINDOW machine AS (PARTITION BY plant_code, machine_no ORDER BY ts)
 ),
 periods AS (SELECT *, sum(starts::INT) OVER (PARTITION BY plant_code, machine_no ORDER BY ts) AS period FROM marked)

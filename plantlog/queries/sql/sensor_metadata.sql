@@ -1 +1 @@
-SELECT DISTINCT parameter_name, parameter_id, unit FROM endurance_start ORDER BY ALL
+SELECT DISTINCT parameter_name, parameter_id, unit FROM stored_readings ORDER BY ALL

@@ -32,14 +32,22 @@ machine_points AS (
         max(number) FILTER (parameter_name = 'energy_total') AS energy_total
     FROM sensor_points GROUP BY ALL
 ),
-endurance_start AS (
-    SELECT * FROM readings
-    WHERE plant_code = 'KVR' AND machine_no = '007'
-        AND ts BETWEEN '2024-01-05 01:00:00' AND '2024-01-05 05:00:00'
-        AND parameter_name IN ('bearing_temp', 'shaft_speed', 'vib_rms')
-        AND source_file IN (SELECT source_file FROM load_ledger WHERE event = 'endurance_run')
-    ORDER BY ts, parameter_name, parameter_id, source_file, unit, value
-    LIMIT 1000
+state_samples AS (
+    SELECT plant_code, machine_no, ts, arg_min(value, list_position(['STOP', 'RUN', 'IDLE'], value)) AS state
+    FROM stored_readings
+    WHERE parameter_name = 'run_state' AND ts IS NOT NULL AND value IN ('STOP', 'RUN', 'IDLE')
+    GROUP BY ALL
+),
+file_starts AS (
+    SELECT source_file, try_strptime(
+        stamp[1:4] || CASE WHEN stamp[5:6] >= '69' THEN '19' ELSE '20' END || stamp[5:12], '%d%m%Y%H%M%S'
+    ) AS file_start
+    FROM (
+        SELECT DISTINCT source_file,
+            regexp_extract(split_part(source_file, '/', -1), '^[A-Z]+#\d+(\d{10}[0-5]\d)_[^.]', 1) AS stamp
+        FROM stored_readings
+    )
+    WHERE stamp <> '' AND file_start IS NOT NULL
 ),
 answers AS (
     SELECT q.request_id,

@@ -1,4 +1,4 @@
-"""The store: a folder with the readings, the ledger of loaded files and the quarantine."""
+"""The store: a folder with the readings, the ledger of loaded files, and what was rejected or purged."""
 
 from os import PathLike
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.functions.names import named_start_time
-from plantlog.schemas import LEDGER, LONG, MACHINE, READINGS, REJECTS, TIME, schema_of
+from plantlog.schemas import LEDGER, LONG, MACHINE, READINGS, REJECTS, TEXT, TIME, schema_of
 from plantlog.sources.versioned import Layout, VersionedTable
 
 # Ingest and maintenance skip other months by folder. An extract skips other machines by folder in
@@ -22,6 +22,9 @@ LEDGER_LAYOUT = Layout(
 
 QUARANTINE_LAYOUT = Layout(schema_of(REJECTS, rejected_at=TIME), dated_by=lambda: F.col("rejected_at"))
 
+# A purge is identified by its event and the version of the ledger from which it started.
+PURGES_LAYOUT = Layout(schema_of(event=TEXT, ledger_version=LONG, source_file=TEXT, readings_removed=LONG))
+
 
 class Store:
     """Handle on a store folder. Any number of readers may run beside one writer."""
@@ -32,6 +35,7 @@ class Store:
         self.readings_table = VersionedTable(spark, f"{self.path}/readings", READINGS_LAYOUT)
         self.ledger_table = VersionedTable(spark, f"{self.path}/ledger", LEDGER_LAYOUT)
         self.quarantine_table = VersionedTable(spark, f"{self.path}/quarantine", QUARANTINE_LAYOUT)
+        self.purges_table = VersionedTable(spark, f"{self.path}/purges", PURGES_LAYOUT)
 
     def create(self) -> "Store":
         """Create the readings and the ledger where they are absent."""
@@ -39,6 +43,12 @@ class Store:
         self.ledger_table.latest().create()
         return self
 
+    def require(self) -> "Store":
+        """Fail unless the store exists, so that a mistyped path does not pass for an empty store."""
+        if not self.readings_table.version_file(1).exists():
+            raise FileNotFoundError(f"there is no store at {self.path}")
+        return self
+
     def adopt(self, readings_path: str | None = None, ledger_path: str | None = None) -> "Store":
         """Start from existing Parquet tables. They are read in place and never changed."""
         for table, path in ((self.readings_table, readings_path), (self.ledger_table, ledger_path)):

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from plantlog.operators.catalog import accepted, find_logs, rejected
-from plantlog.operators.ledger import apply_unordered_marks, overlap_events
+from plantlog.operators.ledger import apply_unordered_marks, overlapping_files
 from plantlog.operators.parsing import unpivot_readings
 from plantlog.plans.ingest import read_logs
 from plantlog.plans.updates import append_readings
-from plantlog.schemas import FILE, READINGS, REJECTS, TEXT, schema_of
+from plantlog.schemas import READINGS, REJECTS, TEXT, schema_of
 from plantlog.scratch import materialize
 from plantlog.sources.logs import PackedLogs
 from plantlog.sources.store import LEDGER_LAYOUT, Store
@@ -33,8 +33,7 @@ class LogConverter(StreamJob):
     def apply(self, files: DataFrame, batch: StreamBatch) -> None:
         source = PackedLogs(files)
         found = materialize(find_logs(source.entries(), self.name_patterns), "catalog")
-        wanted = overlap_events(accepted(found), self.windows).select(*FILE).distinct()
-        logs = read_logs(source, wanted, self.encoding)
+        logs = read_logs(source, overlapping_files(accepted(found), self.windows), self.encoding)
         rejects = rejected(found).unionByName(rejected(logs))
         for table, rows in ((self.readings, unpivot_readings(logs)), (self.quarantine, rejects)):
             snapshot = table.latest()

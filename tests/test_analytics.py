@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from plantlog.analytics import change_points, correlations, identity, models, modes, outliers, peers, wear
+from plantlog.analytics import change_points, clocks, correlations, identity, models, modes, outliers, peers, wear
 from plantlog.queries import series
 from plantlog.queries.dataset import Dataset
 from plantlog.queries.sql import statement
@@ -51,6 +51,28 @@ def test_clipping_gives_one_result_in_memory_and_distributed(spark, rows_in_memo
     assert_same_rows(result, expected)
 
 
+def test_shifted_and_reset_clocks_are_put_back_to_the_true_times(spark):
+    hour, since_2000 = timedelta(hours=1), NOON - NOON.replace(year=2000)
+    # How far each made-up logger's clock is off at its twelve samples.
+    errors = {
+        "1": [0 * hour] * 12,
+        "2": [-9 * hour] * 12,
+        "3": [hour] * 12,
+        "4": [0 * hour] * 7 + [-since_2000] * 5,
+        "5": [-since_2000] * 12,
+        "6": [-hour] * 3 + [-since_2000] * 9,
+    }
+    rows = [
+        reading(at(10 * n) + error, n, machine=machine, repaired_ts=at(10 * n))
+        for machine, offsets in errors.items()
+        for n, error in enumerate(offsets)
+    ]
+    beyond_repair = [reading(NOON.replace(year=year), 0, machine="7") for year in (1999, 2000)]
+    odd = [reading(None, 0, machine="2"), reading(at(-9e6), 0, source_file="undated.csv"), *beyond_repair]
+    repaired = clocks.repaired_times(frame(spark, READINGS, rows + odd))
+    assert_same_rows(repaired.drop("fault"), [row for row in rows if row["ts"] != row["repaired_ts"]])
+
+
 def test_identity_follows_a_long_shuffled_chain(spark):
     ids = random.Random(3).sample([f"{n:03d}" for n in range(120)], 120)
     rows = [reading(None, 1, f"name {n + step}", parameter_id=key) for n, key in enumerate(ids) for step in (0, 1)]

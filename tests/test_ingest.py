@@ -120,6 +120,15 @@ def test_a_repaired_log_is_retried_and_leaves_stored_parameters_with_their_file(
     assert sizes(store) == (12, 2)
 
 
+def test_a_grown_log_catches_up_only_when_reread(spark, folder, store):
+    ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP)
+    put(folder / VIB, encoded(VIB_TEXT + "2024/11/21 00:00:02,9999,1.3,\n"))
+    assert ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP).added.isEmpty()
+    caught_up = ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP, reread=True)
+    assert caught_up.added.select("parameter_id", "value").collect() == [("V001", "1.3")]
+    assert sizes(store) == (15, 2)
+
+
 @pytest.mark.parametrize(
     "fault", [{"description": None}, {"end_time": "2024/11/21"}, {"end_time": "2024-11-21T01:00Z"}]
 )
@@ -172,5 +181,20 @@ def test_command_line(spark, folder, store, tmp_path, capsys):
     cli.main(["compact", store.path])
     cli.main(["extract", store.path, "TKY", "101", "--all", f"--output={tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out/wide").count() == 4
+    cli.main(["extract", store.path, "TKY", "101", "--sensors", "振動", "--format=csv", f"--output={tmp_path}/text"])
+    (part,) = tmp_path.glob("text/wide/*.csv")
+    assert part.read_text("utf-8").splitlines()[:2] == ["ts,振動", "2024-11-21 00:00:00.000000,1.1"]
+    cli.main(["report", store.path, "sensor_dictionary"])
+    assert "V001" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError):
+        cli.main(["compact", f"{store.path} mistyped"])
     cli.main(["purge", store.path, "startup"])
     assert sizes(store) == (0, 0)
+
+
+def test_ready_made_jobs_from_the_command_line(spark, awkward, tmp_path, capsys):
+    cli.main(["jobs"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert "ingest_first_run" in purposes and all(purpose.endswith(".") for purpose in purposes.values())
+    cli.main(["run", "numeric_readings", awkward.folder, f"--output={tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(awkward.rows("stored_readings"))

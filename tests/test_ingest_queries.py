@@ -18,6 +18,11 @@ def test_incremental_run(spark, tables):
     assert_same_rows(loading.ingest_incremental(spark, tables.folder), run.added)
 
 
+def test_rereading_equals_a_run_without_a_ledger(spark, tables):
+    run = MemoryStore(tables.rows("stored_readings")).ingest(tables.logs, tables.events)
+    assert_same_rows(loading.ingest_reread(spark, tables.folder), run.added)
+
+
 def test_marks_and_ledger(spark, tables):
     store = tables.store()
     run = store.ingest(tables.logs, tables.events)

@@ -2,20 +2,14 @@
 
 import pytest
 
-from plantlog.queries import audits, extracts, files, loading, models, series, streams
+from plantlog.queries.registry import ready_made_jobs
 from plantlog.queries.sql import stated_queries, statement
 from tests.support.tables import assert_same_rows
 
 
-def find_query(name):
-    modules = (audits, extracts, files, loading, models, series, streams)
-    (query,) = (getattr(module, name) for module in modules if hasattr(module, name))
-    return query
-
-
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_sql(spark, tables, name):
-    result, expected = find_query(name)(spark, tables.folder), tables.run(statement(name))
+    result, expected = ready_made_jobs()[name](spark, tables.folder), tables.run(statement(name))
     if expected:
         assert result.columns == list(expected[0])
     assert_same_rows(result, expected)

@@ -6,12 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from plantlog import ConcurrentWriteError, Store, append_readings, compact, purge_event, upsert_ledger
+from plantlog import ConcurrentWriteError, Store, append_readings, compact, purge_event, tune, upsert_ledger
 from plantlog.plans import updates
 from plantlog.plans.extract import take_readings
+from plantlog.plans.rollup import HourlyRollup
 from plantlog.schemas import MARKS, READINGS
 from plantlog.scratch import materialize, scratch_scope, shared_root
 from plantlog.sources.filesystem import SharedPath
+from plantlog.sources.versioned import StreamBatch
 from tests.support.builders import at, event, reading
 from tests.support.tables import assert_same_rows, frame
 
@@ -93,26 +95,36 @@ def test_compaction_merges_split_months_and_leaves_old_readers_working(store):
     assert [folder.rpartition("/")[2] for folder in retired] == ["month=202411"] * 3
 
 
-def test_a_purge_that_stops_before_the_ledger_can_be_run_again(store, monkeypatch):
+@pytest.mark.parametrize("table", ["readings", "ledger"])
+def test_a_purge_that_stops_can_be_run_again_and_reports_everything(store, monkeypatch, table):
     append(store, ROWS)
     mark(store, (ROWS[0], "old"), (MAY, "old"), (MAY, "kept"))
     publish = SharedPath.publish_text
 
-    def fail_for_ledger(path, text):
-        if "/ledger/" in path.qualified():
+    def fail_for_table(path, text):
+        if f"/{table}/" in path.qualified():
             raise OSError("made-up outage")
         publish(path, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(SharedPath, "publish_text", fail_for_ledger)
+        patch.setattr(SharedPath, "publish_text", fail_for_table)
         purge_event(store, "old")
     assert store.ledger().count() == 3
-    purge_event(store, "old")
+    report = purge_event(store, "old")
+    assert sorted(report.collect()) == [(MAY["source_file"], 0, 1, 1), (ROWS[0]["source_file"], 3, 0, 0)]
     assert_same_rows(store.readings(), ROWS[3:])
     assert [row.event for row in store.ledger().collect()] == ["kept"]
     assert purge_event(store, "old").isEmpty()
 
 
+def test_a_retried_batch_counts_once_in_the_rollup(spark, tmp_path):
+    summary, batch = HourlyRollup(spark, str(tmp_path)), frame(spark, READINGS, [reading(at(1), 3), reading(at(60), 5)])
+    summary.rebuild(frame(spark, READINGS, [reading(at(0), 1)]))
+    for _ in range(2):
+        hours = summary.merge(batch, StreamBatch("nightly", 7)).select("reading_count", "mean_value", "merge_action")
+        assert sorted(hours.collect()) == [(1, 5.0, "inserted"), (2, 2.0, "updated")]
+
+
 def test_adopted_files_are_never_changed(spark, store, tmp_path):
     given = tmp_path / "given"
     frame(spark, READINGS, ROWS[:2]).write.parquet(str(given))
@@ -137,3 +149,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+def test_tuning_fills_in_only_what_a_session_has_left_open(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    tune(session)
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
