@@ -70,9 +70,9 @@ def greatest_per_time(placed: DataFrame, series: Sequence[str]) -> DataFrame:
     return placed.withColumn("next_ts", next_ts).where("next_ts IS DISTINCT FROM ts").drop("next_ts")
 
 
-def with_previous_time(times: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Each of the distinct `times` of a series except its first, with the `previous_ts` at any distance."""
-    blocks = place_in_blocks(times.withColumn("number", F.lit(0)), series)
+def with_previous_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Each distinct `ts` of a series except its first, with the `previous_ts` at any distance."""
+    blocks = place_in_blocks(rows.withColumn("number", F.lit(0)), series).select(*series, "block", "ts").distinct()
     inside = blocks.select(*series, "ts", F.lag("ts").over(in_block(series)).alias("previous_ts"))
     edges = blocks.groupBy(*series, "block").agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
     previous_block_end = F.lag("last_ts").over(Window.partitionBy(*series).orderBy("block"))

@@ -12,7 +12,7 @@ from plantlog.functions.times import DAY, latest_first, slot_number, slot_start,
 from plantlog.operators.intervals import with_event_names
 from plantlog.operators.lookups import measured
 from plantlog.schemas import MACHINE, SENSOR
-from plantlog.scratch import checkpoint, materialize
+from plantlog.scratch import checkpoint
 
 # Where a machine logged several states at once, the later one in this list wins.
 RUN_STATES = ("IDLE", "RUN", "STOP")
@@ -102,8 +102,8 @@ def temperature_excursions(
 
 def sampling_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """Steps between a logger's sample times that exceed `factor` times its (lower) median step."""
-    times = materialize(readings.where(F.isnotnull("ts")).select(*LOGGER, "ts").distinct(), "times")
-    steps = checkpoint(with_previous_time(times, LOGGER)).withColumn("step", F.col("ts") - F.col("previous_ts"))
+    times = checkpoint(with_previous_time(readings.where(F.isnotnull("ts")), LOGGER))
+    steps = times.withColumn("step", F.col("ts") - F.col("previous_ts"))
     # The exact median comes from a histogram. It stays short: n different steps need a span of n²/2.
     histogram = steps.groupBy(*LOGGER, "step").count()
     logger = Window.partitionBy(*LOGGER)

@@ -47,7 +47,8 @@ def strip_line_tails(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The non-blank records. A quoted cell may span lines; an unclosed one takes the rest."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(" \t")) != "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(lines)
 
 
 def has_open_quote(record: Column) -> Column:

@@ -4,6 +4,8 @@
 00:00:00 and holds the sensors of type `Cond`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def has_suffix(path: Column, suffix: str) -> Column:
     return F.lower(F.right(path, F.lit(len(suffix)))) == suffix
 
 
+def pattern_list(name_patterns: Sequence[str]) -> Column:
+    if isinstance(name_patterns, str):
+        raise TypeError("name_patterns must be a list of texts, not one text")
+    return F.lit(list(name_patterns)).cast("array<string>")
+
+
+def contains_any(name: Column, patterns: Column) -> Column:
+    """Whether any of an array of case-sensitive literals occurs in the name."""
+    return F.exists(patterns, lambda pattern: name.contains(pattern))
+
+
 def set_prefix(path: Column) -> Column:
     """The base name before its first underscore: one machine at one start time."""
     return F.substring_index(base_name(path), "_", 1)

@@ -11,7 +11,7 @@ INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
 NOT_A_NUMBER = r"(?i)\A\s*+[+-]?nan\s*+\z"
 
 # Nearly all values are spelled like this, which is quicker to recognize and too short to overflow.
-PLAIN_NUMBER = r"\A-?[0-9]{1,300}+\.?+[0-9]*+\z"
+PLAIN_NUMBER = r"\A-?[0-9]{1,300}+(?:\.[0-9]*+)?\z"
 
 
 def to_number(value: Column) -> Column:

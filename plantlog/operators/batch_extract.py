@@ -5,26 +5,35 @@ only to keep the first few. Instead the readings are first counted per time slot
 each request learns the few slots that hold its first `row_limit` readings, and meets only those.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlog.functions.times import HOUR, floor_time, slot_number, to_seconds
 from plantlog.operators.ledger import LEDGER_KEY
-from plantlog.operators.lookups import splittable
+from plantlog.operators.lookups import measured, splittable
 from plantlog.operators.selection import DEFAULT_LIMIT, METADATA, READING_ORDER, reading_order, with_numeric_value
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 
 # A slot is an hour of one machine, cut into equal parts if it holds more readings than this.
-# The number affects only the cost, never the result.
+# Like the next two numbers, it affects only the cost, never the result.
 ROWS_PER_SLOT = 4000
 
+# The search for a request's slots looks at this many times shorter periods in each step.
+ZOOM = 64
+
+# An answer of up to this many readings may be sorted in one task.
+ROWS_PER_SORT = 500_000
+
 # Readings without a time sort last, so they share an hour after all others.
 _UNTIMED = 2**62
 
 _HOUR = [*MACHINE, "hour"]
 _SLOT = [*_HOUR, "part"]
 _SELECTOR = ["event", "choice"]
+_LOG_COLUMN = ["parameter_name", "parameter_id", "source_file"]
 
 
 def answer_requests(
@@ -36,25 +45,16 @@ def answer_requests(
     `start_time`, `end_time`, `event`, `sensor_names` and `row_limit`.
     """
     requests = _with_defaults(requests)
-    readings = readings.withColumn("hour", F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED)))
-    crowded = materialize(_crowded_hours(readings, rows_per_slot), "crowded-hours")
-    is_crowded = not crowded.isEmpty()
-    readings = _with_parts(readings, crowded) if is_crowded else readings.withColumn("part", F.lit(0))
+    readings, most_parts = _with_slots(readings, rows_per_slot)
     tallies = materialize(_tallies(readings, ledger, requests), "tallies")
-
-    choices = _with_choices(requests)
-    if is_crowded:
-        # Narrowing down to hours first keeps a request from meeting every slot of a busy machine.
-        hours = _needed(choices.join(_sum_tallies(tallies, _HOUR), [*MACHINE, *_SELECTOR]), _HOUR)
-        choices = choices.join(hours.select("request_id", "hour"), "request_id")
-    slots = _needed(choices.join(tallies, [*(_HOUR if is_crowded else MACHINE), *_SELECTOR]), _SLOT)
-
+    slots = _needed_slots(_with_choices(requests), tallies, most_parts)
     targets = materialize(_with_sensors(requests.join(slots.drop(*MACHINE), "request_id"), tallies), "targets")
+
     matches = _matching_readings(targets, readings, ledger)
-    taken = _numbered(matches).where(F.col("row_no") <= F.col("row_limit"))
-    return with_numeric_value(taken).select(
-        "request_id", "row_no", "ts", "parameter_id", "parameter_name", "unit", "value_numeric"
-    )
+    all_short = requests.where(F.col("row_limit") > ROWS_PER_SORT).isEmpty()
+    numbered = _numbered_whole(matches) if all_short else _numbered_by_slot(matches)
+    taken = with_numeric_value(numbered.where(F.col("row_no") <= F.col("row_limit")))
+    return taken.select("request_id", "row_no", "ts", "parameter_id", "parameter_name", "unit", "value_numeric")
 
 
 def answer_metadata(answers: DataFrame) -> DataFrame:
@@ -101,15 +101,30 @@ def _with_choices(requests: DataFrame) -> DataFrame:
     return requests.withColumn("choice", F.explode(F.coalesce(listed, F.array(F.array()))))
 
 
-def _crowded_hours(readings: DataFrame, rows_per_slot: int) -> DataFrame:
-    hours = readings.where(F.isnotnull("ts")).groupBy(*_HOUR)
-    return hours.agg(F.ceil(F.count("*") / rows_per_slot).alias("parts")).where(F.col("parts") > 1)
-
+def _with_slots(readings: DataFrame, rows_per_slot: int) -> tuple[DataFrame, int]:
+    """The readings with their `hour` and `part`, and the most parts into which any hour was cut."""
+    readings = readings.withColumn("hour", F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED)))
+    hours = readings.groupBy(*_HOUR).agg(F.ceil(F.count("*") / rows_per_slot).alias("parts"))
+    crowded = materialize(hours.where(F.col("parts") > 1), "crowded-hours")
+    if crowded.isEmpty():
+        return readings.withColumn("part", F.lit(0)), 1
 
-def _with_parts(readings: DataFrame, crowded: DataFrame) -> DataFrame:
+    most_parts, last_hour = crowded.agg(F.max("parts"), F.max("hour")).first()
+    readings = readings.join(crowded, _HOUR, "left")
     elapsed = to_seconds(F.col("ts") - floor_time(F.col("ts"), HOUR)) / HOUR.total_seconds()
-    part = F.when(F.isnotnull("parts"), F.floor(elapsed * F.col("parts"))).otherwise(0)
-    return readings.join(crowded, _HOUR, "left").withColumn("part", part)
+    part = F.when(F.isnull("parts"), 0).otherwise(F.floor(elapsed * F.col("parts")))
+    if last_hour == _UNTIMED:
+        untimed = _untimed_parts(readings.where("ts IS NULL AND parts IS NOT NULL"), rows_per_slot)
+        readings, part = readings.join(untimed, [*_HOUR, *_LOG_COLUMN], "left"), F.coalesce("untimed_part", part)
+    return readings.withColumn("part", part), most_parts
+
+
+def _untimed_parts(untimed: DataFrame, rows_per_slot: int) -> DataFrame:
+    """A logger with an unreadable time format has no time to be cut by, so cut by what sorts next."""
+    earlier = Window.partitionBy(*MACHINE).orderBy(*_LOG_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor(F.zeroifnull(F.sum("count").over(earlier)) / rows_per_slot)
+    sizes = untimed.groupBy(*_HOUR, *_LOG_COLUMN).count()
+    return measured(sizes.select(*_HOUR, *_LOG_COLUMN, part.alias("untimed_part")))
 
 
 def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
@@ -127,26 +142,38 @@ def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> Dat
         .withColumn("event", F.explode(F.array_append(F.coalesce("events", F.array()), "")))
         .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
     )
-    return _sum_tallies(selectable, _SLOT)
+    return _sum_tallies(selectable)
 
 
-def _sum_tallies(tallies: DataFrame, period: list[str]) -> DataFrame:
-    return tallies.groupBy(*period, *_SELECTOR).agg(
+def _sum_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_SLOT, *_SELECTOR).agg(
         F.sum("size").alias("size"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
 
 
-def _needed(tallied_requests: DataFrame, period: list[str]) -> DataFrame:
-    """Each request's periods with readings, up to the one in which it is certain to reach its limit."""
+def _needed_slots(choices: DataFrame, tallies: DataFrame, most_parts: int) -> DataFrame:
+    """Each request's slots with readings, up to the one in which it is certain to reach its limit.
+
+    Where hours were cut, the search first runs on groups of `ZOOM` slots, so that a request never
+    meets every slot of a busy hour.
+    """
+    key = [*MACHINE, *_SELECTOR]
+    if most_parts > 1:
+        group = F.floor(F.col("part") / ZOOM)
+        groups = _needed_slots(choices, _sum_tallies(tallies.withColumn("part", group)), math.ceil(most_parts / ZOOM))
+        choices = choices.join(groups.select("request_id", "hour", F.col("part").alias("group")), "request_id")
+        tallies, key = tallies.withColumn("group", group), [*key, "hour", "group"]
+
     certain = F.when(_in_bounds(at_least="first_ts", at_most="last_ts"), F.col("size")).otherwise(0)
-    earlier = Window.partitionBy("request_id").orderBy(*period).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("request_id").orderBy("hour", "part").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        tallied_requests.where(_in_bounds(at_least="last_ts", at_most="first_ts"))
-        .groupBy("request_id", "row_limit", *period)
+        choices.join(tallies, key)
+        .where(_in_bounds(at_least="last_ts", at_most="first_ts"))
+        .groupBy("request_id", "row_limit", *_SLOT)
         .agg(F.sum(certain).alias("certain"))
         .withColumn("reached", F.coalesce(F.sum("certain").over(earlier), F.lit(0)))
         .where(F.col("reached") < F.col("row_limit"))
-        .select("request_id", *period)
+        .select("request_id", *_SLOT)
     )
 
 
@@ -172,7 +199,12 @@ def _matching_readings(targets: DataFrame, readings: DataFrame, ledger: DataFram
     )
 
 
-def _numbered(matches: DataFrame) -> DataFrame:
+def _numbered_whole(matches: DataFrame) -> DataFrame:
+    in_answer = F.row_number().over(Window.partitionBy("request_id").orderBy(*reading_order()))
+    return matches.withColumn("row_no", in_answer.cast("long"))
+
+
+def _numbered_by_slot(matches: DataFrame) -> DataFrame:
     """Number rows per slot and add the sizes of earlier slots, so no request is sorted in one task."""
     key = ["request_id", "hour", "part"]
     in_slot = F.row_number().over(Window.partitionBy(*key).orderBy(*reading_order()))

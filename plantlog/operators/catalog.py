@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlog.functions.names import base_name, is_log_name, name_fields, set_prefix
+from plantlog.functions.names import base_name, contains_any, is_log_name, name_fields, pattern_list, set_prefix
 from plantlog.schemas import FILE, MACHINE, REJECTS
 
 # A logger starts a new file at least this often.
@@ -18,16 +18,12 @@ CATALOG_COLUMNS = (*MACHINE, "sensor_type", "start_time", "end_time", *FILE, "in
 def matches_patterns(patterns: Column) -> Column:
     """Whether any case-sensitive literal occurs in a loose file's name or a member's whole path."""
     path = F.col("source_file")
-    searched = F.when(F.isnull("source_zip"), base_name(path)).otherwise(path)
-    return F.exists(patterns, lambda pattern: searched.contains(pattern))
+    return contains_any(F.when(F.isnull("source_zip"), base_name(path)).otherwise(path), patterns)
 
 
 def filter_names(entries: DataFrame, name_patterns: Sequence[str]) -> DataFrame:
     """Keep the entries that match a pattern, and unreadable archives, whose members might."""
-    if isinstance(name_patterns, str):
-        raise TypeError("name_patterns must be a list of texts, not one text")
-    patterns = F.lit(list(name_patterns)).cast("array<string>")
-    return entries.where(F.isnotnull("reason") | matches_patterns(patterns))
+    return entries.where(F.isnotnull("reason") | matches_patterns(pattern_list(name_patterns)))
 
 
 def describe_entries(entries: DataFrame) -> DataFrame:

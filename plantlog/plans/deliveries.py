@@ -36,22 +36,22 @@ def catalog_logs(source: LogSource, name_patterns: Sequence[str], output: str) -
     return _split(find_logs(source.entries(), name_patterns), output, "catalog")
 
 
-def transcode_logs(source: LogSource, catalog: DataFrame, encoding: str, output: str) -> DataFrame:
+def transcode_logs(source: LogSource, name_patterns: Sequence[str], encoding: str, output: str) -> DataFrame:
     """Write the cleaned UTF-8 `texts` of the logs; quarantine those that cannot be read or decoded."""
-    return _split(clean_texts(source.read(catalog, encoding)), output, "texts")
+    return _split(clean_texts(source.read_all(name_patterns, encoding)), output, "texts")
 
 
-def tabulate_logs(source: LogSource, catalog: DataFrame, encoding: str, output: str) -> DataFrame:
+def tabulate_logs(source: LogSource, name_patterns: Sequence[str], encoding: str, output: str) -> DataFrame:
     """The data records of all logs as text cells; bad files are quarantined whole."""
-    logs = write_table(parse_logs(source.read(catalog, encoding)), f"{output}/logs")
+    logs = write_table(parse_logs(source.read_all(name_patterns, encoding)), f"{output}/logs")
     write_table(rejected(logs), f"{output}/quarantine")
     return data_rows(logs)
 
 
 def check_folder(source: LogSource, name_patterns: Sequence[str], encoding: str, output: str) -> DataFrame:
     """Quarantine every archive and log that cannot be loaded, whether or not an event needs it."""
-    found = materialize(find_logs(source.entries(), name_patterns), "catalog")
-    verdicts = parse_logs(source.read(accepted(found), encoding)).select(*FILE, "stage", "reason")
+    found = find_logs(source.entries(), name_patterns)
+    verdicts = parse_logs(source.read_all(name_patterns, encoding)).select(*FILE, "stage", "reason")
     rejects = rejected(found).unionByName(rejected(materialize(verdicts, "verdicts")))
     return write_table(rejects, f"{output}/quarantine")
 
@@ -88,7 +88,7 @@ def deliver_requests(requests: DataFrame, readings: DataFrame, ledger: DataFrame
 
     The files are sorted by request, so a filter on `request_id` skips nearly all of their rows.
     """
-    answers = batch_extract.answer_requests(requests, readings, ledger)
+    answers = materialize(batch_extract.answer_requests(requests, readings, ledger), "answers")
     clashes = write_table(batch_extract.answer_clashes(answers), f"{output}/quarantine")
     wide = batch_extract.pivot_answers(answers.join(clashes, "request_id", "left_anti"))
     return write_table(wide.sortWithinPartitions("request_id", "ts"), f"{output}/wide")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from plantlog.operators.audits import count_rows
 from plantlog.operators.ledger import apply_marks, files_of_event, settled
-from plantlog.operators.novelty import new_readings
-from plantlog.schemas import MACHINE
+from plantlog.operators.novelty import from_files, unseen_rows
+from plantlog.schemas import MACHINE, READINGS
 from plantlog.scratch import materialize
 from plantlog.sources.store import LEDGER_LAYOUT, READINGS_LAYOUT, Store
 from plantlog.sources.versioned import Placement, Snapshot
@@ -54,9 +54,10 @@ class Extent:
 
 def append_readings(store: Store, batch: DataFrame) -> DataFrame:
     """Append the distinct readings of `batch` that the store lacks, and return them as stored."""
-    snapshot, extent = store.readings_table.latest(), Extent.of(batch)
-    stored = extent.clip(snapshot.read(extent.months))
-    return snapshot.append(new_readings(batch, stored), placement=Placement(extent.folder_by))
+    files = materialize(_file_sizes(batch), "file-sizes")
+    snapshot, extent = store.readings_table.latest(), Extent.of(files, F.col("count"))
+    known = from_files(extent.clip(snapshot.read(extent.months)), files)
+    return snapshot.append(unseen_rows(batch.select(READINGS.names), known), placement=Placement(extent.folder_by))
 
 
 def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None = None) -> None:
@@ -77,8 +78,7 @@ def purge_event(store: Store, event: str) -> DataFrame:
     marks = ledger.read()
     mark_counts = marks.join(files_of_event(marks, event), "source_file", "left_semi").groupBy("source_file").count()
     files = materialize(mark_counts.select("source_file", (F.col("count") == 1).alias("orphaned")), "purged-files")
-    sizes = readings.read().groupBy("source_file", *MACHINE, "file_date").count()
-    sizes = materialize(sizes.join(files, "source_file", "left"), "file-sizes")
+    sizes = materialize(_file_sizes(readings.read()).join(files, "source_file", "left"), "file-sizes")
     this_purge = {"event": F.lit(event), "ledger_version": F.lit(ledger.version).cast("long")}
 
     months = READINGS_LAYOUT.months_of(sizes.where("orphaned"))
@@ -102,3 +102,7 @@ def compact(store: Store) -> None:
     snapshot = store.readings_table.latest()
     months = None if snapshot.adopted else snapshot.fragmented_months()
     snapshot.rewrite(lambda rows: rows, months, placement=Placement(Extent.of(snapshot.read(months)).folder_by))
+
+
+def _file_sizes(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("source_file", *MACHINE, "file_date").count()

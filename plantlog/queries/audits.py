@@ -6,7 +6,7 @@ from plantlog.analytics import clocks, identity, profiles
 from plantlog.operators import audits
 from plantlog.operators.ledger import needed_files
 from plantlog.plans.ingest import read_logs
-from plantlog.queries.dataset import ENCODING, Dataset
+from plantlog.queries.dataset import ENCODING, NAME_PATTERNS, Dataset
 from plantlog.scratch import materialize
 
 
@@ -34,8 +34,8 @@ def endless_rereads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs whose bytes are kept more than once across folders and archives."""
-    data = Dataset(spark, data_dir)
-    return audits.duplicate_files(materialize(audits.fingerprints(data.logs().read(data.catalog())), "digests"))
+    contents = Dataset(spark, data_dir).logs().read_all(NAME_PATTERNS)
+    return audits.duplicate_files(materialize(audits.fingerprints(contents), "digests"))
 
 
 def event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,13 +62,13 @@ def plan_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log as clean UTF-8 text for other tools."""
     data = Dataset(spark, data_dir)
-    return deliveries.transcode_logs(data.logs(), data.catalog(), ENCODING, data.new_folder("texts"))
+    return deliveries.transcode_logs(data.logs(), NAME_PATTERNS, ENCODING, data.new_folder("texts"))
 
 
 def parse_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data records of every log as arrays of text cells."""
     data = Dataset(spark, data_dir)
-    return deliveries.tabulate_logs(data.logs(), data.catalog(), ENCODING, data.new_folder("rows"))
+    return deliveries.tabulate_logs(data.logs(), NAME_PATTERNS, ENCODING, data.new_folder("rows"))
 
 
 def log_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +95,4 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_logs(data: Dataset) -> DataFrame:
-    return parsing.parse_logs(data.logs().read(data.catalog(), ENCODING))
+    return parsing.parse_logs(data.logs().read_all(NAME_PATTERNS, ENCODING))

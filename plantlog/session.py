@@ -6,7 +6,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs faster.
+# Results never depend on these; they only make the jobs cheaper.
 TUNING = {
     # Splits a hot key of a join even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,6 +23,8 @@ TUNING = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Frees the shared folder of checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -11,7 +11,8 @@ import struct
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import groupby
 from typing import BinaryIO
@@ -104,7 +105,24 @@ def read_packed_logs(batches: Batches, encoding: str | None) -> Batches:
             yield from _read_members(path, opener, members) if members else [_read_loose(path, opener)]
 
     for batch in batches:
-        yield from _batched((_decoded(row, encoding) for row in contents(batch)), contents_schema(encoding))
+        yield from _decoded_batches(contents(batch), encoding)
+
+
+def read_packed_matches(batches: Batches, name_patterns: Sequence[str], encoding: str | None) -> Batches:
+    """Each input row is a loose log, or an archive whose members are wanted if their path holds a pattern."""
+
+    def contents(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for path, data, is_archive in _tuples(batch, "file_path", "file_bytes", "is_archive"):
+            opener = partial(io.BytesIO, data)
+            if is_archive:
+                listed = (name for _, name, _, fault in _list_archives([(path, opener)]) if not fault)
+                members = [name for name in listed if any(pattern in name for pattern in name_patterns)]
+                yield from _read_members(path, opener, members)
+            else:
+                yield _read_loose(path, opener)
+
+    for batch in batches:
+        yield from _decoded_batches(contents(batch), encoding)
 
 
 def read_folder_logs(batches: Batches, root: str, encoding: str | None) -> Batches:
@@ -123,7 +141,7 @@ def read_folder_logs(batches: Batches, root: str, encoding: str | None) -> Batch
                 yield from _read_members(archive, opener(archive), paths)
 
     for batch in batches:
-        yield from _batched((_decoded(row, encoding) for row in contents(batch)), contents_schema(encoding))
+        yield from _decoded_batches(contents(batch), encoding)
 
 
 def write_files(batches: Batches, root: str) -> Batches:
@@ -162,13 +180,12 @@ def _read_loose(path: str, opener: Opener) -> tuple:
 
 
 def _read_members(path: str, opener: Opener, members: list[str]) -> Iterator[tuple]:
-    try:
-        file = opener()
-        archive = zipfile.ZipFile(file)
-    except READ_ERRORS as error:
-        yield from ((member, path, None, "read", _explain(error)) for member in members)
-        return
-    with file, archive:
+    with ExitStack() as opened:
+        try:
+            archive = opened.enter_context(zipfile.ZipFile(opened.enter_context(opener())))
+        except READ_ERRORS as error:
+            yield from ((member, path, None, "read", _explain(error)) for member in members)
+            return
         for member in members:
             try:
                 yield member, path, archive.read(member), None, None
@@ -176,6 +193,10 @@ def _read_members(path: str, opener: Opener, members: list[str]) -> Iterator[tup
                 yield member, path, None, "read", _explain(error)
 
 
+def _decoded_batches(rows: Iterable[tuple], encoding: str | None) -> Batches:
+    return _batched((_decoded(row, encoding) for row in rows), contents_schema(encoding))
+
+
 def _decoded(row: tuple, encoding: str | None) -> tuple:
     source_file, source_zip, data, stage, _ = row
     if stage or not encoding:

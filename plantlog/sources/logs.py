@@ -7,6 +7,7 @@ many files they need.
 import codecs
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from functools import partial
 from os import PathLike
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plantlog.functions.names import has_suffix
+from plantlog.functions.names import base_name, contains_any, has_suffix, named_start_time, pattern_list
+from plantlog.operators.catalog import accepted, find_logs
 from plantlog.schemas import FILE
 from plantlog.scratch import checkpoint, materialize
 from plantlog.session import task_count
@@ -63,9 +65,11 @@ class LogSource(ABC):
         Decoding is strict and drops a leading byte order mark. A file that fails has no content but
         the `stage` read or decode and a `reason`.
         """
-        if encoding is not None:
-            codecs.lookup(encoding)
-        return self._read(wanted.select(*FILE), encoding)
+        return self._read(wanted.select(*FILE), _known(encoding))
+
+    def read_all(self, name_patterns: Sequence[str], encoding: str | None = None) -> DataFrame:
+        """`read` for every log that the catalog would list for these patterns."""
+        return self.read(accepted(find_logs(self.entries(), name_patterns)), encoding)
 
 
 class LogFolder(LogSource):
@@ -133,8 +137,15 @@ class PackedLogs(LogSource):
         )
         # With the true size of the list, Spark can drop unwanted files before their bytes are shuffled.
         packed = self.table.select("file_path", "file_bytes").join(materialize(containers, "wanted"), "file_path")
-        read = partial(file_tasks.read_packed_logs, encoding=encoding)
-        return packed.repartition("file_path").mapInArrow(read, from_arrow_schema(file_tasks.contents_schema(encoding)))
+        return _unpacked(packed, file_tasks.read_packed_logs, encoding)
+
+    def read_all(self, name_patterns: Sequence[str], encoding: str | None = None) -> DataFrame:
+        """Names alone decide here, so the table is read in one pass, with no listing to join."""
+        path = F.col("file_path")
+        is_wanted = has_suffix(path, ".csv") & contains_any(base_name(path), pattern_list(name_patterns))
+        packed = self.table.where(_is_archive() | is_wanted).select(path, "file_bytes", _is_archive().alias("is_archive"))
+        read = partial(file_tasks.read_packed_matches, name_patterns=list(name_patterns))
+        return _unpacked(packed, read, _known(encoding)).where(named_start_time(F.col("source_file")).isNotNull())
 
     def unpack(self, root: str | PathLike, timezone: str = "UTC") -> LogFolder:
         """Restore the files, with their modification times, into a new folder.
@@ -159,6 +170,18 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return SharedPath(spark, path).qualified().startswith("file:")
 
 
+def _unpacked(packed: DataFrame, read: Callable, encoding: str | None) -> DataFrame:
+    """Parsing a text costs far more than unpacking it, so the texts of a huge archive are dealt out."""
+    schema = from_arrow_schema(file_tasks.contents_schema(encoding))
+    contents = packed.mapInArrow(partial(read, encoding=encoding), schema)
+    return contents.repartition(*FILE) if encoding else contents
+
+
+def _known(encoding: str | None) -> str | None:
+    """Fail here, and not in every task, if there is no such encoding."""
+    return None if encoding is None else codecs.lookup(encoding).name
+
+
 def _is_archive() -> Column:
     return has_suffix(F.col("file_path"), ".zip")
 

@@ -1,11 +1,13 @@
 """One Spark session for all tests, and the data folders on which whole queries are compared."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from plantlog import build_session
+from plantlog.queries.registry import ready_made_jobs
 from tests.support import awkward_tables
 from tests.support.builders import SESSION_ZONE
 from tests.support.tables import Tables
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": SESSION_ZONE,
         # These jobs end before the JVM's optimizing compiler could repay its cost.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -38,3 +40,20 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session", params=DATA_FOLDERS)
 def tables(request, awkward):
     return awkward if request.param == "awkward" else Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture(scope="session")
+def results(spark, tables, request):
+    """The outcome of every job that a selected test names. Small jobs mostly wait, so they run side by side."""
+    chosen = {item.callspec.params.get("job_name") for item in request.session.items if hasattr(item, "callspec")}
+
+    def run(job):
+        return job(spark, tables.folder).checkpoint()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, job) for name, job in ready_made_jobs().items() if name in chosen}
+
+
+@pytest.fixture
+def result(results, job_name):
+    return results[job_name].result()

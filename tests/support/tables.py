@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -45,6 +46,11 @@ class Tables:
         return MemoryStore(self.rows("stored_readings"), self.rows("load_ledger"))
 
 
+def result_of(job_name: str):
+    """Makes the `result` fixture of a test hold what this ready-made job returns for `tables`."""
+    return pytest.mark.parametrize("job_name", [job_name])
+
+
 def frame(spark, schema, rows) -> DataFrame:
     """A DataFrame from dicts; absent fields are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

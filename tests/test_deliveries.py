@@ -14,8 +14,8 @@ def test_each_file_job_quarantines_the_failures_of_its_own_stages(spark, awkward
     data = Dataset(spark, awkward.folder)
     deliveries.list_archives(data.logs(), f"{tmp_path}/a")
     deliveries.catalog_logs(data.logs(), NAME_PATTERNS, f"{tmp_path}/b")
-    deliveries.transcode_logs(data.logs(), data.catalog(), ENCODING, f"{tmp_path}/c")
-    deliveries.tabulate_logs(data.logs(), data.catalog(), ENCODING, f"{tmp_path}/d")
+    deliveries.transcode_logs(data.logs(), NAME_PATTERNS, ENCODING, f"{tmp_path}/c")
+    deliveries.tabulate_logs(data.logs(), NAME_PATTERNS, ENCODING, f"{tmp_path}/d")
     expected = [{"archive"}, {"archive", "name"}, {"read", "decode"}, {"read", "decode", "parse"}]
     assert [stages_in(spark, tmp_path / job) for job in "abcd"] == expected
 

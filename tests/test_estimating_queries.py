@@ -10,11 +10,11 @@ import pytest
 
 from plantlog.analytics.models import ANOMALY_FEATURES, STATE_FEATURES, TEMPERATURE_FEATURES
 from plantlog.analytics.peers import PROFILE_SCALES, RUN
-from plantlog.queries import audits, models, series
+from plantlog.queries import models
 from plantlog.schemas import MACHINE, SENSOR
 from tests.support import exact
 from tests.support.brute_force import group_by
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, result_of, rows_of
 
 TRAINING_END = datetime.fromisoformat(models.TRAINING_END)
 
@@ -28,12 +28,13 @@ def split(samples):
     return periods[True], periods[False]
 
 
-def test_quantiles_are_close_in_rank(spark, tables):
+@result_of("approx_sensor_quantiles")
+def test_quantiles_are_close_in_rank(result, tables):
     key = itemgetter("plant_code", "parameter_name", "unit")
     groups = group_by(tables.select("SELECT * FROM readings WHERE number IS NOT NULL"), key)
-    result = rows_of(audits.approx_sensor_quantiles(spark, tables.folder))
-    assert sorted(map(key, result)) == sorted(groups)
-    for row in result:
+    found = rows_of(result)
+    assert sorted(map(key, found)) == sorted(groups)
+    for row in found:
         numbers = sorted(reading["number"] for reading in groups[key(row)])
         assert row["number_count"] == len(numbers)
         for name, share in (("p01", 0.01), ("p50", 0.5), ("p99", 0.99)):
@@ -43,25 +44,27 @@ def test_quantiles_are_close_in_rank(spark, tables):
             assert up_to >= (share - 0.002) * len(numbers) - 1
 
 
-def test_cardinalities_are_within_five_percent(spark, tables):
+@result_of("approx_store_cardinalities")
+def test_cardinalities_are_within_five_percent(result, tables):
     key = itemgetter("plant_code", "file_month")
     truths = tables.run("""
         SELECT plant_code, date_trunc('month', file_date)::DATE AS file_month, count(*) AS reading_count,
             count(DISTINCT source_file) AS approx_files, count(DISTINCT (machine_no, ts)) AS approx_wide_rows
         FROM stored_readings GROUP BY plant_code, ROLLUP (file_month)""")
-    result = group_by(rows_of(audits.approx_store_cardinalities(spark, tables.folder)), key)
-    assert len(result) == len(truths)
+    found = group_by(rows_of(result), key)
+    assert len(found) == len(truths)
     for truth in truths:
-        (row,) = result[key(truth)]
+        (row,) = found[key(truth)]
         assert row["reading_count"] == truth["reading_count"]
         for name in ("approx_files", "approx_wide_rows"):
             assert row[name] == pytest.approx(truth[name], rel=0.05, abs=2)
 
 
-def test_sample_is_even_and_unbiased(spark, tables):
+@result_of("sample_sensor_readings")
+def test_sample_is_even_and_unbiased(result, tables):
     cell = itemgetter("ts", "parameter_id", "value", "source_file")
     sensors = group_by(tables.rows("stored_readings"), itemgetter(*SENSOR))
-    sample = rows_of(audits.sample_sensor_readings(spark, tables.folder))
+    sample = rows_of(result)
     drawn, surplus = group_by(sample, itemgetter(*SENSOR)), 0
     assert set(drawn) == set(sensors)
     for sensor, rows in sensors.items():
@@ -74,37 +77,41 @@ def test_sample_is_even_and_unbiased(spark, tables):
     assert abs(surplus) <= 2.5 * math.sqrt(len(sample))
 
 
-def test_clipped_baselines(spark, tables):
+@result_of("clipped_baselines")
+def test_clipped_baselines(result, tables):
     sensors = group_by(tables.select("SELECT * FROM sensor_points"), itemgetter(*SENSOR))
     expected = [{**points[0], **exact.clip([point["number"] for point in points])} for points in sensors.values()]
-    assert_same_rows(series.clipped_baselines(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_similar_runs_are_the_nearest(spark, tables):
+@result_of("similar_event_runs")
+def test_similar_runs_are_the_nearest(result, tables):
     mean = "avg(number) FILTER (parameter_name = '{0}') / {1} AS {0}"
     means = (mean.format(name, scale) for name, scale in PROFILE_SCALES.items())
     runs = tables.select(
         f"SELECT {', '.join([*RUN, *means])} FROM readings JOIN load_ledger USING (source_file) GROUP BY ALL"
     )
     complete = [run for run in runs if None not in run.values()]
-    exact.assert_nearest_peers(rows_of(models.similar_event_runs(spark, tables.folder)), complete, list(PROFILE_SCALES))
+    exact.assert_nearest_peers(rows_of(result), complete, list(PROFILE_SCALES))
 
 
-def test_operating_modes_are_a_good_clustering(spark, tables):
-    result = models.operating_modes(spark, tables.folder)
+@result_of("operating_modes")
+def test_operating_modes_are_a_good_clustering(result, tables):
     assert_same_rows(result.drop("mode_no"), samples_with(tables, ["shaft_speed", "motor_load"]))
     exact.assert_good_modes(rows_of(result))
 
 
-def test_temperature_model_is_the_least_squares_fit(spark, tables):
+@result_of("bearing_temp_model")
+def test_temperature_model_is_the_least_squares_fit(result, tables):
     training, later = split(samples_with(tables, [*TEMPERATURE_FEATURES, "bearing_temp"]))
     known, unknown = (np.c_[exact.matrix(rows, TEMPERATURE_FEATURES), np.ones(len(rows))] for rows in (training, later))
     weights = np.linalg.lstsq(known, [sample["bearing_temp"] for sample in training])[0]
     expected = [{**sample, "predicted_temp": value} for sample, value in zip(later, (unknown @ weights).tolist())]
-    assert_same_rows(models.bearing_temp_model(spark, tables.folder), expected, tolerance=1e-6)
+    assert_same_rows(result, expected, tolerance=1e-6)
 
 
-def test_states_follow_the_nearest_training_mean(spark, tables):
+@result_of("run_state_classifier")
+def test_states_follow_the_nearest_training_mean(result, tables):
     samples = tables.select("""
         SELECT * FROM machine_points LEFT JOIN (
             SELECT plant_code, machine_no, ts, min(value) AS logged_state FROM readings
@@ -121,10 +128,11 @@ def test_states_follow_the_nearest_training_mean(spark, tables):
         {**sample, "predicted_state": min(means, key=lambda state: math.dist(point, means[state]))}
         for sample, point in zip(later, exact.matrix(later, STATE_FEATURES) / scale)
     ]
-    assert_same_rows(models.run_state_classifier(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_anomaly_scores(spark, tables):
+@result_of("multivariate_anomalies")
+def test_anomaly_scores(result, tables):
     machines = group_by(samples_with(tables, ANOMALY_FEATURES), itemgetter(*MACHINE))
     expected = [
         {**sample, "anomaly_score": score, "sample_count": len(samples)}
@@ -132,12 +140,13 @@ def test_anomaly_scores(spark, tables):
         if len(samples) >= 30
         for sample, score in zip(samples, exact.mahalanobis(exact.matrix(samples, ANOMALY_FEATURES)))
     ]
-    assert_same_rows(models.multivariate_anomalies(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_segments_tile_each_sensors_history(spark, tables):
+@result_of("sensor_change_points")
+def test_segments_tile_each_sensors_history(result, tables):
     sensors = group_by(tables.select("SELECT * FROM sensor_points"), itemgetter(*SENSOR))
-    segments = group_by(rows_of(series.sensor_change_points(spark, tables.folder)), itemgetter(*SENSOR))
+    segments = group_by(rows_of(result), itemgetter(*SENSOR))
     assert set(segments) == set(sensors)
     for sensor, points in sensors.items():
         points = sorted(points, key=itemgetter("ts"))
@@ -151,14 +160,14 @@ def test_segments_tile_each_sensors_history(spark, tables):
         assert not points
 
 
-def test_every_monitored_machine_gets_one_consistent_forecast(spark, tables):
+@result_of("remaining_life_forecast")
+def test_every_monitored_machine_gets_one_consistent_forecast(result, tables):
     monitored = tables.select("""
         SELECT DISTINCT plant_code, machine_no FROM readings
         WHERE parameter_name IN ('vib_rms', 'bearing_temp') AND number IS NOT NULL
             AND abs(ts::DATE - file_date) <= 1""")
-    forecast = models.remaining_life_forecast(spark, tables.folder)
-    assert_same_rows(forecast.select(*MACHINE), monitored)
-    for row in rows_of(forecast):
+    assert_same_rows(result.select(*MACHINE), monitored)
+    for row in rows_of(result):
         assert (row["service_date"] is not None) == (row["status"] in ("due", "wearing"))
         if row["service_date"]:
             assert 0 <= row["earliest_days"] <= row["remaining_days"] <= row["latest_days"]

@@ -3,10 +3,11 @@
 import pytest
 
 from plantlog import PivotConflictError, Store, append_readings, extract, upsert_ledger
+from plantlog.operators import batch_extract
 from plantlog.operators.batch_extract import answer_requests
 from plantlog.queries.dataset import Dataset
 from plantlog.queries.sql import statement
-from plantlog.schemas import MARKS, READINGS
+from plantlog.schemas import EXTRACT_REQUESTS, LEDGER, MARKS, READINGS
 from tests.support.builders import at, event, reading
 from tests.support.tables import assert_same_rows, frame
 
@@ -83,3 +84,20 @@ def test_answers_do_not_depend_on_how_finely_hours_are_cut(spark, tables):
     data = Dataset(spark, tables.folder)
     answers = answer_requests(data.table("extract_requests"), data.readings(), data.ledger(), rows_per_slot=7)
     assert_same_rows(answers, tables.run(statement("extract_batch")))
+
+
+def test_requests_zoom_in_on_a_busy_hour_and_on_many_untimed_readings(spark, monkeypatch):
+    monkeypatch.setattr(batch_extract, "ZOOM", 8)
+    timed = [reading(at(n / 10), n, name) for n in range(200) for name in "ab"]
+    columns = [(name, f"{file:02d}.csv") for name in "ab" for file in range(20)]
+    untimed = [reading(None, 1000 + n, name, source_file=file) for n, (name, file) in enumerate(sorted(columns * 9))]
+    choices = [(start, names, limit) for start in (None, at(7.75)) for names in ("ab", "b") for limit in (1, 230, 555)]
+    requests, expected = [], []
+    for request_id, (start, names, limit) in enumerate(choices):
+        asked = {"request_id": request_id, "start_time": start, "sensor_names": list(names), "row_limit": limit}
+        requests.append({**timed[0], **asked})
+        rows = [row for row in timed if row["ts"] >= start] if start else timed + untimed
+        taken = enumerate([row for row in rows if row["parameter_name"] in names][:limit], 1)
+        expected += [{**row, **asked, "row_no": number, "value_numeric": float(row["value"])} for number, row in taken]
+    inputs = frame(spark, EXTRACT_REQUESTS, requests), frame(spark, READINGS, timed + untimed), frame(spark, LEDGER, [])
+    assert_same_rows(answer_requests(*inputs, rows_per_slot=10), expected)

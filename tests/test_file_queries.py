@@ -3,11 +3,10 @@
 import hashlib
 from collections import Counter
 
-from plantlog.queries import audits, files, streams
 from plantlog.queries.dataset import NAME_PATTERNS
 from plantlog.queries.sql import statement
 from tests.support.brute_force import MemoryStore, group_by
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, result_of, rows_of
 
 
 def time_range(readings, first, last):
@@ -19,16 +18,19 @@ def bounds(logs):
     return {"set_start": min(log.start_time for log in logs), "set_end": max(log.end_time for log in logs)}
 
 
-def test_zip_members(spark, tables):
-    assert_same_rows(files.zip_members(spark, tables.folder), tables.logs.members)
+@result_of("zip_members")
+def test_zip_members(result, tables):
+    assert_same_rows(result, tables.logs.members)
 
 
-def test_file_catalog(spark, tables):
+@result_of("file_catalog")
+def test_file_catalog(result, tables):
     expected = [{**vars(log), "internal_path": log.source_zip and log.source_file} for log in tables.logs.catalog()]
-    assert_same_rows(files.file_catalog(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_file_sets(spark, tables):
+@result_of("file_sets")
+def test_file_sets(result, tables):
     expected = [
         {
             **vars(logs[0]),
@@ -39,27 +41,30 @@ def test_file_sets(spark, tables):
         }
         for prefix, logs in tables.logs.sets().items()
     ]
-    assert_same_rows(files.file_sets(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_file_event_overlap(spark, tables):
+@result_of("file_event_overlap")
+def test_file_event_overlap(result, tables):
     store = MemoryStore(ledger=tables.rows("load_ledger"))
     expected = [
         {**log.key, **event, "covered": store.covers(log, event)}
         for log in tables.logs.catalog()
         for event in log.events(tables.events)
     ]
-    assert_same_rows(files.file_event_overlap(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_pending_files(spark, tables):
+@result_of("pending_files")
+def test_pending_files(result, tables):
     pending = MemoryStore(ledger=tables.rows("load_ledger")).pending(tables.logs.catalog(), tables.events)
     sets = tables.logs.sets()
     expected = [{**vars(log), **bounds(sets[log.prefix]), "prefix": log.prefix} for log in pending]
-    assert_same_rows(files.pending_files(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_plan_ingest_requests(spark, tables):
+@result_of("plan_ingest_requests")
+def test_plan_ingest_requests(result, tables):
     store, expected = MemoryStore(ledger=tables.rows("load_ledger")), []
     checked = group_by(tables.run(statement("validate_events")), lambda entry: entry["run_id"])
     for request in tables.rows("ingest_requests"):
@@ -72,55 +77,61 @@ def test_plan_ingest_requests(spark, tables):
             counts = len(logs), sum(bool(log.events(events)) for log in logs), len(store.pending(logs, events))
         names = ("catalog_files", "overlapping_count", "pending_count")
         expected.append({**request, "accepted": accepted, **dict(zip(names, counts))})
-    assert_same_rows(files.plan_ingest_requests(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_transcode_logs(spark, tables):
+@result_of("transcode_logs")
+def test_transcode_logs(result, tables):
     expected = [
         {**log.key, "line_count": len(lines), "clean_text": "\n".join(lines)}
         for log in tables.logs.catalog()
         if (lines := log.parse().lines) is not None
     ]
-    assert_same_rows(files.transcode_logs(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_parse_log_rows(spark, tables):
+@result_of("parse_log_rows")
+def test_parse_log_rows(result, tables):
     expected = [
         {**log.key, "row_no": row_no, "cells": cells}
         for log in tables.logs.catalog()
         for row_no, cells in enumerate(log.parse().rows, 1)
     ]
-    assert_same_rows(files.parse_log_rows(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_log_columns(spark, tables):
+@result_of("log_columns")
+def test_log_columns(result, tables):
     expected = [{**log.key, **column} for log in tables.logs.catalog() for column in log.parse().columns]
-    assert_same_rows(files.log_columns(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_unpivot_logs(spark, tables):
+@result_of("unpivot_logs")
+def test_unpivot_logs(result, tables):
     expected = [{**log.key, **reading._asdict()} for log in tables.logs.catalog() for reading in log.readings()]
-    assert_same_rows(files.unpivot_logs(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_file_sets(spark, tables):
+@result_of("load_file_sets")
+def test_load_file_sets(result, tables):
     owned = MemoryStore().owned_readings(tables.logs.catalog())
     expected = [{**log.key, **reading._asdict(), "prefix": log.prefix} for log, reading in owned]
-    assert_same_rows(files.load_file_sets(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rejected_files(spark, tables):
+@result_of("rejected_files")
+def test_rejected_files(result, tables):
     folder = tables.logs
     expected = [{"source_file": path, "source_zip": None, "stage": "archive"} for path in folder.broken_archives]
     undated = [log for log in folder.named if log.matches(NAME_PATTERNS) and not log.start_time]
     expected += [{**log.key, "stage": "name"} for log in undated]
     expected += [{**log.key, "stage": log.parse().stage} for log in folder.catalog() if log.parse().stage]
-    rejects = files.rejected_files(spark, tables.folder)
-    assert_same_rows(rejects.drop("reason"), expected)
-    assert all(row["reason"] for row in rows_of(rejects))
+    assert_same_rows(result.drop("reason"), expected)
+    assert all(row["reason"] for row in rows_of(result))
 
 
-def test_store_ledger_audit(spark, tables):
+@result_of("store_ledger_audit")
+def test_store_ledger_audit(result, tables):
     store = tables.store()
     found = Counter(log.source_file for log in tables.logs.catalog())
     stored = Counter(reading.source_file for reading in store.readings)
@@ -135,10 +146,11 @@ def test_store_ledger_audit(spark, tables):
         }
         for path in found + stored + marked
     ]
-    assert_same_rows(audits.store_ledger_audit(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_grown_files(spark, tables):
+@result_of("grown_files")
+def test_grown_files(result, tables):
     store, expected = tables.store(), []
     held = {(reading.source_file, reading.parameter_id) for reading in store.readings}
     for log in tables.logs.catalog():
@@ -146,10 +158,11 @@ def test_grown_files(spark, tables):
         if missing and not store.pending([log], tables.events):
             times = time_range(missing, "first_missing", "last_missing")
             expected.append({**log.key, "missing_rows": len(missing), **times})
-    assert_same_rows(audits.grown_files(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_endless_rereads(spark, tables):
+@result_of("endless_rereads")
+def test_endless_rereads(result, tables):
     store = MemoryStore(ledger=tables.rows("load_ledger"))
     run = store.ingest(tables.logs, tables.events)
     expected = [
@@ -159,10 +172,11 @@ def test_endless_rereads(spark, tables):
         for event in log.events(tables.events)
         if not store.covers(log, event)
     ]
-    assert_same_rows(audits.endless_rereads(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_duplicate_logs(spark, tables):
+@result_of("duplicate_logs")
+def test_duplicate_logs(result, tables):
     expected = [
         {
             **log.key,
@@ -175,10 +189,11 @@ def test_duplicate_logs(spark, tables):
         if data is not None and len(copies) > 1
         for log in copies
     ]
-    assert_same_rows(audits.duplicate_logs(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_event_coverage(spark, tables):
+@result_of("event_coverage")
+def test_event_coverage(result, tables):
     expected = []
     for logs in group_by(tables.logs.catalog(), lambda log: (log.plant_code, log.machine_no)).values():
         for event in tables.events:
@@ -189,10 +204,11 @@ def test_event_coverage(spark, tables):
                 covered, gaps = ([(b - a).total_seconds() for a, b in pieces[kind]] for kind in (True, False))
                 lengths = {"covered_seconds": sum(covered), "longest_gap_seconds": max(gaps, default=0.0)}
                 expected.append({**vars(logs[0]), **event, "file_count": len(spans), **lengths})
-    assert_same_rows(audits.event_coverage(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_log_files(spark, tables):
+@result_of("stream_log_files")
+def test_stream_log_files(result, tables):
     expected = [
         {
             **log.key,
@@ -204,4 +220,4 @@ def test_stream_log_files(spark, tables):
         for log in tables.logs.catalog()
         if log.events(tables.events) and (readings := log.readings())
     ]
-    assert_same_rows(streams.stream_log_files(spark, tables.folder), expected)
+    assert_same_rows(result, expected)

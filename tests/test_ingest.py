@@ -9,10 +9,11 @@ import pytest
 
 from plantlog import InvalidEventError, LogFolder, PackedLogs, Store, cli, extract, ingest, load_file_sets
 from plantlog.operators.catalog import accepted, find_logs, group_file_sets
+from plantlog.queries.dataset import Dataset
 from plantlog.schemas import LOG_FILES
 from plantlog.sources.versioned import Snapshot
 from tests.support.builders import NOON, SESSION_ZONE, archive, event
-from tests.support.tables import frame
+from tests.support.tables import assert_same_rows, frame
 
 PATTERNS = ["Cond", "Vib", "Tmp"]
 STARTUP = [event("startup", "2024-11-21T00:00:00", datetime(2024, 11, 21, 0, 30))]
@@ -151,6 +152,14 @@ def test_sets_convert_without_a_store(spark, folder):
     assert (readings.count(), rejects.count()) == (15, 0)
 
 
+def test_a_packed_table_and_its_folder_hold_the_same_logs(spark, awkward, tmp_path):
+    packed = Dataset(spark, awkward.folder).logs()
+    unpacked = packed.unpack(tmp_path / "tree")
+    assert_same_rows(packed.read_all(["Vib"], "shift_jis"), unpacked.read_all(["Vib"], "shift_jis"))
+    with pytest.raises(LookupError):
+        packed.read_all(["Vib"], "no such encoding")
+
+
 def test_modification_times_are_read_in_the_plants_zone_and_paths_stay_relative(spark, folder):
     listed = LogFolder(spark, folder, "Asia/Tokyo", subfolder="old").files().collect()
     assert listed == [("old/archive.zip", datetime(2024, 11, 21, 17))]

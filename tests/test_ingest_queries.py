@@ -3,34 +3,43 @@
 from collections import Counter
 from datetime import datetime
 
-from plantlog.queries import extracts, loading
 from tests.support.brute_force import MemoryStore, group_by, number, prefix_of
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, result_of
 
 
-def test_first_run(spark, tables):
+@result_of("ingest_first_run")
+def test_first_run(result, tables):
     run = MemoryStore().ingest(tables.logs, tables.events)
-    assert_same_rows(loading.ingest_first_run(spark, tables.folder), run.added)
+    assert_same_rows(result, run.added)
 
 
-def test_incremental_run(spark, tables):
+@result_of("ingest_incremental")
+def test_incremental_run(result, tables):
     run = tables.store().ingest(tables.logs, tables.events)
-    assert_same_rows(loading.ingest_incremental(spark, tables.folder), run.added)
+    assert_same_rows(result, run.added)
 
 
-def test_rereading_equals_a_run_without_a_ledger(spark, tables):
+@result_of("ingest_reread")
+def test_rereading_equals_a_run_without_a_ledger(result, tables):
     run = MemoryStore(tables.rows("stored_readings")).ingest(tables.logs, tables.events)
-    assert_same_rows(loading.ingest_reread(spark, tables.folder), run.added)
+    assert_same_rows(result, run.added)
 
 
-def test_marks_and_ledger(spark, tables):
+@result_of("ledger_marks")
+def test_marks(result, tables):
+    run = tables.store().ingest(tables.logs, tables.events)
+    assert_same_rows(result, run.marks)
+
+
+@result_of("ingest_ledger_update")
+def test_ledger(result, tables):
     store = tables.store()
-    run = store.ingest(tables.logs, tables.events)
-    assert_same_rows(loading.ledger_marks(spark, tables.folder), run.marks)
-    assert_same_rows(loading.ingest_ledger_update(spark, tables.folder), store.ledger.values())
+    store.ingest(tables.logs, tables.events)
+    assert_same_rows(result, store.ledger.values())
 
 
-def test_report(spark, tables):
+@result_of("ingest_report")
+def test_report(result, tables):
     run = tables.store().ingest(tables.logs, tables.events)
     pending, rejected = (group_by(logs, lambda log: log.prefix) for logs in (run.pending, run.rejected))
     added = Counter(prefix_of(reading.source_file) for reading in run.added)
@@ -45,20 +54,22 @@ def test_report(spark, tables):
         }
         for prefix, logs in tables.logs.sets().items()
     ]
-    assert_same_rows(loading.ingest_report(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rerun(spark, tables):
+@result_of("ingest_rerun")
+def test_rerun(result, tables):
     store, expected = tables.store(), []
     for run_no in (1, 2):
         run = store.ingest(tables.logs, tables.events)
         sizes = map(len, (run.pending, run.rejected, run.added, store.readings, store.ledger))
         names = ("pending_count", "rejected_count", "rows_added", "store_rows", "ledger_rows")
         expected.append({"run_no": run_no, **dict(zip(names, sizes))})
-    assert_same_rows(loading.ingest_rerun(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_restart_equals_a_clean_run(spark, tables):
+@result_of("ingest_restart")
+def test_restart_equals_a_clean_run(result, tables):
     store = tables.store()
     store.ingest(tables.logs, tables.events)
     readings = group_by(store.readings, lambda reading: reading.source_file)
@@ -73,17 +84,19 @@ def test_restart_equals_a_clean_run(spark, tables):
         }
         for path in {*readings, *marks}
     ]
-    assert_same_rows(loading.ingest_restart(spark, tables.folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_retry_with_another_encoding(spark, tables):
+@result_of("ingest_retry_encoding")
+def test_retry_with_another_encoding(result, tables):
     store = MemoryStore()
     store.ingest(tables.logs, tables.events)
     retry = store.ingest(tables.logs, tables.events, "utf-8")
-    assert_same_rows(loading.ingest_retry_encoding(spark, tables.folder), retry.added)
+    assert_same_rows(result, retry.added)
 
 
-def test_ingest_then_extract(spark, tables):
+@result_of("ingest_then_extract")
+def test_ingest_then_extract(result, tables):
     store, names = tables.store(), ("ambient_temp", "energy_total", "motor_load")
     store.ingest(tables.logs, tables.events)
     matching = [
@@ -100,4 +113,4 @@ def test_ingest_then_extract(spark, tables):
         for ts, readings in group_by(taken, lambda reading: reading.ts).items()
     ]
     assert expected
-    assert_same_rows(extracts.ingest_then_extract(spark, tables.folder), expected)
+    assert_same_rows(result, expected)

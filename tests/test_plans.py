@@ -41,10 +41,12 @@ def test_cataloguing_reads_the_bytes_of_archives_only(unhinted, awkward, plan_of
     assert ".zip" in scan
 
 
-def test_after_decoding_a_log_is_parsed_once_with_no_python_and_no_shuffle(unhinted, awkward, plan_of):
+def test_decoded_logs_are_dealt_out_and_then_parsed_once_with_no_python_and_no_shuffle(unhinted, awkward, plan_of):
     after_decoding = plan_of(files.unpivot_logs(unhinted, awkward.folder)).partition("MapInArrow")[0]
-    assert not re.search("Python|Arrow|Exchange", after_decoding)
-    assert len(re.findall(r"replace\(content#", after_decoding)) == 1
+    parsing, dealing = after_decoding.split("Exchange")
+    assert not re.search("Python|Arrow", after_decoding)
+    assert re.match(r" hashpartitioning\(source_file#\d+, source_zip#", dealing)
+    assert (parsing.count("replace(content#"), dealing.count("replace(content#")) == (1, 0)
 
 
 @pytest.mark.parametrize(

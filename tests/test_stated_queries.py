@@ -2,14 +2,13 @@
 
 import pytest
 
-from plantlog.queries.registry import ready_made_jobs
 from plantlog.queries.sql import stated_queries, statement
 from tests.support.tables import assert_same_rows
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, tables, name):
-    result, expected = ready_made_jobs()[name](spark, tables.folder), tables.run(statement(name))
+@pytest.mark.parametrize("job_name", stated_queries())
+def test_query_matches_its_sql(result, tables, job_name):
+    expected = tables.run(statement(job_name))
     if expected:
         assert result.columns == list(expected[0])
     assert_same_rows(result, expected)

@@ -87,7 +87,7 @@ def test_a_time_with_a_zone_is_refused(spark):
 @few_large_batches
 @given(batches_of(*"0159._+-eE \t\n,dfx１", "999", "inf", "Infinity", "NaN", longest=4))
 def test_numbers_agree_with_python(spark, texts):
-    texts = [*texts, None, "9" * 400, "1_" * 20_000 + "1", "-nan", "\x001", "1\xa0"]
+    texts = [*texts, None, "9" * 400, "1_" * 20_000 + "1", "-nan", "1\n", "-0", "7.", "\x001", "1\xa0"]
     expected = [brute_force.number(text) for text in texts]
     assert repr(apply(spark, to_number, texts)) == repr(expected)
     finite = [value if value is not None and abs(value) < float("inf") else None for value in expected]
