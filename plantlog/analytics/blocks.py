@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plantlog.functions.times import slot_number, to_seconds
+from plantlog.functions.times import slot_number
+from plantlog.operators.crowding import crowded_periods, cut_by_time
 from plantlog.schemas import MACHINE
-from plantlog.scratch import materialize
 
 BLOCK = timedelta(hours=6)
 
@@ -35,18 +35,19 @@ def place_in_blocks(
     `depth` numbers of its series within `before` and `after`. Keep the `is_own` rows afterwards.
     """
     placed = _with_margins(rows.select(*series, "ts", "number"), before, after)
-    crowded = materialize(_crowded_blocks(placed), "crowded-blocks")
+    crowded = crowded_periods(placed, _MACHINE_BLOCK, ROWS_PER_BLOCK)
     if crowded.isEmpty():
         return placed
 
-    points = _cut_into_parts(placed.join(crowded, _MACHINE_BLOCK), series)
-    parts = points
+    # No cut can divide one instant, so the rows of a stopped clock are merged beforehand.
+    instants = cut_by_time(placed, crowded, _MACHINE_BLOCK).groupBy(*series, "block", "part", "parts", "ts", "is_own")
+    parts = points = instants.agg(F.max("number").alias("number"))
     for reach, step in ((before, 1), (after, -1)):
         if reach:
             parts = parts.unionByName(_copies_for_other_parts(points, series, depth, step))
     whole = placed.join(crowded, _MACHINE_BLOCK, "left_anti").withColumn("part", F.lit(0))
     renumbered = F.shiftleft("block", 32) + F.col("part")
-    return whole.unionByName(parts.drop("last_part")).withColumn("block", renumbered).select(placed.columns)
+    return whole.unionByName(parts.drop("parts")).withColumn("block", renumbered).select(placed.columns)
 
 
 def in_block(series: Sequence[str]) -> WindowSpec:
@@ -88,23 +89,6 @@ def _with_margins(rows: DataFrame, before: timedelta, after: timedelta) -> DataF
     return rows.withColumn("block", F.explode(reached)).withColumn("is_own", F.col("block") == slot_number(ts, BLOCK))
 
 
-def _crowded_blocks(placed: DataFrame) -> DataFrame:
-    sizes = placed.groupBy(*_MACHINE_BLOCK).agg(
-        (F.ceil(F.count("*") / ROWS_PER_BLOCK) - 1).alias("last_part"),
-        F.min("ts").alias("first_ts"),
-        to_seconds(F.max("ts") - F.min("ts")).alias("seconds"),
-    )
-    return sizes.where(F.col("last_part") > 0)
-
-
-def _cut_into_parts(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Parts are equally long. No cut can divide one instant, so its rows are merged beforehand."""
-    elapsed = F.zeroifnull(F.try_divide(to_seconds(F.col("ts") - F.col("first_ts")), "seconds"))
-    part = F.least(F.floor(elapsed * (F.col("last_part") + 1)), "last_part")
-    instants = rows.withColumn("part", part).groupBy(*series, "block", "part", "last_part", "ts", "is_own")
-    return instants.agg(F.max("number").alias("number"))
-
-
 def _copies_for_other_parts(points: DataFrame, series: Sequence[str], depth: int, step: int) -> DataFrame:
     """For every part, copies of the `depth` numbers before it (`step` 1) or after it (`step` -1).
 
@@ -116,7 +100,7 @@ def _copies_for_other_parts(points: DataFrame, series: Sequence[str], depth: int
     rims = points.where(F.isnotnull("number")).withColumn("place", place).where(F.col("place") <= depth)
 
     replaced_in = F.lead("part", depth).over(Window.partitionBy(*series, "block").orderBy(onwards))
-    outermost = F.col("last_part") if step > 0 else F.lit(0)
+    outermost = F.col("parts") - 1 if step > 0 else F.lit(0)
     passed_on = rims.withColumn("farthest", F.coalesce(replaced_in, outermost)).where("farthest != part")
     copies = passed_on.withColumn("part", F.explode(F.sequence(F.col("part") + step, "farthest")))
     return copies.withColumn("is_own", F.lit(False)).select(points.columns)

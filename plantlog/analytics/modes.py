@@ -2,7 +2,8 @@
 
 MLlib's KMeans cannot be given its starting centres, and its random ones depend on the partitioning.
 These passes start from equally large speed bands and can only improve on them. Each pass is one
-aggregation that returns one row per mode.
+aggregation over the distinct pairs of speed and load, which sensor resolution keeps far fewer than
+the samples, and returns one row per mode.
 """
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,17 +29,17 @@ def operating_modes(
     """
     samples = materialize(machine_samples(readings, FEATURES), "samples")
     spreads = samples.agg(*(F.when(varies(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = samples.withColumns(
-        {axis: F.col(name) / spread if spread else F.lit(0.0) for axis, name, spread in zip("xy", FEATURES, spreads)}
-    )
+    axes = {axis: F.col(name) / spread if spread else F.lit(0.0) for axis, name, spread in zip("xy", FEATURES, spreads)}
+    scaled = samples.withColumns(axes)
+    pairs = materialize(samples.groupBy(*FEATURES).count(), "pairs").withColumns(axes)
 
     assignment = _speed_bands(scaled, mode_count)
-    clusters = _summarize(scaled, assignment, assignment)
+    clusters = _summarize(pairs, assignment, assignment)
     for _ in range(max_passes if clusters else 0):
         centres = [(cluster.x, cluster.y) for cluster in clusters]
-        seed = _new_centre(scaled, assignment, centres, clusters) if len(centres) < mode_count else []
+        seed = _new_centre(pairs, assignment, centres, clusters) if len(centres) < mode_count else []
         proposal = _nearest(centres + seed)
-        proposed = _summarize(scaled, proposal, _renumbered(assignment, clusters))
+        proposed = _summarize(pairs, proposal, _renumbered(assignment, clusters))
         if not seed and sum(row.moved for row in proposed) <= tolerance * sum(row.size for row in proposed):
             break
         assignment, clusters = proposal, proposed
@@ -58,29 +59,29 @@ def _speed_bands(scaled: DataFrame, count: int) -> Column:
     return sum(((position > cut).cast("long") for cut in cuts), F.lit(0).cast("long"))
 
 
-def _summarize(scaled: DataFrame, assignment: Column, previous: Column) -> list[Row]:
+def _summarize(pairs: DataFrame, assignment: Column, previous: Column) -> list[Row]:
     """One row per non-empty cluster: its centre, its size and how many of its samples are new to it."""
+    weight = F.col("count")
     return sorted(
-        scaled.withColumns({"cluster": assignment, "previous": previous})
+        pairs.withColumns({"cluster": assignment, "previous": previous})
         .groupBy("cluster")
         .agg(
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
+            *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in "xy"),
+            F.sum(weight).alias("size"),
+            F.sum(F.when(F.col("cluster") != F.col("previous"), weight).otherwise(0)).alias("moved"),
             (varies("x") | varies("y")).alias("divisible"),
         )
         .collect()
     )
 
 
-def _new_centre(scaled: DataFrame, assignment: Column, centres: list[Centre], clusters: list[Row]) -> list[Centre]:
+def _new_centre(pairs: DataFrame, assignment: Column, centres: list[Centre], clusters: list[Row]) -> list[Centre]:
     """The sample farthest from all centres, unless every cluster consists of equal samples."""
     divisible = [cluster.cluster for cluster in clusters if cluster.divisible]
     if not divisible:
         return []
     farthest = F.max(F.struct(F.array_min(_squared_distances(centres)), "x", "y"))
-    sample = scaled.where(assignment.isin(divisible)).agg(farthest).first()[0]
+    sample = pairs.where(assignment.isin(divisible)).agg(farthest).first()[0]
     return [(sample.x, sample.y)]
 
 

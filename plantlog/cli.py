@@ -93,9 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--all", dest="limit", action="store_const", const=None, help="take every reading")
 
     command("report", _report, on_store, delivers).add_argument("name", choices=sorted(REPORTS))
-    command("compact", _compact, on_store)
     command("purge", _purge, on_store, delivers).add_argument("event")
 
+    merge = command("compact", _compact, on_store)
+    merge.add_argument("--min-segments", type=int, default=2, help="leave months with fewer appends alone")
+
     take_over = command("import", _import, on_store)
     take_over.add_argument("readings", help="Parquet export of the long table")
     take_over.add_argument("ledger", help="Parquet export of the table of loaded files")
@@ -142,7 +144,7 @@ def _report(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files that appends have left."""
-    compact(_open_store(options))
+    compact(_open_store(options), options.min_segments)
 
 
 def _purge(options: argparse.Namespace) -> None:

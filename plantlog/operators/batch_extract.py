@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.functions.times import HOUR, floor_time, slot_number, to_seconds
+from plantlog.functions.times import HOUR, slot_number
+from plantlog.operators.crowding import crowded_periods, cut_by_time
 from plantlog.operators.ledger import LEDGER_KEY
 from plantlog.operators.lookups import measured, splittable
 from plantlog.operators.selection import DEFAULT_LIMIT, METADATA, READING_ORDER, reading_order, with_numeric_value
@@ -18,9 +19,12 @@ from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 
 # A slot is an hour of one machine, cut into equal parts if it holds more readings than this.
-# Like the next two numbers, it affects only the cost, never the result.
+# Like the numbers below, it affects only the cost, never the result.
 ROWS_PER_SLOT = 4000
 
+# A slot that is still this many times too large is cut again, by more than time.
+OVERFULL = 8
+
 # The search for a request's slots looks at this many times shorter periods in each step.
 ZOOM = 64
 
@@ -45,9 +49,15 @@ def answer_requests(
     `start_time`, `end_time`, `event`, `sensor_names` and `row_limit`.
     """
     requests = _with_defaults(requests)
-    readings, most_parts = _with_slots(readings, rows_per_slot)
-    tallies = materialize(_tallies(readings, ledger, requests), "tallies")
-    slots = _needed_slots(_with_choices(requests), tallies, most_parts)
+    readings = _with_slots(readings, rows_per_slot)
+    tallies = _tallies(readings, ledger, requests)
+    most_parts, largest = tallies.agg(F.max("part") + 1, F.max("size")).first()
+    if (largest or 0) > OVERFULL * rows_per_slot:
+        pieces = math.ceil(largest / rows_per_slot)
+        readings = _cut_by_order(readings, tallies, rows_per_slot, pieces)
+        tallies, most_parts = _tallies(readings, ledger, requests), most_parts * pieces
+
+    slots = _needed_slots(_with_choices(requests), tallies, most_parts or 1)
     targets = materialize(_with_sensors(requests.join(slots.drop(*MACHINE), "request_id"), tallies), "targets")
 
     matches = _matching_readings(targets, readings, ledger)
@@ -101,30 +111,23 @@ def _with_choices(requests: DataFrame) -> DataFrame:
     return requests.withColumn("choice", F.explode(F.coalesce(listed, F.array(F.array()))))
 
 
-def _with_slots(readings: DataFrame, rows_per_slot: int) -> tuple[DataFrame, int]:
-    """The readings with their `hour` and `part`, and the most parts into which any hour was cut."""
+def _with_slots(readings: DataFrame, rows_per_slot: int) -> DataFrame:
     readings = readings.withColumn("hour", F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED)))
-    hours = readings.groupBy(*_HOUR).agg(F.ceil(F.count("*") / rows_per_slot).alias("parts"))
-    crowded = materialize(hours.where(F.col("parts") > 1), "crowded-hours")
+    crowded = crowded_periods(readings, _HOUR, rows_per_slot)
     if crowded.isEmpty():
-        return readings.withColumn("part", F.lit(0)), 1
-
-    most_parts, last_hour = crowded.agg(F.max("parts"), F.max("hour")).first()
-    readings = readings.join(crowded, _HOUR, "left")
-    elapsed = to_seconds(F.col("ts") - floor_time(F.col("ts"), HOUR)) / HOUR.total_seconds()
-    part = F.when(F.isnull("parts"), 0).otherwise(F.floor(elapsed * F.col("parts")))
-    if last_hour == _UNTIMED:
-        untimed = _untimed_parts(readings.where("ts IS NULL AND parts IS NOT NULL"), rows_per_slot)
-        readings, part = readings.join(untimed, [*_HOUR, *_LOG_COLUMN], "left"), F.coalesce("untimed_part", part)
-    return readings.withColumn("part", part), most_parts
+        return readings.withColumn("part", F.lit(0).cast("long"))
+    return cut_by_time(readings, crowded, _HOUR, "left")
 
 
-def _untimed_parts(untimed: DataFrame, rows_per_slot: int) -> DataFrame:
-    """A logger with an unreadable time format has no time to be cut by, so cut by what sorts next."""
-    earlier = Window.partitionBy(*MACHINE).orderBy(*_LOG_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
-    part = F.floor(F.zeroifnull(F.sum("count").over(earlier)) / rows_per_slot)
-    sizes = untimed.groupBy(*_HOUR, *_LOG_COLUMN).count()
-    return measured(sizes.select(*_HOUR, *_LOG_COLUMN, part.alias("untimed_part")))
+def _cut_by_order(readings: DataFrame, tallies: DataFrame, rows_per_slot: int, pieces: int) -> DataFrame:
+    """Time cannot divide the readings of a stopped or unreadable clock, so cut by what sorts next."""
+    readings = readings.withColumn("sort_key", F.struct("ts", "parameter_name", "parameter_id", "source_file"))
+    overfull = tallies.where(F.col("size") > OVERFULL * rows_per_slot).select(_SLOT)
+    sizes = readings.join(measured(overfull), _SLOT, "left_semi").groupBy(*_SLOT, "sort_key").count()
+    earlier = Window.partitionBy(*_SLOT).orderBy("sort_key").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = sizes.select(*_SLOT, "sort_key", F.floor(F.sum("count").over(earlier) / rows_per_slot).alias("piece"))
+    placed = readings.join(measured(cuts), [*_SLOT, "sort_key"], "left")
+    return placed.withColumn("part", F.col("part") * pieces + F.zeroifnull("piece"))
 
 
 def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> Dat
         .withColumn("event", F.explode(F.array_append(F.coalesce("events", F.array()), "")))
         .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
     )
-    return _sum_tallies(selectable)
+    return materialize(_sum_tallies(selectable), "tallies")
 
 
 def _sum_tallies(tallies: DataFrame) -> DataFrame:

@@ -94,11 +94,15 @@ def store_readings(
     catalog = accepted(found)
     wanted = overlapping_files(catalog, windows) if reread else needed_files(catalog, windows, store.ledger())
     logs = read_logs(source, wanted, encoding, timestamp_format)
-    extent = Extent.of(logs, F.col("reading_count"))
+    # Rejected logs stay pending for good, and must not make every run search their months.
+    extent = Extent.of(logs.where(F.col("reading_count") > 0), F.col("reading_count"))
 
     snapshot = store.create().readings_table.latest()
-    new = _new_readings(logs, extent, snapshot)
-    added = snapshot.append(new, placement=Placement(extent.folder_by, clustered=True))
+    if extent.rows:
+        placement = Placement(extent.folder_by, clustered=True)
+        added = snapshot.append(_new_readings(logs, extent, snapshot), placement=placement)
+    else:
+        added = snapshot.appended_since(snapshot)
     rejects = store.quarantine(rejected(found).unionByName(rejected(logs)))
     return IngestRun(windows, catalog, logs, extent, added, rejects)
 

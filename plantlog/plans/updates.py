@@ -97,10 +97,13 @@ def purge_event(store: Store, event: str) -> DataFrame:
     return files.select("source_file").join(lost, "source_file", "left").join(left, "source_file", "left").fillna(0)
 
 
-def compact(store: Store) -> None:
-    """Merge the segments of every month that several appends have split, sorted by machine and time."""
+def compact(store: Store, min_segments: int = 2) -> None:
+    """Rewrite, sorted by machine and time, every month that appends have split into `min_segments` or more.
+
+    A month is rewritten whole, so raise `min_segments` where one late log should not trigger that.
+    """
     snapshot = store.readings_table.latest()
-    months = None if snapshot.adopted else snapshot.fragmented_months()
+    months = None if snapshot.adopted else snapshot.fragmented_months(min_segments)
     snapshot.rewrite(lambda rows: rows, months, placement=Placement(Extent.of(snapshot.read(months)).folder_by))
 
 

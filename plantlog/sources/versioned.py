@@ -139,9 +139,9 @@ class Snapshot:
     def has_applied(self, batch: StreamBatch) -> bool:
         return self.streams.get(batch.stream_id, -1) >= batch.batch_id
 
-    def fragmented_months(self) -> list[int]:
-        """The months that lie in more than one segment."""
-        return sorted(month for month, segments in Counter(map(_month_of, self.folders)).items() if segments > 1)
+    def fragmented_months(self, min_segments: int) -> list[int]:
+        segments = Counter(map(_month_of, self.folders))
+        return sorted(month for month in segments if segments[month] >= min_segments)
 
     def create(self) -> None:
         """Write an empty first version unless the table exists."""

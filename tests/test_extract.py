@@ -1,5 +1,7 @@
 """Filters, limits and pivoting of extracts."""
 
+from itertools import product
+
 import pytest
 
 from plantlog import PivotConflictError, Store, append_readings, extract, upsert_ledger
@@ -86,12 +88,13 @@ def test_answers_do_not_depend_on_how_finely_hours_are_cut(spark, tables):
     assert_same_rows(answers, tables.run(statement("extract_batch")))
 
 
-def test_requests_zoom_in_on_a_busy_hour_and_on_many_untimed_readings(spark, monkeypatch):
+def test_requests_zoom_in_on_a_busy_hour_a_stopped_clock_and_many_untimed_readings(spark, monkeypatch):
     monkeypatch.setattr(batch_extract, "ZOOM", 8)
     timed = [reading(at(n / 10), n, name) for n in range(200) for name in "ab"]
     columns = [(name, f"{file:02d}.csv") for name in "ab" for file in range(20)]
     untimed = [reading(None, 1000 + n, name, source_file=file) for n, (name, file) in enumerate(sorted(columns * 9))]
-    choices = [(start, names, limit) for start in (None, at(7.75)) for names in ("ab", "b") for limit in (1, 230, 555)]
+    timed += [{**row, "ts": at(30)} for row in untimed]
+    choices = product([None, at(7.75)], ["ab", "b"], [1, 230, 555, 900])
     requests, expected = [], []
     for request_id, (start, names, limit) in enumerate(choices):
         asked = {"request_id": request_id, "start_time": start, "sensor_names": list(names), "row_limit": limit}

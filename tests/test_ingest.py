@@ -121,6 +121,20 @@ def test_a_repaired_log_is_retried_and_leaves_stored_parameters_with_their_file(
     assert sizes(store) == (12, 2)
 
 
+def test_a_log_that_stays_rejected_makes_no_run_search_the_store(spark, tmp_path, store, monkeypatch):
+    # A made-up log without its header.
+    put(tmp_path / "logs" / COND, b"1,2,3")
+    read = Snapshot.read
+
+    def read_only_the_ledger(snapshot, *filters):
+        assert snapshot.table.path.endswith("/ledger")
+        return read(snapshot, *filters)
+
+    monkeypatch.setattr(Snapshot, "read", read_only_the_ledger)
+    run = ingest(spark, tmp_path / "logs", PATTERNS, "shift_jis", store, STARTUP)
+    assert run.counts.collect() == [("TKY#101211124000000", 1, 1, 1, 0, 0)]
+
+
 def test_a_grown_log_catches_up_only_when_reread(spark, folder, store):
     ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP)
     put(folder / VIB, encoded(VIB_TEXT + "2024/11/21 00:00:02,9999,1.3,\n"))

@@ -87,6 +87,8 @@ def test_compaction_merges_split_months_and_leaves_old_readers_working(store):
     for row in (*ROWS[:3], ROWS[5]):
         append(store, [row])
     before = store.readings()
+    compact(store, min_segments=4)
+    assert set(store.readings().inputFiles()) == set(before.inputFiles())
     compact(store)
     assert_same_rows(store.readings(), before)
     assert (len(files_of(before, 202411)), len(files_of(store.readings(), 202411))) == (3, 1)
