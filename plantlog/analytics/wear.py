@@ -1,14 +1,14 @@
 """How fast bearings wear, and when they will need service."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlog.analytics.points import machine_points, machine_samples
+from plantlog.analytics.points import machine_samples, timed_numbers
 from plantlog.functions.numbers import varies
-from plantlog.functions.times import DAY, HOUR, slot_number, to_seconds, wall_clock
+from plantlog.functions.times import DAY, HOUR, MINUTE, slot_number, to_seconds, wall_clock
 from plantlog.schemas import MACHINE
 
 # A trend is fitted only over at least this many days.
@@ -90,15 +90,23 @@ def service_forecast(
     return ranked.where(F.col("place") == 1).drop("place", "slope_error")
 
 
-def _running_hours(readings: DataFrame, limits: Mapping[str, float]) -> DataFrame:
-    """One row per machine, signal and hour. Medians keep spikes and the sample rate out of the fit."""
-    clock_is_right = F.abs(F.date_diff(F.col("ts").cast("date"), "file_date")) <= 1
-    names = [*limits, "shaft_speed", "ambient_temp"]
-    hours = (
-        machine_points(readings.where(clock_is_right), names)
-        .groupBy(*MACHINE, slot_number(F.col("ts"), HOUR).alias("hour"))
-        .agg(F.max("ts").alias("ts"), *(F.percentile_approx(name, 0.5, 100).alias(name) for name in names))
+def _hourly_medians(readings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Medians keep spikes and the sample rate out of the fit. Taken over minutes, each sees at most sixty values."""
+    name, ts = F.col("parameter_name"), F.col("ts")
+    clock_is_right = F.abs(F.date_diff(ts.cast("date"), "file_date")) <= 1
+    means = (F.avg(F.when(name == sensor, F.col("number"))).alias(sensor) for sensor in names)
+    return (
+        timed_numbers(readings.where(clock_is_right & name.isin(*names)))
+        .groupBy(*MACHINE, slot_number(ts, MINUTE).alias("minute"))
+        .agg(F.max(ts).alias("ts"), *means)
+        .groupBy(*MACHINE, slot_number(ts, HOUR).alias("hour"))
+        .agg(F.max(ts).alias("ts"), *(F.median(sensor).alias(sensor) for sensor in names))
     )
+
+
+def _running_hours(readings: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    """One row per machine, signal and hour."""
+    hours = _hourly_medians(readings, [*limits, "shaft_speed", "ambient_temp"])
     if "bearing_temp" in limits:
         warmth = F.coalesce(F.col("ambient_temp") - STANDARD_AMBIENT, F.lit(0.0))
         hours = hours.withColumn("bearing_temp", F.col("bearing_temp") - warmth)

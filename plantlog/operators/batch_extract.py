@@ -37,7 +37,6 @@ _UNTIMED = 2**62
 _HOUR = [*MACHINE, "hour"]
 _SLOT = [*_HOUR, "part"]
 _SELECTOR = ["event", "choice"]
-_LOG_COLUMN = ["parameter_name", "parameter_id", "source_file"]
 
 
 def answer_requests(

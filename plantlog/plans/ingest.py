@@ -102,7 +102,7 @@ def store_readings(
         placement = Placement(extent.folder_by, clustered=True)
         added = snapshot.append(_new_readings(logs, extent, snapshot), placement=placement)
     else:
-        added = snapshot.appended_since(snapshot)
+        added = store.readings_table.no_rows()
     rejects = store.quarantine(rejected(found).unionByName(rejected(logs)))
     return IngestRun(windows, catalog, logs, extent, added, rejects)
 

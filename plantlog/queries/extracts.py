@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlog.operators import batch_extract, ledger, selection
 from plantlog.plans import deliveries
-from plantlog.plans.extract import extract, take_readings
+from plantlog.plans.extract import extract
 from plantlog.queries.dataset import Dataset
 from plantlog.queries.loading import scheduled_ingest
 from plantlog.schemas import MACHINE

@@ -19,8 +19,6 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A fleet has more kinds of sensor than the 128 groups after which sketches fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A window over one time block fits in memory; by default it is buffered for spilling from 4096 rows on.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Frees the shared folder of checkpoints that nothing refers to any more.

@@ -118,7 +118,7 @@ class LogFolder(LogSource):
 
 
 class PackedLogs(LogSource):
-    """A table of whole files (`schemas.LOG_FILES`), the usual way to keep many small files."""
+    """A table of whole files (`schemas.LOG_FILES`), each path once: the usual way to keep many small files."""
 
     def __init__(self, table: DataFrame):
         self.table = table
@@ -141,9 +141,9 @@ class PackedLogs(LogSource):
 
     def read_all(self, name_patterns: Sequence[str], encoding: str | None = None) -> DataFrame:
         """Names alone decide here, so the table is read in one pass, with no listing to join."""
-        path = F.col("file_path")
+        path, is_archive = F.col("file_path"), _is_archive()
         is_wanted = has_suffix(path, ".csv") & contains_any(base_name(path), pattern_list(name_patterns))
-        packed = self.table.where(_is_archive() | is_wanted).select(path, "file_bytes", _is_archive().alias("is_archive"))
+        packed = self.table.where(is_archive | is_wanted).select(path, "file_bytes", is_archive.alias("is_archive"))
         read = partial(file_tasks.read_packed_matches, name_patterns=list(name_patterns))
         return _unpacked(packed, read, _known(encoding)).where(named_start_time(F.col("source_file")).isNotNull())
 

@@ -104,6 +104,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.latest().read()
 
+    def no_rows(self) -> DataFrame:
+        """An empty table in a form that the optimizer removes from joins and unions."""
+        columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.layout.schema]
+        return self.spark.range(0).selectExpr(*columns).limit(0)
+
     def retired_folders(self, oldest_kept: int) -> list[str]:
         """Folders that only versions before `oldest_kept` use, for a retention job to remove."""
         used = {folder for version in range(1, oldest_kept) for folder in self.at(version).folders}
@@ -201,7 +206,7 @@ class Snapshot:
             # Spark reads an empty folder value back as null.
             restored = {name: F.coalesce(name, F.lit("")) for name in _folder_columns(root)}
             parts.append(rows.withColumns(restored).select(schema.names))
-        return reduce(DataFrame.unionByName, parts) if parts else _no_rows(spark, schema)
+        return reduce(DataFrame.unionByName, parts) if parts else self.table.no_rows()
 
     def _write_segment(self, rows: DataFrame, placement: Placement) -> list[str]:
         layout = self.table.layout
@@ -222,12 +227,6 @@ class Snapshot:
             raise ConcurrentWriteError(f"{self.table.path} has changed since version {self.version}") from error
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table in a form that the optimizer removes from joins and unions."""
-    columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
-    return spark.range(0).selectExpr(*columns).limit(0)
-
-
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantlog.operators.catalog import accepted, find_logs, rejected
 from plantlog.operators.ledger import apply_unordered_marks, overlapping_files
 from plantlog.operators.parsing import unpivot_readings
-from plantlog.plans.ingest import read_logs
+from plantlog.plans.ingest import ingest, read_logs
 from plantlog.plans.updates import append_readings
 from plantlog.schemas import READINGS, REJECTS, TEXT, schema_of
 from plantlog.scratch import materialize
@@ -17,6 +18,23 @@ from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
 from plantlog.streaming.runner import StreamJob
 
 
+class LogIngester(StreamJob):
+    """Ingests arriving logs and archives (`schemas.LOG_FILES`) into a store, ledger included.
+
+    Each batch is one `ingest` of the newest copy of each file in it. A log that comes again adds only
+    the rows it has gained, and so a replay adds none. Of the logs of a set that share a parameter,
+    the one that arrives first keeps it.
+    """
+
+    def __init__(self, store: Store, windows: DataFrame, name_patterns: Sequence[str], encoding: str):
+        self.store, self.windows, self.name_patterns, self.encoding = store, windows, name_patterns, encoding
+
+    def apply(self, files: DataFrame, batch: StreamBatch) -> None:
+        newest = files.groupBy("file_path").agg(F.max(F.struct("modified_at", "file_bytes")).alias("copy"))
+        logs = PackedLogs(materialize(newest.select("file_path", "copy.*"), "arrivals"))
+        ingest(self.store.spark, logs, self.name_patterns, self.encoding, self.store, self.windows, reread=True)
+
+
 class LogConverter(StreamJob):
     """Converts arriving logs and archives (`schemas.LOG_FILES`) that overlap an event.
 

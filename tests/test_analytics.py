@@ -153,8 +153,8 @@ def test_planted_changes_are_found_and_steady_series_stay_whole(spark):
 
 
 def test_a_constant_segment_has_no_spread_to_compare_with(spark):
-    numbers = [0.1] * 333 + [50.0, 51.0] * 150
-    flat, lively = change_points.sensor_segments(series_of(spark, step=10 / 3, valve=numbers)).sort("start_ts").collect()
+    valve = series_of(spark, step=10 / 3, valve=[0.1] * 333 + [50.0, 51.0] * 150)
+    flat, lively = change_points.sensor_segments(valve).sort("start_ts").collect()
     assert (flat.mean_value, flat.stddev_value, lively.spread_ratio) == (0.1, 0.0, None)
 
 
@@ -189,3 +189,12 @@ def test_the_forecast_meets_a_future_that_it_has_not_seen(spark):
     for machine, signal, true_day in (("shaking", "vib_rms", 250), ("heating", "bearing_temp", 150)):
         assert forecast[machine].signal == signal
         assert (forecast[machine].service_date - NOON.date()).days == pytest.approx(true_day, rel=0.04)
+
+
+def test_the_forecast_does_not_depend_on_the_partitioning(spark):
+    chance, minutes = random.Random(6), [1440 * day + minute for day in range(0, 36, 3) for minute in range(60)]
+    rows = [row for minute in minutes for row in samples(at(minute), shaft_speed=900, vib_rms=chance.uniform(1, 4))]
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.shuffle.partitions", "13")
+    scattered.conf.set("spark.sql.adaptive.enabled", "false")
+    assert_same_rows(*(wear.service_forecast(frame(session, READINGS, rows)) for session in (spark, scattered)))

@@ -23,8 +23,8 @@ def test_paths_become_relative_and_a_second_import_adds_nothing(spark, tmp_path,
     files = [(on_windows, at(0)), (on_windows, None), (f"data/{LOOSE}", None), (MEMBER, at(1)), ("data/x.csv", at(2))]
     readings = exported(tmp_path / "long", [{**cell, "source_file": path, "timestamp": ts} for path, ts in files])
     window = {"event": "trial", "start_time": at(0), "end_time": at(9)}
-    marks = [(on_windows, None), (MEMBER, "data\\old.zip")]
-    ledger = exported(tmp_path / "loaded", [{**window, "source_file": path, "source_zip": zip_} for path, zip_ in marks])
+    marks = [{"source_file": MEMBER, "source_zip": "data\\old.zip"}, {"source_file": on_windows}]
+    ledger = exported(tmp_path / "loaded", [{**mark, **window} for mark in marks])
 
     store = Store(spark, tmp_path / "store")
     for rows_added in (3, 0):

@@ -46,10 +46,20 @@ def windows(spark):
     return frame(spark, EVENT_WINDOWS, [event("trial", at(0), at(10))])
 
 
-def test_a_replayed_batch_of_logs_is_written_once(deliver, windows, tmp_path):
-    def log(sensor_type, data):
-        return {"file_path": f"AB#1211124120000_{sensor_type}.csv", "modified_at": at(60), "file_bytes": data}
+def log(sensor_type, data):
+    return {"file_path": f"AB#1211124120000_{sensor_type}.csv", "modified_at": at(60), "file_bytes": data}
+
+
+def test_a_stream_that_dies_before_its_ledger_write_still_stores_each_log_once(spark, deliver, windows, tmp_path):
+    store = Store(spark, tmp_path / "store").create()
+    job = loading.LogIngester(store, windows, [""], "utf-8")
+    deliver(job, [log("Vib", b"t,P1\nt,speed\nt,rpm\n2024-11-21,1")] * 2, LOG_FILES, fail_after=1)
+    deliver(job, [log("Cond", b"t,P1,P2\nt,speed,load\nt,rpm,%\n2024-11-21,2,3")], LOG_FILES)
+    assert sorted(store.readings().select("parameter_id", "value").collect()) == [("P1", "1"), ("P2", "3")]
+    assert store.ledger().count() == 2
 
+
+def test_a_replayed_batch_of_logs_is_written_once(deliver, windows, tmp_path):
     job = loading.LogConverter(windows, [""], "utf-8", f"{tmp_path}/out")
     text = b"t,P1\nt,speed\nt,rpm\n2024-11-21,1\n2024-11-21,1\n"
     deliver(job, [log("Cond", text), log("Tmp", b"")], LOG_FILES, fail_after=1)
