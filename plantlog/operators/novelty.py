@@ -9,15 +9,20 @@ from plantlog.schemas import READINGS
 CELL = ["source_file", "parameter_id", "parameter_name", "unit", "ts"]
 
 
+def compare_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, nulls comparing equal, each with whether it is `known`."""
+    columns = batch.columns
+    both = batch.withColumn("known", F.lit(False)).unionByName(known.select(*columns, F.lit(True).alias("known")))
+    return both.groupBy(*columns).agg(F.max("known").alias("known"))
+
+
 def unseen_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of `batch` that `known` lacks, nulls comparing equal.
+    """The distinct rows of `batch` that `known` lacks.
 
     This is EXCEPT DISTINCT as one aggregation: one shuffle instead of three, and repeated rows are
     combined before it.
     """
-    columns = batch.columns
-    both = batch.withColumn("known", F.lit(False)).unionByName(known.select(*columns, F.lit(True).alias("known")))
-    return both.groupBy(*columns).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+    return compare_rows(batch, known).where(~F.col("known")).drop("known")
 
 
 def files_in(rows: DataFrame) -> DataFrame:
