@@ -14,6 +14,7 @@ from plantlog.analytics import change_points, clocks, correlations, episodes, ou
 from plantlog.operators import audits
 from plantlog.operators.selection import DEFAULT_LIMIT
 from plantlog.queries.registry import ready_made_jobs
+from plantlog.sources.filesystem import SharedPath
 
 # Analyses that need nothing but a store's readings.
 REPORTS = {
@@ -112,8 +113,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load the logs that the events still need, and print the totals as JSON."""
+    spark = build_session()
+    if not SharedPath(spark, options.folder).exists():
+        raise FileNotFoundError(f"there is no log folder at {options.folder}")
     run = ingest(
-        build_session(),
+        spark,
         options.folder,
         options.patterns,
         options.encoding,

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlog.session import is_local
 from plantlog.sources.filesystem import ScratchFolder
 
 _scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] not in ("local", "local-cluster"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="plantlog-")
     if context.getCheckpointDir() is None:

@@ -46,11 +46,18 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")
+
+
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for steps whose cost is in opening files, which shuffle sizes do not show."""
-    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    configured = int(shuffle_partitions) if shuffle_partitions.isdigit() else 1
-    return max(spark.sparkContext.defaultParallelism, configured)
+    """Number of tasks for steps whose cost is in opening files, which shuffle sizes do not show.
+
+    A cluster may still be gaining executors, so its present cores are only a lower bound.
+    """
+    cores, shuffle_partitions = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    return cores if is_local(spark) or not shuffle_partitions.isdigit() else max(cores, int(shuffle_partitions))
 
 
 def tasks_for_rows(spark: SparkSession, rows: int, fewest_each: int = 20_000, most_each: int = 4_000_000) -> int:

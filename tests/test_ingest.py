@@ -211,6 +211,8 @@ def test_command_line(spark, folder, store, tmp_path, capsys):
     assert "V001" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError):
         cli.main(["compact", f"{store.path} mistyped"])
+    with pytest.raises(FileNotFoundError):
+        cli.main(["ingest", store.path, f"{folder} mistyped", f"--events={events}", "--patterns", *PATTERNS])
     cli.main(["purge", store.path, "startup"])
     assert sizes(store) == (0, 0)
 
