@@ -29,7 +29,7 @@ _MACHINE_BLOCK = [*MACHINE, "block"]
 def place_in_blocks(
     rows: DataFrame, series: Sequence[str], before: timedelta = NO_TIME, after: timedelta = NO_TIME, depth: int = 1
 ) -> DataFrame:
-    """Give rows of `series`, `ts` and `number` a `block` of bounded size. Blocks ascend in time.
+    """Give rows of `series`, `ts` and `number` a `block` that suits one task. Blocks ascend in time.
 
     A block also gets copies of the numbers around it, so that each of its rows can see the nearest
     `depth` numbers of its series within `before` and `after`. Keep the `is_own` rows afterwards.

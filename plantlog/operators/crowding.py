@@ -1,22 +1,33 @@
 """Cutting the periods in which a fast machine has too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlog.functions.times import to_seconds
+from plantlog.functions.times import SECOND, slot_number, to_seconds
 from plantlog.operators.lookups import measured
 
+# A burst makes the parts of its period at most this many times shorter; most of them are then empty.
+MAX_BUNCHING = 360
+
 
 def crowded_periods(rows: DataFrame, period: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The periods with more than `rows_per_part` rows, with the number of `parts` that each needs."""
+    """The periods with more than `rows_per_part` rows, with the number of `parts` that each needs.
+
+    Rows that bunch up in a burst need shorter parts. Their standard deviation tells over how many
+    seconds they would lie if they were evenly spread.
+    """
+    busy_seconds = to_seconds(F.max("ts") - F.min("ts"))
+    even_seconds = math.sqrt(12) * F.stddev_pop(slot_number(F.col("ts"), SECOND)) + 1
+    bunching = F.least(F.greatest(F.floor(busy_seconds / even_seconds), F.lit(1)), F.lit(MAX_BUNCHING))
     sizes = rows.groupBy(*period).agg(
-        F.ceil(F.count("*") / rows_per_part).alias("parts"),
+        F.when(F.count("*") > rows_per_part, F.ceil(F.count("*") / rows_per_part) * bunching).alias("parts"),
         F.min("ts").alias("busy_from"),
-        to_seconds(F.max("ts") - F.min("ts")).alias("busy_seconds"),
+        busy_seconds.alias("busy_seconds"),
     )
-    return measured(sizes.where(F.col("parts") > 1))
+    return measured(sizes.where(F.isnotnull("parts")))
 
 
 def cut_by_time(rows: DataFrame, crowded: DataFrame, period: Sequence[str], how: str = "inner") -> DataFrame:

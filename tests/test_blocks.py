@@ -41,3 +41,11 @@ def test_neither_a_fast_sensor_nor_a_stopped_clock_fills_one_block(spark, monkey
     placed = blocks.place_in_blocks(numbers, SENSOR, before=MAX_GAP, after=MAX_GAP, depth=5)
     assert placed.groupBy("block", *SENSOR).count().agg(F.max("count")).first()[0] <= 100 + 2 * 5
     assert placed.where("is_own").count() == len(fast) + 1
+
+
+def test_a_short_burst_amid_slow_samples_is_cut_too(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 1000)
+    burst = [reading(at(100 + n / 500), n) for n in range(10_000)]
+    slow = [reading(at(minute), 0) for minute in range(0, 360, 30)]
+    placed = blocks.place_in_blocks(timed_numbers(frame(spark, READINGS, burst + slow)), SENSOR)
+    assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 2 * blocks.ROWS_PER_BLOCK
