@@ -40,17 +40,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Compute `rows` now into a scratch table, which is removed when the application ends.
 
     Unlike a checkpoint, the table lets later steps read single columns and tells the optimizer
-    its true size when it chooses between a broadcast and a shuffle.
+    its true size when it chooses between a broadcast and a shuffle. `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_root(spark), label)
     _scope.get([]).append(folder)
     # A row may hold a whole log, so the writer has to watch its buffer from the first row on.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder.qualified())
+    rows.write.option("parquet.page.size.row.check.min", 1).options(**options or {}).parquet(folder.qualified())
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.qualified())
 
