@@ -28,6 +28,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def python_values(values: pa.Array) -> list:
+    """The values as Python objects. The way through numpy is many times faster, but has no null for numbers."""
+    return values.to_pylist() if values.null_count else values.to_numpy(zero_copy_only=False).tolist()
+
+
 def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of the ranges [start, start + length), one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -51,7 +56,7 @@ def map_records(rows: DataFrame, work, schema: str, rows_per_batch: int = 1024)
     def records(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, rows_per_batch):
-                yield from zip(*(column.to_pylist() for column in batch.slice(first, rows_per_batch).columns))
+                yield from zip(*map(python_values, batch.slice(first, rows_per_batch).columns))
 
     def run(batches):
         results = iter(work(records(batches)))

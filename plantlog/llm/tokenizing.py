@@ -6,7 +6,8 @@ library. The ids are those of encoding each text whole, at a fraction of the cos
 """
 
 import json
-import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from plantlog.llm.batches import flat_bytes, text_slices
+from plantlog.llm.batches import flat_bytes, python_values, text_slices
 
 SLICE_BYTES = 4 << 20
 REMEMBERED_FRAGMENTS = 900_000
 LONGEST_REMEMBERED = 48
-FRAGMENTS_PER_CALL = 2048
 
 # The steps of a tokenizer definition that are known to respect the cuts of `_word_cuts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,6 +37,11 @@ _WORDWISE_NORMALIZERS = (
     [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
 )
 
+# A word of Latin-1 letters, which all of those steps leave in one piece.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell the unprintable bytes with the characters from U+0100 on.
+_SPELLING = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 _SPACE, _VISIBLE, _LETTER, _PUNCTUATION = 1, 2, 4, 8
 
 
@@ -70,8 +75,9 @@ def splits_at_words(tokenizer: Tokenizer) -> bool:
         return definition[part].get(members, [definition[part]]) if definition[part] else []
 
     def stays_whole(token: dict) -> bool:
-        cut = _word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any() or " " in token["content"]
-        return not (cut or token["lstrip"] or token["rstrip"] or token["single_word"])
+        content = token["content"]
+        cut = " " in content or _word_cuts(np.frombuffer(content.encode(), np.uint8)).any()
+        return not (cut or content.isalpha() or token["lstrip"] or token["rstrip"] or token["single_word"])
 
     normalizers, splitter = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     # Squeezing white space reaches across a cut, which matters unless white space is dropped anyway.
@@ -79,6 +85,11 @@ def splits_at_words(tokenizer: Tokenizer) -> bool:
     return splitter in _WORD_SPLITTERS and normalizers in allowed and all(map(stays_whole, definition["added_tokens"]))
 
 
+def _spelling(tokenizer: Tokenizer, word: str) -> str:
+    normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+    return tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
+
+
 class DocumentEncoder:
     """Encodes documents inside tasks, without special tokens and with `end_id` after each.
 
@@ -91,13 +102,14 @@ class DocumentEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._by_words = splits_at_words(tokenizer)
+        # What the tokenizer makes of " A" shows how it spells a word's space, and whether it keeps capitals.
+        spelt = _spelling(tokenizer, " A") if self._by_words else "A"
+        self._space, self._lower_case = spelt[:-1], spelt[-1] == "a"
         self._end_id = end_id
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each slice of (doc_id, text) rows: the doc ids, each one's number of ids, and all ids end to end."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in text_slices(batches, SLICE_BYTES):
             ids, bounds = self._encode_texts(batch["text"])
             yield batch["doc_id"].to_numpy(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], self._end_id)
@@ -111,7 +123,7 @@ class DocumentEncoder:
         bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._encode_fragments(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._encode_fragments(python_values(fragments.dictionary)), pa.large_binary())
         id_bytes, id_bounds = flat_bytes(encoded.take(fragments.indices))
         return id_bytes.view("<u4"), id_bounds[np.searchsorted(bounds, text_bounds)] // 4
 
@@ -120,12 +132,17 @@ class DocumentEncoder:
         if len(memory) > REMEMBERED_FRAGMENTS:
             memory.clear()
         encoded = list(map(memory.get, fragments))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), FRAGMENTS_PER_CALL):
-            places = unknown[first : first + FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(fragments[place]) <= LONGEST_REMEMBERED:
-                    memory[fragments[place]] = encoded[place]
+        merge, spelling = tokenizer.model.tokenize, [_SPELLING.get(byte, byte) for byte in range(256)]
+        spelling[ord(" ")] = self._space
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            text = fragments[place].decode(errors="replace")
+            # A plain word can go straight to the tokenizer's merges, which take a quarter of its time.
+            if self._by_words and _PLAIN_WORD.fullmatch(text):
+                word = text.lower().encode() if self._lower_case else fragments[place]
+                ids = [token.id for token in merge(word.decode("latin-1").translate(spelling))]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(text) <= LONGEST_REMEMBERED:
+                memory[fragments[place]] = encoded[place]
         return encoded
