@@ -26,9 +26,9 @@ BYTE_KINDS = (
     b"<>[]{}=+/\\_`",
     bytes([*range(9), *range(14, 32), 127]),
 )
-SIGNAL_COUNT = len(BYTE_KINDS) + 8
-# Added to denominators, so that a few bytes or words cannot make an extreme share.
-BYTE_SMOOTHING, WORD_SMOOTHING = 60, 10
+SIGNAL_COUNT = len(BYTE_KINDS) + 7
+# Added to denominators, so that a few bytes, words or lines cannot make an extreme share.
+BYTE_SMOOTHING, WORD_SMOOTHING, LINE_SMOOTHING = 60, 10, 600
 LEAST_SPREAD = 0.01
 STEPS, LEARNING_RATE, PENALTY = 400, 0.05, 2e-4
 
@@ -55,10 +55,9 @@ def text_signals(text: bytes) -> np.ndarray:
     of_lines = [
         sum(map(len, lines)) - sum(map(len, set(lines))),
         sum(len(line) for line in lines if not line.rstrip().endswith((b".", b"!", b"?", b'"'))),
-        sum(len(line) for line in lines if len(line) < 30),
     ]
-    shares_of_bytes = np.concatenate([kinds, of_lines]) / (len(text) + BYTE_SMOOTHING)
-    return np.concatenate([shares_of_bytes, np.array(of_words) / (len(words) + WORD_SMOOTHING)])
+    totals = len(text) + BYTE_SMOOTHING, len(words) + WORD_SMOOTHING, len(text) + LINE_SMOOTHING
+    return np.concatenate([np.divide(counts, total) for counts, total in zip((kinds, of_words, of_lines), totals)])
 
 
 def _repeats(values: np.ndarray) -> int:
