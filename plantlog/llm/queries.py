@@ -5,15 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlog.llm.language_model import score_documents, token_blocks, train_language_model
 from plantlog.llm.licenses import scan_licenses
 from plantlog.llm.mixing import damped_shares, mix_sources
+from plantlog.llm.near_duplicates import jaccard_classes
+from plantlog.llm.neighbours import nearest_neighbours
 from plantlog.llm.packing import pack_documents
 from plantlog.llm.quality import fit_quality_model, quality_score
+from plantlog.llm.repeats import remove_repeats
 from plantlog.llm.token_files import read_token_files, write_token_files
+from plantlog.llm.top_scores import top_inner_products
 from plantlog.scratch import scratch_path
 from plantlog.session import tune
 
 GOOD_SCORE = 0.7
+QUERY_EVERY = 50
+RESULTS_PER_QUERY = 5
+REPEAT_BYTES = 400
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 DOCUMENTS_PER_BLOCK = 4
@@ -63,6 +71,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine that multiprobe hashing finds for every fiftieth vector."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0), RESULTS_PER_QUERY)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products, on a grid of 1/256, of every fiftieth vector with the others."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0), RESULTS_PER_QUERY)
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names and the terms that follow, with the places of the `BASE_NOTICES`."""
     base = F.filter("findings", lambda found: (found["kind"] == "notice") & found["text"].isin(*BASE_NOTICES))
@@ -81,6 +112,15 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model that has learnt from nine folds in ten."""
+    blocks = token_blocks(read_table(spark, data_dir, "documents"), training=~in_fold(0, 10))
+    model = train_language_model(blocks)
+    held_out, train_tokens = in_fold(0, 10).alias("held_out"), F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = score_documents(blocks, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and report from them each document's place, length and checksum."""
     folder = scratch_path(spark, "tokens")
@@ -96,3 +136,8 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its training sequence and its offset there."""
     return piece_places(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates (five-word shingles, similarity 0.8) and its number of links."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
