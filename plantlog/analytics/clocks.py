@@ -14,42 +14,54 @@ from plantlog.operators.lookups import measured
 
 
 def repaired_times(readings: DataFrame) -> DataFrame:
-    """The readings whose time is wrong, with their `fault`, shifted or reset, and their `repaired_ts`."""
+    """The readings whose time is wrong, with their `fault`, shifted or reset, and their `repaired_ts`.
+
+    A repaired time always lies within its log's span. A stray row that no correction brings there is left alone.
+    """
     rows = readings.where(F.isnotnull("ts")).join(measured(clock_corrections(readings)), "source_file")
-    fault = F.when(_is_reset(), "reset").otherwise("shifted")
-    correction = F.when(_is_reset(), F.col("jump")).otherwise(F.col("shift"))
-    return rows.where(correction.isNotNull()).select(
-        *readings.columns, fault.alias("fault"), (F.col("ts") + correction).alias("repaired_ts")
-    )
+    fault, start = F.when(_is_reset(), "reset").otherwise("shifted"), F.col("file_start")
+    repaired = F.col("ts") + F.when(_is_reset(), F.col("jump")).otherwise(F.col("shift"))
+    mended = rows.where(repaired.between(start, start + F.lit(LONGEST_LOG)))
+    return mended.select(*readings.columns, fault.alias("fault"), repaired.alias("repaired_ts"))
 
 
 def clock_corrections(readings: DataFrame) -> DataFrame:
     """Per file with a faulty clock, what to add to its times: `jump` after a reset, else `shift`.
 
-    A log that leaves its span is shifted by the whole hours that bring its first row nearest to its
-    start. Rows after a reset resume one mean step after the last row before it. They are left alone
-    if they are too far apart to come from a single reset.
+    The shift is the number of whole hours that puts the most times within the log's span. Of equally
+    good ones, none at all is preferred, and then the one that starts the log earliest. Rows after a reset
+    resume one mean step after the last row before it. They are left alone if they are too far apart to
+    come from a single reset.
     """
-    start, ts = F.col("file_start"), F.col("ts")
-    times = readings.where(ts.isNotNull()).select("source_file", "ts").distinct()
-    kept, reset = F.when(~_is_reset(), ts), F.when(_is_reset(), ts)
-
-    hours_off = F.round(to_seconds(start - F.min(kept)) / HOUR.total_seconds())
-    leaves_span = (F.min(kept) < start) | (F.max(kept) > start + F.lit(LONGEST_LOG))
-    shift = F.when(leaves_span & (hours_off != 0), F.lit(HOUR) * hours_off)
-
-    seconds = sum(F.zeroifnull(to_seconds(F.max(part) - F.min(part))) for part in (kept, reset))
-    steps = sum(F.greatest(F.count(part) - 1, F.lit(0)) for part in (kept, reset))
-    mean_step = F.lit(SECOND) * F.greatest(F.round(F.try_divide(seconds, steps)), F.lit(1))
-    resumes_at = F.coalesce(F.max(kept) + shift + mean_step, F.max(kept) + mean_step, start)
-    jump = F.when(F.max(reset) - F.min(reset) <= F.lit(LONGEST_LOG), resumes_at - F.min(reset))
-    return (
+    times = readings.where(F.isnotnull("ts")).select("source_file", "ts").distinct()
+    early = to_seconds(F.col("file_start") - F.col("ts")) / HOUR.total_seconds()
+    fitting_hours = F.when(~_is_reset(), F.sequence(F.ceil(early), F.floor(early + LONGEST_LOG / HOUR)))
+    # Each time votes for the few shifts that suit it. Those of a reset clock gather under a null shift.
+    votes = (
         times.withColumn("file_start", named_start_time(F.col("source_file")))
-        .groupBy("source_file", "file_start")
-        .agg(shift.alias("shift"), jump.alias("jump"))
-        .dropna(how="all", subset=["shift", "jump"])
+        .withColumn("hours", F.explode_outer(fitting_hours))
+        .groupBy("source_file", "file_start", "hours")
+        .agg(F.count("*").alias("times"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    )
+    hours, stretch = F.col("hours"), F.struct("hours", "times", "first", "last")
+    files = votes.groupBy("source_file", "file_start").agg(
+        F.max_by(stretch, F.when(hours.isNotNull(), F.struct("times", hours == 0, -hours))).alias("kept"),
+        F.max(F.when(hours.isNull(), stretch)).alias("reset"),
     )
 
+    kept, reset = F.col("kept"), F.col("reset")
+    shift = F.lit(HOUR) * kept["hours"]
+    seconds = sum(F.zeroifnull(to_seconds(part["last"] - part["first"])) for part in (kept, reset))
+    steps = sum(F.zeroifnull(part["times"] - 1) for part in (kept, reset))
+    mean_step = F.lit(SECOND) * F.greatest(F.round(F.try_divide(seconds, steps)), F.lit(1))
+    resumes_at = F.coalesce(kept["last"] + shift + mean_step, "file_start")
+    return files.select(
+        "source_file",
+        "file_start",
+        F.when(kept["hours"] != 0, shift).alias("shift"),
+        F.when(reset["last"] - reset["first"] <= F.lit(LONGEST_LOG), resumes_at - reset["first"]).alias("jump"),
+    ).dropna(how="all", subset=["shift", "jump"])
+
 
 def _is_reset() -> Column:
     """No time zone is a whole day off."""

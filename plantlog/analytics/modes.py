@@ -6,6 +6,8 @@ aggregation over the distinct pairs of speed and load, which sensor resolution k
 the samples, and returns one row per mode.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,13 +21,12 @@ FEATURES = ("shaft_speed", "motor_load")
 Centre = tuple[float, float]
 
 
-def operating_modes(
-    readings: DataFrame, output: str, mode_count: int = 4, tolerance: float = 0.002, max_passes: int = 200
-) -> DataFrame:
+def operating_modes(readings: DataFrame, output: str, mode_count: int = 4, tolerance: float = 0.002) -> DataFrame:
     """Every sample with its `mode_no`, numbered by ascending mean speed. Writes the `modes`.
 
     Both features are scaled by their standard deviation. The search ends once no more than the
-    share `tolerance` of the samples lies nearer to another mode's centre than to its own.
+    share `tolerance` of the samples lies nearer to another mode's centre than to its own. Each
+    pass lowers the summed squared distance, so it does end.
     """
     samples = materialize(machine_samples(readings, FEATURES), "samples")
     spreads = samples.agg(*(F.when(varies(name), F.stddev_pop(name)) for name in FEATURES)).first()
@@ -35,12 +36,14 @@ def operating_modes(
 
     assignment = _speed_bands(scaled, mode_count)
     clusters = _summarize(pairs, assignment, assignment)
-    for _ in range(max_passes if clusters else 0):
+    for passes in count() if clusters else ():
         centres = [(cluster.x, cluster.y) for cluster in clusters]
         seed = _new_centre(pairs, assignment, centres, clusters) if len(centres) < mode_count else []
         proposal = _nearest(centres + seed)
         proposed = _summarize(pairs, proposal, _renumbered(assignment, clusters))
-        if not seed and sum(row.moved for row in proposed) <= tolerance * sum(row.size for row in proposed):
+        settled = sum(row.moved for row in proposed) <= tolerance * sum(row.size for row in proposed)
+        # The bands are cut at approximate quantiles, and even a few samples on the wrong side may lie far off.
+        if settled and passes and not seed:
             break
         assignment, clusters = proposal, proposed
 
@@ -51,10 +54,10 @@ def operating_modes(
     return assigned
 
 
-def _speed_bands(scaled: DataFrame, count: int) -> Column:
+def _speed_bands(scaled: DataFrame, bands: int) -> Column:
     """Equally large bands by speed, with load breaking ties."""
     position = F.col("x") + F.col("y") * 1e-9
-    shares = [band / count for band in range(1, count)]
+    shares = [band / bands for band in range(1, bands)]
     cuts = scaled.select(position.alias("position")).approxQuantile("position", shares, 1e-4)
     return sum(((position > cut).cast("long") for cut in cuts), F.lit(0).cast("long"))
 

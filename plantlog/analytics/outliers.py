@@ -3,38 +3,29 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from plantlog.analytics.points import points_in_blocks, sensor_points, timed_numbers
-from plantlog.functions.numbers import sample_stddev
+from plantlog.analytics.points import points_in_blocks, sensor_points
 from plantlog.schemas import DOUBLE, SENSOR, SENSORS, TIME, schema_of
 from plantlog.scratch import materialize
 from plantlog.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A sensor with at most this many readings is clipped in one go inside a task.
-ROWS_IN_MEMORY = 1_000_000
+# Quantized values can lie exactly on the clipping limit. This much slack keeps rounding from removing them.
+LIMIT_SLACK = 1e-9
 
 _OUTLIERS = schema_of(
     SENSORS, ts=TIME, value_numeric=DOUBLE, history_count=IntegerType(), history_mean=DOUBLE, z_score=DOUBLE
 )
-_BASELINE = {
-    "point_count": pa.int64(),
-    "kept_count": pa.int64(),
-    "rounds": pa.int32(),
-    "baseline_mean": pa.float64(),
-    "baseline_stddev": pa.float64(),
-}
-_BASELINES = pa.schema({**dict.fromkeys(SENSOR, pa.string()), **_BASELINE})
+_BASELINE = ("point_count", "kept_count", "rounds", "baseline_mean", "baseline_stddev")
 
 
 def rolling_outliers(
@@ -92,77 +83,50 @@ class _RollingTest:
         return pa.record_batch([*found.columns, *(measure[flagged] for measure in measures)], names=_OUTLIERS.names)
 
 
-def clipped_baselines(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10, rows_in_memory: int = ROWS_IN_MEMORY
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each sensor's mean and standard deviation after repeatedly removing points beyond `sigmas`.
 
-    `rounds` counts the passes that removed something. Sensors too large for `rows_in_memory` take
-    one distributed aggregation per pass instead; both ways give the same result.
+    `rounds` counts the passes that removed something; a point on the limit stays. The readings are
+    reduced once to a histogram, which sensor resolution keeps small. What remains of a sensor is always
+    an interval, so only its bounds pass from step to step.
     """
-    sizes = readings.groupBy(*SENSOR).count()
-    large = materialize(sizes.where(F.col("count") > rows_in_memory).select(*SENSOR), "large-sensors")
-    if large.isEmpty():
-        return _clip_in_tasks(readings, sigmas, max_passes)
-    small = _clip_in_tasks(readings.join(large, list(SENSOR), "left_anti"), sigmas, max_passes)
-    large_points = sensor_points(readings.join(large, list(SENSOR), "left_semi"))
-    return small.unionByName(_clip_by_passes(large_points, large, sigmas, max_passes))
-
-
-def _clip_in_tasks(readings: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """These sensors are known to be small, so one shuffle by sensor serves both groupings."""
-    numbers = timed_numbers(readings).select(*SENSOR, "ts", "number").repartition(*SENSOR)
-    points = numbers.groupBy(*SENSOR, "ts").agg(F.max("number").alias("number")).where(F.isnotnull("number"))
-    series = points.groupBy(*SENSOR).agg(F.collect_list("number").alias("numbers"))
-    clip = partial(_clip_batches, sigmas=sigmas, max_passes=max_passes)
-    return series.mapInArrow(clip, from_arrow_schema(_BASELINES))
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float, max_passes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        baselines = [_clip(np.sort(numbers.values), sigmas, max_passes) for numbers in batch["numbers"]]
-        yield pa.record_batch([*batch.select(SENSOR).columns, *map(list, zip(*baselines))], schema=_BASELINES)
-
-
-def _clip(numbers: np.ndarray, sigmas: float, max_passes: int) -> tuple:
-    kept, passes = numbers, 0
-    while passes < max_passes and kept[0] < kept[-1]:
-        strays = np.abs(kept - kept.mean()) > sigmas * kept.std(ddof=1)
-        if not strays.any():
-            break
-        kept, passes = kept[~strays], passes + 1
-    if kept[0] == kept[-1]:
-        return len(numbers), len(kept), passes, kept[0], 0.0 if len(kept) > 1 else None
-    return len(numbers), len(kept), passes, kept.mean(), kept.std(ddof=1)
-
-
-def _clip_by_passes(points: DataFrame, sensors: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """What remains of a sensor is always an interval, so only its bounds pass from step to step."""
-    numbers, number = materialize(points.drop("ts"), "numbers"), F.col("number")
-    reach = sigmas * F.col("baseline_stddev")
+    histogram = materialize(sensor_points(readings).groupBy(*SENSOR, "number").count(), "histogram")
+    reach = sigmas * (1 + LIMIT_SLACK) * F.col("baseline_stddev")
     low, high = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
     has_strays = (F.col("least") < F.col("greatest")) & ((F.col("least") < low) | (F.col("greatest") > high))
 
-    bounds = sensors.withColumns(
-        {"low": F.lit(float("-inf")), "high": F.lit(float("inf")), "point_count": F.lit(None).cast("long")}
-    )
-    finished = []
+    remaining, finished = histogram.withColumn("point_count", F.lit(None).cast("long")), []
     for passes in range(max_passes + 1):
-        remaining = numbers.join(bounds, list(SENSOR)).where(number.between(F.col("low"), F.col("high")))
-        state = remaining.groupBy(*SENSOR).agg(
-            F.coalesce(F.max("point_count"), F.count("*")).alias("point_count"),
-            F.count("*").alias("kept_count"),
-            F.lit(passes).alias("rounds"),
-            F.avg(number).alias("baseline_mean"),
-            sample_stddev(number).alias("baseline_stddev"),
-            F.min(number).alias("least"),
-            F.max(number).alias("greatest"),
-        )
-        state = materialize(state.withColumn("goes_on", has_strays & F.lit(passes < max_passes)), "bounds")
+        progress = {"rounds": F.lit(passes), "goes_on": has_strays & F.lit(passes < max_passes)}
+        state = materialize(_weighted_moments(remaining).withColumns(progress), "bounds")
         finished.append(state.where("NOT goes_on"))
         bounds = state.where("goes_on").select(
             *SENSOR, "point_count", F.greatest("least", low).alias("low"), F.least("greatest", high).alias("high")
         )
         if bounds.isEmpty():
             break
+        remaining = histogram.join(bounds, list(SENSOR)).where("number BETWEEN low AND high")
     return reduce(DataFrame.unionByName, finished).select(*SENSOR, *_BASELINE)
+
+
+def _weighted_moments(histogram: DataFrame) -> DataFrame:
+    """Spark's stable variance takes no weights, so numbers of equal count are summarized first and then pooled."""
+    size, mean, varies = F.col("size"), F.col("mean"), F.min("least") < F.max("greatest")
+    groups = histogram.groupBy(*SENSOR, "point_count", "count").agg(
+        F.sum("count").alias("size"),
+        F.avg("number").alias("mean"),
+        F.var_pop("number").alias("variance"),
+        F.min("number").alias("least"),
+        F.max("number").alias("greatest"),
+    )
+    sensor = Window.partitionBy(*SENSOR)
+    pooled = groups.withColumn("centre", F.sum(size * mean).over(sensor) / F.sum(size).over(sensor))
+    squares = F.sum(size * (F.col("variance") + (mean - F.col("centre")) ** 2))
+    return pooled.groupBy(*SENSOR).agg(
+        F.coalesce(F.max("point_count"), F.sum(size)).alias("point_count"),
+        F.sum(size).alias("kept_count"),
+        F.when(varies, F.max("centre")).otherwise(F.min("least")).alias("baseline_mean"),
+        F.when(varies, F.sqrt(squares / (F.sum(size) - 1))).when(F.sum(size) > 1, 0.0).alias("baseline_stddev"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+    )

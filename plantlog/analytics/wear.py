@@ -67,6 +67,8 @@ def service_forecast(
       `remaining_days`; `earliest_days` and `latest_days` allow for those two standard errors;
     - stable: no such rise;
     - unknown: too little history for a trend.
+
+    Readings more than a day from their `file_date` come from a wrong clock and are left out.
     """
     level, limit, per_day, margin = F.col("level"), F.col("service_limit"), F.col("per_day"), 2 * F.col("slope_error")
     rises = (per_day > margin) & (limit - level <= per_day * horizon_days)

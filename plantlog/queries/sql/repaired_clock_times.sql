@@ -2,23 +2,27 @@ WITH timed AS (
     SELECT *, abs(epoch(ts - file_start)) > 86400 AS is_reset
     FROM stored_readings JOIN file_starts USING (source_file) WHERE ts IS NOT NULL
 ),
-spans AS (
-    SELECT source_file, file_start,
-        min(ts) FILTER (NOT is_reset) AS first_kept, max(ts) FILTER (NOT is_reset) AS last_kept,
-        min(ts) FILTER (is_reset) AS first_reset, max(ts) FILTER (is_reset) AS last_reset,
-        count(DISTINCT ts) - count(DISTINCT is_reset) AS steps
-    FROM timed GROUP BY ALL
+shifts AS (
+    SELECT source_file, hours_off, count(DISTINCT ts) AS kept_times, min(ts) AS first_kept, max(ts) AS last_kept
+    FROM timed, range(-24, 27) AS candidates(hours_off)
+    WHERE NOT is_reset AND ts + to_hours(hours_off) BETWEEN file_start AND file_start + INTERVAL 2 HOUR
+    GROUP BY source_file, hours_off
+    QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY kept_times DESC, hours_off <> 0, hours_off) = 1
+),
+resets AS (
+    SELECT source_file, count(DISTINCT ts) AS reset_times, min(ts) AS first_reset, max(ts) AS last_reset
+    FROM timed WHERE is_reset GROUP BY ALL
 ),
 corrections AS (
-    SELECT source_file, first_reset, last_reset,
-        CASE WHEN first_kept < file_start OR last_kept > file_start + INTERVAL 2 HOUR
-            THEN round(epoch(file_start - first_kept) / 3600)::BIGINT ELSE 0 END AS hours_off,
+    SELECT source_file, hours_off, first_reset, last_reset,
         coalesce(epoch(last_kept - first_kept), 0) + coalesce(epoch(last_reset - first_reset), 0) AS elapsed,
-        greatest(round(elapsed / nullif(steps, 0)), 1) AS mean_step,
-        coalesce(last_kept + to_hours(hours_off) + to_seconds(mean_step), file_start) AS resumes_at
-    FROM spans
+        coalesce(kept_times - 1, 0) + coalesce(reset_times - 1, 0) AS steps,
+        last_kept + to_hours(hours_off) + to_seconds(greatest(round(elapsed / nullif(steps, 0)), 1)) AS resumes_at
+    FROM shifts FULL JOIN resets USING (source_file)
 )
 SELECT timed.* EXCLUDE (file_start, is_reset), CASE WHEN is_reset THEN 'reset' ELSE 'shifted' END AS fault,
-    CASE WHEN is_reset THEN resumes_at + (ts - first_reset) ELSE ts + to_hours(hours_off) END AS repaired_ts
+    CASE WHEN is_reset THEN coalesce(resumes_at, file_start) + (ts - first_reset)
+        ELSE ts + to_hours(hours_off) END AS repaired_ts
 FROM timed JOIN corrections USING (source_file)
 WHERE CASE WHEN is_reset THEN last_reset <= first_reset + INTERVAL 2 HOUR ELSE hours_off <> 0 END
+    AND repaired_ts BETWEEN file_start AND file_start + INTERVAL 2 HOUR

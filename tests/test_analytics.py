@@ -37,20 +37,47 @@ def test_correlations_of_a_machine_in_many_parts(spark, awkward, monkeypatch):
     assert_same_rows(result, awkward.run(statement("sensor_correlations")))
 
 
-@pytest.mark.parametrize("rows_in_memory", [0, 100, 1000])
-def test_clipping_gives_one_result_in_memory_and_distributed(spark, rows_in_memory):
+def test_clipping_ends_on_flat_series_and_after_ten_rounds(spark):
     sensors = {
         "one": [3.0],
         "flat": [0.1] * 30,
         "spike": [0.1] * 30 + [50.0],
         "endless": [float(n % 7) for n in range(200)] + [10.0**power for power in range(2, 16)],
     }
-    result = outliers.clipped_baselines(series_of(spark, **sensors), rows_in_memory=rows_in_memory)
+    result = outliers.clipped_baselines(series_of(spark, **sensors))
     expected = [{**reading(None, None, name), **exact.clip(numbers)} for name, numbers in sensors.items()]
     assert expected[-1]["rounds"] == 10
     assert_same_rows(result, expected)
 
 
+def test_clipping_keeps_points_exactly_on_the_limit(spark):
+    # With 17 equal points and one a step to either side, three standard deviations are just that step.
+    sensors = {f"s{tenths}": [tenths / 10] * 17 + [(tenths - 1) / 10, (tenths + 1) / 10] for tenths in range(700, 740)}
+    baselines = outliers.clipped_baselines(series_of(spark, **sensors, beyond=[72.4] * 18 + [72.3, 72.5]))
+    found = {row.parameter_name: (row.kept_count, row.rounds) for row in baselines.collect()}
+    assert found == {**dict.fromkeys(sensors, (19, 0)), "beyond": (18, 1)}
+
+
+def test_modes_that_the_first_bands_nearly_match_are_still_found_exactly(spark, tmp_path):
+    numbers = "'shaft_speed', id % 4 * 1000 + 20 * rand(1) - 10, 'motor_load', id % 4 * 25 + 2 * rand(2) - 1"
+    readings = spark.range(200_000).selectExpr(
+        "'AB' AS plant_code",
+        "'007' AS machine_no",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS ts",
+        f"map({numbers}) AS numbers",
+    )
+    readings = readings.selectExpr("*", "explode(CAST(numbers AS MAP<STRING, STRING>)) AS (parameter_name, value)")
+    found = modes.operating_modes(readings, str(tmp_path)).selectExpr("mode_no", "int(round(shaft_speed / 1000))")
+    assert sorted(found.distinct().collect()) == [(1, 0), (2, 1), (3, 2), (4, 3)]
+
+
+def test_a_stray_time_moves_no_other_row(spark):
+    right = [reading(at(minute), 0, machine="1") for minute in (-180, *range(0, 120, 10))]
+    late = [reading(at(minute + 540), 0, machine="2", repaired_ts=at(minute)) for minute in range(0, 120, 10)]
+    repaired = clocks.repaired_times(frame(spark, READINGS, [*right, *late, reading(at(300), 0, machine="2")]))
+    assert_same_rows(repaired.drop("fault"), late)
+
+
 def test_shifted_and_reset_clocks_are_put_back_to_the_true_times(spark):
     hour, since_2000 = timedelta(hours=1), NOON - NOON.replace(year=2000)
     # How far each made-up logger's clock is off at its twelve samples.
