@@ -34,6 +34,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return ScratchFolder(spark, shared_root(spark), label).qualified()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A folder that does not exist yet, and that the end of the enclosing `scratch_scope` removes."""
+    folder = ScratchFolder(spark, shared_root(spark), label)
+    _scope.get([]).append(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. Best for small results that are read whole."""
     shared_root(rows.sparkSession)
@@ -47,8 +54,7 @@ def materialize(rows: DataFrame, label: str, options: dict[str, str] | None = No
     its true size when it chooses between a broadcast and a shuffle. `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    folder = ScratchFolder(spark, shared_root(spark), label)
-    _scope.get([]).append(folder)
+    folder = scratch_folder(spark, label)
     # A row may hold a whole log, so the writer has to watch its buffer from the first row on.
     rows.write.option("parquet.page.size.row.check.min", 1).options(**options or {}).parquet(folder.qualified())
     folder.remove_at_exit()
