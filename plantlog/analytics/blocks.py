@@ -40,7 +40,8 @@ def place_in_blocks(
         return placed
 
     # No cut can divide one instant, so the rows of a stopped clock are merged beforehand.
-    instants = cut_by_time(placed, crowded, _MACHINE_BLOCK).groupBy(*series, "block", "part", "parts", "ts", "is_own")
+    cut = cut_by_time(placed, crowded, _MACHINE_BLOCK, ROWS_PER_BLOCK)
+    instants = cut.groupBy(*series, "block", "part", "parts", "ts", "is_own")
     parts = points = instants.agg(F.max("number").alias("number"))
     for reach, step in ((before, 1), (after, -1)):
         if reach:

@@ -1,8 +1,9 @@
 """Answering a whole queue of extract requests in one job.
 
 Joining requests to readings by machine would pair every request with all rows of a busy machine,
-only to keep the first few. Instead the readings are first counted per time slot. From these counts
-each request learns the few slots that hold its first `row_limit` readings, and meets only those.
+only to keep the first few. Instead the readings of the machines and times asked for are counted per
+time slot. From these counts each request learns, week first and then hour, the few slots that hold its
+first `row_limit` readings, and meets only those.
 """
 
 import math
@@ -14,7 +15,14 @@ from plantlog.functions.times import HOUR, slot_number
 from plantlog.operators.crowding import crowded_periods, cut_by_time
 from plantlog.operators.ledger import LEDGER_KEY
 from plantlog.operators.lookups import measured, splittable
-from plantlog.operators.selection import DEFAULT_LIMIT, METADATA, READING_ORDER, reading_order, with_numeric_value
+from plantlog.operators.selection import (
+    DEFAULT_LIMIT,
+    METADATA,
+    READING_ORDER,
+    ROWS_PER_SORT,
+    reading_order,
+    with_numeric_value,
+)
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 
@@ -28,8 +36,10 @@ OVERFULL = 8
 # The search for a request's slots looks at this many times shorter periods in each step.
 ZOOM = 64
 
-# An answer of up to this many readings may be sorted in one task.
-ROWS_PER_SORT = 500_000
+HOURS_PER_WEEK = 7 * 24
+
+# Up to this many requested machines are also named in a filter, by which the scan skips the others' files.
+MACHINES_PER_FILTER = 100
 
 # Readings without a time sort last, so they share an hour after all others.
 _UNTIMED = 2**62
@@ -48,7 +58,7 @@ def answer_requests(
     `start_time`, `end_time`, `event`, `sensor_names` and `row_limit`.
     """
     requests = _with_defaults(requests)
-    readings = _with_slots(readings, rows_per_slot)
+    readings = _with_slots(_asked_for(readings, requests), rows_per_slot)
     tallies = _tallies(readings, ledger, requests)
     most_parts, largest = tallies.agg(F.max("part") + 1, F.max("size")).first()
     if (largest or 0) > OVERFULL * rows_per_slot:
@@ -104,6 +114,20 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
     ).where(F.col("row_limit") > 0)
 
 
+def _asked_for(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The readings of each requested machine from its earliest start to its latest end."""
+    bounds = (
+        F.when(F.bool_and(F.isnotnull(name)), outermost(name)).alias(name)
+        for name, outermost in (("start_time", F.min), ("end_time", F.max))
+    )
+    envelopes = measured(requests.groupBy(*MACHINE).agg(*bounds))
+    machines = envelopes.select(*MACHINE).take(MACHINES_PER_FILTER + 1)
+    if len(machines) <= MACHINES_PER_FILTER:
+        for name in MACHINE:
+            readings = readings.where(F.col(name).isin({machine[name] for machine in machines}))
+    return readings.join(envelopes, list(MACHINE)).where(_in_bounds("ts", "ts")).select(readings.columns)
+
+
 def _with_choices(requests: DataFrame) -> DataFrame:
     """One row per listed sensor, as a `choice` of one name; the empty choice stands for all names."""
     listed = F.transform("sensor_names", lambda name: F.array(name))
@@ -115,7 +139,7 @@ def _with_slots(readings: DataFrame, rows_per_slot: int) -> DataFrame:
     crowded = crowded_periods(readings, _HOUR, rows_per_slot)
     if crowded.isEmpty():
         return readings.withColumn("part", F.lit(0).cast("long"))
-    return cut_by_time(readings, crowded, _HOUR, "left")
+    return cut_by_time(readings, crowded, _HOUR, rows_per_slot, "left")
 
 
 def _cut_by_order(readings: DataFrame, tallies: DataFrame, rows_per_slot: int, pieces: int) -> DataFrame:
@@ -156,21 +180,27 @@ def _sum_tallies(tallies: DataFrame) -> DataFrame:
 def _needed_slots(choices: DataFrame, tallies: DataFrame, most_parts: int) -> DataFrame:
     """Each request's slots with readings, up to the one in which it is certain to reach its limit.
 
-    Where hours were cut, the search first runs on groups of `ZOOM` slots, so that a request never
-    meets every slot of a busy hour.
+    The search runs on weeks before hours, and where hours were cut, on groups of `ZOOM` slots before
+    single ones. So a request meets neither every hour of its machine nor every slot of a busy hour.
     """
-    key = [*MACHINE, *_SELECTOR]
     if most_parts > 1:
         group = F.floor(F.col("part") / ZOOM)
-        groups = _needed_slots(choices, _sum_tallies(tallies.withColumn("part", group)), math.ceil(most_parts / ZOOM))
-        choices = choices.join(groups.select("request_id", "hour", F.col("part").alias("group")), "request_id")
-        tallies, key = tallies.withColumn("group", group), [*key, "hour", "group"]
-
+        wider = _needed_slots(choices, _sum_tallies(tallies.withColumn("part", group)), math.ceil(most_parts / ZOOM))
+        groups = wider.select("request_id", "hour", F.col("part").alias("group"))
+    else:
+        group = F.floor(F.col("hour") / HOURS_PER_WEEK)
+        weeks = _sum_tallies(tallies.withColumn("hour", group))
+        groups = _up_to_limit(choices.join(weeks, [*MACHINE, *_SELECTOR])).selectExpr("request_id", "hour AS group")
+    key = [*MACHINE, *_SELECTOR, *groups.columns[1:]]
+    return _up_to_limit(choices.join(groups, "request_id").join(tallies.withColumn("group", group), key))
+
+
+def _up_to_limit(met: DataFrame) -> DataFrame:
+    """Of the tallies that each request has `met`, the slots that may hold one of its first readings."""
     certain = F.when(_in_bounds(at_least="first_ts", at_most="last_ts"), F.col("size")).otherwise(0)
     earlier = Window.partitionBy("request_id").orderBy("hour", "part").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        choices.join(tallies, key)
-        .where(_in_bounds(at_least="last_ts", at_most="first_ts"))
+        met.where(_in_bounds(at_least="last_ts", at_most="first_ts"))
         .groupBy("request_id", "row_limit", *_SLOT)
         .agg(F.sum(certain).alias("certain"))
         .withColumn("reached", F.coalesce(F.sum("certain").over(earlier), F.lit(0)))

@@ -1,37 +1,39 @@
 """Cutting the periods in which a fast machine has too many rows for one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlog.functions.times import SECOND, slot_number, to_seconds
 from plantlog.operators.lookups import measured
 
-# A burst makes the parts of its period at most this many times shorter; most of them are then empty.
-MAX_BUNCHING = 360
-
 
 def crowded_periods(rows: DataFrame, period: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The periods with more than `rows_per_part` rows, with the number of `parts` that each needs.
+    """The periods with more than `rows_per_part` rows, with the number of `parts` that each needs."""
+    sizes = rows.groupBy(*period).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+    return measured(sizes.where("parts > 1"))
 
-    Rows that bunch up in a burst need shorter parts. Their standard deviation tells over how many
-    seconds they would lie if they were evenly spread.
-    """
-    busy_seconds = to_seconds(F.max("ts") - F.min("ts"))
-    even_seconds = math.sqrt(12) * F.stddev_pop(slot_number(F.col("ts"), SECOND)) + 1
-    bunching = F.least(F.greatest(F.floor(busy_seconds / even_seconds), F.lit(1)), F.lit(MAX_BUNCHING))
-    sizes = rows.groupBy(*period).agg(
-        F.when(F.count("*") > rows_per_part, F.ceil(F.count("*") / rows_per_part) * bunching).alias("parts"),
-        F.min("ts").alias("busy_from"),
-        busy_seconds.alias("busy_seconds"),
-    )
-    return measured(sizes.where(F.isnotnull("parts")))
 
+def cut_by_time(
+    rows: DataFrame, crowded: DataFrame, period: Sequence[str], rows_per_part: int, how: str = "inner"
+) -> DataFrame:
+    """Add `parts` and each row's `part`, from 0. Parts ascend in time and hold about `rows_per_part` rows.
 
-def cut_by_time(rows: DataFrame, crowded: DataFrame, period: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add `parts` and each row's `part`, from 0. A period's parts are equally long and ascend in time."""
-    elapsed = F.try_divide(to_seconds(F.col("ts") - F.col("busy_from")), "busy_seconds")
-    part = F.least(F.zeroifnull(F.floor(elapsed * F.col("parts"))), F.col("parts") - 1)
-    return rows.join(crowded, list(period), how).withColumn("part", part).drop("busy_from", "busy_seconds")
+    A row's rank in its period is estimated from the counts of all earlier seconds and its place within
+    its own, so bursts of any number and length are cut evenly. Rows of one instant stay together.
+    """
+    rows = rows.withColumn("second", F.zeroifnull(slot_number(F.col("ts"), SECOND)))
+    seconds = (
+        rows.join(crowded, list(period))
+        .groupBy(*period, "parts", "second")
+        .agg(F.count("*").alias("size"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .withColumn("earlier", F.sum("size").over(Window.partitionBy(*period).orderBy("second")) - F.col("size"))
+    )
+    elapsed, busy = (to_seconds(F.col(name) - F.col("first_ts")) for name in ("ts", "last_ts"))
+    rank = F.col("earlier") + F.round((F.col("size") - 1) * F.zeroifnull(F.try_divide(elapsed, busy)))
+    return (
+        rows.join(measured(seconds), [*period, "second"], how)
+        .withColumn("part", F.zeroifnull(F.floor(rank / rows_per_part)))
+        .drop("second", "size", "first_ts", "last_ts", "earlier")
+    )

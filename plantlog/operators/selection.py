@@ -10,6 +10,7 @@ from plantlog.functions.numbers import to_number
 from plantlog.functions.times import wall_clock
 from plantlog.operators.ledger import files_of_event
 from plantlog.schemas import MACHINE
+from plantlog.scratch import materialize
 
 # Time first; the rest makes the cut at a limit repeatable.
 READING_ORDER = ("ts", "parameter_name", "parameter_id", "source_file", "unit", "value")
@@ -17,6 +18,9 @@ READING_ORDER = ("ts", "parameter_name", "parameter_id", "source_file", "unit",
 # Readings that an extract takes unless told otherwise.
 DEFAULT_LIMIT = 1000
 
+# Up to this many readings may be sorted in one task. This affects only the cost, never the result.
+ROWS_PER_SORT = 500_000
+
 METADATA = ("parameter_name", "parameter_id", "unit")
 
 
@@ -57,7 +61,19 @@ def filter_event(readings: DataFrame, ledger: DataFrame, event: str | None) -> D
 
 def earliest_readings(readings: DataFrame, limit: int | None) -> DataFrame:
     """The first `limit` readings, those without a time last; all of them for None."""
-    return readings if limit is None else readings.orderBy(*reading_order()).limit(max(limit, 0))
+    if limit is None:
+        return readings
+    ordered = readings.orderBy(*reading_order())
+    if limit <= ROWS_PER_SORT:
+        return ordered.limit(max(limit, 0))
+    # Spark's own limit ends in one task. Places ascend through a distributed sort, without gaps within a partition.
+    numbering = {"partition": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbering), "ordered")
+    for _, first, size in sorted(numbered.groupBy("partition").agg(F.min("place"), F.count("*")).collect()):
+        if limit <= size:
+            return numbered.where(F.col("place") < first + limit).drop(*numbering)
+        limit -= size
+    return readings
 
 
 def with_numeric_value(readings: DataFrame) -> DataFrame:

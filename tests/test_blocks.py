@@ -43,9 +43,11 @@ def test_neither_a_fast_sensor_nor_a_stopped_clock_fills_one_block(spark, monkey
     assert placed.where("is_own").count() == len(fast) + 1
 
 
-def test_a_short_burst_amid_slow_samples_is_cut_too(spark, monkeypatch):
+@pytest.mark.parametrize("burst_starts", [[100], [10, 310], [0, 1, 359]])
+def test_short_bursts_amid_slow_samples_are_cut_too(spark, monkeypatch, burst_starts):
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 1000)
-    burst = [reading(at(100 + n / 500), n) for n in range(10_000)]
+    rates = [500, 1_000_000, 30_000]
+    burst = [reading(at(start + n / rate), n) for start, rate in zip(burst_starts, rates) for n in range(10_000)]
     slow = [reading(at(minute), 0) for minute in range(0, 360, 30)]
     placed = blocks.place_in_blocks(timed_numbers(frame(spark, READINGS, burst + slow)), SENSOR)
     assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 2 * blocks.ROWS_PER_BLOCK
