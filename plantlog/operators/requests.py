@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from plantlog.functions.times import parse_iso_time
 from plantlog.operators.catalog import matches_patterns
-from plantlog.operators.ledger import overlap_events, with_coverage
+from plantlog.operators.ledger import overlap_events
+from plantlog.operators.lookups import measured
 from plantlog.schemas import FILE
 
 EVENT_FIELDS = ("event", "description", "start_time", "end_time")
@@ -14,6 +15,9 @@ SETTINGS = ("target_folder", "name_patterns", "text_encoding", "run_label", "eve
 # Requests that agree in these see the same catalog.
 SCOPE = ["target_folder", "name_patterns"]
 
+# Files of a scope that agree in these fare alike in every request.
+_KIND = ["start_time", "end_time", "marks"]
+
 
 def check_events(events: DataFrame) -> DataFrame:
     """Type the times of one event per row, and name its missing or unreadable fields in `bad_fields`."""
@@ -39,20 +43,26 @@ def size_requests(requests: DataFrame, catalog: DataFrame, ledger: DataFrame) ->
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SETTINGS))
     judged = requests.withColumn("accepted", complete & F.forall("name_patterns", F.isnotnull) & _list_ok())
     runs = judged.where("accepted")
-    files = _files_in_scope(runs.select(*SCOPE).distinct(), catalog)
-    found = files.groupBy(*SCOPE).agg(F.count("*").alias("catalog_files"))
 
     # A scheduled request is queued over and over; all its repeats are sized once.
     same_work = [*SCOPE, "event_list"]
     tasks = runs.groupBy(*same_work).agg(F.min("run_id").alias("seq"))
     entries = tasks.select("seq", *SCOPE, F.inline("event_list"))
     windows = entries.withColumns({name: parse_iso_time(F.col(name)) for name in ("start_time", "end_time")})
-    pairs = with_coverage(overlap_events(files, windows, on=SCOPE), ledger)
+    kinds = _kinds_of_file(_files_in_scope(runs.select(*SCOPE).distinct(), catalog), windows, ledger)
+    found = kinds.groupBy(*SCOPE).agg(F.sum("files").alias("catalog_files"))
+
+    def covers(mark: Column) -> Column:
+        contains = (mark["start_time"] <= F.col("event_start")) & (mark["end_time"] >= F.col("event_end"))
+        return (mark["event"] == F.col("event")) & contains
+
+    pending = ~F.coalesce(F.exists("marks", covers), F.lit(False))
     reached = (
-        pairs.groupBy("seq", *FILE)
-        .agg(F.min("covered").alias("covered"))
+        overlap_events(kinds, windows, on=SCOPE)
+        .groupBy("seq", *_KIND, "files")
+        .agg(F.max(F.when(pending, F.col("files"))).alias("pending"))
         .groupBy("seq")
-        .agg(F.count("*").alias("overlapping_count"), F.count_if(~F.col("covered")).alias("pending_count"))
+        .agg(F.sum("files").alias("overlapping_count"), F.sum("pending").alias("pending_count"))
     )
 
     sized = judged.join(found, SCOPE, "left").join(tasks.join(reached, "seq"), same_work, "left")
@@ -63,6 +73,16 @@ def size_requests(requests: DataFrame, catalog: DataFrame, ledger: DataFrame) ->
     return sized.select("run_id", "accepted", *counts)
 
 
+def _kinds_of_file(files: DataFrame, windows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The number of `files` of each scope with one span and the same marks for the requested events.
+
+    Requests are paired with these, so a fleet whose loggers keep time together counts as one machine.
+    """
+    marks = F.sort_array(F.collect_list(F.struct("event", "start_time", "end_time"))).alias("marks")
+    marked = ledger.join(windows, "event", "left_semi").groupBy("source_file").agg(marks)
+    return measured(files.join(marked, "source_file", "left").groupBy(*SCOPE, *_KIND).agg(F.count("*").alias("files")))
+
+
 def _files_in_scope(scopes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Listing each file under all folders above it turns the path test into an equi-join."""
     path = F.coalesce("source_zip", "source_file")
