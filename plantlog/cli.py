@@ -14,7 +14,6 @@ from plantlog.analytics import change_points, clocks, correlations, episodes, ou
 from plantlog.operators import audits
 from plantlog.operators.selection import DEFAULT_LIMIT
 from plantlog.queries.registry import ready_made_jobs
-from plantlog.sources.filesystem import SharedPath
 
 # Analyses that need nothing but a store's readings.
 REPORTS = {
@@ -113,11 +112,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Load the logs that the events still need, and print the totals as JSON."""
-    spark = build_session()
-    if not SharedPath(spark, options.folder).exists():
-        raise FileNotFoundError(f"there is no log folder at {options.folder}")
     run = ingest(
-        spark,
+        build_session(),
         options.folder,
         options.patterns,
         options.encoding,
@@ -129,7 +125,7 @@ def _ingest(options: argparse.Namespace) -> None:
     )
     counts = run.counts.drop("prefix")
     totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).fillna(0).first()
-    print(json.dumps({**totals.asDict(), "quarantined": run.rejects.count()}))
+    print(json.dumps({**run.scanned.first().asDict(), **totals.asDict(), "quarantined": run.rejects.count()}))
 
 
 def _extract(options: argparse.Namespace) -> None:

@@ -53,6 +53,11 @@ def named_start_time(path: Column) -> Column:
     return F.concat(century, year_first).try_cast("timestamp_ntz")
 
 
+def named_hour(path: Column) -> Column:
+    """The date and hour in the name as the number DDMMYYhh; -1 if the name does not fit."""
+    return F.coalesce(F.substring(F.regexp_extract(base_name(path), LOG_NAME, 3), 1, 8).try_cast("int"), F.lit(-1))
+
+
 def name_fields(path: Column) -> dict[str, Column]:
     """`plant_code`, `machine_no`, `sensor_type` and `start_time` of a name that fits."""
     name = base_name(path)

@@ -14,6 +14,9 @@ LONGEST_LOG = timedelta(hours=2)
 
 CATALOG_COLUMNS = (*MACHINE, "sensor_type", "start_time", "end_time", *FILE, "internal_path")
 
+# Following a link could list the same logs under a second path, or never end.
+SKIPPED_LINK = "a link to a folder is not followed"
+
 
 def matches_patterns(patterns: Column) -> Column:
     """Whether any case-sensitive literal occurs in a loose file's name or a member's whole path."""
@@ -22,27 +25,17 @@ def matches_patterns(patterns: Column) -> Column:
 
 
 def filter_names(entries: DataFrame, name_patterns: Sequence[str]) -> DataFrame:
-    """Keep the entries that match a pattern, and unreadable archives, whose members might."""
-    return entries.where(F.isnotnull("reason") | matches_patterns(pattern_list(name_patterns)))
+    """Keep the entries that match a pattern, and unreadable archives and links, whose contents might."""
+    return entries.where(_may_match(name_patterns))
 
 
 def describe_entries(entries: DataFrame) -> DataFrame:
     """Catalog columns for each entry that is named like a log; other names are ignored.
 
     A log ends after `LONGEST_LOG` or when it was last modified, whichever comes first. Unreadable
-    archives and names with an impossible date stay, with the `stage` and `reason` of their failure.
+    archives, links and names with an impossible date stay, with the `stage` and `reason` of their failure.
     """
-    path, unreadable = F.col("source_file"), F.isnotnull("reason")
-    named = entries.where(unreadable | is_log_name(path)).withColumns(name_fields(path))
-    undated = F.isnull("start_time")
-    return named.withColumns(
-        {
-            "end_time": F.least(F.col("start_time") + F.lit(LONGEST_LOG), "modified_at"),
-            "internal_path": F.when(F.isnotnull("source_zip"), path),
-            "stage": F.when(unreadable, "archive").when(undated, "name"),
-            "reason": F.coalesce("reason", F.when(undated, "the name states an impossible date or time")),
-        }
-    ).select(*CATALOG_COLUMNS, "stage", "reason")
+    return _described(entries.where(_may_be_log()))
 
 
 def find_logs(entries: DataFrame, name_patterns: Sequence[str]) -> DataFrame:
@@ -50,6 +43,12 @@ def find_logs(entries: DataFrame, name_patterns: Sequence[str]) -> DataFrame:
     return describe_entries(filter_names(entries, name_patterns))
 
 
+def sort_entries(entries: DataFrame, name_patterns: Sequence[str]) -> DataFrame:
+    """`find_logs` together with the entries that it passes over, which are `ignored` for their pattern or name."""
+    ignored = F.when(~_may_match(name_patterns), "pattern").when(~_may_be_log(), "name")
+    return _described(entries.withColumn("ignored", ignored), "ignored")
+
+
 def accepted(files: DataFrame) -> DataFrame:
     """The files that have passed every stage so far."""
     return files.where(F.isnull("stage")).drop("stage", "reason")
@@ -78,5 +77,25 @@ def group_file_sets(catalog: DataFrame) -> DataFrame:
     return sets.agg(*_bounds(), F.count("*").alias("file_count"), files.alias("files"))
 
 
+def _may_match(name_patterns: Sequence[str]) -> Column:
+    return F.isnotnull("reason") | matches_patterns(pattern_list(name_patterns))
+
+
+def _may_be_log() -> Column:
+    return F.isnotnull("reason") | is_log_name(F.col("source_file"))
+
+
+def _described(entries: DataFrame, *more: str) -> DataFrame:
+    path, reason, undated = F.col("source_file"), F.col("reason"), F.isnull("start_time")
+    details = {
+        "end_time": F.least(F.col("start_time") + F.lit(LONGEST_LOG), "modified_at"),
+        "internal_path": F.when(F.isnotnull("source_zip"), path),
+        "stage": F.when(reason == SKIPPED_LINK, "link").when(reason.isNotNull(), "archive").when(undated, "name"),
+        "reason": F.coalesce(reason, F.when(undated, "the name states an impossible date or time")),
+    }
+    named = entries.withColumns(name_fields(path))
+    return named.withColumns(details).select(*CATALOG_COLUMNS, "stage", "reason", *more)
+
+
 def _bounds() -> list[Column]:
     return [F.min("start_time").alias("set_start"), F.max("end_time").alias("set_end")]

@@ -7,14 +7,14 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlog.operators.catalog import accepted, find_logs, rejected, with_prefix
+from plantlog.operators.catalog import accepted, rejected, sort_entries, with_prefix
 from plantlog.operators.ledger import ledger_marks, needed_files, overlapping_files
 from plantlog.operators.novelty import from_files, unseen_rows
 from plantlog.operators.ownership import keep_owned_columns, owned_parameters
 from plantlog.operators.parsing import parse_logs, split_logs, unpivot_readings
 from plantlog.plans.updates import Extent, upsert_ledger
-from plantlog.schemas import MACHINE
-from plantlog.scratch import materialize
+from plantlog.schemas import FILE, MACHINE
+from plantlog.scratch import checkpoint, materialize, scratch_scope
 from plantlog.session import tasks_for_rows
 from plantlog.sources.events import Events, event_windows
 from plantlog.sources.logs import LogFolder, LogSource
@@ -24,15 +24,35 @@ from plantlog.sources.versioned import Placement, Snapshot
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What one run found and did. All of it is written down, so later runs do not change it."""
+    """What one run found and did. All of it is written down, so later runs do not change it.
+
+    `listing` has a row for each entry of the source, and `logs` a summary of each file that was read.
+    """
 
     windows: DataFrame
+    listing: DataFrame
     catalog: DataFrame
     logs: DataFrame
     extent: Extent
     added: DataFrame
     rejects: DataFrame
 
+    @property
+    def scanned(self) -> DataFrame:
+        """One row that tells a wrong pattern from an empty folder.
+
+        It counts the CSV files, archive members and unreadable archives listed, the files that match a
+        pattern, those of them that are badly named, and the links to folders that were skipped.
+        """
+        ignored, stage = (F.coalesce(name, F.lit("")) for name in ("ignored", "stage"))
+        matched = (ignored != "pattern") & ~stage.isin("archive", "link")
+        return self.listing.agg(
+            F.count_if(stage != "link").alias("files_listed"),
+            F.count_if(matched).alias("files_matched"),
+            F.count_if(matched & (stage == "name")).alias("badly_named"),
+            F.count_if(stage == "link").alias("links_skipped"),
+        )
+
     @property
     def counts(self) -> DataFrame:
         """Per set: files found, read and rejected, and readings read and added."""
@@ -65,8 +85,9 @@ def ingest(
     """Load, whole, every log that overlaps an event and is not yet in the ledger for it.
 
     A log is considered if its name holds one of `name_patterns`. Bad files are quarantined and stay
-    pending; they stop nothing. `timezone` is the plant's zone, needed for the modification times
-    of a folder. `timestamp_format` is a Spark datetime pattern for logs that are not year first.
+    pending; they stop nothing. A missing folder or a failing file system stops the run before it
+    stores anything. `timezone` is the plant's zone, needed for the modification times of a folder.
+    `timestamp_format` is a Spark datetime pattern for logs that are not year first.
     `reread` also reads the logs that the ledger covers, to pick up rows they have gained since.
 
     The readings are written before the ledger. A run that stops in between is repaired by the
@@ -90,21 +111,22 @@ def store_readings(
 ) -> IngestRun:
     """First half of `ingest`: append the new readings and quarantine the bad files."""
     windows = event_windows(store.spark, events)
-    found = materialize(find_logs(source.entries(), name_patterns), "catalog")
+    listing = materialize(sort_entries(source.entries(), name_patterns), "catalog")
+    found = listing.where(F.isnull("ignored")).drop("ignored")
     catalog = accepted(found)
     wanted = overlapping_files(catalog, windows) if reread else needed_files(catalog, windows, store.ledger())
-    logs = read_logs(source, wanted, encoding, timestamp_format)
-    # Rejected logs stay pending for good, and must not make every run search their months.
-    extent = Extent.of(logs.where(F.col("reading_count") > 0), F.col("reading_count"))
-
-    snapshot = store.create().readings_table.latest()
-    if extent.rows:
-        placement = Placement(extent.folder_by, clustered=True)
-        added = snapshot.append(_new_readings(logs, extent, snapshot), placement=placement)
-    else:
-        added = store.readings_table.no_rows()
-    rejects = store.quarantine(rejected(found).unionByName(rejected(logs)))
-    return IngestRun(windows, catalog, logs, extent, added, rejects)
+    # The parsed logs are as large as the input, and are freed as soon as their readings are stored.
+    with scratch_scope():
+        logs = read_logs(source, wanted, encoding, timestamp_format)
+        summaries = checkpoint(logs.select(*FILE, *MACHINE, "file_date", "stage", "reason", "reading_count"))
+        # Rejected logs stay pending for good, and must not make every run search their months.
+        extent = Extent.of(summaries.where(F.col("reading_count") > 0), F.col("reading_count"))
+        snapshot, added = store.create().readings_table.latest(), store.readings_table.no_rows()
+        if extent.rows:
+            placement = Placement(extent.folder_by, clustered=True)
+            added = snapshot.append(_new_readings(logs, extent, snapshot), placement=placement)
+    rejects = store.quarantine(rejected(found).unionByName(rejected(summaries)))
+    return IngestRun(windows, listing, catalog, summaries, extent, added, rejects)
 
 
 def record_marks(store: Store, run: IngestRun) -> None:
@@ -125,7 +147,17 @@ def load_file_sets(
     `sets` is the result of `group_file_sets`, or simply the catalog rows of their files.
     """
     files = sets.select(F.inline("files")) if "files" in sets.columns else sets
-    logs = read_logs(source, files, encoding, timestamp_format)
+    return _converted(read_logs(source, files, encoding, timestamp_format))
+
+
+def load_all_sets(
+    source: LogSource, name_patterns: Sequence[str], encoding: str, timestamp_format: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`load_file_sets` for every set that the patterns find, which takes one pass over packed logs."""
+    return _converted(materialize(parse_logs(source.read_all(name_patterns, encoding), timestamp_format), "logs"))
+
+
+def _converted(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     owned = materialize(owned_parameters(logs), "owners")
     return with_prefix(unpivot_readings(keep_owned_columns(logs, owned))), rejected(logs)
 

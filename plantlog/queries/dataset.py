@@ -8,7 +8,7 @@ from plantlog import schemas
 from plantlog.operators.catalog import accepted, find_logs
 from plantlog.scratch import scratch_path
 from plantlog.session import tune
-from plantlog.sources.logs import LogSource, PackedLogs, is_mounted
+from plantlog.sources.logs import LogFolder, PackedLogs
 from plantlog.sources.store import Store
 
 # The sensor types to load (condition, vibration, temperature) and the encoding of their logs.
@@ -58,10 +58,9 @@ class Dataset:
     def catalog(self) -> DataFrame:
         return accepted(find_logs(self.logs().entries(), NAME_PATTERNS))
 
-    def log_folder(self) -> LogSource:
-        """The logs as a real folder tree; still packed where the shared folder cannot keep file times."""
-        root = self.new_folder("tree")
-        return self.logs().unpack(root) if is_mounted(self.spark, root) else self.logs()
+    def log_folder(self) -> LogFolder:
+        """The logs laid out as a real folder tree. Raises unless the shared folder is a mounted one."""
+        return self.logs().unpack(self.new_folder("tree"))
 
     def new_folder(self, label: str) -> str:
         return scratch_path(self.spark, label)

@@ -84,7 +84,7 @@ def unpivot_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_file_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets as long readings, each parameter of a set taken from one file."""
     data = Dataset(spark, data_dir)
-    readings, _ = ingest.load_file_sets(data.logs(), data.catalog(), ENCODING)
+    readings, _ = ingest.load_all_sets(data.logs(), NAME_PATTERNS, ENCODING)
     return readings
 
 

@@ -12,9 +12,9 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,7 +27,8 @@ ship_with_tasks(__name__)
 Batches = Iterator[pa.RecordBatch]
 Opener = Callable[[], BinaryIO]
 
-TREE = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "modified_utc": pa.timestamp("us")})
+# `kind` is file, folder, or link for a symbolic link to a folder.
+TREE = pa.schema({"file_path": pa.string(), "kind": pa.string(), "modified_utc": pa.timestamp("us")})
 MEMBERS = pa.schema(
     {"source_zip": pa.string(), "internal_path": pa.string(), "member_bytes": pa.int64(), "reason": pa.string()}
 )
@@ -36,7 +37,8 @@ WRITTEN = pa.schema({"file_count": pa.int64()})
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 << 20
 
-# What zipfile and its decompressors raise on damaged, encrypted or vanished input.
+# What zipfile and its decompressors raise on damaged, encrypted or vanished input. Errors of the
+# file system itself never arrive as one of these; see `_StoredFile`.
 READ_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -51,6 +53,52 @@ READ_ERRORS = (
 )
 
 
+class StorageError(Exception):
+    """The file system failed, which says nothing about the file. The task fails, so that Spark tries again."""
+
+
+@contextmanager
+def _storage_access() -> Iterator[None]:
+    try:
+        yield
+    except FileNotFoundError:
+        raise
+    except OSError as error:
+        raise StorageError(_explain(error)) from error
+
+
+class _StoredFile(io.RawIOBase):
+    """An open file whose I/O errors cannot pass for damage, as zipfile would report them."""
+
+    def __init__(self, system: fs.FileSystem, path: str):
+        self._file, self._position = None, 0
+        with _storage_access():
+            self._file = system.open_input_file(path)
+            self._size = self._file.size()
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("an offset points before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        with _storage_access():
+            data = self._file.read_at(left if size < 0 else min(size, left), self._position) if left else b""
+        self._position += len(data)
+        return data
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
 def contents_schema(encoding: str | None) -> pa.Schema:
     content = pa.string() if encoding else pa.binary()
     text = pa.string()
@@ -63,7 +111,7 @@ def expand_folders(batches: Batches, root: str, hand_over_at: float) -> Batches:
     Once `hand_over_at` subfolders are waiting they are returned unlisted, for other tasks to share.
     The order is fixed, so a retried task hands over the same ones.
     """
-    system, base = _resolve(root)
+    system, base = _reach(root)
 
     def below(folder: str) -> Iterator[tuple]:
         waiting = deque([folder])
@@ -72,14 +120,16 @@ def expand_folders(batches: Batches, root: str, hand_over_at: float) -> Batches:
             for info in sorted(system.get_file_info(selector), key=lambda info: info.path):
                 path = info.path[len(base) + 1 :]
                 if info.type == fs.FileType.File:
-                    yield path, False, info.mtime_ns // 1000
-                elif info.type == fs.FileType.Directory and not os.path.islink(info.path):
+                    yield path, "file", info.mtime_ns // 1000
+                elif info.type == fs.FileType.Directory and os.path.islink(info.path):
+                    yield path, "link", None
+                elif info.type == fs.FileType.Directory:
                     waiting.append(path)
-        yield from ((path, True, None) for path in waiting)
+        yield from ((path, "folder", None) for path in waiting)
 
     for batch in batches:
-        rows = _tuples(batch, *TREE.names)
-        yield from _batched((found for row in rows for found in (below(row[0]) if row[1] else [row])), TREE)
+        expanded = (below(row[0]) if row[1] == "folder" else [row] for row in _tuples(batch, *TREE.names))
+        yield from _batched(chain.from_iterable(expanded), TREE)
 
 
 def list_packed_archives(batches: Batches) -> Batches:
@@ -89,10 +139,10 @@ def list_packed_archives(batches: Batches) -> Batches:
 
 
 def list_folder_archives(batches: Batches, root: str) -> Batches:
-    system, base = _resolve(root)
+    system, base = _reach(root)
     for batch in batches:
         paths = batch["file_path"].to_pylist()
-        archives = ((path, partial(system.open_input_file, f"{base}/{path}")) for path in paths)
+        archives = ((path, partial(_StoredFile, system, f"{base}/{path}")) for path in paths)
         yield from _batched(_list_archives(archives), MEMBERS)
 
 
@@ -127,10 +177,10 @@ def read_packed_matches(batches: Batches, name_patterns: Sequence[str], encoding
 
 def read_folder_logs(batches: Batches, root: str, encoding: str | None) -> Batches:
     """Each input row is one wanted log. Neighbouring members share one open archive."""
-    system, base = _resolve(root)
+    system, base = _reach(root)
 
     def opener(path: str) -> Opener:
-        return partial(system.open_input_file, f"{base}/{path}")
+        return partial(_StoredFile, system, f"{base}/{path}")
 
     def contents(batch: pa.RecordBatch) -> Iterator[tuple]:
         for archive, rows in groupby(_tuples(batch, "source_zip", "source_file"), key=lambda row: row[0]):
@@ -145,8 +195,8 @@ def read_folder_logs(batches: Batches, root: str, encoding: str | None) -> Batch
 
 
 def write_files(batches: Batches, root: str) -> Batches:
-    """Write packed files below a mounted folder. A retried task writes the same bytes again."""
-    _, base = _resolve(root)
+    """Write packed files below a mounted folder that exists. A retried task writes the same bytes again."""
+    _, base = _reach(root)
     for batch in batches:
         micros = batch["modified_utc"].cast(pa.int64()).to_pylist()
         for (path, data), modified in zip(_tuples(batch, "file_path", "file_bytes"), micros):
@@ -175,7 +225,7 @@ def _read_loose(path: str, opener: Opener) -> tuple:
     try:
         with opener() as file:
             return path, None, file.read(), None, None
-    except OSError as error:
+    except FileNotFoundError as error:
         return path, None, None, "read", _explain(error)
 
 
@@ -211,6 +261,14 @@ def _explain(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
+def _reach(root: str) -> tuple[fs.FileSystem, str]:
+    """`_resolve` for a folder that must exist. Where it is not mounted, its files would seem to have vanished."""
+    system, base = _resolve(root)
+    if system.get_file_info(base or "/").type != fs.FileType.Directory:
+        raise StorageError(f"this executor cannot see the folder {root}")
+    return system, base
+
+
 def _resolve(root: str) -> tuple[fs.FileSystem, str]:
     """File system and base path of a qualified Hadoop path, which is not URL-encoded."""
     scheme, _, rest = root.partition(":")

@@ -20,6 +20,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """Sorted names in this folder; none if it is absent."""
         if not self.exists():

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plantlog.functions.names import base_name, contains_any, has_suffix, named_start_time, pattern_list
-from plantlog.operators.catalog import accepted, find_logs
+from plantlog.functions.names import base_name, contains_any, has_suffix, named_hour, named_start_time, pattern_list
+from plantlog.operators.catalog import SKIPPED_LINK, accepted, find_logs
 from plantlog.schemas import FILE
 from plantlog.scratch import checkpoint, materialize
 from plantlog.session import task_count
@@ -29,8 +29,8 @@ LISTING_STAGES = (64, 64, math.inf)
 
 class LogSource(ABC):
     @abstractmethod
-    def files(self) -> DataFrame:
-        """`file_path` and `modified_at` of every CSV file and ZIP archive. No content is read."""
+    def _listing(self) -> DataFrame:
+        """The `files` with a null `reason`, and each folder that was skipped with one."""
 
     @abstractmethod
     def _list_archives(self, files: DataFrame) -> DataFrame: ...
@@ -38,6 +38,10 @@ class LogSource(ABC):
     @abstractmethod
     def _read(self, wanted: DataFrame, encoding: str | None) -> DataFrame: ...
 
+    def files(self) -> DataFrame:
+        """`file_path` and `modified_at` of every CSV file and ZIP archive. No content is read."""
+        return self._listing().where(F.isnull("reason")).drop("reason")
+
     def members(self) -> DataFrame:
         """`source_zip`, `internal_path` and `member_bytes` from the directory of every archive.
 
@@ -48,10 +52,12 @@ class LogSource(ABC):
     def entries(self) -> DataFrame:
         """Loose CSV files and archive members as `source_file`, `source_zip` and `modified_at`.
 
-        Members have no modification time. An unreadable archive is listed as a file with a `reason`.
+        Members have no modification time. An unreadable archive, or a link to a folder, is listed as a
+        file with a `reason`.
         """
-        files = self.files()
-        loose = files.where(has_suffix(F.col("file_path"), ".csv")).withColumnRenamed("file_path", "source_file")
+        listing, skipped = self._listing(), F.isnotnull("reason")
+        files = listing.where(~skipped)
+        loose = listing.where(skipped | ~_is_archive()).withColumnRenamed("file_path", "source_file")
         zipped = self._list_archives(files).select(
             F.coalesce("internal_path", "source_zip").alias("source_file"),
             F.when(F.isnull("reason"), F.col("source_zip")).alias("source_zip"),
@@ -80,7 +86,8 @@ class LogFolder(LogSource):
     `timezone`, the plant's zone, which defaults to the session's.
 
     The executors do the listing. Spark's own file sources would hold the whole listing in one
-    process, and hide empty files and names that start with `_` or `.`.
+    process, and hide empty files and names that start with `_` or `.`. A missing folder is an error,
+    and so is any failure of the file system: only damaged and vanished files are rejected.
     """
 
     def __init__(self, spark: SparkSession, root: str | PathLike, timezone: str | None = None, subfolder: str = ""):
@@ -89,10 +96,13 @@ class LogFolder(LogSource):
         self.timezone = timezone or spark.conf.get("spark.sql.session.timeZone")
         self.subfolder = subfolder.strip("/")
 
-    def files(self) -> DataFrame:
+    def _listing(self) -> DataFrame:
+        top = f"{self.root}/{self.subfolder}"
+        if not SharedPath(self.spark, top).is_folder():
+            raise FileNotFoundError(f"there is no log folder at {top}")
         tree = self.spark.range(1, numPartitions=1).select(
             F.lit(self.subfolder).alias("file_path"),
-            F.lit(True).alias("is_folder"),
+            F.lit("folder").alias("kind"),
             F.lit(None).cast("timestamp_ntz").alias("modified_utc"),
         )
         for stage, hand_over_at in enumerate(LISTING_STAGES):
@@ -101,8 +111,10 @@ class LogFolder(LogSource):
             expand = partial(file_tasks.expand_folders, root=self.root, hand_over_at=hand_over_at)
             tree = tree.mapInArrow(expand, from_arrow_schema(file_tasks.TREE, prefer_timestamp_ntz=True))
         modified_at = F.convert_timezone(F.lit("UTC"), F.lit(self.timezone), "modified_utc")
+        is_link = F.col("kind") == "link"
+        listed = tree.withColumns({"modified_at": modified_at, "reason": F.when(is_link, SKIPPED_LINK)})
         # Files keep arriving; every later step has to see the same listing.
-        return checkpoint(tree.where(_is_log_or_archive()).select("file_path", modified_at.alias("modified_at")))
+        return checkpoint(listed.where(is_link | _is_log_or_archive()).select("file_path", "modified_at", "reason"))
 
     def _list_archives(self, files: DataFrame) -> DataFrame:
         archives = files.where(_is_archive()).select("file_path").repartition(task_count(self.spark), "file_path")
@@ -123,8 +135,8 @@ class PackedLogs(LogSource):
     def __init__(self, table: DataFrame):
         self.table = table
 
-    def files(self) -> DataFrame:
-        return self.table.where(_is_log_or_archive()).select("file_path", "modified_at")
+    def _listing(self) -> DataFrame:
+        return self.table.where(_is_log_or_archive()).selectExpr("file_path", "modified_at", "string(NULL) AS reason")
 
     def _list_archives(self, files: DataFrame) -> DataFrame:
         archives = self.table.where(_is_archive()).select("file_path", "file_bytes")
@@ -135,8 +147,11 @@ class PackedLogs(LogSource):
         containers = wanted.groupBy(F.coalesce("source_zip", "source_file").alias("file_path")).agg(
             F.collect_set(F.when(F.isnotnull("source_zip"), F.col("source_file"))).alias("members")
         )
-        # With the true size of the list, Spark can drop unwanted files before their bytes are shuffled.
-        packed = self.table.select("file_path", "file_bytes").join(materialize(containers, "wanted"), "file_path")
+        containers, hour = materialize(containers, "wanted"), named_hour(F.col("file_path"))
+        # A long list is joined by a shuffle. The hours in its names, which the calendar bounds, go first as a filter.
+        hours = containers.agg(F.collect_set(hour)).first()[0]
+        nearby = self.table.withColumn("hour", hour).where(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+        packed = nearby.select("file_path", "file_bytes").join(containers, "file_path")
         return _unpacked(packed, file_tasks.read_packed_logs, encoding)
 
     def read_all(self, name_patterns: Sequence[str], encoding: str | None = None) -> DataFrame:
@@ -150,14 +165,16 @@ class PackedLogs(LogSource):
     def unpack(self, root: str | PathLike, timezone: str = "UTC") -> LogFolder:
         """Restore the files, with their modification times, into a new folder.
 
-        The folder must be on a mounted file system, since object stores do not let times be set.
+        The folder must be on a file system that every executor has mounted, since object stores do not
+        let times be set. Anything else is an error.
         """
         spark = self.table.sparkSession
         folder = LogFolder(spark, root, timezone)
-        if not is_mounted(spark, folder.root):
+        if not folder.root.startswith("file:"):
             raise ValueError(f"modification times cannot be set in {folder.root}")
         if SharedPath(spark, folder.root).exists():
             raise FileExistsError(folder.root)
+        SharedPath(spark, folder.root).make_folder()
         modified_utc = F.convert_timezone(F.lit(timezone), F.lit("UTC"), "modified_at")
         files = self.table.select("file_path", "file_bytes", modified_utc.alias("modified_utc"))
         write = partial(file_tasks.write_files, root=folder.root)
@@ -165,11 +182,6 @@ class PackedLogs(LogSource):
         return folder
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is on an ordinary file system rather than HDFS or an object store."""
-    return SharedPath(spark, path).qualified().startswith("file:")
-
-
 def _unpacked(packed: DataFrame, read: Callable, encoding: str | None) -> DataFrame:
     """Parsing a text costs far more than unpacking it, so the texts of a huge archive are dealt out."""
     schema = from_arrow_schema(file_tasks.contents_schema(encoding))

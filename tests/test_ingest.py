@@ -6,11 +6,13 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyarrow import fs
 
 from plantlog import InvalidEventError, LogFolder, PackedLogs, Store, cli, extract, ingest, load_file_sets
 from plantlog.operators.catalog import accepted, find_logs, group_file_sets
 from plantlog.queries.dataset import Dataset
 from plantlog.schemas import LOG_FILES
+from plantlog.sources import file_tasks
 from plantlog.sources.versioned import Snapshot
 from tests.support.builders import NOON, SESSION_ZONE, archive, event
 from tests.support.tables import assert_same_rows, frame
@@ -196,6 +198,59 @@ def test_unpacking_never_writes_outside_a_new_folder(spark, tmp_path):
     assert not (tmp_path / "x.csv").exists()
 
 
+def test_unpacking_refuses_a_folder_that_cannot_keep_times(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./shared", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="modification times cannot be set"):
+        PackedLogs(frame(spark, LOG_FILES, [])).unpack("viewfs://remote/shared/tree")
+
+
+def test_a_task_that_cannot_see_the_shared_folder_fails(tmp_path):
+    with pytest.raises(file_tasks.StorageError):
+        next(file_tasks.write_files(iter([]), f"file:{tmp_path}/not mounted"))
+
+
+@pytest.mark.parametrize("slow_file", [COND, "archive.zip"])
+def test_a_timeout_fails_the_run_and_the_rerun_equals_a_clean_one(spark, folder, tmp_path, monkeypatch, slow_file):
+    class SlowFile:
+        def size(self):
+            return 1000
+
+        def read_at(self, size, position):
+            raise TimeoutError("made-up timeout")
+
+        def close(self):
+            pass
+
+    class SlowStorage:
+        def get_file_info(self, path):
+            return fs.LocalFileSystem().get_file_info(path)
+
+        def open_input_file(self, path):
+            return SlowFile() if path.endswith(slow_file) else fs.LocalFileSystem().open_input_file(path)
+
+    clean, retried = (Store(spark, tmp_path / name) for name in ("clean", "retried"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up timeout"):
+        patch.setattr(file_tasks, "_resolve", lambda root: (SlowStorage(), root.removeprefix("file:")))
+        ingest(spark, folder, PATTERNS, "shift_jis", retried, STARTUP)
+    assert sizes(retried) == (0, 0)
+    for store in (clean, retried):
+        ingest(spark, folder, PATTERNS, "shift_jis", store, STARTUP)
+    assert_same_rows(retried.readings(), clean.readings())
+    assert_same_rows(retried.rejects().drop("rejected_at"), clean.rejects())
+
+
+def test_a_run_reports_what_it_scanned_and_frees_its_parsed_logs(spark, folder, store, tmp_path):
+    (folder / "elsewhere").symlink_to(folder / "old")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    run = ingest(spark, folder, ["Cond", "Tmp"], "shift_jis", store, STARTUP)
+    assert run.scanned.first().asDict() == {"files_listed": 5, "files_matched": 3, "badly_named": 1, "links_skipped": 1}
+    assert dict(run.rejects.select("source_file", "stage").collect()) == {"broken.zip": "archive", "elsewhere": "link"}
+    assert not [name for name in set(os.listdir(shared)) - before if name.startswith("plantlog-logs-")]
+    with pytest.raises(FileNotFoundError):
+        ingest(spark, tmp_path / "mistyped", PATTERNS, "shift_jis", store, STARTUP)
+
+
 def test_command_line(spark, folder, store, tmp_path, capsys):
     events = tmp_path / "events.json"
     events.write_text(json.dumps(STARTUP, default=str))

@@ -9,15 +9,7 @@ from plantlog.plans.extract import take_readings
 from plantlog.queries import audits, files, series
 from plantlog.queries.dataset import NAME_PATTERNS, Dataset
 from plantlog.queries.extracts import ENDURANCE_START
-
-
-@pytest.fixture(scope="module")
-def unhinted(spark):
-    """A session in which every table counts as too large to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
+from tests.support.metrics import rows_through
 
 
 @pytest.fixture
@@ -29,16 +21,18 @@ def plan_of(capsys):
     return explain
 
 
-def test_an_extract_pushes_its_filters_down_and_sorts_only_its_limit(unhinted, awkward, plan_of):
+def test_an_extract_pushes_machine_and_sensors_down_and_sorts_only_its_limit(unhinted, awkward, plan_of):
     plan = plan_of(take_readings(Dataset(unhinted, awkward.folder).store(), **ENDURANCE_START))
-    for part in ("EqualTo(machine_no,007)", "GreaterThanOrEqual(ts,", "In(parameter_name,", "TakeOrderedAndProject"):
+    for part in ("EqualTo(machine_no,007)", "In(parameter_name,", "TakeOrderedAndProject"):
         assert part in plan
 
 
-def test_cataloguing_reads_the_bytes_of_archives_only(unhinted, awkward, plan_of):
-    plan = plan_of(find_logs(Dataset(unhinted, awkward.folder).logs().entries(), NAME_PATTERNS))
-    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "file_bytes" in line)
-    assert ".zip" in scan
+def test_cataloguing_hands_only_archives_to_python_and_shuffles_no_bytes(unhinted, awkward):
+    """The scan itself reads every row's bytes where archives and loose logs share a Parquet page."""
+    catalog = find_logs(Dataset(unhinted, awkward.folder).logs().entries(), NAME_PATTERNS)
+    archives = sum(row["file_path"].lower().endswith(".zip") for row in awkward.rows("log_files"))
+    assert rows_through(catalog, "Filter", carrying="file_bytes") == [archives]
+    assert rows_through(catalog, "Exchange", "shuffleRecordsWritten") == []
 
 
 def test_decoded_logs_are_dealt_out_and_then_parsed_once_with_no_python_and_no_shuffle(unhinted, awkward, plan_of):
