@@ -22,12 +22,17 @@ LOG_TIME = r"\A *(?!0000)\d{4}[-/]\d\d?[-/]\d\d?(?:[ T]\d\d?:\d\d?(?::\d\d?(?:\.
 ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
 
 
-def wall_clock(value: str | date) -> Column:
-    """A time literal from ISO text or a naive datetime."""
+def to_moment(value: str | date) -> datetime:
+    """A wall-clock time from ISO text, a date or a naive datetime."""
     moment = datetime.fromisoformat(value if isinstance(value, str) else value.isoformat())
     if moment.tzinfo is not None:
         raise ValueError(f"{value} has a time zone, but all times are plant wall clock")
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+    return moment
+
+
+def wall_clock(value: str | date) -> Column:
+    """`to_moment` as a literal."""
+    return F.expr(f"TIMESTAMP_NTZ '{to_moment(value).isoformat(' ')}'")
 
 
 def slot_number(ts: Column, width: timedelta) -> Column:

@@ -1,12 +1,13 @@
 """Extract: serve the readings of one machine as a wide time series."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlog.functions.times import to_moment
 from plantlog.operators import selection
 from plantlog.scratch import checkpoint
 from plantlog.sources.store import Store
@@ -60,7 +61,9 @@ def take_readings(
     snapshot = store.require().readings_table.latest()
     if not isinstance(plant_code, str) or not isinstance(machine_no, str):
         raise TypeError("plant_code and machine_no must be text: '007' and '7' are different machines")
-    readings = snapshot.read(values={"plant_code": plant_code, "machine_no": machine_no})
+    bounds = to_moment(start_time or datetime.min), to_moment(end_time or datetime.max)
+    machine = {"plant_code": plant_code, "machine_no": machine_no}
+    readings = snapshot.read(values=machine, during=bounds if start_time or end_time else None)
     readings = selection.filter_machine(readings, plant_code, machine_no)
     readings = selection.filter_time_range(readings, start_time, end_time)
     readings = selection.filter_sensors(readings, sensor_names)

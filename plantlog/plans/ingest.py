@@ -174,7 +174,7 @@ def _new_readings(logs: DataFrame, extent: Extent, snapshot: Snapshot) -> DataFr
     owning, is_doubtful = keep_owned_columns(logs, owned), F.col("may_repeat") | F.col("is_stored")
 
     fresh = split_logs(owning.where(~is_doubtful))
-    fresh = fresh.repartitionByRange(tasks, READINGS_LAYOUT.month(), *MACHINE, F.get("times", 0))
+    fresh = fresh.repartitionByRange(tasks, READINGS_LAYOUT.period(), *MACHINE, F.get("times", 0))
 
     doubtful = split_logs(owning.where(is_doubtful)).repartition(tasks, "source_file", "records")
     known = from_files(extent.clip(stored), owned.where("is_stored").select("owner.source_file"))

@@ -10,11 +10,11 @@ from plantlog.scratch import materialize
 from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
 
 
-def summary_layout(start: str) -> Layout:
+def summary_layout(start: str, grain: str = "month") -> Layout:
     """A table of summaries whose windows begin at column `start`."""
     measures = {"reading_count": LONG, "number_count": LONG}
     measures |= dict.fromkeys(("min_value", "max_value", "sum_value", "mean_value"), DOUBLE)
-    return Layout(schema_of(SENSORS, **{start: TIME}, **measures), dated_by=lambda: F.col(start))
+    return Layout(schema_of(SENSORS, **{start: TIME}, **measures), dated_by=lambda: F.col(start), grain=grain)
 
 
 def summarize(numbers: DataFrame, start: str) -> DataFrame:
@@ -62,7 +62,7 @@ class HourlyRollup:
         """
         key = [*SENSOR, "hour_start"]
         changes = materialize(self._hours(added), "hours")
-        months = self.table.layout.months_of(changes)
+        months = self.table.layout.periods_of(changes)
         before = self.table.latest()
         if batch is None or not before.has_applied(batch):
             before.rewrite(lambda hours: combine(hours.unionByName(changes), "hour_start"), months, batch)

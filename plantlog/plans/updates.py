@@ -34,7 +34,7 @@ class Extent:
     def of(cls, rows: DataFrame, weight: Column | None = None) -> "Extent":
         """Measure rows with a machine and a `file_date`, each standing for `weight` readings."""
         size, months, first, last, *folder_counts = (
-            rows.withColumn("month", READINGS_LAYOUT.month())
+            rows.withColumn("month", READINGS_LAYOUT.period())
             .agg(
                 F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0)),
                 F.collect_set("month"),
@@ -63,7 +63,7 @@ def append_readings(store: Store, batch: DataFrame) -> DataFrame:
 def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None = None) -> None:
     """Apply `marks` to the ledger, rewriting only the `months` of their files (found if not given)."""
     if months is None:
-        months = LEDGER_LAYOUT.months_of(marks)
+        months = LEDGER_LAYOUT.periods_of(marks)
     store.ledger_table.latest().rewrite(lambda ledger: settled(apply_marks(ledger, marks)), months)
 
 
@@ -81,15 +81,15 @@ def purge_event(store: Store, event: str) -> DataFrame:
     sizes = materialize(_file_sizes(readings.read()).join(files, "source_file", "left"), "file-sizes")
     this_purge = {"event": F.lit(event), "ledger_version": F.lit(ledger.version).cast("long")}
 
-    months = READINGS_LAYOUT.months_of(sizes.where("orphaned"))
+    months = READINGS_LAYOUT.periods_of(sizes.where("orphaned"))
     if months:
         orphans = sizes.where("orphaned").groupBy("source_file").agg(F.sum("count").alias("readings_removed"))
         orphans = store.purges_table.latest().append(orphans.withColumns(this_purge))
-        extent = Extent.of(sizes.where(READINGS_LAYOUT.month().isin(months)), F.col("count"))
+        extent = Extent.of(sizes.where(READINGS_LAYOUT.period().isin(months)), F.col("count"))
         # Removing rows leaves the rest as well placed as it was, so nothing is shuffled.
         placement = Placement(extent.folder_by, clustered=True)
         readings.rewrite(lambda rows: rows.join(orphans, "source_file", "left_anti"), months, placement=placement)
-    ledger.rewrite(lambda rows: rows.where(F.col("event") != event), LEDGER_LAYOUT.months_of(files))
+    ledger.rewrite(lambda rows: rows.where(F.col("event") != event), LEDGER_LAYOUT.periods_of(files))
 
     recorded = store.purges_table.read().where((F.col("event") == event) & (F.col("ledger_version") == ledger.version))
     lost = recorded.groupBy("source_file").agg(F.max("readings_removed").alias("readings_removed"))
@@ -103,7 +103,7 @@ def compact(store: Store, min_segments: int = 2) -> None:
     A month is rewritten whole, so raise `min_segments` where one late log should not trigger that.
     """
     snapshot = store.readings_table.latest()
-    months = None if snapshot.adopted else snapshot.fragmented_months(min_segments)
+    months = None if snapshot.adopted else snapshot.fragmented_periods(min_segments)
     snapshot.rewrite(lambda rows: rows, months, placement=Placement(Extent.of(snapshot.read(months)).folder_by))
 
 

@@ -10,8 +10,10 @@ from plantlog.schemas import LEDGER, LONG, MACHINE, READINGS, REJECTS, TEXT, TIM
 from plantlog.sources.versioned import Layout, VersionedTable
 
 # Ingest and maintenance skip other months by folder. An extract skips other machines by folder in
-# large segments, and by Parquet statistics, thanks to the sort, in small ones.
-READINGS_LAYOUT = Layout(READINGS, dated_by=lambda: F.col("file_date"), sort_by=(*MACHINE, "ts", "parameter_id"))
+# large segments, and by Parquet statistics, thanks to the sort, in small ones. It skips other times by both.
+READINGS_LAYOUT = Layout(
+    READINGS, dated_by=lambda: F.col("file_date"), sort_by=(*MACHINE, "ts", "parameter_id"), timed_by="ts"
+)
 
 # `first_mark` and `window_mark` number the streamed marks that gave a row its archive and its
 # window, so that a mark which arrives out of order can still take its place.

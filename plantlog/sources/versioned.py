@@ -8,7 +8,8 @@ change writes a new segment folder and then a small numbered file that lists the
     <table>/versions/00000007.json
 
 Readers see the old version or the new one, never a mix. Nothing is deleted, so a running query
-keeps its files. Months are the unit of replacement: an update rewrites only those it touches.
+keeps its files. Periods, months or days, are the unit of replacement: an update rewrites only those
+it touches.
 """
 
 import json
@@ -16,6 +17,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
@@ -24,8 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantlog.functions.times import SECOND, slot_number
+from plantlog.schemas import LONG, schema_of
 from plantlog.sources.filesystem import SharedPath
 
+# Parquet statistics of a wall-clock column skip nothing in Spark, so files also hold the time as a number.
+_SECOND = "clock_second"
+
+TimeRange = tuple[datetime, datetime]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one read it. Nothing was changed; run again."""
@@ -40,39 +49,44 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the date that gives a row its month, and the order within a file."""
+    """A table's columns, the date that gives a row its period, and the order within a file.
+
+    `grain` is the length of a period, month or day. `timed_by` names a time that reads can skip by.
+    """
 
     schema: StructType
     dated_by: Callable[[], Column] | None = None
     sort_by: tuple[str, ...] = ()
+    grain: str = "month"
+    timed_by: str | None = None
 
-    def month(self) -> Column:
-        """A row's month as YYYYMM; 0 for rows and tables without a date."""
+    def period(self) -> Column:
+        """A row's period as YYYYMM or YYYYMMDD; 0 for rows and tables without a date."""
         if self.dated_by is None:
             return F.lit(0)
         day = self.dated_by()
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+        return F.zeroifnull(_month(day) if self.grain == "month" else _month(day) * 100 + F.day(day))
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The months that `rows` fall in. The calendar bounds this list, whatever the row count."""
-        return sorted(rows.agg(F.collect_set(self.month())).first()[0])
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that `rows` fall in. The calendar bounds this list, whatever the row count."""
+        return sorted(rows.agg(F.collect_set(self.period())).first()[0])
 
-    def with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.month().alias("month"))
+    def with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.period().alias(self.grain))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """`with_month`, shuffled so that each task writes few files. A hot key is split over many tasks."""
-        rows = self.with_month(rows)
+        """`with_period`, shuffled so that each task writes few files. A hot key is split over many tasks."""
+        rows = self.with_period(rows)
         if self.sort_by:
-            return rows.repartitionByRange("month", *self.sort_by)
-        return rows.hint("rebalance", "month") if self.dated_by else rows
+            return rows.repartitionByRange(self.grain, *self.sort_by)
+        return rows.hint("rebalance", self.grain) if self.dated_by else rows
 
 
 @dataclass(frozen=True)
 class Placement:
     """How one segment is written.
 
-    `folder_by` adds folders below the month for leading columns of the sort order, which must be
+    `folder_by` adds folders below the period for leading columns of the sort order, which must be
     non-null text. `clustered` says that the rows are already well distributed and need no shuffle.
     """
 
@@ -120,20 +134,31 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. A change made through it fails if it is no longer the latest."""
+    """One version of a table. A change made through it fails if it is no longer the latest.
+
+    `clock_months` lists for each folder the months in which its times lie. With a wrong clock these are
+    not its period, and one reset clock would stretch a least and greatest time over decades.
+    """
 
     table: VersionedTable
     version: int
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
     streams: dict[str, int] = field(default_factory=dict)
+    clock_months: dict[str, list[int]] = field(default_factory=dict)
 
-    def read(self, months: Collection[int] | None = None, values: Mapping[str, str] | None = None) -> DataFrame:
-        """All rows, or at least those of `months` and with these column `values`.
+    def read(
+        self,
+        periods: Collection[int] | None = None,
+        values: Mapping[str, str] | None = None,
+        during: TimeRange | None = None,
+    ) -> DataFrame:
+        """All rows, or at least those of `periods`, with these column `values` and with a time `during` a range.
 
-        Both only spare Spark from listing folders that cannot match; the caller still has to filter.
+        These only spare Spark the folders and pages that cannot match; the caller still has to filter.
         """
-        return self._scan(self._folders_of(months), self.adopted, values)
+        folders = [folder for folder in self._folders_of(periods) if not during or self._reaches(folder, during)]
+        return self._scan(folders, self.adopted, values, during)
 
     def appended_since(self, earlier: "Snapshot") -> DataFrame:
         """The rows that appends have added since an earlier version."""
@@ -144,9 +169,9 @@ class Snapshot:
     def has_applied(self, batch: StreamBatch) -> bool:
         return self.streams.get(batch.stream_id, -1) >= batch.batch_id
 
-    def fragmented_months(self, min_segments: int) -> list[int]:
-        segments = Counter(map(_month_of, self.folders))
-        return sorted(month for month in segments if segments[month] >= min_segments)
+    def fragmented_periods(self, min_segments: int) -> list[int]:
+        segments = Counter(map(_period_of, self.folders))
+        return sorted(period for period in segments if segments[period] >= min_segments)
 
     def create(self) -> None:
         """Write an empty first version unless the table exists."""
@@ -163,32 +188,40 @@ class Snapshot:
         """Add `rows` and return them as read back from the table."""
         written = self._write_segment(rows, placement or Placement())
         if written:
-            self._commit(self.folders + written, self.adopted, batch)
-        return self._scan(written)
+            self._commit(self.folders, self.adopted, batch, written)
+        return self._scan(list(written))
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        months: Collection[int] | None = None,
+        periods: Collection[int] | None = None,
         batch: StreamBatch | None = None,
         placement: Placement | None = None,
     ) -> None:
-        """Replace the rows of `months` (default: all) with `change` applied to them.
+        """Replace the rows of `periods` (default: all) with `change` applied to them.
 
         `change` must pass on rows that do not concern it: the first rewrite after `adopt` covers
         the whole table, because it moves the adopted rows into the table's own layout.
         """
-        if months is not None and not months:
+        if periods is not None and not periods:
             return
-        replaced = self._folders_of(None if self.adopted else months)
+        replaced = self._folders_of(None if self.adopted else periods)
         written = self._write_segment(change(self._scan(replaced, self.adopted)), placement or Placement())
-        self._commit(sorted(set(self.folders) - set(replaced)) + written, [], batch)
+        self._commit(sorted(set(self.folders) - set(replaced)), [], batch, written)
 
-    def _folders_of(self, months: Collection[int] | None) -> list[str]:
-        return [folder for folder in self.folders if months is None or _month_of(folder) in months]
+    def _folders_of(self, periods: Collection[int] | None) -> list[str]:
+        return [folder for folder in self.folders if periods is None or _period_of(folder) in periods]
+
+    def _reaches(self, folder: str, during: TimeRange) -> bool:
+        first, last = (moment.year * 100 + moment.month for moment in during)
+        return any(first <= month <= last for month in self.clock_months.get(folder, [first]))
 
     def _scan(
-        self, folders: Sequence[str], adopted: Sequence[str] = (), values: Mapping[str, str] | None = None
+        self,
+        folders: Sequence[str],
+        adopted: Sequence[str] = (),
+        values: Mapping[str, str] | None = None,
+        during: TimeRange | None = None,
     ) -> DataFrame:
         """One scan per kind of folder structure, however many segments there are."""
         spark, schema = self.table.spark, self.table.layout.schema
@@ -200,34 +233,57 @@ class Snapshot:
             below = "".join(f"/{name}={values[name]}" for name in known)
             path = f"{self.table.path}/{folder}{below}"
             if not below or SharedPath(spark, path).exists():
-                roots[root].append(path)
-        for root, paths in roots.items():
-            rows = spark.read.schema(schema).option("basePath", f"{self.table.path}/{root}").parquet(*paths)
+                # Folders from before times were recorded lack the numeric time, too.
+                roots[root, during if folder in self.clock_months else None].append(path)
+        for (root, bounds), paths in roots.items():
+            reader = spark.read.schema(schema_of(schema, **{_SECOND: LONG}) if bounds else schema)
+            rows = reader.option("basePath", f"{self.table.path}/{root}").parquet(*paths)
+            if bounds:
+                rows = rows.where(F.col(_SECOND).between(*((moment - datetime.min) // SECOND for moment in bounds)))
             # Spark reads an empty folder value back as null.
             restored = {name: F.coalesce(name, F.lit("")) for name in _folder_columns(root)}
             parts.append(rows.withColumns(restored).select(schema.names))
         return reduce(DataFrame.unionByName, parts) if parts else self.table.no_rows()
 
-    def _write_segment(self, rows: DataFrame, placement: Placement) -> list[str]:
-        layout = self.table.layout
+    def _write_segment(self, rows: DataFrame, placement: Placement) -> dict[str, list[int]]:
+        """The new folders, each with its `clock_months` if the table is timed."""
+        spark, layout = self.table.spark, self.table.layout
         segment = f"{'-'.join(['data', *placement.folder_by])}/segment=s{uuid.uuid4().hex}"
         path = f"{self.table.path}/{segment}"
-        rows = layout.with_month(rows) if placement.clustered else layout.cluster(rows)
-        ordered = rows.sortWithinPartitions("month", *layout.sort_by)
-        ordered.write.partitionBy("month", *placement.folder_by).parquet(path)
-        names = SharedPath(self.table.spark, path).child_names()
-        return [f"{segment}/{name}" for name in names if name.startswith("month=")]
-
-    def _commit(self, folders: list[str], adopted: list[str], batch: StreamBatch | None = None) -> None:
+        rows = layout.with_period(rows) if placement.clustered else layout.cluster(rows)
+        if layout.timed_by:
+            rows = rows.withColumn(_SECOND, slot_number(F.col(layout.timed_by), SECOND))
+        ordered = rows.sortWithinPartitions(layout.grain, *layout.sort_by)
+        ordered.write.partitionBy(layout.grain, *placement.folder_by).parquet(path)
+        names, months = [name for name in SharedPath(spark, path).child_names() if name.startswith(layout.grain)], {}
+        if names and layout.timed_by:
+            periods = spark.read.schema(layout.schema).parquet(path).groupBy(F.col(layout.grain).cast("int"))
+            months = dict(periods.agg(F.collect_set(_month(F.col(layout.timed_by)))).collect())
+        return {f"{segment}/{name}": sorted(months.get(_period_of(name), [])) for name in names}
+
+    def _commit(
+        self,
+        kept: list[str],
+        adopted: list[str],
+        batch: StreamBatch | None = None,
+        written: Mapping[str, list[int]] | None = None,
+    ) -> None:
         streams = {**self.streams, batch.stream_id: batch.batch_id} if batch else self.streams
-        listing = json.dumps({"folders": folders, "adopted": adopted, "streams": streams}, indent=1)
+        version = {"folders": [*kept, *(written or {})], "adopted": adopted, "streams": streams}
+        if self.table.layout.timed_by:
+            known = {**self.clock_months, **(written or {})}
+            version["clock_months"] = {folder: known[folder] for folder in version["folders"] if folder in known}
         try:
-            self.table.version_file(self.version + 1).publish_text(listing)
+            self.table.version_file(self.version + 1).publish_text(json.dumps(version))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.table.path} has changed since version {self.version}") from error
 
 
-def _month_of(folder: str) -> int:
+def _month(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _period_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 

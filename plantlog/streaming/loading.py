@@ -83,5 +83,5 @@ class LedgerUpdater(StreamJob):
         self.store = store
 
     def apply(self, marks: DataFrame, batch: StreamBatch) -> None:
-        months = LEDGER_LAYOUT.months_of(marks)
+        months = LEDGER_LAYOUT.periods_of(marks)
         self.store.ledger_table.latest().rewrite(lambda ledger: apply_unordered_marks(ledger, marks), months)

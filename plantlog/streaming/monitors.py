@@ -2,18 +2,18 @@
 
 Loggers deliver rows months late, so no watermark is safe. Only the board of latest values, whose
 size the fleet bounds, uses Spark's state store. The other jobs keep what they must remember in
-tables by month, and read only the months that a batch touches.
+tables by day, read only the days that a batch touches, and compact those that many batches have split.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlog.analytics.episodes import logging_sessions, with_session_slot
 from plantlog.analytics.points import MAX_GAP
 from plantlog.functions.numbers import to_finite_number
-from plantlog.functions.times import slot_number, slot_start
+from plantlog.functions.times import DAY, slot_number, slot_start
 from plantlog.operators.intervals import with_event_names
 from plantlog.operators.novelty import files_in, from_files, unseen_rows
 from plantlog.plans import rollup
@@ -22,6 +22,9 @@ from plantlog.scratch import materialize
 from plantlog.sources.versioned import Layout, StreamBatch, VersionedTable
 from plantlog.streaming.runner import StreamJob
 
+# A day of an appended table is rewritten in one piece once it has this many segments.
+SEGMENTS_PER_DAY = 16
+
 _MACHINES = schema_of(**dict.fromkeys(MACHINE, TEXT))
 
 
@@ -53,9 +56,9 @@ class WindowStats(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, step: timedelta = timedelta(minutes=30), slides: int = 2):
         self.step, self.slides = step, slides
-        counted = Layout(schema_of(READINGS, counted_in=TEXT), dated_by=lambda: F.col("ts"))
+        counted = Layout(schema_of(READINGS, counted_in=TEXT), lambda: F.col("ts"), grain="day")
         self.counted = VersionedTable(spark, f"{folder}/counted", counted)
-        self.windows = VersionedTable(spark, f"{folder}/windows", rollup.summary_layout("window_start"))
+        self.windows = VersionedTable(spark, f"{folder}/windows", rollup.summary_layout("window_start", "day"))
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("reading_count", "sum_value")
@@ -67,15 +70,18 @@ class WindowStats(StreamJob):
         windows, counted = self.windows.latest(), self.counted.latest()
         if windows.has_applied(batch):
             return
-        months = self.windows.layout.months_of(self._in_windows(rows))
+        days = self.windows.layout.periods_of(self._in_windows(rows))
         # Rows are stamped with their batch, so a replay finds the ones that it has already set down.
         stamp = f"{batch.stream_id}/{batch.batch_id}"
-        known = from_files(counted.read(months), files_in(rows))
-        counted.append(unseen_rows(rows, known).withColumn("counted_in", F.lit(stamp)))
-        fresh = self.counted.latest().read(months).where(F.col("counted_in") == stamp)
+        if counted.has_applied(batch):
+            fresh = counted.read(days).where(F.col("counted_in") == stamp)
+        else:
+            known = from_files(counted.read(days), files_in(rows))
+            fresh = counted.append(unseen_rows(rows, known).withColumn("counted_in", F.lit(stamp)), batch)
         numbers = fresh.withColumn("number", to_finite_number(F.col("value")))
         changes = rollup.summarize(self._in_windows(numbers), "window_start")
-        windows.rewrite(lambda current: rollup.combine(current.unionByName(changes), "window_start"), months, batch)
+        windows.rewrite(lambda current: rollup.combine(current.unionByName(changes), "window_start"), days, batch)
+        _compact(self.counted)
 
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         newest = slot_number(F.col("ts"), self.step)
@@ -84,13 +90,17 @@ class WindowStats(StreamJob):
 
 
 class LoggingSessions(StreamJob):
-    """The periods in which each machine was recording. A late row may join two of them into one."""
+    """The periods in which each machine was recording. A late row may join two of them into one.
+
+    A session is filed under the day of its start. The few that last longer than a day are filed without
+    a date, so that a batch finds all that it can reach there and in the days around it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        sightings = Layout(schema_of(_MACHINES, ts=TIME, source_file=TEXT), dated_by=lambda: F.col("ts"))
+        sightings = Layout(schema_of(_MACHINES, ts=TIME, source_file=TEXT), lambda: F.col("ts"), grain="day")
         sessions = schema_of(_MACHINES, start_ts=TIME, end_ts=TIME, time_count=LONG, file_count=LONG)
         self.sightings = VersionedTable(spark, f"{folder}/sightings", sightings)
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", Layout(sessions, lambda: F.col("start_ts")))
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", Layout(sessions, _filing_date, grain="day"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(F.isnotnull("ts")).select(self.sightings.layout.schema.names)
@@ -103,14 +113,20 @@ class LoggingSessions(StreamJob):
 
         slot = [*MACHINE, "slot"]
         new_slots = with_session_slot(rows).select(slot).distinct()
-        touched = _slots_of(sessions.read(), margin=1).join(new_slots, slot, "left_semi").drop("slot").distinct()
+        nearby = sessions.read([0, *self._days_of(new_slots, -DAY - MAX_GAP, -MAX_GAP, MAX_GAP)])
+        touched = _slots_of(nearby, margin=1).join(new_slots, slot, "left_semi").drop("slot").distinct()
         stale = _slots_of(touched, margin=0).select(*slot, "start_ts")
         region = materialize(stale.unionByName(new_slots, allowMissingColumns=True), "region")
-        months = self.sightings.layout.months_of(region.select(slot_start(F.col("slot"), MAX_GAP).alias("ts")))
+        days = self._days_of(region, timedelta(0))
+
+        evidence = with_session_slot(self.sightings.latest().read(days)).join(region, slot, "left_semi")
+        renewed, key = logging_sessions(evidence), [*MACHINE, "start_ts"]
+        sessions.rewrite(lambda old: old.join(region, key, "left_anti").unionByName(renewed), days and [0, *days])
+        _compact(self.sightings)
 
-        evidence = with_session_slot(self.sightings.latest().read(months)).join(region, slot, "left_semi")
-        renewed = logging_sessions(evidence)
-        sessions.rewrite(lambda old: old.join(region, [*MACHINE, "start_ts"], "left_anti").unionByName(renewed), months)
+    def _days_of(self, slots: DataFrame, *offsets: timedelta) -> list[int]:
+        moments = F.array(*(slot_start(F.col("slot"), MAX_GAP) + F.lit(offset) for offset in offsets))
+        return self.sightings.layout.periods_of(slots.select(F.explode(moments).alias("ts")))
 
 
 class RangeAlerts(StreamJob):
@@ -137,7 +153,7 @@ class RangeAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: StreamBatch) -> None:
         strays, alerts = materialize(rows, "strays"), self.alerts.latest()
-        raised = alerts.read(self.alerts.layout.months_of(strays))
+        raised = alerts.read(self.alerts.layout.periods_of(strays))
         alerts.append(with_event_names(unseen_rows(strays, raised), self.windows, "ts"))
 
     def _known_ranges(self) -> DataFrame:
@@ -148,6 +164,15 @@ class RangeAlerts(StreamJob):
         return ranges.where(F.col("size") >= self.min_history)
 
 
+def _compact(table: VersionedTable) -> None:
+    snapshot = table.latest()
+    snapshot.rewrite(lambda rows: rows, snapshot.fragmented_periods(SEGMENTS_PER_DAY))
+
+
+def _filing_date() -> Column:
+    return F.when(F.col("end_ts") - F.col("start_ts") <= F.lit(DAY), F.col("start_ts"))
+
+
 def _slots_of(sessions: DataFrame, margin: int) -> DataFrame:
     first, last = slot_number(F.col("start_ts"), MAX_GAP), slot_number(F.col("end_ts"), MAX_GAP)
     return sessions.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from plantlog import Store
 from plantlog.schemas import EVENT_WINDOWS, LOG_FILES, MARKS, READINGS
 from plantlog.sources.filesystem import SharedPath
+from plantlog.sources.versioned import StreamBatch
 from plantlog.streaming import loading, monitors
 from plantlog.streaming.runner import read_inbox
 from tests.support.builders import at, event, reading
@@ -119,3 +120,11 @@ def test_an_alert_is_raised_once_against_fixed_ranges(spark, deliver, windows, t
     deliver(job, [reading(at(1), 50), reading(at(1), 50, "unknown")], fail_after=1)
     deliver(job, [reading(at(1), "50.0")])
     assert [row[4:] for row in job.alerts.read().collect()] == [(at(1), 50.0, 0.0, 19.0, ["trial"])]
+
+
+def test_sessions_grow_across_midnight_and_beyond_a_day(spark, tmp_path):
+    job, minutes = monitors.LoggingSessions(spark, str(tmp_path)), range(690, 6000, 30)
+    for batch_id, batch in enumerate([minutes[1:49], minutes[49:50], minutes[50:-1], minutes[-1:], minutes[:1]]):
+        job.apply(frame(spark, READINGS, [reading(at(minute), 0) for minute in batch]), StreamBatch("s", batch_id))
+    sessions = job.sessions.read().select("start_ts", "end_ts", "time_count")
+    assert sessions.collect() == [(at(minutes[0]), at(minutes[-1]), len(minutes))]
