@@ -113,15 +113,15 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A classifier is trained to tell the two samples apart. Above a high enough score nearly all texts
     are good, so the ratio of the samples' shares above it is the prior. The threshold with the lowest
-    upper confidence bound on that ratio is used.
+    upper confidence bound on that ratio is used. Each text is scored by a classifier that has not seen it.
     """
-
-    def gradient(weights):
-        wrongly_low, wrongly_high = _sigmoid(-(positives @ weights)), _sigmoid(unlabelled @ weights)
-        return wrongly_high @ unlabelled / len(unlabelled) - wrongly_low @ positives / len(positives)
-
-    weights = _descend(gradient, positives.shape[1], penalty=len(positives) ** -0.5)
-    thresholds, others = np.sort(positives @ weights), np.sort(unlabelled @ weights)
+    samples, scored = (positives, unlabelled), []
+    if min(map(len, samples)) < 2:
+        return 0.5
+    for half in (0, 1):
+        weights = _tell_apart(*(sample[1 - half :: 2] for sample in samples))
+        scored.append([sample[half::2, 1:] @ weights[1:] for sample in samples])
+    thresholds, others = (np.sort(np.concatenate(halves)) for halves in zip(*scored))
     positives_above = 1 - np.searchsorted(thresholds, thresholds) / len(thresholds)
     others_above = 1 - np.searchsorted(others, thresholds) / len(others)
     slack = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (thresholds, others))
@@ -129,6 +129,14 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(others_above[best] / positives_above[best], 0.01, 1.0))
 
 
+def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    def gradient(weights):
+        wrongly_low, wrongly_high = _sigmoid(-(positives @ weights)), _sigmoid(unlabelled @ weights)
+        return wrongly_high @ unlabelled / len(unlabelled) - wrongly_low @ positives / len(positives)
+
+    return _descend(gradient, positives.shape[1], penalty=len(positives) ** -0.5)
+
+
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = PENALTY) -> np.ndarray:
     """Adam with a ridge penalty. Only the first weight, the bias, may be positive: no oddity is a merit."""
     weights, drift, energy = np.zeros((3, size))

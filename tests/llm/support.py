@@ -25,6 +25,12 @@ def prose(seed: int, words: int, vocabulary: int = 3000) -> str:
     return " ".join(" ".join(text[first : first + 11]).capitalize() + "." for first in range(0, words, 11))
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose spoilt on purpose, by shouting, symbols or stuttering."""
+    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"{word}$#", lambda word: " ".join([word] * 6)][seed % 3]
+    return " ".join(map(spoil, prose(seed, words).split()))
+
+
 def odd_rows(first_id: int) -> list[tuple]:
     """Null, empty and blank texts, a row without an id, and a row that comes twice."""
     twice = (first_id + 3, prose(first_id, 150))
