@@ -28,6 +28,20 @@ DOCUMENTS_PER_BLOCK = 4
 # The notices that `license_findings` also counts and locates on their own.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
+# What `highest_inner_products` returns, as DuckDB SQL over the same table.
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH quantised AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS grid FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_inner_product(asked.grid, other.grid)::BIGINT AS score
+    FROM quantised asked JOIN quantised other ON asked.vec_id <> other.vec_id WHERE asked.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder. Opening it tunes the session."""
