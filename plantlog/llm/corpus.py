@@ -1,9 +1,13 @@
 """What the operators take for a document, and where they keep intermediate tables."""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlog.scratch import materialize
+from plantlog.scratch import materialize, scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes wide, and a reader holds one row group at a time.
@@ -39,10 +43,31 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 
     Nothing will read the shuffle files behind that table again, so Spark is told to drop them at once.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(rows, label, _TABLE_OPTIONS)
+
+
+def written_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """`written`, and shuffled by `key` for good: any number of joins on it then move only their other side."""
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets, folder = min(int(spark.conf.get(limit)) for limit in limits), scratch_folder(spark, label)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet").options(**_TABLE_OPTIONS)
+    with setting(spark, _FREE_SHUFFLES, "true"):
+        writer.saveAsTable(name, path=folder.qualified())
+    folder.remove_at_exit()
+    # Spark learns of buckets only through its catalog, but a DataFrame does not need the entry once it is read.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)

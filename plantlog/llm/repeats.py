@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from plantlog.llm.batches import map_batches, map_records, python_values, text_slices
-from plantlog.llm.corpus import document_texts, text_bytes, with_unique_ids, written
+from plantlog.llm.corpus import document_texts, setting, text_bytes, with_unique_ids, written, written_in_buckets
 from plantlog.llm.suffix_array import PLACE_BITS, AnchorFinder, Repeat, maximal_repeats
 
 WINDOWS_PER_CHUNK = 1 << 15
@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BU
     left out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     `bucket_size` bounds the suffixes that are sorted together and has no effect on the result.
     """
-    texts = document_texts(docs)
+    texts = written_in_buckets(document_texts(docs), "doc_id", "texts")
     return (
         texts.join(_repeated_spans(texts, min_length, bucket_size), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -54,10 +54,10 @@ def without_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
     A character that a span splits goes with it. A text without repeats stays as it is, even a null one.
     """
-    docs = with_unique_ids(docs)
-    spans = _repeated_spans(docs.select("doc_id", text_bytes()), min_length, BUCKET_SIZE)
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
-    rows = rows.withColumn("text", F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary")))
+    rows = written_in_buckets(with_unique_ids(docs).select("doc_id", F.struct("*").alias("row")), "doc_id", "texts")
+    spans = _repeated_spans(rows.select("doc_id", "row.text").select("doc_id", text_bytes()), min_length, BUCKET_SIZE)
+    to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
+    rows = rows.join(spans, "doc_id", "left").withColumn("text", to_cut)
     kept = _kept(lambda part: part.decode(errors="ignore").encode()).cast("string")
     return rows.select(F.col("row").withField("text", F.coalesce(kept, "row.text")).alias("row")).select("row.*")
 
@@ -131,7 +131,9 @@ def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, r
     fetched = wanted.join(texts.drop("copies"), ["origin", "part"]).selectExpr(
         "bucket AS origin", "context AS part", "substring(text, start + 1, length) AS text", "copies", "anchor", "crowded"
     )
-    contexts = written(fetched, "contexts")
+    # Texts that lie in buckets by their origin can stay there, although the join has a second key.
+    with setting(texts.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        contexts = written(fetched, "contexts")
 
     found = _scan_buckets(contexts.where("NOT crowded").drop("crowded"), window, report)
     left_over = contexts.where("crowded").drop("anchor", "crowded")
