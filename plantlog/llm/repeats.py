@@ -23,14 +23,12 @@ from xxhash import xxh3_64_intdigest
 from plantlog.llm.batches import map_batches, map_records, python_values, text_slices
 from plantlog.llm.corpus import document_texts, setting, text_bytes, with_unique_ids, written, written_in_buckets
 from plantlog.llm.suffix_array import PLACE_BITS, AnchorFinder, Repeat, maximal_repeats
+from plantlog.operators.lookups import splittable
 
 WINDOWS_PER_CHUNK = 1 << 15
 BUCKET_SIZE = 1000
 SLICE_BYTES = 4 << 20
 
-# Turns a bucket's repeats into rows of (member, back, reach, number of the repeat).
-Report = Callable[[Iterator[Repeat]], Iterator[tuple[int, int, int, int]]]
-
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Remove each byte that a string of `min_length` bytes covers which also starts anywhere else.
@@ -70,7 +68,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_size: int = BUC
     has further occurrences, it may be reported as overlapping parts around that one. Together the repeats
     cover just the spans of `remove_repeats`, whose rules for odd rows hold here too.
     """
-    found = written(_occurrences(document_texts(docs), min_length, bucket_size, _each_member), "occurrences")
+    found = written(_occurrences(document_texts(docs), min_length, bucket_size, cover_only=False), "occurrences")
     firsts = written(found.groupBy("repeat").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "firsts")
     # Neighbouring anchors see overlapping pieces of a long repeat. Their occurrences lie in the same layout.
     layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start"))).alias("layout")
@@ -87,7 +85,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_size: int = BUC
 
 def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
     """(doc_id, spans) of the documents that hold a repeat."""
-    covered = _occurrences(texts, min_length, bucket_size, _widest_cover).drop("repeat")
+    covered = _occurrences(texts, min_length, bucket_size, cover_only=True).drop("repeat")
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
     runs = _with_runs(covered, ["doc_id"]).groupBy("doc_id", "run").agg(span)
     return written(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")), "spans")
@@ -101,8 +99,8 @@ def _with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
     return gaps.withColumn("run", F.sum("gap").over(in_order))
 
 
-def _occurrences(texts: DataFrame, min_length: int, bucket_size: int, report: Report) -> DataFrame:
-    """(doc_id, start, end, repeat) for what `report` tells of each bucket."""
+def _occurrences(texts: DataFrame, min_length: int, bucket_size: int, cover_only: bool) -> DataFrame:
+    """(doc_id, start, end, repeat) of each occurrence; with `cover_only`, of far fewer spans over the same bytes."""
     if not 1 <= min_length <= (1 << PLACE_BITS) - WINDOWS_PER_CHUNK:
         raise ValueError(f"min_length is out of range: {min_length}")
     # Chunks overlap so that each window lies in exactly one.
@@ -114,11 +112,11 @@ def _occurrences(texts: DataFrame, min_length: int, bucket_size: int, report: Re
         .withColumn("copies", F.lit(1))
     )
     grams = sorted({-(-min_length // 3), min_length - min_length // 25, min_length})
-    found = _search(chunks, min_length, grams, bucket_size, report)
+    found = _search(chunks, min_length, grams, bucket_size, cover_only)
     return found.selectExpr("origin AS doc_id", "part + start AS start", "part + end AS end", "repeat")
 
 
-def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, report: Report) -> DataFrame:
+def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, cover_only: bool) -> DataFrame:
     """(origin, part, start, end, repeat) within texts that (origin, part) names and that stand for `copies` each."""
     anchors = written(_anchors(texts, window, grams[0]), "anchors")
     crowded = (F.count("*") > bucket_size) & (F.min("context") != F.max("context")) & F.lit(len(grams) > 1)
@@ -135,10 +133,13 @@ def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, r
     with setting(texts.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
         contexts = written(fetched, "contexts")
 
-    found = _scan_buckets(contexts.where("NOT crowded").drop("crowded"), window, report)
+    found = _scan_buckets(contexts.where("NOT crowded").drop("crowded"), window, cover_only)
     left_over = contexts.where("crowded").drop("anchor", "crowded")
     if not left_over.isEmpty():
-        found = found.union(_search(left_over, window, grams[1:], bucket_size, report))
+        deeper = _search(left_over, window, grams[1:], bucket_size, cover_only)
+        if cover_only:
+            deeper = splittable(deeper.groupBy("origin", "part").agg(F.min("start"), F.max("end"), F.lit(None)))
+        found = found.union(deeper)
     found = found.toDF("bucket", "context", "first", "last", "repeat")
     placed = shared.join(found, ["bucket", "context"])
     return placed.selectExpr("origin", "part", "start + first AS start", "start + last AS end", "repeat")
@@ -161,7 +162,9 @@ def _anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
     return map_batches(texts, find, columns)
 
 
-def _scan_buckets(contexts: DataFrame, window: int, report: Report) -> DataFrame:
+def _scan_buckets(contexts: DataFrame, window: int, cover_only: bool) -> DataFrame:
+    report = _widest_cover if cover_only else _each_member
+
     def scan(records):
         for bucket, rows in groupby(records, itemgetter(0)):
             # Two copies of a context show all that more would.
@@ -177,6 +180,7 @@ def _scan_buckets(contexts: DataFrame, window: int, report: Report) -> DataFrame
 
 
 def _each_member(repeats: Iterator[Repeat]) -> Iterator[tuple[int, int, int, int]]:
+    """(member, back, reach, number of the repeat) for every occurrence."""
     for number, (back, reach, members) in enumerate(repeats):
         for member in members:
             yield member, back, reach, number
