@@ -60,38 +60,15 @@ def without_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     return rows.select(F.col("row").withField("text", F.coalesce(kept, "row.text")).alias("row")).select("row.*")
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Each repeat of at least `min_length` bytes with all its occurrences, one row for each.
-
-    Columns: first_doc_id, first_start and length, which name the repeat; n_occurrences; doc_id and start.
-    A repeat extends as far as its occurrences agree, with one exception: where it encloses a repeat that
-    has further occurrences, it may be reported as overlapping parts around that one. Together the repeats
-    cover just the spans of `remove_repeats`, whose rules for odd rows hold here too.
-    """
-    found = written(_occurrences(document_texts(docs), min_length, bucket_size, cover_only=False), "occurrences")
-    firsts = written(found.groupBy("repeat").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "firsts")
-    # Neighbouring anchors see overlapping pieces of a long repeat. Their occurrences lie in the same layout.
-    layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first.start"))).alias("layout")
-    pieces = found.join(firsts, "repeat").groupBy("repeat", "first").agg(layout, F.count("*").alias("n_occurrences"))
-    keys = ["doc_id", "layout", "n_occurrences"]
-    wholes = (
-        _with_runs(pieces.select("repeat", "first.*", "layout", "n_occurrences"), keys)
-        .groupBy(*keys, "run")
-        .agg(F.min_by("repeat", "start").alias("repeat"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .selectExpr("repeat", "doc_id first_doc_id", "start first_start", "end - start length", "n_occurrences")
-    )
-    return wholes.join(found, "repeat").drop("repeat", "end")
-
-
 def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
     """(doc_id, spans) of the documents that hold a repeat."""
-    covered = _occurrences(texts, min_length, bucket_size, cover_only=True).drop("repeat")
+    covered = find_occurrences(texts, min_length, bucket_size, cover_only=True).drop("repeat")
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
-    runs = _with_runs(covered, ["doc_id"]).groupBy("doc_id", "run").agg(span)
+    runs = with_runs(covered, ["doc_id"]).groupBy("doc_id", "run").agg(span)
     return written(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")), "spans")
 
 
-def _with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+def with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Add `run`, which is equal for spans of one key that overlap or touch."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -99,7 +76,7 @@ def _with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
     return gaps.withColumn("run", F.sum("gap").over(in_order))
 
 
-def _occurrences(texts: DataFrame, min_length: int, bucket_size: int, cover_only: bool) -> DataFrame:
+def find_occurrences(texts: DataFrame, min_length: int, bucket_size: int, cover_only: bool) -> DataFrame:
     """(doc_id, start, end, repeat) of each occurrence; with `cover_only`, of far fewer spans over the same bytes."""
     if not 1 <= min_length <= (1 << PLACE_BITS) - WINDOWS_PER_CHUNK:
         raise ValueError(f"min_length is out of range: {min_length}")

@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import groupby, product
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plantlog.llm import repeats
+from plantlog.llm.repeat_groups import repeat_groups
 from plantlog.llm.suffix_array import AnchorFinder, lcp_intervals, maximal_repeats
 from tests.llm.support import documents, odd_rows, prose, texts_by_id
 
@@ -96,16 +98,21 @@ def test_splitting_crowded_buckets_changes_nothing(spark, bucket_size):
 
 
 @pytest.mark.parametrize("bucket_size", [2, 1000])
-def test_groups_are_whole_repeats_with_all_their_occurrences(spark, bucket_size):
-    long, brief = ascii_prose(1, 500), ascii_prose(2, 100)
-    rows = [(1, f"a{long}a"), (2, f"bb{long}b{brief}b"), (3, f"{long}c{long}"), (4, f"dddd{brief}"), (5, prose(5, 300))]
-    groups = defaultdict(set)
-    for row in repeats.repeat_groups(documents(spark, rows), 400, bucket_size).collect():
-        groups[row.first_doc_id, row.first_start, row.length, row.n_occurrences].add((row.doc_id, row.start))
-    assert groups == {
-        (1, 1, len(long), 4): {(1, 1), (2, 2), (3, 0), (3, len(long) + 1)},
-        (2, len(long) + 3, len(brief), 2): {(2, len(long) + 3), (4, 4)},
-    }
+def test_groups_are_maximal_repeats_with_all_their_occurrences(spark, bucket_size):
+    long, length = ascii_prose(1, 300), 50
+    texts = [f"a{long}a", f"bb{long}b", f"{long[:900]}c{long[:900]}", long[400:700], "tick " * 20, ascii_prose(2, 99)]
+    places = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        for at in range(len(text) - length + 1):
+            places[text[at : at + length]].append((doc_id, at))
+    expected = set()
+    for group in (group for group in places.values() if len(group) > 1):
+        back = len(commonprefix([texts[doc_id][:at][::-1] for doc_id, at in group]))
+        ahead = len(commonprefix([texts[doc_id][at:] for doc_id, at in group]))
+        expected |= {(group[0][0], group[0][1] - back, back + ahead, len(group), key, at - back) for key, at in group}
+    assert (0, 1, len(long), 2, 1, 2) in expected
+    found = repeat_groups(documents(spark, list(enumerate(texts))), length, bucket_size)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_cutting_keeps_other_columns_and_whole_characters(spark):
