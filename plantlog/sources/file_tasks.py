@@ -262,14 +262,14 @@ def _explain(error: Exception) -> str:
 
 
 def _reach(root: str) -> tuple[fs.FileSystem, str]:
-    """`_resolve` for a folder that must exist. Where it is not mounted, its files would seem to have vanished."""
-    system, base = _resolve(root)
+    """`resolve` for a folder that must exist. Where it is not mounted, its files would seem to have vanished."""
+    system, base = resolve(root)
     if system.get_file_info(base or "/").type != fs.FileType.Directory:
         raise StorageError(f"this executor cannot see the folder {root}")
     return system, base
 
 
-def _resolve(root: str) -> tuple[fs.FileSystem, str]:
+def resolve(root: str) -> tuple[fs.FileSystem, str]:
     """File system and base path of a qualified Hadoop path, which is not URL-encoded."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":

@@ -230,7 +230,7 @@ def test_a_timeout_fails_the_run_and_the_rerun_equals_a_clean_one(spark, folder,
 
     clean, retried = (Store(spark, tmp_path / name) for name in ("clean", "retried"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up timeout"):
-        patch.setattr(file_tasks, "_resolve", lambda root: (SlowStorage(), root.removeprefix("file:")))
+        patch.setattr(file_tasks, "resolve", lambda root: (SlowStorage(), root.removeprefix("file:")))
         ingest(spark, folder, PATTERNS, "shift_jis", retried, STARTUP)
     assert sizes(retried) == (0, 0)
     for store in (clean, retried):

@@ -33,7 +33,8 @@ def steady_readings(spark, count: int, step: timedelta, machine: str = "007"):
 def test_a_short_extract_scans_a_sliver_of_a_year_and_misses_no_wrong_clock(spark, tmp_path):
     store, size = Store(spark, tmp_path), 366 * 24 * 120
     wrong_clocks = [reading(ts, 2) for ts in (datetime(2000, 1, 1), datetime(2024, 6, 1, 1, 0, 0, 500), None)]
-    append_readings(store, steady_readings(spark, size, timedelta(seconds=30)).union(frame(spark, READINGS, wrong_clocks)))
+    year = steady_readings(spark, size, timedelta(seconds=30))
+    append_readings(store, year.union(frame(spark, READINGS, wrong_clocks)))
 
     taken = take_readings(store, "AB", "007", "2024-06-01T00:00", "2024-06-01T04:00")
     assert sum(rows_through(taken, "Scan parquet")) < 0.05 * size
