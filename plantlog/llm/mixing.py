@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from plantlog.llm.corpus import with_unique_ids, written
 from plantlog.llm.ordering import shuffled_running_total
 
+# The queue of all sources without a share of their own.
+_OTHERS = "*"
+
 
 def damped_shares(docs: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
-    """Targets (source, quota, share) that keep large sources from drowning the others.
+    """Targets (source, others, quota, share) that keep large sources from drowning the rest.
 
     A source of at most average size gets all its documents as its quota. Beyond that, the quota grows
-    only with size ** exponent. Shares are the quotas in about `resolution` parts, at least one each.
+    only with size ** exponent. Shares are the quotas in about `resolution` parts. Sources too small for
+    one part are pooled as `others`, so there are at most `resolution` + 1 targets, however many sources.
     """
-    sizes = with_unique_ids(docs).groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("n"))
-    sizes = written(sizes, "source-sizes")
-    average = sizes.agg(F.avg("n")).scalar()
-    quotas = sizes.select("source", F.least("n", F.ceil(average * F.pow(F.col("n") / average, exponent))).alias("quota"))
-    share = F.round(F.col("quota") * resolution / quotas.agg(F.sum("quota")).scalar()).cast("long")
-    return written(quotas.withColumn("share", F.greatest(share, F.lit(1))), "shares")
+    sizes = with_unique_ids(docs).groupBy(_source()).agg(F.count("*").alias("size"))
+    sizes, size = written(sizes, "source-sizes"), F.col("size")
+    average = sizes.agg(F.avg(size)).scalar()
+    quotas = sizes.select("source", F.least(size, F.ceil(average * (size / average) ** exponent)).alias("quota"))
+    parts = quotas.withColumn("parts", F.col("quota") * resolution / quotas.agg(F.sum("quota")).scalar())
+    small, share = F.col("parts") < 1, F.greatest(F.round(F.sum("parts")).cast("long"), F.lit(1))
+    targets = parts.groupBy(F.when(~small, F.col("source")).alias("source"), small.alias("others"))
+    return written(targets.agg(F.sum("quota").alias("quota"), share.alias("share")), "shares")
 
 
 def mix_sources(
@@ -45,16 +51,23 @@ def mix_sources(
     Each source is shuffled by `seed` and cut into blocks of `block_size` documents. With `size`, such
     as a token count, blocks are `block_size` of that unit, and a document belongs to the one in which it
     starts; a null or negative size counts as 0. Equal deadlines go to the source that sorts first. A
-    null source is a source like any other. Documents of a source without a positive share have no slot
-    and are not selected, and shares given twice add up. Rows without an id are left out, rows that share
-    one count once, texts and other columns are not read, and an empty table gives no rows.
+    null source is a source like any other, and shares given twice add up. Sources without a positive
+    share are pooled under the target whose optional column `others` is true; without one, their documents
+    have no slot and are not selected. Rows without an id are left out, rows that share one count once,
+    other columns are ignored, and an empty table gives no rows.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1.")
     amount = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    docs = with_unique_ids(docs).select("doc_id", F.col("source").cast("string").alias("source"), amount.alias("amount"))
-    queued = shuffled_running_total(docs.withColumn("queue", _queue()), "queue", ["doc_id"], docs.count(), seed)
     turns = written(_turns(shares), "turns")
+    docs = (
+        with_unique_ids(docs)
+        .select("doc_id", _source(), amount.alias("amount"), _own_queue().alias("own"))
+        .join(turns.select("queue"), F.col("own") == F.col("queue"), "left")
+        .select("doc_id", "source", "amount", F.coalesce("queue", F.lit(_OTHERS)).alias("queue"))
+    )
+    docs = written(docs, "queued")
+    queued = shuffled_running_total(docs, "queue", ["doc_id"], docs.count(), seed)
     end = _first_empty_slot(docs, turns, block_size) if slots is None else F.lit(slots)
     return (
         queued.withColumn("block", F.expr(f"before DIV {block_size}"))
@@ -80,9 +93,13 @@ def in_mixed_order(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return rows.join(chosen, "doc_id").orderBy("slot", "place", "doc_id").select("row.*")
 
 
-def _queue() -> Column:
-    """The source as a key that is never null."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("queue")
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
+def _own_queue() -> Column:
+    """The source as a key that is never null, nor that of the others."""
+    return F.coalesce(F.concat(F.lit("="), _source()), F.lit(""))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -106,7 +123,9 @@ def _turns(shares: DataFrame) -> DataFrame:
 
     The fold costs period * sources steps, whatever the size of the corpus.
     """
-    positive = shares.groupBy(_queue()).agg(F.sum(F.col("share").cast("long")).alias("share")).where("share > 0")
+    others = F.col("others") if "others" in shares.columns else F.lit(False)
+    queue = F.when(others, _OTHERS).otherwise(_own_queue()).alias("queue")
+    positive = shares.groupBy(queue).agg(F.sum(F.col("share").cast("long")).alias("share")).where("share > 0")
     table = positive.agg(
         F.sort_array(F.collect_list(F.struct("queue", "share"))).alias("sources"), F.sum("share").alias("period")
     )
@@ -133,5 +152,5 @@ def _turns(shares: DataFrame) -> DataFrame:
 
 
 def _first_empty_slot(docs: DataFrame, turns: DataFrame, block_size: int) -> Column:
-    supply = docs.groupBy(_queue()).agg(F.expr(f"(sum(amount) + {block_size - 1}) DIV {block_size}").alias("block"))
+    supply = docs.groupBy("queue").agg(F.expr(f"(sum(amount) + {block_size - 1}) DIV {block_size}").alias("block"))
     return F.lit(turns.join(supply, "queue", "left").fillna({"block": 0}).agg(F.min(_slot())).first()[0])

@@ -28,7 +28,7 @@ def corpus(spark, sizes: dict):
 def earliest_deadline_first(weights: dict, slots: int) -> list[tuple]:
     served, schedule = Counter(), []
     for slot in range(slots):
-        windows = {name: (served[name] // weight, math.ceil((served[name] + 1) / weight)) for name, weight in weights.items()}
+        windows = {name: (served[name] // w, math.ceil((served[name] + 1) / w)) for name, w in weights.items()}
         winner = min((name for name in weights if windows[name][0] <= slot), key=lambda name: windows[name][1])
         schedule.append((slot, winner, served[winner], *windows[winner]))
         served[winner] += 1
@@ -76,10 +76,17 @@ def test_running_totals_do_not_depend_on_the_stretches(spark, monkeypatch):
     assert sorted(ordering.shuffled_running_total(rows, "hot", ["id"], 1, 0).collect()) == many
 
 
-def test_only_large_sources_are_damped(spark):
-    shares = damped_shares(corpus(spark, {"web": 400, "a": 40, "b": 40, None: 19, "stray": 1}), resolution=30)
-    found = {source: rest for source, *rest in shares.collect()}
-    assert found == {"web": [200, 20], "a": [40, 4], "b": [40, 4], None: [19, 2], "stray": [1, 1]}
+def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
+    docs = corpus(spark, {"web": 1000, "books": 250, None: 90, **{f"host {number}": 5 for number in range(262)}})
+    shares = damped_shares(docs, resolution=149)
+    assert set(shares.collect()) == {
+        ("web", False, 100, 10),
+        ("books", False, 50, 5),
+        (None, False, 30, 3),
+        (None, True, 1310, 131),
+    }
+    selected = Counter((row.source or "")[:4] for row in mix_sources(docs, shares).where("selected").collect())
+    assert (selected["host"], selected["web"], selected["book"], selected[""]) == (1310, 100, 50, 30)
 
 
 @pytest.mark.parametrize("shares", [{}, SHARES])
