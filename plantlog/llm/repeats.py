@@ -103,8 +103,10 @@ def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, c
     # Any one occurrence of a context supplies its bytes.
     supplier = [F.first(name).alias(name) for name in ("origin", "part", "start", "length", "anchor", "crowded")]
     wanted = shared.groupBy("bucket", "context").agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"), *supplier)
-    fetched = wanted.join(texts.drop("copies"), ["origin", "part"]).selectExpr(
-        "bucket AS origin", "context AS part", "substring(text, start + 1, length) AS text", "copies", "anchor", "crowded"
+    fetched = (
+        wanted.join(texts.drop("copies"), ["origin", "part"])
+        .withColumn("text", F.expr("substring(text, start + 1, length)"))
+        .selectExpr("bucket AS origin", "context AS part", "text", "copies", "anchor", "crowded")
     )
     # Texts that lie in buckets by their origin can stay there, although the join has a second key.
     with setting(texts.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):

@@ -17,7 +17,6 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from plantlog.llm.corpus import document_texts, written
 from plantlog.llm.ordering import total_before
 from plantlog.llm.simple8b import BLOCK_IDS, Coded, decode, encode
 from plantlog.llm.tokenizing import DocumentEncoder
+from plantlog.sources.file_tasks import resolve
 from plantlog.sources.filesystem import SharedPath
 
 MAGIC = b"S8BTOK01"
@@ -102,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     folder = SharedPath(spark, folder).qualified()
 
     def read_files(batches):
-        filesystem, path = _locate(folder)
+        filesystem, path = resolve(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with filesystem.open_input_stream(f"{path}/{entry['file']}") as stream:
                 content = TokenFile.from_bytes(stream.read())
@@ -128,14 +128,8 @@ def _trailer(body: bytes) -> bytes:
     return zlib.crc32(body).to_bytes(_TRAILER_BYTES, "little")
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
-
-
 def _publish(folder: str, name: str, data: bytes) -> None:
-    filesystem, path = _locate(folder)
+    filesystem, path = resolve(folder)
     filesystem.create_dir(path)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft) as stream:

@@ -15,7 +15,7 @@ from tests.llm.support import documents, odd_rows, prose
     [
         ("mit or gpl-3.0-only and cc-by-nc-4.0", "mit gpl-3.0-only cc-by-nc-4.0 and or", "permissive"),
         ("(mit or gpl-3.0-only) and cc-by-nc-4.0", "mit gpl-3.0-only or cc-by-nc-4.0 and", "restricted"),
-        ("mit and gpl-2.0+ with classpath-exception-2.0", "mit gpl-2.0+ classpath-exception-2.0 with and", "weak-copyleft"),
+        ("mit and gpl-2.0+ with gcc-exception-2.0", "mit gpl-2.0+ gcc-exception-2.0 with and", "weak-copyleft"),
         ("gpl-2.0 with font-exception-2.0. Prose or more", "gpl-2.0 font-exception-2.0 with", "copyleft"),
         ("licenseref-mine and isc\nor 0bsd", "licenseref-mine isc and", "unknown"),
         ("mitten) or mit", "mitten", "unknown"),

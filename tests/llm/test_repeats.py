@@ -17,7 +17,7 @@ from tests.llm.support import documents, odd_rows, prose, texts_by_id
 
 def brute_force(texts: dict[int, str], length: int) -> dict[int, tuple]:
     data = {doc_id: text.encode() for doc_id, text in texts.items()}
-    windows = {doc_id: [text[at : at + length] for at in range(len(text) - length + 1)] for doc_id, text in data.items()}
+    windows = {key: [text[at : at + length] for at in range(len(text) - length + 1)] for key, text in data.items()}
     counts = Counter(window for own in windows.values() for window in own)
     expected = {}
     for doc_id, text in data.items():

@@ -33,7 +33,8 @@ def both_ways(spark, request):
 @settings(deadline=None, max_examples=400)
 def test_encoding_by_words_equals_encoding_whole_texts(both_ways, texts):
     encoder, tokenizer = both_ways
-    assert encoded(encoder, texts) == [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in texts]
+    assert encoded(encoder, texts) == whole
 
 
 def test_a_tokenizer_of_unknown_habits_gets_whole_texts(spark, tmp_path):

@@ -19,7 +19,7 @@ IS_QUERY = "vec_id % 10 = 0"
 def brute_force(usable: dict[int, np.ndarray], measure, every: int = 10) -> list[tuple]:
     expected = []
     for query_id in sorted(number for number in usable if number % every == 0):
-        scores = sorted((-measure(usable[query_id], row), number) for number, row in usable.items() if number != query_id)
+        scores = sorted((-measure(usable[query_id], row), key) for key, row in usable.items() if key != query_id)
         expected += [(query_id, rank, number, -score) for rank, (score, number) in enumerate(scores[:5], 1)]
     return expected
 
