@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from plantlog.llm.batches import flat_bytes, python_values, text_slices
 
-SLICE_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 900_000
+SLICE_BYTES = 2 << 20
+REMEMBERED_FRAGMENTS = 300_000
 LONGEST_REMEMBERED = 48
 
 # The steps of a tokenizer definition that are known to respect the cuts of `_word_cuts`.
@@ -94,7 +94,7 @@ class DocumentEncoder:
     """Encodes documents inside tasks, without special tokens and with `end_id` after each.
 
     The tokenizer, a few megabytes, is broadcast together with an empty memory of fragments. A worker
-    keeps its copy of both from task to task, and empties the memory when it is full.
+    keeps its copy of both from task to task, and forgets part of the memory when it is full.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
@@ -129,8 +129,10 @@ class DocumentEncoder:
 
     def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
         tokenizer, memory = self._shared.value
-        if len(memory) > REMEMBERED_FRAGMENTS:
-            memory.clear()
+        # Frequent words come early, so the newest entries are the ones to forget.
+        if len(memory) >= REMEMBERED_FRAGMENTS:
+            for _ in range(REMEMBERED_FRAGMENTS // 4):
+                memory.popitem()
         encoded = list(map(memory.get, fragments))
         merge, spelling = tokenizer.model.tokenize, [_SPELLING.get(byte, byte) for byte in range(256)]
         spelling[ord(" ")] = self._space
@@ -143,6 +145,6 @@ class DocumentEncoder:
             else:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
             encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(text) <= LONGEST_REMEMBERED:
+            if len(text) <= LONGEST_REMEMBERED and len(memory) < REMEMBERED_FRAGMENTS:
                 memory[fragments[place]] = encoded[place]
         return encoded
