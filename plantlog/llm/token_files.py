@@ -1,20 +1,25 @@
 """Writing a corpus as Simple-8b token files, and reading them back.
 
-A token folder holds `part-*.s8b` files, whose names sort in doc_id order, and a Parquet table
-`manifest` of (file, start, n_documents, n_tokens, n_bytes). The manifest is written last, so a folder
-that has one is complete. A file is little-endian and can be memory-mapped:
+A token folder holds `part-*.s8b` files, whose names sort in doc_id order. A file is a row of frames, each
+of whole documents and about a megabyte, and the Parquet table `manifest` lists them as (file, offset, n_bytes,
+start, n_documents, n_tokens). The manifest is written last, so a folder that has one is complete. A frame
+is little-endian, stands on its own and can be memory-mapped:
 
     header      magic, then escape width and the numbers of documents, blocks + 1, words and escapes (u64 each)
     documents   doc ids (i64), then the number of ids up to the end of each (i64)
     blocks      word offsets (i64), then escape offsets (i64)
     ids         Simple-8b words (u64), then escaped ids (u32)
+    padding     zeros, so that the frame ends on a 64-bit word
     trailer     CRC-32 of all of the above (u32)
 """
 
 import struct
 import uuid
 import zlib
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 from pyspark import TaskContext
@@ -35,8 +40,8 @@ _TRAILER_BYTES = 4
 _SECTION_TYPES = ("<i8", "<i8", "<i8", "<i8", "<u8", "<u4")
 
 
-class TokenFile(NamedTuple):
-    """The content of one file."""
+class Frame(NamedTuple):
+    """Some documents in a row, and their ids."""
 
     doc_ids: np.ndarray
     ends: np.ndarray
@@ -47,14 +52,15 @@ class TokenFile(NamedTuple):
         header = struct.pack(_HEADER, MAGIC, width, len(self.doc_ids), len(word_offsets), len(words), len(escapes))
         sections = zip((self.doc_ids, self.ends, *self.coded[1:]), _SECTION_TYPES)
         body = header + b"".join(section.astype(kind).tobytes() for section, kind in sections)
+        body += bytes(-(len(body) + _TRAILER_BYTES) % 8)
         return body + _trailer(body)
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "TokenFile":
-        """Raises ValueError for a file that is damaged, cut short or of another format."""
+    def from_bytes(cls, data: bytes) -> "Frame":
+        """Raises ValueError for a frame that is damaged, cut short or of another format."""
         body, trailer = memoryview(data)[:-_TRAILER_BYTES], data[-_TRAILER_BYTES:]
         if body[: len(MAGIC)] != MAGIC or trailer != _trailer(body):
-            raise ValueError("Not an intact token file.")
+            raise ValueError("Not an intact frame of a token file.")
         _, width, documents, offsets, words, escapes = struct.unpack_from(_HEADER, body)
         sections, place = [], struct.calcsize(_HEADER)
         for count, kind in zip((documents, documents, offsets, offsets, words, escapes), _SECTION_TYPES):
@@ -63,7 +69,7 @@ class TokenFile(NamedTuple):
         return cls(*sections[:2], Coded(width, *sections[2:]))
 
     def ids(self, start: int, end: int) -> np.ndarray:
-        """The file's ids from `start` up to `end`, decoding only the blocks that hold them."""
+        """The frame's ids from `start` up to `end`, decoding only the blocks that hold them."""
         first_block, skipped = divmod(start, BLOCK_IDS)
         return decode(self.coded, first_block, -(-end // BLOCK_IDS))[skipped : skipped + end - start]
 
@@ -73,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Each text is encoded whole and followed by `end_id`; a null or empty text is that id alone. Rows
     without an id are left out and rows that share one count once. Other columns are ignored. An empty
-    table gives an empty manifest. A task that runs again writes the same files again, each atomically.
+    table gives an empty manifest. A task that runs again writes the same file again, atomically.
     """
     spark = docs.sparkSession
     target = SharedPath(spark, folder)
@@ -83,17 +89,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     encoder = DocumentEncoder(spark, tokenizer_file, end_id)
 
     def write_part(batches):
-        part = TaskContext.get().partitionId()
-        for number, (doc_ids, lengths, ids) in enumerate(encoder.encode(batches)):
-            name = f"part-{part:07d}-{number:06d}.s8b"
-            data = TokenFile(doc_ids, np.cumsum(lengths), encode(ids)).to_bytes()
-            _publish(folder, name, data)
-            yield [part], [name], [len(doc_ids)], [len(ids)], [len(data)]
+        part, slices = TaskContext.get().partitionId(), encoder.encode(batches)
+        if (first := next(slices, None)) is None:
+            return
+        with _published(folder, name := f"part-{part:07d}.s8b") as stream:
+            for doc_ids, lengths, ids in chain([first], slices):
+                data = Frame(doc_ids, np.cumsum(lengths), encode(ids)).to_bytes()
+                yield [part], [name], [stream.tell()], [len(data)], [len(doc_ids)], [len(ids)]
+                stream.write(data)
 
     ordered = document_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    columns = "part int, file string, n_documents long, n_tokens long, n_bytes long"
-    files = written(map_batches(ordered, write_part, columns), "token-files")
-    _with_starts(files).write.parquet(f"{folder}/manifest")
+    columns = "part int, file string, offset long, n_bytes long, n_documents long, n_tokens long"
+    frames = written(map_batches(ordered, write_part, columns), "token-frames")
+    _with_starts(frames).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -101,37 +109,39 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of a token folder: doc_id, start (ids before it), n_tokens and ids (little-endian u32 bytes)."""
     folder = SharedPath(spark, folder).qualified()
 
-    def read_files(batches):
+    def read_frames(batches):
         filesystem, path = resolve(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with filesystem.open_input_stream(f"{path}/{entry['file']}") as stream:
-                content = TokenFile.from_bytes(stream.read())
+            with filesystem.open_input_file(f"{path}/{entry['file']}") as file:
+                content = Frame.from_bytes(file.read_at(entry["n_bytes"], entry["offset"]))
             lengths = np.diff(content.ends, prepend=0)
             documents = [ids.tobytes() for ids in np.split(decode(content.coded), content.ends[:-1])]
             yield content.doc_ids, entry["start"] + content.ends - lengths, lengths, documents
 
     # A manifest row stands for megabytes of work, so its partitions must not be merged for being small.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files = spark.read.parquet(f"{folder}/manifest").select("file", "start").repartition(tasks, "file")
-    return map_batches(files, read_files, "doc_id long, start long, n_tokens long, ids binary")
+    frames = spark.read.parquet(f"{folder}/manifest").repartition(tasks, "start")
+    return map_batches(frames, read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _with_starts(files: DataFrame) -> DataFrame:
-    """Sum the ids before each file within its task's part, then across the one total of each part."""
-    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+def _with_starts(frames: DataFrame) -> DataFrame:
+    """Sum the ids before each frame within its file, then across the one total of each task's file."""
+    totals = frames.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     parts = totals.select("part", total_before("n_tokens", Window.orderBy("part")).alias("earlier"))
-    start = F.col("earlier") + total_before("n_tokens", Window.partitionBy("part").orderBy("file"))
-    return files.join(parts, "part").select("file", start.alias("start"), "n_documents", "n_tokens", "n_bytes")
+    start = (F.col("earlier") + total_before("n_tokens", Window.partitionBy("part").orderBy("offset"))).alias("start")
+    return frames.join(parts, "part").select("file", "offset", "n_bytes", start, "n_documents", "n_tokens")
 
 
 def _trailer(body: bytes) -> bytes:
     return zlib.crc32(body).to_bytes(_TRAILER_BYTES, "little")
 
 
-def _publish(folder: str, name: str, data: bytes) -> None:
+@contextmanager
+def _published(folder: str, name: str) -> Iterator[BinaryIO]:
+    """A stream to a file that gets its name only once it is whole."""
     filesystem, path = resolve(folder)
     filesystem.create_dir(path)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft) as stream:
-        stream.write(data)
+        yield stream
     filesystem.move(draft, f"{path}/{name}")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from plantlog.llm import simple8b, tokenizing
-from plantlog.llm.token_files import TokenFile, read_token_files, write_token_files
+from plantlog.llm.token_files import Frame, read_token_files, write_token_files
 from tests.llm.support import END_ID, documents, odd_rows, prose, texts_by_id, tokenizer_file
 
 # Pieces of text at whose edges splitting or normalizing could go wrong.
@@ -51,7 +51,7 @@ def test_a_tokenizer_of_unknown_habits_gets_whole_texts(spark, tmp_path):
 def test_any_ids_and_any_range_of_them_come_back(runs, seed):
     random = np.random.default_rng(seed)
     ids = np.concatenate([[], *(random.integers(0, 1 << bits, count) for bits, count in runs)]).astype("<u4")
-    content = TokenFile.from_bytes(TokenFile(np.array([7]), np.array([len(ids)]), simple8b.encode(ids)).to_bytes())
+    content = Frame.from_bytes(Frame(np.array([7]), np.array([len(ids)]), simple8b.encode(ids)).to_bytes())
     start, end = sorted(random.integers(0, len(ids) + 1, 2))
     assert simple8b.decode(content.coded).tolist() == ids.tolist()
     assert content.ids(start, end).tolist() == ids[start:end].tolist()
@@ -78,12 +78,14 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
         start += len(ids)
     assert sorted(map(tuple, read_token_files(session, folder).collect())) == expected
 
-    files = [file.read_bytes() for file in sorted(Path(folder).glob("*.s8b"))]
-    assert len(files) == manifest.count() > 4
-    assert [doc_id for data in files for doc_id in TokenFile.from_bytes(data).doc_ids] == [row[0] for row in expected]
-    # A file damaged on purpose.
+    files, entries = {file.name: file.read_bytes() for file in Path(folder).glob("*.s8b")}, sorted(manifest.collect())
+    frames = [files[entry.file][entry.offset : entry.offset + entry.n_bytes] for entry in entries]
+    assert len(frames) > len(files) > 1 and b"".join(frames) == b"".join(files[name] for name in sorted(files))
+    assert [doc_id for data in frames for doc_id in Frame.from_bytes(data).doc_ids] == [row[0] for row in expected]
+    assert all(entry.offset % 8 == 0 for entry in entries)
+    # A frame damaged on purpose.
     with pytest.raises(ValueError):
-        TokenFile.from_bytes(files[0][:-9])
+        Frame.from_bytes(frames[0][:-9])
     with pytest.raises(FileExistsError):
         write_token_files(documents(session, rows), folder, path, END_ID)
 
