@@ -54,15 +54,30 @@ class ShingleMatcher:
         least = [(self._multipliers * shingles[first : first + SHINGLES_PER_PASS]).min(axis=1) for first in passes]
         return (np.min(least, axis=0) >> 1).astype("<u2").tobytes()
 
-    def likely_pairs(self, signatures: Sequence[bytes], split: int | None, band: int) -> np.ndarray:
+    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = self.words(text)
+        return set(zip(*(words[offset:] for offset in range(self.width))))
+
+    def is_close(self, shingles: set, pivot: set) -> bool:
+        """Whether a text is within half the allowed distance of a pivot. Any two such texts are linked.
+
+        That follows from the triangle inequality, which holds for one minus the Jaccard similarity.
+        """
+        both = len(shingles & pivot)
+        return 2 * both >= (1 + self.threshold) * (len(shingles) + len(pivot) - both)
+
+    def likely_pairs(
+        self, signatures: Sequence[bytes], cliques: Sequence[int], split: int | None, band: int
+    ) -> np.ndarray:
         """The pairs, as two rows of indices, whose first common band is `band` and that pruning lets through.
 
         Pairs join the signatures before `split` with those after it; without one, all with each other.
+        Pairs within a clique are left out.
         """
         values = np.frombuffer(b"".join(signatures), "<u2").reshape(-1, HASHES)
         keys = _band_numbers(values[:, : (band + 1) * self.band_size], self.band_size)
         left, right = keys[:, :split, None], keys[:, None, split:]
-        owned = left[band] == right[band]
+        owned = (left[band] == right[band]) & np.not_equal.outer(cliques[:split], cliques[split:])
         at_once = max(1, MATRIX_CELLS // max(1, owned.size))
         for first in range(0, band, at_once):
             earlier = slice(first, min(first + at_once, band))

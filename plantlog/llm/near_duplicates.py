@@ -1,31 +1,37 @@
 """A self-join on the Jaccard similarity of word shingles, and the classes of near duplicates that it links.
 
 1. Texts with the same words are merged, so copies cost nothing further.
-2. Texts that agree on a band of their MinHash signatures share a bucket. A large bucket is cut into
-   blocks, and each two blocks form a tile, so a hot bucket is spread over tasks and none of its pairs is lost.
-3. Within a tile, signatures are compared step by step and hopeless pairs are dropped.
-4. Only texts with a surviving pair are fetched, and their similarity is computed exactly.
+2. Texts that agree on a band of their MinHash signatures share a bucket.
+3. In crowded buckets, the texts very close to a central one form a clique. They are certain to be linked,
+   so they are counted and never compared with each other.
+4. A bucket is cut into blocks, and each two blocks form a tile, unless both lie in its largest clique. So a
+   hot bucket is spread over tasks and none of its pairs is lost.
+5. Within a tile, signatures are compared step by step and hopeless pairs are dropped.
+6. Only texts with a surviving pair are fetched, and their similarity is computed exactly.
 
 Pairs never leave a task. A tile reports each text's number of links and the least text that it is connected to.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from plantlog.llm.batches import map_records
 from plantlog.llm.components import connected_components
-from plantlog.llm.corpus import document_texts, with_unique_ids, written
+from plantlog.llm.corpus import document_texts, with_unique_ids, written, written_in_buckets
 from plantlog.llm.minhash import ShingleMatcher
+from plantlog.operators.lookups import splittable
 
 WORDS_PER_BLOCK = 400_000
-_TILE = ["band", "bucket", "low", "high"]
-_SEAT = "band int, bucket long, low int, high int, block int, doc_id long, copies long, signature binary"
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
+_SEAT = "band int, bucket long, low int, high int, block int, doc_id long, copies long, clique long, signature binary"
 
 
 def jaccard_classes(
@@ -48,20 +54,25 @@ def jaccard_classes(
     bounds the texts on each side of a tile and has no effect on the result.
     """
     matcher = ShingleMatcher(width, threshold, tolerance, seed)
-    texts = document_texts(docs)
+    texts = written_in_buckets(document_texts(docs), "doc_id", "texts")
     signed = written(_signatures(texts, matcher), "signatures")
     same = [F.first(name).alias(name) for name in ("n_words", "signature")]
     merged = signed.dropna().groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same)
     originals = written(merged, "originals")
 
-    hopeful = written(_prune(_seats(originals, matcher, block_size), matcher), "seats")
+    members = _bucket_members(originals, matcher, block_size)
+    cliques = _cliques(members.where("crowded"), texts, matcher)
+    originals = originals.join(cliques, "doc_id", "left").withColumn("clique", F.coalesce("clique", "doc_id"))
+    hopeful = written(_prune(_seats(members, cliques, originals, block_size), matcher), "seats")
     links = written(_verify(hopeful.join(texts, "doc_id").select(*hopeful.columns, "text"), matcher), "links")
 
-    roots = connected_components(links.select(F.col("doc_id").alias("node"), "root")).toDF("doc_id", "root")
+    ties = cliques.selectExpr("greatest(doc_id, clique) AS node", "least(doc_id, clique) AS root")
+    roots = connected_components(ties.union(links.select("doc_id", "root"))).toDF("doc_id", "root")
     classes = (
         originals.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .join(roots, "doc_id", "left")
-        .selectExpr("digest", "coalesce(root, doc_id) AS root", "copies - 1 + coalesce(links, 0) AS links")
+        .join(splittable(originals.groupBy("clique").agg(F.sum("copies").alias("size"))), "clique")
+        .selectExpr("digest", "coalesce(root, doc_id) AS root", "size - 1 + coalesce(links, 0) AS links")
     )
     placed = signed.join(classes, "digest", "left")
     return placed.selectExpr("doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0) AS n_links")
@@ -85,25 +96,69 @@ def _signatures(texts: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     return map_records(texts, sign, "doc_id long, digest binary, n_words long, signature binary")
 
 
-def _seats(originals: DataFrame, matcher: ShingleMatcher, block_size: int) -> DataFrame:
-    """One row for each text and tile. Signatures are attached only where a bucket has a second text."""
+def _blocks_for(texts: Column, words: Column, block_size: int) -> Column:
+    return F.least(F.ceil(F.greatest(texts / block_size, words / WORDS_PER_BLOCK)), texts).cast("int")
+
+
+def _bucket_members(originals: DataFrame, matcher: ShingleMatcher, block_size: int) -> DataFrame:
+    """(band, bucket, doc_id, n_words, crowded) for the buckets that have a second text."""
     size = 2 * matcher.band_size
     bands = F.array(*(F.xxhash64(F.substring("signature", band * size + 1, size)) for band in range(matcher.bands)))
-    entries = originals.select("doc_id", "n_words", F.posexplode(bands).alias("band", "bucket"))
-    needed = F.ceil(F.greatest(F.col("texts") / block_size, F.col("words") / WORDS_PER_BLOCK))
-    buckets = (
-        entries.groupBy("band", "bucket")
+    entries = originals.select("doc_id", "n_words", F.posexplode(bands).alias(*_BUCKET))
+    crowded = (_blocks_for(F.count("*"), F.sum("n_words"), block_size) > 1).alias("crowded")
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("texts"), crowded).where("texts > 1").drop("texts")
+    return written(entries.join(written(buckets, "buckets"), _BUCKET), "members")
+
+
+def _cliques(crowd: DataFrame, texts: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    """(doc_id, clique) for the texts of crowded buckets that are close to their pivot, whose id names the clique.
+
+    The more crowded buckets a text lies in, the more central it is. Each takes the most central one it meets.
+    """
+
+    def keep_close(records):
+        of_pivot = lru_cache(maxsize=4)(matcher.shingles)
+        for doc_id, pivot, text, pivot_text in records:
+            if matcher.is_close(matcher.shingles(text), of_pivot(pivot_text)):
+                yield doc_id, pivot
+
+    if crowd.isEmpty():
+        return crowd.selectExpr("doc_id", "doc_id AS clique").limit(0)
+    claims = crowd.groupBy("doc_id").agg(F.struct(F.count("*"), "doc_id").alias("claim"))
+    leaders = crowd.join(claims, "doc_id").groupBy(*_BUCKET).agg(F.max("claim").alias("claim"))
+    met = crowd.join(written(leaders, "leaders"), _BUCKET)
+    pivots = written(met.groupBy("doc_id").agg(F.max("claim")["doc_id"].alias("pivot")), "pivots")
+    pivot_texts = written(texts.toDF("pivot", "pivot_text").join(pivots.select("pivot").distinct(), "pivot"), "centres")
+    paired = pivots.join(texts, "doc_id").join(pivot_texts, "pivot").select("doc_id", "pivot", "text", "pivot_text")
+    return written(map_records(paired, keep_close, "doc_id long, clique long"), "cliques")
+
+
+def _seats(members: DataFrame, cliques: DataFrame, originals: DataFrame, block_size: int) -> DataFrame:
+    """One row for each text and tile. A bucket's `loose` blocks come first, then the `tight` ones of its clique."""
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("texts", "words", "clique")))
+    inside = [F.zeroifnull(largest[name]) for name in ("texts", "words")]
+    layouts = (
+        members.where("crowded")
+        .join(cliques, "doc_id", "left")
+        .groupBy(*_BUCKET, "clique")
         .agg(F.count("*").alias("texts"), F.sum("n_words").alias("words"))
-        .where("texts > 1")
-        .select("band", "bucket", F.least(needed, "texts").cast("int").alias("blocks"))
+        .groupBy(*_BUCKET)
+        .agg(
+            largest["clique"].alias("largest"),
+            _blocks_for(F.sum("texts") - inside[0], F.sum("words") - inside[1], block_size).alias("loose"),
+            _blocks_for(*inside, block_size).alias("tight"),
+        )
     )
+    block = "int(IF(clique = largest, loose + pmod(xxhash64(doc_id), tight), pmod(xxhash64(doc_id), loose)))"
+    partners = F.expr("IF(clique = largest, loose, loose + tight)")
     return (
-        entries.join(written(buckets, "buckets"), ["band", "bucket"])
-        .join(originals.select("doc_id", "copies", "signature"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(written(layouts, "layouts"), _BUCKET, "left")
+        .fillna({"loose": 1, "tight": 0})
+        .join(originals.select("doc_id", "copies", "clique", "signature"), "doc_id")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "doc_id", "copies", "signature")
+        .select(*_TILE, "block", "doc_id", "copies", "clique", "signature")
     )
 
 
@@ -115,9 +170,9 @@ def _tiles_with_pairs(records: Iterator[tuple], matcher: ShingleMatcher) -> Iter
     """For each tile in which a pair survives pruning: its seats, where its second block starts, and those pairs."""
     for (band, _, low, high), seats in groupby(records, itemgetter(0, 1, 2, 3)):
         seats = list(seats)
-        blocks, _, _, signatures = list(zip(*seats))[4:8]
+        blocks, _, _, cliques, signatures = list(zip(*seats))[4:9]
         split = blocks.count(low) if low < high else None
-        pairs = matcher.likely_pairs(signatures, split, band)
+        pairs = matcher.likely_pairs(signatures, cliques, split, band)
         if pairs.size:
             yield seats, split, pairs
 
@@ -133,7 +188,7 @@ def _prune(seats: DataFrame, matcher: ShingleMatcher) -> DataFrame:
 def _verify(seats: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     def count_links(records):
         for tile, split, pairs in _tiles_with_pairs(records, matcher):
-            doc_ids, copies, _, texts = list(zip(*tile))[5:]
+            doc_ids, copies, _, _, texts = list(zip(*tile))[5:]
             pairs = matcher.verified(texts, split, pairs)
             links = np.bincount(pairs.ravel(), np.array(copies)[pairs[::-1].ravel()], len(tile)).astype(np.int64)
             roots = _least_connected(np.array(doc_ids), pairs)

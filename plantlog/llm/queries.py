@@ -78,7 +78,7 @@ def piece_places(docs: DataFrame) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out from training."""
+    """Every document's quality score and predicted label, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")
     score = learnt_quality(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", in_fold(2, 4).alias("held_out"), score.alias("score"))

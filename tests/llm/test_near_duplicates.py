@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from plantlog.llm import near_duplicates
 from plantlog.llm.components import connected_components
 from plantlog.llm.minhash import ShingleMatcher, fewest_matches
 from plantlog.llm.near_duplicates import jaccard_classes
@@ -51,6 +52,17 @@ def test_classes_and_links_equal_brute_force(spark, block_size):
     assert sorted(map(tuple, found)) == brute_force(texts_by_id(rows))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_being_paired(spark, monkeypatch):
+    seats, prune = [], near_duplicates._prune
+    monkeypatch.setattr(near_duplicates, "_prune", lambda rows, matcher: seats.append(rows) or prune(rows, matcher))
+    base, size = prose(1, 300), 3000
+    rows = [*((number, edited(base, 1, number)) for number in range(size)), (size, edited(base, 14, 0))]
+    found = jaccard_classes(documents(spark, rows), block_size=50).collect()
+    assert sorted(found) == [*((number, 0, size - 1) for number in range(size)), (size, size, 0)]
+    # Pairing all blocks would seat each text in some fifty tiles of each band.
+    assert seats[0].count() < ShingleMatcher(5, 0.8, 1e-6, 0).bands * size
+
+
 @pytest.mark.parametrize("seen", [32, 128])
 def test_pruning_limit_follows_the_posterior(seen):
     grid = np.linspace(0, 1, 200_001)
@@ -68,7 +80,7 @@ def test_pruning_drops_distant_candidates_and_keeps_those_at_the_threshold():
 
     def survivals(prefix: str, words: int) -> int:
         signatures = [matcher.signature(numbered(prefix, 0, count).encode().split()) for count in (104, words)]
-        return sum(matcher.likely_pairs(signatures, None, band).shape[1] for band in range(matcher.bands))
+        return sum(matcher.likely_pairs(signatures, (0, 1), None, band).shape[1] for band in range(matcher.bands))
 
     assert [survivals(f"w{trial}-", 84) for trial in range(200)] == [1] * 200
     assert not any(survivals(f"w{trial}-", 44) for trial in range(200))
