@@ -11,7 +11,7 @@ from plantlog.llm.quality_model import SIGNAL_COUNT, QualityModel, fit_model, te
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, sample_size: int = 20_000, prior: float | None = None, seed: int = 0
+    docs: DataFrame, trusted: DataFrame, sample_size: int = 10_000, prior: float | None = None, seed: int = 0
 ) -> QualityModel:
     """Learn quality from (doc_id, text), of which the ids in `trusted` are known to be good.
 
@@ -35,7 +35,7 @@ def fit_quality_model(
     drawn = draw(ids.join(trusted.select(doc_id), "doc_id", "left_semi"), "trusted").union(draw(ids, "unlabelled"))
     # At most twice `sample_size` ids.
     sampled = texts.join(F.broadcast(written(drawn, "quality-sample")), "doc_id")
-    signals = map_records(sampled, measure, "doc_id long, sample string, signals array<double>")
+    signals = map_records(sampled, measure, "doc_id long, sample string, signals array<float>")
     table = signals.groupBy("sample", "doc_id").agg(F.max("signals").alias("signals")).toArrow().sort_by("doc_id")
     matrix = table["signals"].combine_chunks().flatten().to_numpy().reshape(-1, SIGNAL_COUNT)
     is_trusted = table["sample"].to_numpy() == "trusted"

@@ -1,4 +1,4 @@
-"""Surface signals of a text, and a quality model learnt from positive and unlabelled examples.
+"""Signals of a text's surface and vocabulary, and a quality model learnt from positive and unlabelled examples.
 
 The model minimises the non-negative risk of Kiryo et al. (2017). The share of good documents among
 the unlabelled ones comes from the best-bin estimate of Garg et al. (2021).
@@ -26,18 +26,23 @@ BYTE_KINDS = (
     b"<>[]{}=+/\\_`",
     bytes([*range(9), *range(14, 32), 127]),
 )
-SIGNAL_COUNT = len(BYTE_KINDS) + 7
+SURFACE_SIGNALS = len(BYTE_KINDS) + 7
+WORD_BUCKETS = 256
+SIGNAL_COUNT = SURFACE_SIGNALS + WORD_BUCKETS
 # Added to denominators, so that a few bytes, words or lines cannot make an extreme share.
 BYTE_SMOOTHING, WORD_SMOOTHING, LINE_SMOOTHING = 60, 10, 600
 LEAST_SPREAD = 0.01
 STEPS, LEARNING_RATE, PENALTY = 400, 0.05, 2e-4
+# The weights of words are many and easily overfitted. This is their penalty, divided by the number of examples.
+WORD_PENALTY = 0.5
 
+_ODDITIES = slice(1, 1 + 4 * SURFACE_SIGNALS)
 _KIND_OF_BYTE = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], float)
 _STIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_signals(text: bytes) -> np.ndarray:
-    """Shares of kinds of byte, of repeated words, phrases and lines, and of odd words and lines, in a whole text."""
+    """A whole text's shares of kinds of byte and of repeated or odd words and lines, then its hashed word counts."""
     kinds = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE
     kinds[0] = len(text) - kinds[0]
     words, lines = text.lower().split(), text.splitlines()
@@ -57,7 +62,9 @@ def text_signals(text: bytes) -> np.ndarray:
         sum(len(line) for line in lines if not line.rstrip().endswith((b".", b"!", b"?", b'"'))),
     ]
     totals = len(text) + BYTE_SMOOTHING, len(words) + WORD_SMOOTHING, len(text) + LINE_SMOOTHING
-    return np.concatenate([np.divide(counts, total) for counts, total in zip((kinds, of_words, of_lines), totals)])
+    shares = [np.divide(counts, total) for counts, total in zip((kinds, of_words, of_lines), totals)]
+    vocabulary = np.bincount((hashes % WORD_BUCKETS).astype(np.intp), minlength=WORD_BUCKETS) / totals[1]
+    return np.concatenate([*shares, np.sqrt(vocabulary)], dtype=np.float32)
 
 
 def _repeats(values: np.ndarray) -> int:
@@ -66,7 +73,7 @@ def _repeats(values: np.ndarray) -> int:
 
 
 class QualityModel(NamedTuple):
-    """A logistic score over how far each signal lies above or below that of typical trusted texts."""
+    """A logistic score over a text's words, and over how far its surface strays from that of trusted texts."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -74,9 +81,10 @@ class QualityModel(NamedTuple):
     prior: float
 
     def features(self, signals: np.ndarray) -> np.ndarray:
-        deviation = (signals - self.centre) / self.spread
+        offsets = signals - self.centre
+        deviation = offsets[:, :SURFACE_SIGNALS] / self.spread[:SURFACE_SIGNALS]
         beyond = [np.log1p(np.maximum(side * deviation - margin, 0)) for side in (1, -1) for margin in (1, 4)]
-        return np.hstack([np.ones((len(signals), 1)), *beyond])
+        return np.hstack([np.ones((len(signals), 1)), *beyond, offsets[:, SURFACE_SIGNALS:]], dtype=np.float32)
 
     def score(self, signals: np.ndarray) -> np.ndarray:
         return _sigmoid((self.features(signals) * self.weights).sum(axis=1))
@@ -84,14 +92,14 @@ class QualityModel(NamedTuple):
 
 def fit_model(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
     """Learn from the signals of trusted and of unlabelled texts. Lacking either, every score is 0.5."""
-    model = QualityModel(np.zeros(SIGNAL_COUNT), np.ones(SIGNAL_COUNT), np.zeros(1 + 4 * SIGNAL_COUNT), 0.5)
+    model = QualityModel(np.zeros(SIGNAL_COUNT), np.ones(SIGNAL_COUNT), np.zeros(_ODDITIES.stop + WORD_BUCKETS), 0.5)
     if not len(positives) or not len(unlabelled):
         return model
-    low, centre, high = np.quantile(positives, [0.16, 0.5, 0.84], axis=0)
+    low, centre, high = np.quantile(positives, [0.16, 0.5, 0.84], axis=0).astype(np.float32)
     model = model._replace(centre=centre, spread=np.maximum((high - low) / 2, LEAST_SPREAD))
     positives, unlabelled = model.features(positives), model.features(unlabelled)
     prior = estimate_prior(positives, unlabelled) if prior is None else prior
-    weights = _descend(lambda weights: risk_gradient(weights, positives, unlabelled, prior), len(model.weights))
+    weights = _descend(lambda weights: risk_gradient(weights, positives, unlabelled, prior), PENALTY, len(positives))
     return model._replace(weights=weights, prior=prior)
 
 
@@ -115,7 +123,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     are good, so the ratio of the samples' shares above it is the prior. The threshold with the lowest
     upper confidence bound on that ratio is used. Each text is scored by a classifier that has not seen it.
     """
-    samples, scored = (positives, unlabelled), []
+    samples, scored = list(map(np.random.default_rng(0).permutation, (positives, unlabelled))), []
     if min(map(len, samples)) < 2:
         return 0.5
     for half in (0, 1):
@@ -134,19 +142,19 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         wrongly_low, wrongly_high = _sigmoid(-(positives @ weights)), _sigmoid(unlabelled @ weights)
         return wrongly_high @ unlabelled / len(unlabelled) - wrongly_low @ positives / len(positives)
 
-    return _descend(gradient, positives.shape[1], penalty=len(positives) ** -0.5)
+    return _descend(gradient, len(positives) ** -0.5, len(positives))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = PENALTY) -> np.ndarray:
-    """Adam with a ridge penalty. Only the first weight, the bias, may be positive: no oddity is a merit."""
-    weights, drift, energy = np.zeros((3, size))
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], penalty: float, examples: int) -> np.ndarray:
+    """Adam with a ridge penalty on all but the bias. No oddity of the surface may count as a merit."""
+    weights, drift, energy, penalties = np.zeros((4, _ODDITIES.stop + WORD_BUCKETS), np.float32)
+    penalties[_ODDITIES], penalties[_ODDITIES.stop :] = penalty, penalty + WORD_PENALTY / examples
     for step in range(1, STEPS + 1):
-        slope = gradient(weights)
-        slope[1:] += penalty * weights[1:]
+        slope = gradient(weights) + penalties * weights
         drift += 0.1 * (slope - drift)
         energy += 0.01 * (slope**2 - energy)
         weights -= LEARNING_RATE * drift / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        np.minimum(weights[1:], 0, out=weights[1:])
+        np.minimum(weights[_ODDITIES], 0, out=weights[_ODDITIES])
     return weights
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from plantlog.llm.quality import fit_quality_model, quality_score
-from plantlog.llm.quality_model import risk_gradient
+from plantlog.llm.quality_model import fit_model, risk_gradient, text_signals
 from tests.llm.support import documents, junk, odd_rows, prose
 
 
@@ -41,6 +41,14 @@ def test_junk_is_rejected_without_a_single_negative_label(spark, good_in_ten):
     assert np.mean([(scores[number] >= 0.7) == (number in good) for number in range(1000, 1500)]) >= 0.98
 
 
+def test_words_alone_can_tell_trusted_texts_from_the_rest():
+    foreign = str.maketrans("kritoKRITO", "bxyzqBXYZQ")
+    texts = [prose(n, 200).translate(foreign) if n % 4 == 0 else prose(n, 200) for n in range(1200)]
+    signals, good = np.array([text_signals(text.encode()) for text in texts]), np.arange(1200) % 4 > 0
+    model = fit_model(signals[:500][good[:500]], signals[:1000])
+    assert np.mean((model.score(signals[1000:]) >= 0.7) == good[1000:]) >= 0.98
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a text")]])
 def test_without_trusted_documents_every_score_is_even(spark, rows):
     docs = documents(spark, rows)
