@@ -11,10 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each slice has about `size` bytes of `text` or one longer text."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that each slice has about `size` bytes of `column` or one longer value."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for first, after in pairwise([*firsts.tolist(), batch.num_rows]):
             yield batch.slice(first, after - first)
@@ -28,6 +28,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_values(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of `flat_bytes`."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def python_values(values: pa.Array) -> list:
     """The values as Python objects. The way through numpy is many times faster, but has no null for numbers."""
     return values.to_pylist() if values.null_count else values.to_numpy(zero_copy_only=False).tolist()

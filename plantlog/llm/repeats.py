@@ -2,8 +2,8 @@
 
 The sparse suffix array of `suffix_array` is built in buckets, one for each anchor gram:
 
-1. Texts are scanned for anchors, and only hashes and places are shuffled to count them. An anchor that
-   occurs once cannot be part of a repeat.
+1. Texts are scanned for anchors, and only hashes and places are shuffled to count them; a task lists
+   the places of equal contexts in one row. An anchor that occurs once cannot be part of a repeat.
 2. Of the others, equal contexts are merged, so a passage costs the same however often it is copied.
 3. Each bucket's contexts are fetched and sorted, and its interval tree is scanned for maximal repeats.
 4. A bucket too large for that is searched again with a longer gram, which splits it. With a gram as
@@ -20,14 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from plantlog.llm.batches import map_batches, map_records, python_values, text_slices
+from plantlog.llm.batches import binary_values, flat_bytes, map_batches, map_records, python_values, text_slices
 from plantlog.llm.corpus import document_texts, setting, text_bytes, with_unique_ids, written, written_in_buckets
 from plantlog.llm.suffix_array import PLACE_BITS, AnchorFinder, Repeat, maximal_repeats
 from plantlog.operators.lookups import splittable
 
 WINDOWS_PER_CHUNK = 1 << 15
 BUCKET_SIZE = 1000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+PLACES_PER_ROW = 1024
+
+# A place is (origin, part, start).
+_PLACE_BYTES = 3 * 8
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -120,25 +124,69 @@ def _search(texts: DataFrame, window: int, grams: list[int], bucket_size: int, c
             deeper = splittable(deeper.groupBy("origin", "part").agg(F.min("start"), F.max("end"), F.lit(None)))
         found = found.union(deeper)
     found = found.toDF("bucket", "context", "first", "last", "repeat")
-    placed = shared.join(found, ["bucket", "context"])
-    return placed.selectExpr("origin", "part", "start + first AS start", "start + last AS end", "repeat")
+    return _at_each_place(shared.join(found, ["bucket", "context"]), cover_only)
 
 
 def _anchors(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """For each `slice` of texts, its distinct contexts with their first place and, packed, any `more`."""
+
     def find(batches):
         finder = AnchorFinder(window, gram, WINDOWS_PER_CHUNK + window)
         for batch in text_slices(batches, SLICE_BYTES):
-            found, contexts = [], []
+            found, hashes = [], []
             for text in python_values(batch["text"]):
                 found.append(anchors := finder.find(text))
-                contexts += [xxh3_64_intdigest(text[a:b]) for a, b in zip(anchors[1].tolist(), anchors[3].tolist())]
-            counts = [len(anchors[0]) for anchors in found]
-            owners = [np.repeat(batch[name].to_numpy(), counts) for name in ("origin", "part", "copies")]
-            buckets, starts, places, ends = map(np.concatenate, zip(*found))
-            yield *owners, buckets, np.array(contexts, np.uint64).view(np.int64), starts, ends - starts, places - starts
-
-    columns = "origin long, part long, copies int, bucket long, context long, start int, length int, anchor int"
-    return map_batches(texts, find, columns)
+                hashes += [xxh3_64_intdigest(text[a:b]) for a, b in zip(anchors[1].tolist(), anchors[3].tolist())]
+            counts, contexts = [len(anchors[0]) for anchors in found], np.array(hashes, np.uint64).view(np.int64)
+            origins, parts, copies = (np.repeat(batch[name], counts) for name in ("origin", "part", "copies"))
+            buckets, starts, centres, ends = map(np.concatenate, zip(*found))
+
+            order = np.argsort(contexts)
+            leads = np.arange(len(order)) % PLACES_PER_ROW == 0
+            leads[1:] |= (np.diff(contexts[order]) != 0) | (np.diff(buckets[order]) != 0)
+            rows = np.flatnonzero(leads)
+            others = np.column_stack([origins, parts, starts])[order[~leads]].ravel()
+            more = binary_values(others, (np.append(rows, len(order)) - np.arange(len(rows) + 1)) * _PLACE_BYTES)
+            fields = origins, parts, starts, buckets, contexts, ends - starts, centres - starts
+            totals = np.add.reduceat(copies[order], rows)
+            yield *(field[order[rows]] for field in fields), more, totals, np.full(len(rows), origins[0] ^ parts[0])
+
+    columns = "origin long, part long, start int, bucket long, context long, length int, anchor int"
+    return map_batches(texts, find, f"{columns}, more binary, copies int, slice long")
+
+
+def _at_each_place(found: DataFrame, cover_only: bool) -> DataFrame:
+    """Turn the span from `first` to `last` of a context into one for each of its places.
+
+    For the cover, the contexts of a slice meet again first, so that their spans can be merged as they are made.
+    """
+
+    def unpack(batches):
+        for batch in text_slices(batches, SLICE_BYTES, "more"):
+            more, bounds = flat_bytes(batch["more"])
+            own = np.arange(batch.num_rows)
+            rows = np.append(own, np.repeat(own, np.diff(bounds) // _PLACE_BYTES))
+            firsts = np.column_stack([batch[name] for name in ("origin", "part", "start")])
+            origins, parts, starts = np.vstack([firsts, more.view(np.int64).reshape(-1, 3)]).T
+            spans = origins, parts, *(starts + batch[edge].to_numpy()[rows] for edge in ("first", "last"))
+            spans = _merged(*spans) if cover_only else spans
+            yield *spans, pa.nulls(len(spans[0]), batch["repeat"].type) if cover_only else batch["repeat"].take(rows)
+
+    found = found.select("slice", "origin", "part", "start", "more", "first", "last", "repeat")
+    if cover_only:
+        found = found.repartition("slice").sortWithinPartitions("slice")
+    columns = "origin long, part long, start int, end int, repeat struct<origin: long, number: int>"
+    return map_batches(found, unpack, columns)
+
+
+def _merged(origins: np.ndarray, parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The spans of each text with those that overlap or touch made one."""
+    order = np.lexsort((starts, parts, origins))
+    origins, parts, starts, ends = origins[order], parts[order], starts[order], ends[order]
+    # Set far apart, the spans of all texts can share one running maximum.
+    apart = np.append(0, np.cumsum((np.diff(origins) != 0) | (np.diff(parts) != 0))) << (PLACE_BITS + 1)
+    runs = np.flatnonzero(np.append(True, (apart + starts)[1:] > np.maximum.accumulate(apart + ends)[:-1]))
+    return origins[runs], parts[runs], starts[runs], np.maximum.reduceat(ends, runs)
 
 
 def _scan_buckets(contexts: DataFrame, window: int, cover_only: bool) -> DataFrame:

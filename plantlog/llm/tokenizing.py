@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from plantlog.llm.batches import flat_bytes, python_values, text_slices
+from plantlog.llm.batches import binary_values, flat_bytes, python_values, text_slices
 
 SLICE_BYTES = 2 << 20
 REMEMBERED_FRAGMENTS = 300_000
@@ -121,8 +121,7 @@ class DocumentEncoder:
         cuts[text_bounds[1:] - 1] = False
         cuts[text_bounds] = True
         bounds = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        fragments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        fragments = binary_values(data, bounds).dictionary_encode()
         encoded = pa.array(self._encode_fragments(python_values(fragments.dictionary)), pa.large_binary())
         id_bytes, id_bounds = flat_bytes(encoded.take(fragments.indices))
         return id_bytes.view("<u4"), id_bounds[np.searchsorted(bounds, text_bounds)] // 4
