@@ -62,7 +62,8 @@ def jaccard_classes(
 
     members = _bucket_members(originals, matcher, block_size)
     cliques = _cliques(members.where("crowded"), texts, matcher)
-    originals = originals.join(cliques, "doc_id", "left").withColumn("clique", F.coalesce("clique", "doc_id"))
+    in_cliques = originals.join(cliques, "doc_id", "left").withColumn("clique", F.coalesce("clique", "doc_id"))
+    originals = written(in_cliques, "originals")
     hopeful = written(_prune(_seats(members, cliques, originals, block_size), matcher), "seats")
     links = written(_verify(hopeful.join(texts, "doc_id").select(*hopeful.columns, "text"), matcher), "links")
 
