@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlog.functions.times import HOUR, slot_number
-from plantlog.operators.crowding import crowded_periods, cut_by_time
+from plantlog.operators.crowding import cut_by_time
 from plantlog.operators.ledger import LEDGER_KEY
 from plantlog.operators.lookups import measured, splittable
 from plantlog.operators.selection import (
@@ -58,9 +58,14 @@ def answer_requests(
     `start_time`, `end_time`, `event`, `sensor_names` and `row_limit`.
     """
     requests = _with_defaults(requests)
-    readings = _with_slots(_asked_for(readings, requests), rows_per_slot)
+    readings = _with_hours(_asked_for(readings, requests))
     tallies = _tallies(readings, ledger, requests)
-    most_parts, largest = tallies.agg(F.max("part") + 1, F.max("size")).first()
+    longest_answer = requests.agg(F.max("row_limit")).scalar()
+    most_parts, (largest, longest) = 1, tallies.agg(F.max("size")).withColumn("longest", longest_answer).first()
+    if (largest or 0) > rows_per_slot:
+        readings = _cut_crowded_hours(readings, tallies, rows_per_slot)
+        tallies = _tallies(readings, ledger, requests)
+        most_parts, largest = tallies.agg(F.max("part") + 1, F.max("size")).first()
     if (largest or 0) > OVERFULL * rows_per_slot:
         pieces = math.ceil(largest / rows_per_slot)
         readings = _cut_by_order(readings, tallies, rows_per_slot, pieces)
@@ -70,8 +75,7 @@ def answer_requests(
     targets = materialize(_with_sensors(requests.join(slots.drop(*MACHINE), "request_id"), tallies), "targets")
 
     matches = _matching_readings(targets, readings, ledger)
-    all_short = requests.where(F.col("row_limit") > ROWS_PER_SORT).isEmpty()
-    numbered = _numbered_whole(matches) if all_short else _numbered_by_slot(matches)
+    numbered = _numbered_whole(matches) if (longest or 0) <= ROWS_PER_SORT else _numbered_by_slot(matches)
     taken = with_numeric_value(numbered.where(F.col("row_no") <= F.col("row_limit")))
     return taken.select("request_id", "row_no", "ts", "parameter_id", "parameter_name", "unit", "value_numeric")
 
@@ -134,11 +138,15 @@ def _with_choices(requests: DataFrame) -> DataFrame:
     return requests.withColumn("choice", F.explode(F.coalesce(listed, F.array(F.array()))))
 
 
-def _with_slots(readings: DataFrame, rows_per_slot: int) -> DataFrame:
-    readings = readings.withColumn("hour", F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED)))
-    crowded = crowded_periods(readings, _HOUR, rows_per_slot)
-    if crowded.isEmpty():
-        return readings.withColumn("part", F.lit(0).cast("long"))
+def _with_hours(readings: DataFrame) -> DataFrame:
+    hour = F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED))
+    return readings.withColumns({"hour": hour, "part": F.lit(0).cast("long")})
+
+
+def _cut_crowded_hours(readings: DataFrame, tallies: DataFrame, rows_per_slot: int) -> DataFrame:
+    """An hour's largest tally is that of all its readings."""
+    hours = tallies.where(F.col("size") > rows_per_slot).groupBy(*_HOUR)
+    crowded = measured(hours.agg(F.ceil(F.max("size") / rows_per_slot).alias("parts")))
     return cut_by_time(readings, crowded, _HOUR, rows_per_slot, "left")
 
 
