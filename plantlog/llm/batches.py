@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each slice has about `size` bytes of `column` or one longer value."""
+    """The batches cut between rows, so that each slice has at most `size` bytes of `column` before its last row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        lengths = pc.binary_length(batch[column]).to_numpy()
+        firsts = np.flatnonzero(np.diff((np.cumsum(lengths, dtype=np.int64) - lengths) // size, prepend=-1))
         for first, after in pairwise([*firsts.tolist(), batch.num_rows]):
             yield batch.slice(first, after - first)
 
@@ -43,6 +43,12 @@ def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work, schema: str) -> DataFrame:
     """`mapInArrow` for a generator `work(batches)` that yields lists of columns, which get the types of `schema`."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -51,6 +57,7 @@ def map_batches(rows: DataFrame, work, schema: str) -> DataFrame:
         for columns in work(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

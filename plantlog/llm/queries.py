@@ -27,6 +27,7 @@ SEQUENCE_LENGTH = 1024
 DOCUMENTS_PER_BLOCK = 4
 # The notices that `license_findings` also counts and locates on their own.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What `highest_inner_products` returns, as DuckDB SQL over the same table.
 HIGHEST_INNER_PRODUCTS_SQL = """
@@ -46,6 +47,8 @@ FROM scored QUALIFY rank <= 5
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder. Opening it tunes the session."""
     tune(spark)
+    # Ten thousand texts, the default batch, take far more memory on both sides of Arrow than they gain in speed.
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
