@@ -4,7 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from plantlog.llm.ordering import shuffled_running_total
 from plantlog.llm.packing_plan import best_fit, fix_dominant_sets
 from plantlog.llm.tokenizing import DocumentEncoder
 
-_SLOTS = "length long, first_rank long, end_rank long, each long, sequence long, place long, dominant boolean"
+_SLOT_NUMBERS = ("length", "first_rank", "end_rank", "each", "sequence", "place")
+_SLOT = pa.struct({**dict.fromkeys(_SLOT_NUMBERS, pa.int64()), "dominant": pa.bool_()})
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024, seed: int = 0) -> DataFrame:
@@ -52,7 +53,7 @@ def place_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count
     # The plan has a few patterns per length, so its size is bounded by the capacity.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(counts), _SLOTS).alias("slot"))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(counts)).alias("slot"))
     counted = pieces.withColumn("amount", F.lit(1))
     ranked = shuffled_running_total(counted, "length", ["doc_id", "piece"], int(counts.sum()), seed).alias("item")
     in_slot = F.expr("item.length = slot.length AND before >= first_rank AND before < end_rank")
@@ -79,7 +80,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(counts: np.ndarray) -> pd.DataFrame:
+def _slots(counts: np.ndarray) -> pa.Table:
     """One row for each run of each pattern: the ranks that it takes, and where the first of them goes."""
     fixed, remaining = fix_dominant_sets(counts)
     slots, taken, sequence = [], Counter(), 0
@@ -91,4 +92,4 @@ def _slots(counts: np.ndarray) -> pd.DataFrame:
             taken[length] = end_rank
             place += each * length
         sequence += sequences
-    return pd.DataFrame(slots, columns=[column.split()[0] for column in _SLOTS.split(",")])
+    return pa.Table.from_struct_array(pa.array(slots, _SLOT))
