@@ -19,6 +19,7 @@ END = 0
 WINDOW = 16
 UPDATES = 256
 TOKENS_PER_OUTPUT = 4096
+_HALF = np.array(0.5, np.float32)
 
 
 class Weights(NamedTuple):
@@ -54,7 +55,7 @@ def initial_weights(masses: np.ndarray, seed: int) -> np.ndarray:
     for layer in (weights.embedding, weights.inputs, weights.recurrent):
         layer[:] = random.normal(0, 0.2, layer.shape)
     # The update gates start with memories from short to long.
-    weights.bias[HIDDEN : 2 * HIDDEN, 0] = np.linspace(-2, 3, HIDDEN)
+    weights.bias[HIDDEN : 2 * HIDDEN, 0] = np.linspace(-1, 1.5, HIDDEN)
     shares = np.maximum(masses / masses.sum(), 1e-15).reshape(CLASSES, MEMBERS)
     weights.classes[:, -1] = np.log(shares.sum(axis=1))
     weights.members[:, :, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
@@ -94,39 +95,46 @@ def window_gradient(
     """Backpropagation through one window of (steps, lanes): the mean loss, its gradient and the last state."""
     weights, gradient = unpack(flat), np.zeros_like(flat)
     slopes, (steps, lanes) = unpack(gradient), inputs.shape
-    embedded = weights.embedding.take(inputs.ravel(), axis=1)
-    drive = (weights.inputs @ embedded + weights.bias).reshape(-1, steps, lanes)
-    carried = (inputs != END).astype(flat.dtype)
-    before, after = np.empty((HIDDEN, steps, lanes), flat.dtype), np.ones((HIDDEN + 1, steps, lanes), flat.dtype)
-    trace = []
+    embedded = _columns(weights.embedding, inputs)
+    drive = weights.inputs @ embedded
+    drive += np.repeat(weights.bias, lanes, axis=1)
+    before, after = np.empty((steps, HIDDEN, lanes), flat.dtype), np.ones((steps, lanes, HIDDEN + 1), flat.dtype)
+    restarts, trace = [np.flatnonzero(row) for row in inputs == END], []
     for step in range(steps):
-        before[:, step] = state = state * carried[step]
-        state, *inner = _step(weights, state, drive[:, step])
-        after[:HIDDEN, step] = state
+        before[step] = state
+        before[step][:, restarts[step]] = 0
+        state, *inner = _step(weights, before[step], drive[step])
+        after[step, :, :HIDDEN] = state.T
         trace.append(inner)
 
     shares = (real.ravel() / real.sum()).astype(flat.dtype)
-    output = _Output(weights, after.reshape(HIDDEN + 1, -1), targets.ravel())
-    from_output = output.backward(shares, slopes).reshape(-1, steps, lanes)
+    output = _Output(weights, after.reshape(-1, HIDDEN + 1), targets.ravel())
+    from_output = output.backward(shares, slopes).reshape(steps, lanes, HIDDEN)
 
-    to_drive, to_recalled, flow = np.empty_like(drive), np.empty_like(drive), np.zeros_like(state)
+    # Slopes of the recalled part, the two gates and the proposal. The middle two belong to state and input alike.
+    inside, flow = np.empty((steps, 4, HIDDEN, lanes), flat.dtype), np.zeros_like(state)
+    recurrent = np.roll(weights.recurrent, HIDDEN, axis=0).T
     for step in reversed(range(steps)):
-        reset, keep, recalled, proposal = trace[step]
-        flow = flow + from_output[:HIDDEN, step]
-        renewed = flow * (1 - keep)
-        to_drive[2 * HIDDEN :, step] = to_proposal = renewed * (1 - proposal * proposal)
-        to_recalled[2 * HIDDEN :, step] = through_reset = to_proposal * reset
-        to_recalled[:HIDDEN, step] = through_reset * recalled * (1 - reset)
-        to_recalled[HIDDEN : 2 * HIDDEN, step] = renewed * keep * (before[:, step] - proposal)
-        flow = (flow * keep + weights.recurrent.T @ to_recalled[:, step]) * carried[step]
-    to_drive[: 2 * HIDDEN] = to_recalled[: 2 * HIDDEN]
-
-    to_drive = to_drive.reshape(3 * HIDDEN, -1)
-    slopes.recurrent[:] = to_recalled.reshape(3 * HIDDEN, -1) @ before.reshape(HIDDEN, -1).T
-    slopes.inputs[:] = to_drive @ embedded.T
-    slopes.bias[:, 0] = to_drive.sum(axis=1)
-    used = inputs.ravel().astype(np.intp)
-    slopes.embedding[:] = [np.bincount(used, row, SYMBOLS) for row in weights.inputs.T @ to_drive]
+        reset, keep, recalled, proposal, held = trace[step]
+        to_recalled, to_reset, to_keep, to_proposal = inside[step]
+        flow += from_output[step].T
+        kept = flow * keep
+        flow -= kept
+        np.multiply(flow, held, out=to_keep)
+        np.multiply(flow, 1 - proposal * proposal, out=to_proposal)
+        np.multiply(to_proposal, reset, out=to_recalled)
+        np.multiply(to_proposal - to_recalled, recalled, out=to_reset)
+        inside[step, 1:3] *= 2
+        flow = kept + recurrent @ inside[step, :3].reshape(-1, lanes)
+        flow[:, restarts[step]] = 0
+
+    inside = inside.reshape(steps, -1, lanes)
+    to_state, to_drive = inside[:, : 3 * HIDDEN], inside[:, HIDDEN:]
+    slopes.recurrent[:] = np.roll((to_state @ before.mT).sum(axis=0), -HIDDEN, axis=0)
+    slopes.inputs[:] = (to_drive @ embedded.mT).sum(axis=0)
+    slopes.bias[:] = (to_drive @ np.ones((lanes, 1), flat.dtype)).sum(axis=0)
+    used, to_embedded = inputs.ravel().astype(np.intp), (weights.inputs.T @ to_drive).swapaxes(0, 1)
+    slopes.embedding[:] = [np.bincount(used, feature.ravel(), SYMBOLS) for feature in to_embedded]
     return -float(output.log_chances @ shares), gradient, state
 
 
@@ -137,45 +145,57 @@ def log_likelihoods(flat: np.ndarray, symbols: np.ndarray, lengths: np.ndarray)
     windows of tokens, across which every document carries its state from first token to last.
     """
     weights, inputs = unpack(flat), np.roll(symbols, 1)
-    drives = weights.inputs @ weights.embedding + weights.bias
+    drives = np.asfortranarray(weights.inputs @ weights.embedding + weights.bias)
     order = np.argsort(-lengths, kind="stable")
     starts = np.cumsum(lengths) - lengths
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max())).tolist()
     firsts, state = starts[order], np.zeros((HIDDEN, len(lengths)), flat.dtype)
-    states = np.ones((HIDDEN + 1, TOKENS_PER_OUTPUT + len(lengths)), flat.dtype)
-    places, filled, log_chances = np.empty(states.shape[1], np.int64), 0, np.empty(len(symbols))
+    states = np.ones((TOKENS_PER_OUTPUT + len(lengths), HIDDEN + 1), flat.dtype)
+    places, filled, log_chances = np.empty(len(states), np.int64), 0, np.empty(len(symbols))
     for step, count in enumerate(running):
         places[filled : filled + count] = now = firsts[:count] + step
-        state = _step(weights, state[:, :count], drives.take(inputs[now], axis=1))[0]
-        states[:HIDDEN, filled : filled + count] = state
+        state = _step(weights, state[:, :count], np.ascontiguousarray(_columns(drives, inputs[now])))[0]
+        states[filled : filled + count, :HIDDEN] = state.T
         filled += count
         if filled >= TOKENS_PER_OUTPUT or step == len(running) - 1:
-            log_chances[places[:filled]] = _Output(weights, states[:, :filled], symbols[places[:filled]]).log_chances
+            log_chances[places[:filled]] = _Output(weights, states[:filled], symbols[places[:filled]]).log_chances
             filled = 0
     return np.add.reduceat(log_chances, starts)
 
 
+def _columns(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The table's columns for the last axis of `symbols`. Copying them as rows is several times faster."""
+    return table.T.take(symbols, axis=0).mT
+
+
 def _step(weights: Weights, state: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, then the reset gate, update gate, recalled part and proposal that led to it."""
-    recalled = weights.recurrent @ state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * HIDDEN] + recalled[: 2 * HIDDEN]))
-    reset, keep, recalled = gates[:HIDDEN], gates[HIDDEN:], recalled[2 * HIDDEN :]
-    proposal = np.tanh(drive[2 * HIDDEN :] + reset * recalled)
-    return proposal + keep * (state - proposal), reset, keep, recalled, proposal
+    """The next state, then the reset gate, update gate, recalled part, proposal and held part that led to it."""
+    mixed = weights.recurrent @ state
+    gates, reset, keep, recalled = mixed[: 2 * HIDDEN], mixed[:HIDDEN], mixed[HIDDEN : 2 * HIDDEN], mixed[2 * HIDDEN :]
+    # The logistic function of twice the sum, in place.
+    gates += drive[: 2 * HIDDEN]
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    recalled *= reset
+    proposal = np.tanh(drive[2 * HIDDEN :] + recalled)
+    held = state - proposal
+    held *= keep
+    return proposal + held, reset, keep, recalled, proposal, held
 
 
 class _Output:
-    """The two softmaxes for states that end in a row of ones. Only each target's own class is evaluated."""
+    """The two softmaxes for rows of states that end in a one. Only each target's own class is evaluated."""
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
         classes, members = np.divmod(targets, MEMBERS)
         order = np.argsort(classes.astype(np.uint8), kind="stable")
-        self._back = np.empty_like(order)
-        self._back[order] = np.arange(len(order))
-        self._weights, self._states = weights, states.take(order, axis=1)
+        self._back, places = np.empty_like(order), np.arange(len(order))
+        self._back[order] = places
+        self._weights, self._states = weights, states.take(order, axis=0).T
         bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1)).tolist()
         self._runs = [(number, slice(*run)) for number, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
-        self._hits = [chosen[order].astype(np.intp) * len(order) + np.arange(len(order)) for chosen in (classes, members)]
+        self._hits = [chosen[order].astype(np.intp) * len(order) + places for chosen in (classes, members)]
 
         self._layers = [weights.classes @ self._states, np.empty((MEMBERS, len(order)), states.dtype)]
         for number, run in self._runs:
@@ -197,8 +217,8 @@ class _Output:
             layer.ravel()[hits] -= ordered
         of_classes, of_members = self._layers
         slopes.classes[:] = of_classes @ self._states.T
-        of_states = self._weights.classes.T @ of_classes
+        of_states = of_classes.T @ self._weights.classes[:, :HIDDEN]
         for number, run in self._runs:
             slopes.members[number] = of_members[:, run] @ self._states[:, run].T
-            of_states[:, run] += self._weights.members[number].T @ of_members[:, run]
-        return of_states.take(self._back, axis=1)
+            of_states[run] += of_members[:, run].T @ self._weights.members[number, :, :HIDDEN]
+        return of_states.take(self._back, axis=0)

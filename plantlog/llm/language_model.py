@@ -7,7 +7,6 @@ over a vocabulary that grows with the corpus, and that stays a distributed table
 """
 
 import math
-import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlog.llm.batches import map_batches, python_values, text_slices
+from plantlog.llm.batches import flat_bytes, map_batches, text_slices
 from plantlog.llm.corpus import text_bytes, with_unique_ids, written
 from plantlog.llm.gru import SYMBOLS, initial_weights, log_likelihoods, train
 
 SMOOTHING = 0.1
 BLOCK_BYTES = 8 << 20
-ENDINGS = SYMBOLS // 2
+# A prime near half of the symbols.
+ENDINGS = 509
 ENDING_BYTES = 3
 LEARNING_RATE = 0.03
+# Changes of weights are summed as whole multiples of this, so that the order of tasks cannot matter.
+CHANGE_UNIT = 2.0**-16
 # Texts are in lower case, so no word is spelt like this.
 END_WORD = b"END"
 
@@ -33,15 +35,15 @@ _BLOCK = """block long, doc_ids array<long>, lengths array<long>, training array
 
 
 class Alphabet(NamedTuple):
-    """The symbol of each frequent word and of each ending, and the smoothed count of all words of each symbol."""
+    """The symbols of the `frequent` words and, last, of the endings; and the smoothed count of each symbol's words."""
 
-    of_word: dict[bytes, int]
-    of_ending: list[int]
+    frequent: list[bytes]
+    numbers: np.ndarray
     masses: np.ndarray
 
-    def symbols(self, words: list[bytes]) -> np.ndarray:
-        of_word, of_ending = self.of_word, self.of_ending
-        return np.array([of_word.get(word, of_ending[_ending(word)]) for word in words], np.int16)
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, pa.array(self.frequent, words.type)).fill_null(-1).to_numpy()
+        return self.numbers[np.where(places < 0, _endings(words) - ENDINGS, places)]
 
 
 class LanguageModel(NamedTuple):
@@ -72,9 +74,8 @@ def token_blocks(docs: DataFrame, training: Column | None = None) -> DataFrame:
             doc_ids, learnt = batch["doc_id"].to_numpy(), batch["training"].to_numpy(zero_copy_only=False)
             tokens = coded.indices.to_numpy().astype("<i4")
             counts = np.bincount(tokens[np.repeat(learnt, lengths)], minlength=len(coded.dictionary))
-            vocabulary = python_values(coded.dictionary.view(pa.binary()))
-            row = doc_ids[0], doc_ids, lengths.tolist(), learnt, vocabulary, counts.astype(np.int32), tokens.tobytes()
-            yield [[value] for value in row]
+            lists = doc_ids, lengths, learnt, coded.dictionary.view(pa.binary()), counts
+            yield doc_ids[:1], *(pa.ListArray.from_arrays([0, len(own)], own) for own in lists), [tokens.tobytes()]
 
     learnt = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = with_unique_ids(docs).select("doc_id", text_bytes(), learnt.alias("training"))
@@ -90,7 +91,7 @@ def train_language_model(blocks: DataFrame, syncs: int = 3, seed: int = 0) -> La
     """
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
     vocabulary = written(entries.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    ending = (F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS).alias("ending")
+    ending = F.expr(f"bigint(conv(hex(substring(word, -{ENDING_BYTES})), 16, 10)) % {ENDINGS}")
     totals = np.zeros((ENDINGS, 2), np.int64)
     for number, *counts in vocabulary.groupBy(ending).agg(F.sum("count"), F.count("*")).collect():
         totals[number] = counts
@@ -116,7 +117,7 @@ def score_documents(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches):
         for block in _rows(batches):
             lengths, tokens = block["lengths"].to_numpy(), block["tokens"]
-            symbols = alphabet.symbols(python_values(block["words"]))
+            symbols = alphabet.symbols(block["words"])
             counts = np.zeros(len(symbols))
             if block["places"] is not None:
                 counts[block["places"].to_numpy()] = block["counts"].to_numpy()
@@ -128,13 +129,19 @@ def score_documents(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             yield block["doc_ids"].to_numpy(), lengths, known, base, network + log_counts - log_masses
 
     known = blocks.select("block", F.posexplode("words").alias("place", "word")).join(model.vocabulary, "word")
-    counts = known.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("counts"))
+    counts = known.groupBy("block").agg(*(F.collect_list(name).alias(f"{name}s") for name in ("place", "count")))
     counted = blocks.drop("training", "counts").join(written(counts, "word-counts"), "block", "left").drop("block")
     return map_batches(counted, score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
-def _ending(word: bytes) -> int:
-    return zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
+def _endings(words: pa.Array) -> np.ndarray:
+    """Each word's last bytes as a number, modulo `ENDINGS`."""
+    data, bounds = flat_bytes(words)
+    number = np.zeros(len(words), np.int64)
+    for back in range(ENDING_BYTES, 0, -1):
+        places = bounds[1:] - back
+        number = 256 * number + data.take(places, mode="clip") * (places >= bounds[:-1])
+    return number % ENDINGS
 
 
 def _alphabet(frequent: dict[bytes, int], totals: np.ndarray) -> Alphabet:
@@ -142,31 +149,32 @@ def _alphabet(frequent: dict[bytes, int], totals: np.ndarray) -> Alphabet:
     masses = np.zeros(SYMBOLS)
     of_endings = masses[-ENDINGS:]
     of_endings[:] = totals[:, 0] + SMOOTHING * (totals[:, 1] + 1)
-    for place, (word, count) in enumerate(frequent.items()):
+    for place, (count, ending) in enumerate(zip(frequent.values(), _endings(pa.array(list(frequent))))):
         masses[place] = count + SMOOTHING
-        of_endings[_ending(word)] -= masses[place] if count else 0
+        of_endings[ending] -= masses[place] if count else 0
     order = np.append(0, 1 + np.argsort(-masses[1:], kind="stable"))
-    symbols = np.argsort(order).tolist()
-    return Alphabet(dict(zip(frequent, symbols)), symbols[-ENDINGS:], masses[order])
+    return Alphabet(list(frequent), np.argsort(order).astype(np.int16), masses[order])
 
 
 def _mean_change(blocks: DataFrame, alphabet: Alphabet, weights: np.ndarray) -> np.ndarray:
     """The change that training on each block makes to `weights`, averaged by tokens within tasks and then by Spark."""
 
     def learn(batches):
-        change, n_tokens = np.zeros(len(weights)), 0
+        change, n_tokens = np.zeros(len(weights), np.int64), 0
         for block in _rows(batches):
             learnt = np.repeat(block["training"].to_numpy(zero_copy_only=False), block["lengths"].to_numpy())
-            symbols = alphabet.symbols(python_values(block["words"]))[block["tokens"][learnt]]
+            symbols = alphabet.symbols(block["words"])[block["tokens"][learnt]]
             if len(symbols):
-                change += len(symbols) * (train(weights, symbols, LEARNING_RATE) - weights).astype(float)
+                moved = train(weights, symbols, LEARNING_RATE) - weights
+                change += np.rint(moved * (len(symbols) / CHANGE_UNIT)).astype(np.int64)
                 n_tokens += len(symbols)
         if n_tokens:
             yield np.arange(len(weights)), change, np.full(len(weights), n_tokens)
 
     needed = blocks.select("lengths", "training", "words", "tokens")
-    changes = map_batches(needed, learn, "place int, change double, n_tokens long")
-    means = changes.groupBy("place").agg((F.sum("change") / F.sum("n_tokens")).alias("mean")).toArrow()
+    changes = map_batches(needed, learn, "place int, change long, n_tokens long")
+    total = F.sum(F.col("change").cast("decimal(28)")).cast("double") * CHANGE_UNIT
+    means = changes.groupBy("place").agg((total / F.sum("n_tokens")).alias("mean")).toArrow()
     mean = np.zeros_like(weights)
     mean[means["place"].to_numpy()] = means["mean"].to_numpy()
     return mean

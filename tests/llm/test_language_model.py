@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def stepwise_log_likelihood(flat: np.ndarray, symbols: list[int]) -> float:
     for previous, symbol in zip([gru.END, *symbols], symbols):
         drive = (layers.inputs @ layers.embedding[:, previous] + layers.bias[:, 0]).reshape(3, -1)
         recalled = (layers.recurrent @ state).reshape(3, -1)
-        reset, keep = 1 / (1 + np.exp(-drive[:2] - recalled[:2]))
+        reset, keep = 1 / (1 + np.exp(-2 * (drive[:2] + recalled[:2])))
         state = keep * state + (1 - keep) * np.tanh(drive[2] + reset * recalled[2])
         of_class, of_member = np.exp(layers.classes @ [*state, 1]), np.exp(layers.members @ [*state, 1])
         chances = (of_class / of_class.sum() / of_member.sum(axis=1))[:, None] * of_member
@@ -79,8 +80,9 @@ def test_counts_are_exact_and_the_network_learns_word_order(spark):
 
     # Within each symbol, the words' shares add up to one, with one unseen word for each ending.
     words = {bytes(word): count for word, count in model.vocabulary.collect()}
-    masses = np.bincount(model.alphabet.symbols(list(words)), np.array(list(words.values())) + 0.1, gru.SYMBOLS)
-    masses[model.alphabet.of_ending] += np.full(ENDINGS, 0.1)
+    symbols = model.alphabet.symbols(pa.array(list(words)))
+    masses = np.bincount(symbols, np.array(list(words.values())) + 0.1, gru.SYMBOLS)
+    masses[model.alphabet.numbers[-ENDINGS:]] += 0.1
     assert model.alphabet.masses == pytest.approx(masses)
 
 
