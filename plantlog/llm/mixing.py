@@ -11,27 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlog.llm.corpus import with_unique_ids, written
-from plantlog.llm.ordering import shuffled_running_total
-
-# The queue of all sources without a share of their own.
-_OTHERS = "*"
+from plantlog.llm.deadlines import with_slots
+from plantlog.llm.ordering import ROWS_PER_STRETCH, shuffled_running_total
+from plantlog.session import task_count
 
 
 def damped_shares(docs: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
-    """Targets (source, others, quota, share) that keep large sources from drowning the rest.
+    """Targets (source, quota, share) that keep large sources from drowning the rest.
 
     A source of at most average size gets all its documents as its quota. Beyond that, the quota grows
-    only with size ** exponent. Shares are the quotas in about `resolution` parts. Sources too small for
-    one part are pooled as `others`, so there are at most `resolution` + 1 targets, however many sources.
+    only with size ** exponent. Shares are the quotas in about `resolution` parts, or in as many more as
+    it takes to give the smallest source one. Every source has a target of its own.
     """
     sizes = with_unique_ids(docs).groupBy(_source()).agg(F.count("*").alias("size"))
     sizes, size = written(sizes, "source-sizes"), F.col("size")
     average = sizes.agg(F.avg(size)).scalar()
     quotas = sizes.select("source", F.least(size, F.ceil(average * (size / average) ** exponent)).alias("quota"))
-    parts = quotas.withColumn("parts", F.col("quota") * resolution / quotas.agg(F.sum("quota")).scalar())
-    small, share = F.col("parts") < 1, F.greatest(F.round(F.sum("parts")).cast("long"), F.lit(1))
-    targets = parts.groupBy(F.when(~small, F.col("source")).alias("source"), small.alias("others"))
-    return written(targets.agg(F.sum("quota").alias("quota"), share.alias("share")), "shares")
+    part = quotas.agg(F.least(F.min("quota"), F.sum("quota") / resolution)).scalar()
+    return written(quotas.withColumn("share", F.round(F.col("quota") / part).cast("long")), "shares")
 
 
 def mix_sources(
@@ -47,31 +44,32 @@ def mix_sources(
     Returns per document: doc_id, source, weight, block, place (in the block), release, deadline, slot
     and selected. The mixture is the selected rows in order of (slot, place, doc_id). It is `slots`
     long, and a source that runs dry leaves its slots empty; by default it ends just before that happens.
+    Where the targets have a column `quota`, no more than that many documents of a source are selected.
 
     Each source is shuffled by `seed` and cut into blocks of `block_size` documents. With `size`, such
     as a token count, blocks are `block_size` of that unit, and a document belongs to the one in which it
     starts; a null or negative size counts as 0. Equal deadlines go to the source that sorts first. A
-    null source is a source like any other, and shares given twice add up. Sources without a positive
-    share are pooled under the target whose optional column `others` is true; without one, their documents
-    have no slot and are not selected. Rows without an id are left out, rows that share one count once,
-    other columns are ignored, and an empty table gives no rows.
+    null source is a source like any other, and targets given twice add up. Sources without a positive
+    share have no slot and are not selected. Rows without an id are left out, rows that share one count
+    once, other columns are ignored, and an empty table gives no rows.
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1.")
     amount = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    turns = written(_turns(shares), "turns")
-    docs = (
-        with_unique_ids(docs)
-        .select("doc_id", _source(), amount.alias("amount"), _own_queue().alias("own"))
-        .join(turns.select("queue"), F.col("own") == F.col("queue"), "left")
-        .select("doc_id", "source", "amount", F.coalesce("queue", F.lit(_OTHERS)).alias("queue"))
-    )
+    targets = written(_targets(shares), "targets")
+    turns = written(_turns(targets), "turns")
+    docs = with_unique_ids(docs).select("doc_id", _source(), amount.alias("amount"), _queue())
     docs = written(docs, "queued")
-    queued = shuffled_running_total(docs, "queue", ["doc_id"], docs.count(), seed)
-    end = _first_empty_slot(docs, turns, block_size) if slots is None else F.lit(slots)
+    shuffle = "queue", ["doc_id"], docs.count(), seed
+    queued = shuffled_running_total(docs, *shuffle).withColumn("rank", F.col("before"))
+    if size is not None and "quota" in shares.columns:
+        counted = shuffled_running_total(docs.withColumn("amount", F.lit(1)), *shuffle)
+        queued = queued.drop("rank").join(counted.selectExpr("doc_id", "before AS rank"), "doc_id")
+    in_quota = F.col("quota").isNull() | (F.col("rank") < F.col("quota"))
+    end = _first_empty_slot(docs, targets, turns, block_size) if slots is None else F.lit(slots)
     return (
         queued.withColumn("block", F.expr(f"before DIV {block_size}"))
-        .join(turns, "queue", "left")
+        .transform(_placed, targets, turns)
         .select(
             "doc_id",
             "source",
@@ -80,8 +78,8 @@ def mix_sources(
             (F.col("before") % block_size).alias("place"),
             _release(F.col("block"), F.col("share")).alias("release"),
             _deadline(F.col("block"), F.col("share")).alias("deadline"),
-            _slot().alias("slot"),
-            F.coalesce(_slot() < end, F.lit(False)).alias("selected"),
+            "slot",
+            F.coalesce(in_quota & (F.col("slot") < end), F.lit(False)).alias("selected"),
         )
     )
 
@@ -97,60 +95,57 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _own_queue() -> Column:
-    """The source as a key that is never null, nor that of the others."""
-    return F.coalesce(F.concat(F.lit("="), _source()), F.lit(""))
+def _queue() -> Column:
+    """The source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), _source()), F.lit("")).alias("queue")
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _release(block: Column, share: Column) -> Column:
-    return _div(block * F.col("period"), share)
+def _periods(count: Column) -> Column:
+    """The slots of `count` periods. Both factors grow with the corpus, so their product may not fit a long."""
+    return count.cast("decimal(19, 0)") * F.col("period")
 
 
-def _deadline(block: Column, share: Column) -> Column:
-    return _div((block + 1) * F.col("period") + share - 1, share)
-
+def _release(block: Column, share: Column) -> Column:
+    return _div(_periods(block), share)
 
-def _slot() -> Column:
-    return F.expr("block DIV share * period + turns[CAST(block % share AS INT)]")
 
+def _deadline(block: Column, share: Column) -> Column:
+    return _div(_periods(block + 1) + share - 1, share)
 
-def _turns(shares: DataFrame) -> DataFrame:
-    """Per source: queue, share, period, and its turns, the slots that it wins in one period.
 
-    The fold costs period * sources steps, whatever the size of the corpus.
-    """
-    others = F.col("others") if "others" in shares.columns else F.lit(False)
-    queue = F.when(others, _OTHERS).otherwise(_own_queue()).alias("queue")
-    positive = shares.groupBy(queue).agg(F.sum(F.col("share").cast("long")).alias("share")).where("share > 0")
-    table = positive.agg(
-        F.sort_array(F.collect_list(F.struct("queue", "share"))).alias("sources"), F.sum("share").alias("period")
-    )
+def _targets(shares: DataFrame) -> DataFrame:
+    """(queue, share, quota, period) of each source with a positive share. A null quota sets no limit."""
+    quota = F.col("quota") if "quota" in shares.columns else F.lit(None)
+    totals = F.sum(F.col("share").cast("long")).alias("share"), F.sum(quota.cast("long")).alias("quota")
+    positive = shares.groupBy(_queue()).agg(*totals).where("share > 0")
+    return positive.withColumn("period", positive.agg(F.sum("share")).scalar())
 
-    def serve(state: Column, slot: Column) -> Column:
-        def bid(served: Column, source: Column) -> Column:
-            share = F.col("sources")[source]["share"]
-            return F.when(_release(served, share) <= slot, F.struct(_deadline(served, share), source.alias("source")))
 
-        def award(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, source: count + (source == winner).cast("long"))
-            return F.struct(served.alias("served"), F.concat(state["winners"], F.array(winner)).alias("winners"))
+def _turns(targets: DataFrame) -> DataFrame:
+    """(queue, turn, slot) of each block of the first period. A large share is unrolled in stretches."""
+    share, first, turn = F.col("share"), F.col("first"), F.col("turn")
+    stretches = targets.withColumn("first", F.explode(F.sequence(F.lit(0), share - 1, F.lit(ROWS_PER_STRETCH))))
+    turns = F.explode(F.sequence(first, F.least(first + ROWS_PER_STRETCH, share) - 1))
+    blocks = stretches.repartition(task_count(targets.sparkSession), "queue", "first").withColumn("turn", turns)
+    window = _release(turn, share).alias("release"), _deadline(turn, share).alias("deadline")
+    return with_slots(blocks.select("queue", "turn", *window), "queue")
 
-        return F.transform(F.array(F.array_min(F.transform(state["served"], bid))["source"]), award)[0]
 
-    nothing = F.expr("named_struct('served', array_repeat(0L, size(sources)), 'winners', CAST(array() AS ARRAY<INT>))")
-    winners = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), nothing, serve)["winners"]
-    owners = F.posexplode(F.transform(winners, lambda winner: F.col("sources")[winner])).alias("turn", "owner")
+def _placed(blocks: DataFrame, targets: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add share, quota, period and slot to rows of (queue, block). They are null for a source without a target."""
     return (
-        table.select("period", owners)
-        .groupBy("owner.queue", "owner.share", "period")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        blocks.join(targets, "queue", "left")
+        .withColumn("turn", F.col("block") % F.col("share"))
+        .join(turns, ["queue", "turn"], "left")
+        .withColumn("slot", F.expr("block DIV share * period + slot"))
     )
 
 
-def _first_empty_slot(docs: DataFrame, turns: DataFrame, block_size: int) -> Column:
+def _first_empty_slot(docs: DataFrame, targets: DataFrame, turns: DataFrame, block_size: int) -> Column:
     supply = docs.groupBy("queue").agg(F.expr(f"(sum(amount) + {block_size - 1}) DIV {block_size}").alias("block"))
-    return F.lit(turns.join(supply, "queue", "left").fillna({"block": 0}).agg(F.min(_slot())).first()[0])
+    missing = targets.select("queue").join(supply, "queue", "left").fillna({"block": 0})
+    return F.lit(_placed(missing, targets, turns).agg(F.min("slot")).first()[0])

@@ -8,8 +8,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from plantlog.llm import ordering
+from plantlog.llm import deadlines, mixing, ordering
 from plantlog.llm.mixing import damped_shares, in_mixed_order, mix_sources
+from plantlog.llm.queries import balanced_schedule
 from tests.llm.support import documents
 
 SHARES = {None: 1, "": 1, "books": 1, "code": 1, "news": 2, "web": 11}
@@ -69,6 +70,12 @@ def test_blocks_by_size_and_a_source_that_runs_dry(spark):
     assert volume["a"] == 36 and 400 <= volume["b"] < 400 + 8
 
 
+def test_a_quota_counts_documents_even_where_blocks_go_by_size(spark):
+    shares = spark.createDataFrame([("a", 1, 7), ("b", 1, None)], "source string, share long, quota long")
+    schedule = mix_sources(corpus(spark, {"a": 30, "b": 30}), shares, 20, F.length("text"), slots=40)
+    assert Counter(row.source for row in schedule.where("selected").collect()) == {"a": 7, "b": 30}
+
+
 def test_running_totals_do_not_depend_on_the_stretches(spark, monkeypatch):
     rows = spark.range(500).selectExpr("id", "id % 3 = 0 AS hot", "id % 4 AS amount")
     many = sorted(ordering.shuffled_running_total(rows, "hot", ["id"], 10**9, 0).collect())
@@ -76,17 +83,34 @@ def test_running_totals_do_not_depend_on_the_stretches(spark, monkeypatch):
     assert sorted(ordering.shuffled_running_total(rows, "hot", ["id"], 1, 0).collect()) == many
 
 
-def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
-    docs = corpus(spark, {"web": 1000, "books": 250, None: 90, **{f"host {number}": 5 for number in range(262)}})
+def test_large_sources_are_damped_and_tiny_ones_keep_their_own_quota(spark):
+    hosts = {f"host {number}": 5 for number in range(262)}
+    docs = corpus(spark, {"web": 1000, "books": 250, None: 90, **hosts})
+    shares, quotas = damped_shares(docs), {"web": 100, "books": 50, None: 30, **hosts}
+    assert {row.source: row.quota for row in shares.collect()} == quotas
     shares = damped_shares(docs, resolution=149)
-    assert set(shares.collect()) == {
-        ("web", False, 100, 10),
-        ("books", False, 50, 5),
-        (None, False, 30, 3),
-        (None, True, 1310, 131),
-    }
-    selected = Counter((row.source or "")[:4] for row in mix_sources(docs, shares).where("selected").collect())
-    assert (selected["host"], selected["web"], selected["book"], selected[""]) == (1310, 100, 50, 30)
+    assert Counter(row.source for row in mix_sources(docs, shares).where("selected").collect()) == quotas
+
+
+def test_each_source_of_a_long_tail_is_scheduled_on_its_own(spark):
+    hosts = {f"host {number:04}": 4 for number in range(1200)}
+    rows = balanced_schedule(corpus(spark, {**hosts, "web": 1205})).collect()
+    quotas = {**hosts, "web": 78}
+    weights = {source: Fraction(math.ceil(quota / 4), 1220) for source, quota in quotas.items()}
+    assert {(row.source, row.weight) for row in rows} == {(source, float(w)) for source, w in weights.items()}
+    blocks = {(row.slot, row.source, row.block, row.release, row.deadline) for row in rows if row.selected}
+    assert sorted(blocks) == earliest_deadline_first(weights, 1220)
+
+
+def test_slots_do_not_depend_on_the_stretches(spark, monkeypatch):
+    for module in (deadlines, mixing):
+        monkeypatch.setattr(module, "ROWS_PER_STRETCH", 23)
+    shares = {f"host {number:02}": 1 + 300 // (number * 7 % 60 + 1) ** 2 + number % 5 for number in range(60)}
+    period = sum(shares.values())
+    docs = corpus(spark, {source: 2 * share for source, share in shares.items()})
+    rows = mix_sources(docs, shares_table(spark, shares)).select("slot", "source", "block", "release", "deadline")
+    weights = {source: Fraction(share, period) for source, share in shares.items()}
+    assert sorted(rows.collect()) == earliest_deadline_first(weights, 2 * period)
 
 
 @pytest.mark.parametrize("shares", [{}, SHARES])
