@@ -16,19 +16,20 @@ from plantlog.llm.ordering import ROWS_PER_STRETCH, shuffled_running_total
 from plantlog.session import task_count
 
 
-def damped_shares(docs: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
+def damped_shares(docs: DataFrame, exponent: float = 0.5, *, block_size: int = 1) -> DataFrame:
     """Targets (source, quota, share) that keep large sources from drowning the rest.
 
     A source of at most average size gets all its documents as its quota. Beyond that, the quota grows
-    only with size ** exponent. Shares are the quotas in about `resolution` parts, or in as many more as
-    it takes to give the smallest source one. Every source has a target of its own.
+    only with size ** exponent. A share is the number of blocks of `block_size` documents that the quota
+    fills, so one period of the schedule holds exactly the quotas of all sources, however many they are.
     """
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1.")
     sizes = with_unique_ids(docs).groupBy(_source()).agg(F.count("*").alias("size"))
     sizes, size = written(sizes, "source-sizes"), F.col("size")
     average = sizes.agg(F.avg(size)).scalar()
     quotas = sizes.select("source", F.least(size, F.ceil(average * (size / average) ** exponent)).alias("quota"))
-    part = quotas.agg(F.least(F.min("quota"), F.sum("quota") / resolution)).scalar()
-    return written(quotas.withColumn("share", F.round(F.col("quota") / part).cast("long")), "shares")
+    return written(quotas.withColumn("share", F.expr(f"(quota + {block_size - 1}) DIV {block_size}")), "shares")
 
 
 def mix_sources(

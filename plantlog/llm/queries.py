@@ -70,8 +70,8 @@ def learnt_quality(docs: DataFrame, labels: DataFrame) -> Column:
 
 def balanced_schedule(docs: DataFrame) -> DataFrame:
     """The schedule of a mixture in which sources of over average size count by the square root of their size."""
-    shares = damped_shares(docs)
-    blocks = shares.agg(F.sum(F.ceil(F.col("quota") / DOCUMENTS_PER_BLOCK))).first()[0]
+    shares = damped_shares(docs, block_size=DOCUMENTS_PER_BLOCK)
+    blocks = shares.agg(F.sum("share")).first()[0]
     return mix_sources(docs, shares, DOCUMENTS_PER_BLOCK, slots=blocks or 0)
 
 

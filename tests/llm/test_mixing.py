@@ -88,7 +88,6 @@ def test_large_sources_are_damped_and_tiny_ones_keep_their_own_quota(spark):
     docs = corpus(spark, {"web": 1000, "books": 250, None: 90, **hosts})
     shares, quotas = damped_shares(docs), {"web": 100, "books": 50, None: 30, **hosts}
     assert {row.source: row.quota for row in shares.collect()} == quotas
-    shares = damped_shares(docs, resolution=149)
     assert Counter(row.source for row in mix_sources(docs, shares).where("selected").collect()) == quotas
 
 
@@ -102,6 +101,15 @@ def test_each_source_of_a_long_tail_is_scheduled_on_its_own(spark):
     assert sorted(blocks) == earliest_deadline_first(weights, 1220)
 
 
+def test_a_weight_between_whole_thousandths_loses_no_document(spark):
+    docs = spark.range(21_020).selectExpr("id AS doc_id", "IF(id < 20, 'books', 'web') AS source")
+    selected = balanced_schedule(docs).where("selected").collect()
+    assert Counter(row.source for row in selected) == {"books": 20, "web": 14_857}
+    weights = {"books": Fraction(5, 3720), "web": Fraction(3715, 3720)}
+    blocks = {(row.slot, row.source, row.block, row.release, row.deadline) for row in selected}
+    assert sorted(blocks) == earliest_deadline_first(weights, 3720)
+
+
 def test_slots_do_not_depend_on_the_stretches(spark, monkeypatch):
     for module in (deadlines, mixing):
         monkeypatch.setattr(module, "ROWS_PER_STRETCH", 23)
