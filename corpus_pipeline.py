@@ -14,8 +14,9 @@ from plantlog.llm.near_duplicates import without_near_duplicates
 from plantlog.llm.queries import GOOD_SCORE, balanced_schedule, learnt_quality, piece_places, read_table
 from plantlog.llm.repeats import without_repeats
 
-# About fifty short words.
+# A repeat counts as a passage once it reaches either size.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs more than once, recount `n_chars`, and drop documents with no text left."""
-    cut = without_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(r"\S"))
+    cut = without_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

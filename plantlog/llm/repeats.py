@@ -10,6 +10,8 @@ The sparse suffix array of `suffix_array` is built in buckets, one for each anch
    long as the window, a bucket holds one string.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from plantlog.llm.batches import binary_values, flat_bytes, map_batches, map_records, python_values, text_slices
 from plantlog.llm.corpus import document_texts, setting, text_bytes, with_unique_ids, written, written_in_buckets
@@ -32,6 +34,10 @@ PLACES_PER_ROW = 1024
 
 # A place is (origin, part, start).
 _PLACE_BYTES = 3 * 8
+# Unicode has no white space beyond U+3000.
+_SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
+_IS_SPACE = np.array([bytes([byte]) in _SPACES for byte in range(256)])
+_WIDE_SPACE = re.compile(b"|".join(space for space in _SPACES if len(space) > 1))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -51,27 +57,63 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BU
     )
 
 
-def without_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, min_length: int = 400, min_words: int | None = None) -> DataFrame:
     """`docs` with all their columns, and with the spans of `remove_repeats` cut from `text`.
 
+    With `min_words`, a repeated passage of that many whole words goes too, however few its bytes.
+    Words are separated by white space, which must be the same in both occurrences.
     A character that a span splits goes with it. A text without repeats stays as it is, even a null one.
     """
     rows = written_in_buckets(with_unique_ids(docs).select("doc_id", F.struct("*").alias("row")), "doc_id", "texts")
-    spans = _repeated_spans(rows.select("doc_id", "row.text").select("doc_id", text_bytes()), min_length, BUCKET_SIZE)
+    texts = rows.select("doc_id", "row.text").select("doc_id", text_bytes())
+    spans = _repeated_spans(texts, min_length, BUCKET_SIZE, min_words)
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
     rows = rows.join(spans, "doc_id", "left").withColumn("text", to_cut)
     kept = _kept(lambda part: part.decode(errors="ignore").encode()).cast("string")
     return rows.select(F.col("row").withField("text", F.coalesce(kept, "row.text")).alias("row")).select("row.*")
 
 
-def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_length: int, bucket_size: int, min_words: int | None = None) -> DataFrame:
     """(doc_id, spans) of the documents that hold a repeat."""
     covered = find_occurrences(texts, min_length, bucket_size, cover_only=True).drop("repeat")
+    if min_words is not None:
+        covered = covered.unionByName(_short_repeats(texts, min_words, min_length))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
     runs = with_runs(covered, ["doc_id"]).groupBy("doc_id", "run").agg(span)
     return written(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans")), "spans")
 
 
+def _short_repeats(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """(doc_id, start, end) of spans over the repeated windows of `words` words that have fewer than `length` bytes.
+
+    The suffix array finds all longer ones. Windows are compared by a 128-bit hash. Occurrences of one
+    window that overlap are merged at once, so a periodic text makes no more rows than its period has words.
+    """
+    if words < 1:
+        raise ValueError(f"min_words is out of range: {words}")
+
+    def find(records):
+        for doc_id, text in records:
+            plain = text if text.isascii() else _WIDE_SPACE.sub(lambda space: b" " * len(space[0]), text)
+            blank = _IS_SPACE.take(np.frombuffer(b" " + plain + b" ", np.uint8))
+            edges = np.flatnonzero(blank[1:] != blank[:-1])
+            ends = edges[2 * words - 1 :: 2]
+            starts = edges[: 2 * len(ends) : 2]
+            short, runs = ends - starts < length, defaultdict(list)
+            for start, end in zip(starts[short].tolist(), ends[short].tolist()):
+                own = runs[xxh3_128_digest(text[start:end])]
+                if own and start <= own[-1][1]:
+                    own[-1] = own[-1][0], end, own[-1][2] + 1
+                else:
+                    own.append((start, end, 1))
+            yield from ((doc_id, digest, *run) for digest, own in runs.items() for run in own)
+
+    columns = "doc_id long, digest binary, start long, end long, copies long"
+    windows = written(map_records(texts, find, columns, 4096), "windows")
+    repeated = windows.groupBy("digest").agg(F.sum("copies").alias("total")).where("total > 1")
+    return windows.join(written(repeated.select("digest"), "repeated"), "digest").drop("digest", "copies")
+
+
 def with_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Add `run`, which is equal for spans of one key that overlap or touch."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")

@@ -126,6 +126,29 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert set(packed) == set(mixed)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, tmp_path):
+    # Made up for the test: passages of one-character words.
+    def passage(first: str, words: int, space: str = " ") -> str:
+        return space.join(chr(ord(first) + n) for n in range(words))
+
+    over, fifty, wide, twice = passage("A", 51), passage("!", 50), passage("0", 51, "\u2003"), passage("à", 60, "\n")
+    cases = [
+        (f"one {over} two", "one  two"),
+        (f"{over}\tthree", "\tthree"),
+        (f"four {fifty} five", f"four {fifty} five"),
+        (fifty, fifty),
+        (f"é {wide}", "é "),
+        (f"{wide} six", " six"),
+        (f"{twice} seven {twice}", " seven "),
+        (f"eight {'la ' * 52}nine", "eight  nine"),
+        (f"ten {'lo ' * 51}end", f"ten {'lo ' * 51}end"),
+        (passage("ā", 70), passage("ā", 70)),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)] + [(20, over), (21, None)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert {row.doc_id: row.text for row in cut.collect()} == {n: kept for n, (_, kept) in enumerate(cases)}
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
