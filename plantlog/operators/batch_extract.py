@@ -3,7 +3,8 @@
 Joining requests to readings by machine would pair every request with all rows of a busy machine,
 only to keep the first few. Instead the readings of the machines and times asked for are counted per
 time slot. From these counts each request learns, week first and then hour, the few slots that hold its
-first `row_limit` readings, and meets only those.
+first `row_limit` readings, and meets only those. Events and names are settled on the counts, so the
+readings that no request takes are dropped before any shuffle.
 """
 
 import math
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from plantlog.functions.times import HOUR, slot_number
 from plantlog.operators.crowding import cut_by_time
-from plantlog.operators.ledger import LEDGER_KEY
-from plantlog.operators.lookups import measured, splittable
+from plantlog.operators.lookups import FILTER_ROWS, measured, sieve, splittable
 from plantlog.operators.selection import (
     DEFAULT_LIMIT,
     METADATA,
@@ -25,6 +25,7 @@ from plantlog.operators.selection import (
 )
 from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
+from plantlog.session import tasks_to_hold
 
 # A slot is an hour of one machine, cut into equal parts if it holds more readings than this.
 # Like the numbers below, it affects only the cost, never the result.
@@ -47,6 +48,7 @@ _UNTIMED = 2**62
 _HOUR = [*MACHINE, "hour"]
 _SLOT = [*_HOUR, "part"]
 _SELECTOR = ["event", "choice"]
+_SERIES = ["source_file", "parameter_name"]
 
 
 def answer_requests(
@@ -59,23 +61,25 @@ def answer_requests(
     """
     requests = _with_defaults(requests)
     readings = _with_hours(_asked_for(readings, requests))
-    tallies = _tallies(readings, ledger, requests)
+    series = _count_series(readings)
     longest_answer = requests.agg(F.max("row_limit")).scalar()
-    most_parts, (largest, longest) = 1, tallies.agg(F.max("size")).withColumn("longest", longest_answer).first()
+    largest, longest = _slot_sizes(series).agg(F.max("size")).withColumn("longest", longest_answer).first()
+    most_parts = 1
     if (largest or 0) > rows_per_slot:
-        readings = _cut_crowded_hours(readings, tallies, rows_per_slot)
-        tallies = _tallies(readings, ledger, requests)
-        most_parts, largest = tallies.agg(F.max("part") + 1, F.max("size")).first()
+        readings, series = _cut_crowded_hours(readings, series, rows_per_slot)
+        most_parts, largest = _slot_sizes(series).agg(F.max("part") + 1, F.max("size")).first()
     if (largest or 0) > OVERFULL * rows_per_slot:
         pieces = math.ceil(largest / rows_per_slot)
-        readings = _cut_by_order(readings, tallies, rows_per_slot, pieces)
-        tallies, most_parts = _tallies(readings, ledger, requests), most_parts * pieces
+        readings, series = _cut_by_order(readings, series, rows_per_slot, pieces)
+        most_parts *= pieces
 
-    slots = _needed_slots(_with_choices(requests), tallies, most_parts or 1)
-    targets = materialize(_with_sensors(requests.join(slots.drop(*MACHINE), "request_id"), tallies), "targets")
+    choices, files = _with_choices(requests), _with_events(series, ledger, requests)
+    slots = _needed_slots(choices, _tallies(files, choices), most_parts)
+    targets = materialize(_wanted_series(requests.join(slots.drop(*MACHINE), "request_id"), files), "targets")
 
-    matches = _matching_readings(targets, readings, ledger)
-    numbered = _numbered_whole(matches) if (longest or 0) <= ROWS_PER_SORT else _numbered_by_slot(matches)
+    matches = _matching_readings(targets, readings)
+    tasks = tasks_to_hold(readings.sparkSession, targets.agg(F.sum("size")).first()[0] or 0)
+    numbered = (_numbered_whole if (longest or 0) <= ROWS_PER_SORT else _numbered_by_slot)(matches, tasks)
     taken = with_numeric_value(numbered.where(F.col("row_no") <= F.col("row_limit")))
     return taken.select("request_id", "row_no", "ts", "parameter_id", "parameter_name", "unit", "value_numeric")
 
@@ -119,17 +123,21 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _asked_for(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The readings of each requested machine from its earliest start to its latest end."""
+    """At least the readings of each requested machine from its earliest start to its latest end.
+
+    Machines with the same hash share their bounds, which limits the size of the filter.
+    """
+    machines = requests.select(*MACHINE).distinct().take(MACHINES_PER_FILTER + 1)
+    if len(machines) <= MACHINES_PER_FILTER:
+        for name in MACHINE:
+            readings = readings.where(F.col(name).isin({machine[name] for machine in machines}))
     bounds = (
         F.when(F.bool_and(F.isnotnull(name)), outermost(name)).alias(name)
         for name, outermost in (("start_time", F.min), ("end_time", F.max))
     )
-    envelopes = measured(requests.groupBy(*MACHINE).agg(*bounds))
-    machines = envelopes.select(*MACHINE).take(MACHINES_PER_FILTER + 1)
-    if len(machines) <= MACHINES_PER_FILTER:
-        for name in MACHINE:
-            readings = readings.where(F.col(name).isin({machine[name] for machine in machines}))
-    return readings.join(envelopes, list(MACHINE)).where(_in_bounds("ts", "ts")).select(readings.columns)
+    bucket = F.pmod(F.xxhash64(*MACHINE), F.lit(FILTER_ROWS))
+    envelopes = F.broadcast(measured(requests.groupBy(bucket.alias("envelope")).agg(*bounds)))
+    return readings.join(envelopes, (bucket == F.col("envelope")) & _in_bounds("ts", "ts"), "left_semi")
 
 
 def _with_choices(requests: DataFrame) -> DataFrame:
@@ -143,40 +151,62 @@ def _with_hours(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"hour": hour, "part": F.lit(0).cast("long")})
 
 
-def _cut_crowded_hours(readings: DataFrame, tallies: DataFrame, rows_per_slot: int) -> DataFrame:
-    """An hour's largest tally is that of all its readings."""
-    hours = tallies.where(F.col("size") > rows_per_slot).groupBy(*_HOUR)
-    crowded = measured(hours.agg(F.ceil(F.max("size") / rows_per_slot).alias("parts")))
-    return cut_by_time(readings, crowded, _HOUR, rows_per_slot, "left")
+def _count_series(readings: DataFrame) -> DataFrame:
+    """The size and time span of each series: the readings of one file and name in a slot."""
+    series = readings.groupBy(*_SLOT, *_SERIES).agg(
+        F.count("*").alias("size"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return materialize(series, "series")
+
+
+def _slot_sizes(series: DataFrame) -> DataFrame:
+    return series.groupBy(*_SLOT).agg(F.sum("size").alias("size"))
+
 
+def _cut_crowded_hours(readings: DataFrame, series: DataFrame, rows_per_slot: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with their new parts. Only the hours that were cut are counted again."""
+    hours = _slot_sizes(series).where(F.col("size") > rows_per_slot)
+    crowded = measured(hours.select(*_HOUR, F.ceil(F.col("size") / rows_per_slot).alias("parts")))
+    readings = cut_by_time(readings, crowded, _HOUR, rows_per_slot, "left")
+    recounted = _count_series(sieve(readings, crowded, _HOUR).where(F.isnotnull("parts")))
+    return readings, series.join(crowded, _HOUR, "left_anti").unionByName(recounted)
 
-def _cut_by_order(readings: DataFrame, tallies: DataFrame, rows_per_slot: int, pieces: int) -> DataFrame:
+
+def _cut_by_order(
+    readings: DataFrame, series: DataFrame, rows_per_slot: int, pieces: int
+) -> tuple[DataFrame, DataFrame]:
     """Time cannot divide the readings of a stopped or unreadable clock, so cut by what sorts next."""
     readings = readings.withColumn("sort_key", F.struct("ts", "parameter_name", "parameter_id", "source_file"))
-    overfull = tallies.where(F.col("size") > OVERFULL * rows_per_slot).select(_SLOT)
-    sizes = readings.join(measured(overfull), _SLOT, "left_semi").groupBy(*_SLOT, "sort_key").count()
+    overfull = measured(_slot_sizes(series).where(F.col("size") > OVERFULL * rows_per_slot).select(_SLOT))
+    sizes = sieve(readings, overfull, _HOUR).join(overfull, _SLOT, "left_semi").groupBy(*_SLOT, "sort_key").count()
     earlier = Window.partitionBy(*_SLOT).orderBy("sort_key").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = sizes.select(*_SLOT, "sort_key", F.floor(F.sum("count").over(earlier) / rows_per_slot).alias("piece"))
-    placed = readings.join(measured(cuts), [*_SLOT, "sort_key"], "left")
-    return placed.withColumn("part", F.col("part") * pieces + F.zeroifnull("piece"))
+    piece = F.floor(F.zeroifnull(F.sum("count").over(earlier)) / rows_per_slot)
+    cuts, first_part = measured(sizes.select(*_SLOT, "sort_key", piece.alias("piece"))), F.col("part") * pieces
+    placed = readings.join(cuts, [*_SLOT, "sort_key"], "left").withColumn("part", first_part + F.zeroifnull("piece"))
+    recounted = _count_series(sieve(placed, overfull, _HOUR).where(F.isnotnull("piece")))
+    return placed, series.join(overfull, _SLOT, "left_anti").withColumn("part", first_part).unionByName(recounted)
+
 
+def _with_events(series: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per slot and file: its `series`, and the requested `events` that select it, the empty one included."""
+    asked = ledger.where(F.col("event") != "").join(measured(requests.select("event").distinct()), "event", "left_semi")
+    events = asked.groupBy("source_file").agg(F.collect_set("event").alias("events"))
+    counts = F.collect_list(F.struct("parameter_name", "size", "first_ts", "last_ts")).alias("series")
+    files = series.groupBy(*_SLOT, "source_file").agg(counts).join(splittable(events), "source_file", "left")
+    return materialize(files.withColumn("events", F.array_append(F.coalesce("events", F.array()), "")), "files")
 
-def _tallies(readings: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """Readings per slot for each requested event and each name, and for "any event" and "any name".
+
+def _tallies(files: DataFrame, choices: DataFrame) -> DataFrame:
+    """Readings per slot for each event and name that is asked of its machine, be it "any event" or "any name".
 
     However many files and rows a slot has, a request meets one tally in it per listed name.
     """
-    per_file = readings.groupBy(*_SLOT, "source_file", "parameter_name").agg(
-        F.count("*").alias("size"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    asked = ledger.where(F.col("event") != "").join(requests, "event", "left_semi")
-    events = asked.groupBy("source_file").agg(F.collect_list("event").alias("events"))
     selectable = (
-        per_file.join(splittable(events), "source_file", "left")
-        .withColumn("event", F.explode(F.array_append(F.coalesce("events", F.array()), "")))
+        files.withColumn("event", F.explode("events"))
+        .select(*_SLOT, "event", F.inline("series"))
         .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
     )
-    return materialize(_sum_tallies(selectable), "tallies")
+    return materialize(_sum_tallies(sieve(selectable, choices, [*MACHINE, *_SELECTOR])), "tallies")
 
 
 def _sum_tallies(tallies: DataFrame) -> DataFrame:
@@ -221,34 +251,38 @@ def _in_bounds(at_least: str, at_most: str) -> Column:
     return F.expr(f"(start_time IS NULL OR {at_least} >= start_time) AND (end_time IS NULL OR {at_most} <= end_time)")
 
 
-def _with_sensors(slotted_requests: DataFrame, tallies: DataFrame) -> DataFrame:
-    """One row per wanted name in the slot, so a request for a slow sensor never meets a fast one."""
-    present = tallies.select(*_SLOT, "event", F.explode("choice").alias("parameter_name"))
+def _wanted_series(slotted_requests: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per wanted file and name in the slot, so a request for a slow sensor never meets a fast one."""
     is_listed = F.isnull("sensor_names") | F.array_contains("sensor_names", F.col("parameter_name"))
-    return slotted_requests.join(present, [*_SLOT, "event"]).where(is_listed).drop("sensor_names")
+    return (
+        slotted_requests.join(files, _SLOT)
+        .where(F.array_contains("events", F.col("event")))
+        .select("*", F.inline("series"))
+        .where(is_listed & _in_bounds(at_least="last_ts", at_most="first_ts"))
+        .select("request_id", "row_limit", "start_time", "end_time", *_SLOT, *_SERIES, "size")
+    )
 
 
-def _matching_readings(targets: DataFrame, readings: DataFrame, ledger: DataFrame) -> DataFrame:
-    marks = ledger.select(*LEDGER_KEY, F.lit(True).alias("marked"))
+def _matching_readings(targets: DataFrame, readings: DataFrame) -> DataFrame:
     return (
-        readings.join(targets, [*_SLOT, "parameter_name"])
+        sieve(readings, targets, ["hour", *_SERIES])
+        .join(targets, [*_SLOT, *_SERIES])
         .where(_in_bounds("ts", "ts"))
-        .join(marks, LEDGER_KEY, "left")
-        .where((F.col("event") == "") | F.col("marked"))
         .select("request_id", "row_limit", "hour", "part", *READING_ORDER)
     )
 
 
-def _numbered_whole(matches: DataFrame) -> DataFrame:
+def _numbered_whole(matches: DataFrame, tasks: int) -> DataFrame:
     in_answer = F.row_number().over(Window.partitionBy("request_id").orderBy(*reading_order()))
-    return matches.withColumn("row_no", in_answer.cast("long"))
+    return matches.repartition(tasks, "request_id").withColumn("row_no", in_answer.cast("long"))
 
 
-def _numbered_by_slot(matches: DataFrame) -> DataFrame:
+def _numbered_by_slot(matches: DataFrame, tasks: int) -> DataFrame:
     """Number rows per slot and add the sizes of earlier slots, so no request is sorted in one task."""
     key = ["request_id", "hour", "part"]
     in_slot = F.row_number().over(Window.partitionBy(*key).orderBy(*reading_order()))
-    ranked = materialize(matches.withColumn("place", in_slot).where(F.col("place") <= F.col("row_limit")), "matches")
+    placed = matches.repartition(tasks, *key).withColumn("place", in_slot)
+    ranked = materialize(placed.where(F.col("place") <= F.col("row_limit")), "matches")
     so_far = Window.partitionBy("request_id").orderBy("hour", "part").rowsBetween(Window.unboundedPreceding, 0)
     offsets = ranked.groupBy(*key).count().select(*key, (F.sum("count").over(so_far) - F.col("count")).alias("offset"))
     return ranked.join(offsets, key).withColumn("row_no", F.col("offset") + F.col("place"))

@@ -2,13 +2,20 @@
 
 Adaptive execution splits a hot key only if both sides of the join come straight out of a shuffle.
 A summary grouped by the join key does not: Spark reuses its partitions, and every row of the hot
-key meets in one task. Both helpers prevent that.
+key meets in one task. `splittable` and `measured` prevent that, and `sieve` keeps rows without a
+partner out of the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plantlog.scratch import materialize
 
+# A filter that every executor gets has at most this many rows of numbers, however large the data.
+FILTER_ROWS = 1 << 19
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """`summary` behind a shuffle of its own. For joins in which the other side is cheap to shuffle."""
@@ -22,3 +29,16 @@ def measured(summary: DataFrame) -> DataFrame:
     a large one is shuffled, with hot keys split.
     """
     return materialize(summary, "lookup")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `rows` whose `key` is among the `wanted`, and a few others, without shuffling them.
+
+    Each wanted key sets one bit in a table of bounded size. Both sides need the same key types.
+    """
+    code = F.xxhash64(*key)
+    word, bit = F.pmod(code, F.lit(FILTER_ROWS)), F.shiftrightunsigned(code, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
