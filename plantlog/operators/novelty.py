@@ -1,5 +1,7 @@
 """Comparing a batch with what is already stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,21 +10,23 @@ from plantlog.schemas import READINGS
 
 CELL = ["source_file", "parameter_id", "parameter_name", "unit", "ts"]
 
+Spread = Callable[[DataFrame], DataFrame]
+
 
-def compare_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
+def compare_rows(batch: DataFrame, known: DataFrame, spread: Spread | None = None) -> DataFrame:
     """The distinct rows of both tables, nulls comparing equal, each with whether it is `known`."""
     columns = batch.columns
     both = batch.withColumn("known", F.lit(False)).unionByName(known.select(*columns, F.lit(True).alias("known")))
-    return both.groupBy(*columns).agg(F.max("known").alias("known"))
+    return (spread(both) if spread else both).groupBy(*columns).agg(F.max("known").alias("known"))
 
 
-def unseen_rows(batch: DataFrame, known: DataFrame) -> DataFrame:
+def unseen_rows(batch: DataFrame, known: DataFrame, spread: Spread | None = None) -> DataFrame:
     """The distinct rows of `batch` that `known` lacks.
 
     This is EXCEPT DISTINCT as one aggregation: one shuffle instead of three, and repeated rows are
-    combined before it.
+    combined before it. A `spread` that repartitions by some of the columns takes the place of that shuffle.
     """
-    return compare_rows(batch, known).where(~F.col("known")).drop("known")
+    return compare_rows(batch, known, spread).where(~F.col("known")).drop("known")
 
 
 def files_in(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlog.functions.names import name_fields
+from plantlog.functions.names import machine_and_date, named_start_time
 from plantlog.plans.updates import append_readings, upsert_ledger
-from plantlog.schemas import MACHINE
 from plantlog.scratch import materialize
 from plantlog.sources.store import Store
 
@@ -28,13 +27,16 @@ def import_tables(store: Store, readings: DataFrame, ledger: DataFrame, log_root
     `log_root` is the log folder as that loader spelled it, such as `D:\\plant` or `./data`. It is cut
     off all paths, because ingest knows files by their path within the folder.
     """
-    files = materialize(_describe_files(readings, ledger, log_root), "imported-files")
-    renamed = readings.withColumnRenamed("source_file", "known_as")
-    batch = renamed.withColumn("ts", _wall_time("timestamp")).join(files.where(F.isnotnull("file_date")), "known_as")
-    added = append_readings(store.create(), batch)
+    special = materialize(_special_files(readings, ledger, log_root), "imported-files")
+    batch = (
+        readings.join(special, "source_file", "left")
+        .where(F.coalesce("is_dated", F.isnotnull("source_file")))
+        .withColumns({"ts": _wall_time("timestamp"), "source_file": _log_path(F.col("is_member"), log_root)})
+    )
+    added = append_readings(store.create(), batch.withColumns(machine_and_date(F.col("source_file"))))
 
-    undated = files.where(F.isnull("file_date")).select(
-        "source_file",
+    undated = special.where(~F.col("is_dated")).select(
+        _log_path(F.col("is_member"), log_root).alias("source_file"),
         F.lit(None).cast("string").alias("source_zip"),
         F.lit("name").alias("stage"),
         F.lit("the name states no machine and start time").alias("reason"),
@@ -52,18 +54,17 @@ def import_tables(store: Store, readings: DataFrame, ledger: DataFrame, log_root
     return Imported(added, rejects)
 
 
-def _describe_files(readings: DataFrame, ledger: DataFrame, log_root: str) -> DataFrame:
-    """Names are parsed once per file, not once per reading. Only the ledger knows which are members."""
+def _special_files(readings: DataFrame, ledger: DataFrame, log_root: str) -> DataFrame:
+    """The files that are badly named, and the members whose path would change if taken for a loose file's.
+
+    Only the ledger knows which are members. For all other files the path says everything, so the
+    readings need no shuffle to meet a list of them.
+    """
     members = ledger.where(F.isnotnull("source_zip")).select("source_file", F.lit(True).alias("is_member")).distinct()
     files = readings.select("source_file").distinct().join(members, "source_file", "left")
     path = _log_path(F.col("is_member"), log_root)
-    fields = name_fields(path)
-    return files.select(
-        F.col("source_file").alias("known_as"),
-        path.alias("source_file"),
-        *(fields[name].alias(name) for name in MACHINE),
-        fields["start_time"].cast("date").alias("file_date"),
-    )
+    judged = files.withColumn("is_dated", F.isnotnull(named_start_time(path)))
+    return judged.where(~F.col("is_dated") | (path != _within(F.col("source_file"), log_root)))
 
 
 def _log_path(is_member: Column, log_root: str) -> Column:
@@ -74,7 +75,7 @@ def _log_path(is_member: Column, log_root: str) -> Column:
 
 def _within(path: Column, log_root: str) -> Column:
     lead = PurePosixPath(log_root.replace("\\", "/")).as_posix().rstrip("/") + "/"
-    slashed = F.translate(path, "\\", "/")
+    slashed = F.replace(path, F.lit("\\"), F.lit("/"))
     return F.when(slashed.startswith(lead), F.substr(slashed, F.lit(len(lead) + 1))).otherwise(slashed)
 
 

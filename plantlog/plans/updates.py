@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from plantlog.operators.audits import count_rows
 from plantlog.operators.ledger import apply_marks, files_of_event, settled
-from plantlog.operators.novelty import from_files, unseen_rows
+from plantlog.operators.lookups import sieve
+from plantlog.operators.novelty import unseen_rows
 from plantlog.schemas import MACHINE, READINGS
 from plantlog.scratch import materialize
+from plantlog.session import tasks_to_hold
 from plantlog.sources.store import LEDGER_LAYOUT, READINGS_LAYOUT, Store
 from plantlog.sources.versioned import Placement
 
@@ -56,8 +58,23 @@ def append_readings(store: Store, batch: DataFrame) -> DataFrame:
     """Append the distinct readings of `batch` that the store lacks, and return them as stored."""
     files = materialize(_file_sizes(batch), "file-sizes")
     snapshot, extent = store.readings_table.latest(), Extent.of(files, F.col("count"))
-    known = from_files(extent.clip(snapshot.read(extent.months)), files)
-    return snapshot.append(unseen_rows(batch.select(READINGS.names), known), placement=Placement(extent.folder_by))
+    unseen = clustered_unseen(batch, extent.rows, extent.clip(snapshot.read(extent.months)), files)
+    return snapshot.append(unseen, placement=Placement(extent.folder_by, clustered=True))
+
+
+def clustered_unseen(batch: DataFrame, size: int, stored: DataFrame, files: DataFrame) -> DataFrame:
+    """The distinct readings of `batch`, which has about `size` rows, that are not `stored`, clustered for writing.
+
+    `files` lists every `source_file` that the two may have in common. One shuffle in the store's order
+    serves both to compare and to write. It keeps similar rows together, so they also compress well.
+    """
+    layout, known = READINGS_LAYOUT, sieve(stored, files, ["source_file"])
+    tasks = tasks_to_hold(batch.sparkSession, size + known.count())
+    return unseen_rows(
+        layout.with_period(batch),
+        layout.with_period(known),
+        lambda rows: rows.repartitionByRange(tasks, layout.grain, *layout.sort_by),
+    ).select(READINGS.names)
 
 
 def upsert_ledger(store: Store, marks: DataFrame, months: Collection[int] | None = None) -> None:
