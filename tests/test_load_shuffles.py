@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from plantlog import Store, import_tables
-from plantlog.schemas import LEDGER, READINGS
-from tests.support.builders import at, reading
+from plantlog import PackedLogs, Store, import_tables, ingest
+from plantlog.schemas import LEDGER, LOG_FILES, READINGS
+from tests.support.builders import at, event, reading
 from tests.support.metrics import rows_through
 from tests.support.tables import assert_same_rows, frame
 
@@ -44,3 +44,13 @@ def test_an_import_shuffles_each_reading_once(spark, tmp_path, shuffled_readings
     assert shuffled_readings == [[30]]
     assert_same_rows(store.readings(), rows)
     assert store.rejects().count() == 2
+
+
+def test_a_log_that_is_read_again_meets_its_stored_readings_in_one_shuffle(unhinted, tmp_path, shuffled_readings):
+    for samples in (20, 21):
+        lines = [",P1", ",vib_rms", ",u", *(f"2024-11-21 12:{n:02d}:00,{n}" for n in range(samples))]
+        log = {"file_path": "AB#007211124120000_Vib.csv", "modified_at": at(30)}
+        logs = PackedLogs(frame(unhinted, LOG_FILES, [{**log, "file_bytes": "\n".join(lines).encode()}]))
+        run = ingest(unhinted, logs, ["Vib"], "utf-8", tmp_path, [event("trial", at(0), at(samples))])
+    assert shuffled_readings[-1] == [41]
+    assert [row.value for row in run.added.collect()] == ["20"]
