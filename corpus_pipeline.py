@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from plantlog.llm.corpus import written
 from plantlog.llm.mixing import in_mixed_order
 from plantlog.llm.near_duplicates import without_near_duplicates
-from plantlog.llm.queries import GOOD_SCORE, balanced_schedule, learnt_quality, piece_places, read_table
+from plantlog.llm.queries import (
+    GOOD_SCORE,
+    PASSAGE_BYTES,
+    PASSAGE_WORDS,
+    balanced_schedule,
+    learnt_quality,
+    piece_places,
+    read_table,
+)
 from plantlog.llm.repeats import without_repeats
 
-# A repeat counts as a passage once it reaches either size.
-PASSAGE_BYTES = 250
-PASSAGE_WORDS = 51
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the table `labels` of `sf_dir`."""

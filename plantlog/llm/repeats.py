@@ -40,7 +40,9 @@ _IS_SPACE = np.array([bytes([byte]) in _SPACES for byte in range(256)])
 _WIDE_SPACE = re.compile(b"|".join(space for space in _SPACES if len(space) > 1))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, bucket_size: int = BUCKET_SIZE, passage_size: tuple[int, int] | None = None
+) -> DataFrame:
     """Remove each byte that a string of `min_length` bytes covers which also starts anywhere else.
 
     Returns per document of (doc_id, text): doc_id, n_bytes, spans (the removed runs as start and end,
@@ -48,13 +50,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_size: int = BU
     document too, and none crosses documents. Null and empty texts stay empty. Rows without an id are
     left out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     `bucket_size` bounds the suffixes that are sorted together and has no effect on the result.
+
+    A `passage_size` of (bytes, words) adds `passages`: the runs covered by repeats that reach either
+    size. They show what `without_repeats` would cut at that size, and change no other column.
     """
     texts = written_in_buckets(document_texts(docs), "doc_id", "texts")
-    return (
+    removal = (
         texts.join(_repeated_spans(texts, min_length, bucket_size), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _kept(bytes).alias("kept"))
     )
+    if passage_size is None:
+        return removal
+    length, words = passage_size
+    passages = _repeated_spans(texts, length, bucket_size, words).withColumnRenamed("spans", "passages")
+    return removal.join(passages, "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
 
 
 def without_repeats(docs: DataFrame, min_length: int = 400, min_words: int | None = None) -> DataFrame:

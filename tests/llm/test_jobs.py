@@ -62,12 +62,21 @@ def test_inner_products_equal_their_sql(spark, folder):
 
 
 def test_repeat_digests_equal_brute_force(spark, folder, texts):
+    in_passages = test_repeats.bytes_in_passages(texts.to_dict(), 250, 51)
     assert sorted(queries.repeat_removal(spark, folder).collect()) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), in_passages[doc_id])
         for doc_id, (size, spans, kept) in test_repeats.brute_force(texts.to_dict(), 400).items()
     ]
 
 
+def test_a_passage_too_short_to_be_removed_is_still_reported(spark, tmp_path):
+    passage, shorter = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    rows = [(1, f"one {passage}"), (2, f"{passage} two"), (3, shorter), (4, shorter), (5, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeat_removal(spark, str(tmp_path)).select("doc_id", "n_removed", "n_in_passages")
+    assert sorted(found.collect()) == [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+
+
 def test_near_duplicates_equal_brute_force(spark, folder, texts):
     found = queries.near_duplicate_classes(spark, folder).collect()
     assert sorted(found) == test_near_duplicates.brute_force(texts.to_dict())

@@ -1,6 +1,7 @@
 """Repeat removal and repeat groups against counting every window."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby, product
 from os.path import commonprefix
@@ -31,6 +32,19 @@ def brute_force(texts: dict[int, str], length: int) -> dict[int, tuple]:
     return expected
 
 
+def bytes_in_passages(texts: dict[int, str], length: int, words: int) -> dict[int, int]:
+    places = defaultdict(list)
+    for doc_id, text in texts.items():
+        plain, data = re.sub(r"\s", lambda space: " " * len(space[0].encode()), text).encode(), text.encode()
+        edges = [word.span() for word in re.finditer(rb"[^ ]+", plain)]
+        for (start, _), (_, end) in zip(edges, edges[words - 1 :]):
+            places[data[start:end]].append((doc_id, start, end))
+    spans = {doc_id: runs for doc_id, (_, runs, _) in brute_force(texts, length).items()}
+    for doc_id, start, end in (place for group in places.values() if len(group) > 1 for place in group):
+        spans[doc_id].append((start, end))
+    return {doc_id: len(set().union(*(range(*span) for span in own))) for doc_id, own in spans.items()}
+
+
 def ascii_prose(seed: int, words: int) -> str:
     return prose(seed, words).encode("ascii", "replace").decode()
 
