@@ -61,21 +61,23 @@ def answer_requests(
     """
     requests = _with_defaults(requests)
     readings = _with_hours(_asked_for(readings, requests))
-    series = _count_series(readings)
+    files = _count_files(readings, _events_of_files(ledger, requests))
+    hours = _slot_sizes(files).select(*_HOUR, F.ceil(F.col("size") / rows_per_slot).alias("parts"))
+    crowded = measured(hours.where(F.col("parts") > 1))
     longest_answer = requests.agg(F.max("row_limit")).scalar()
-    largest, longest = _slot_sizes(series).agg(F.max("size")).withColumn("longest", longest_answer).first()
+    crowded_hours, longest = crowded.agg(F.count("*")).withColumn("longest", longest_answer).first()
     most_parts = 1
-    if (largest or 0) > rows_per_slot:
-        readings, series = _cut_crowded_hours(readings, series, rows_per_slot)
-        most_parts, largest = _slot_sizes(series).agg(F.max("part") + 1, F.max("size")).first()
-    if (largest or 0) > OVERFULL * rows_per_slot:
-        pieces = math.ceil(largest / rows_per_slot)
-        readings, series = _cut_by_order(readings, series, rows_per_slot, pieces)
-        most_parts *= pieces
+    if crowded_hours:
+        readings, files, most_parts = _cut_crowded_hours(readings, files, crowded, rows_per_slot)
 
-    choices, files = _with_choices(requests), _with_events(series, ledger, requests)
-    slots = _needed_slots(choices, _tallies(files, choices), most_parts)
-    targets = materialize(_wanted_series(requests.join(slots.drop(*MACHINE), "request_id"), files), "targets")
+    choices = _with_choices(requests)
+    tallies = _tallies(files, choices)
+    slots = _needed_hours(choices, tallies)
+    if most_parts > 1:
+        busy = _needed_parts(slots.join(crowded, list(MACHINE), "left_semi"), choices, tallies, most_parts)
+        slots = slots.join(crowded, list(MACHINE), "left_anti").unionByName(busy)
+    slotted = requests.join(slots.drop(*MACHINE), "request_id")
+    targets = materialize(_wanted_series(slotted, sieve(files, slots, _SLOT)), "targets")
 
     matches = _matching_readings(targets, readings)
     tasks = tasks_to_hold(readings.sparkSession, targets.agg(F.sum("size")).first()[0] or 0)
@@ -148,89 +150,127 @@ def _with_choices(requests: DataFrame) -> DataFrame:
 
 def _with_hours(readings: DataFrame) -> DataFrame:
     hour = F.coalesce(slot_number(F.col("ts"), HOUR), F.lit(_UNTIMED))
-    return readings.withColumns({"hour": hour, "part": F.lit(0).cast("long")})
+    return readings.withColumns({"hour": hour, "part": _uncut()})
+
+
+def _week() -> Column:
+    return F.floor(F.col("hour") / HOURS_PER_WEEK)
 
 
-def _count_series(readings: DataFrame) -> DataFrame:
-    """The size and time span of each series: the readings of one file and name in a slot."""
+def _uncut() -> Column:
+    """The only `part` of a period that is not cut."""
+    return F.lit(0).cast("long")
+
+
+def _events_of_files(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requested `events` of each file that has any, and the empty one, which selects every file."""
+    asked = ledger.where(F.col("event") != "").join(measured(requests.select("event").distinct()), "event", "left_semi")
+    return asked.groupBy("source_file").agg(F.array_append(F.collect_set("event"), "").alias("events"))
+
+
+def _count_files(readings: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per slot and file: its `events`, and in `series` the size and time span of each name's readings."""
     series = readings.groupBy(*_SLOT, *_SERIES).agg(
         F.count("*").alias("size"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return materialize(series, "series")
+    counts = F.collect_list(F.struct("parameter_name", "size", "first_ts", "last_ts")).alias("series")
+    files = _in_blocks(series).groupBy("block", *_SLOT, "source_file").agg(F.sum("size").alias("readings"), counts)
+    files = files.drop("block").join(splittable(events), "source_file", "left")
+    return materialize(files.withColumn("events", F.coalesce("events", F.array(F.lit("")))), "files")
+
+
+def _in_blocks(counts: DataFrame) -> DataFrame:
+    """`counts` shuffled by a `block` of neighbouring slots. In order, they compress far better than scattered."""
+    block = F.xxhash64(*MACHINE, _week(), F.floor(F.col("part") / ZOOM))
+    return counts.sortWithinPartitions(*_SLOT, "source_file").withColumn("block", block).repartition("block")
+
 
+def _slot_sizes(files: DataFrame) -> DataFrame:
+    return files.groupBy(*_SLOT).agg(F.sum("readings").alias("size"))
 
-def _slot_sizes(series: DataFrame) -> DataFrame:
-    return series.groupBy(*_SLOT).agg(F.sum("size").alias("size"))
 
+def _cut_crowded_hours(
+    readings: DataFrame, files: DataFrame, crowded: DataFrame, rows_per_slot: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both tables with their new parts, and the most parts that an hour may have.
 
-def _cut_crowded_hours(readings: DataFrame, series: DataFrame, rows_per_slot: int) -> tuple[DataFrame, DataFrame]:
-    """Both tables with their new parts. Only the hours that were cut are counted again."""
-    hours = _slot_sizes(series).where(F.col("size") > rows_per_slot)
-    crowded = measured(hours.select(*_HOUR, F.ceil(F.col("size") / rows_per_slot).alias("parts")))
-    readings = cut_by_time(readings, crowded, _HOUR, rows_per_slot, "left")
-    recounted = _count_series(sieve(readings, crowded, _HOUR).where(F.isnotnull("parts")))
-    return readings, series.join(crowded, _HOUR, "left_anti").unionByName(recounted)
+    Only the readings of `crowded` hours are joined to the cuts and counted again.
+    """
+    events = files.join(crowded, _HOUR, "left_semi").select("source_file", "events").dropDuplicates(["source_file"])
+    cut = cut_by_time(sieve(readings, crowded, _HOUR), crowded, _HOUR, rows_per_slot, "left")
+    recounted = _count_files(cut.where(F.isnotnull("parts")), events)
+    last_part, largest = _slot_sizes(recounted).agg(F.zeroifnull(F.max("part")), F.zeroifnull(F.max("size"))).first()
+    pieces = 1
+    if largest > OVERFULL * rows_per_slot:
+        pieces = math.ceil(largest / rows_per_slot)
+        cut = _cut_by_order(cut, recounted, rows_per_slot, pieces)
+        recounted = _count_files(cut.where(F.isnotnull("parts")), events)
+    return (
+        sieve(readings, crowded, _HOUR, "left_anti").unionByName(cut.select(readings.columns)),
+        files.join(crowded, _HOUR, "left_anti").unionByName(recounted),
+        (last_part + 1) * pieces,
+    )
 
 
-def _cut_by_order(
-    readings: DataFrame, series: DataFrame, rows_per_slot: int, pieces: int
-) -> tuple[DataFrame, DataFrame]:
+def _cut_by_order(readings: DataFrame, files: DataFrame, rows_per_slot: int, pieces: int) -> DataFrame:
     """Time cannot divide the readings of a stopped or unreadable clock, so cut by what sorts next."""
     readings = readings.withColumn("sort_key", F.struct("ts", "parameter_name", "parameter_id", "source_file"))
-    overfull = measured(_slot_sizes(series).where(F.col("size") > OVERFULL * rows_per_slot).select(_SLOT))
+    overfull = measured(_slot_sizes(files).where(F.col("size") > OVERFULL * rows_per_slot).select(_SLOT))
     sizes = sieve(readings, overfull, _HOUR).join(overfull, _SLOT, "left_semi").groupBy(*_SLOT, "sort_key").count()
     earlier = Window.partitionBy(*_SLOT).orderBy("sort_key").rowsBetween(Window.unboundedPreceding, -1)
     piece = F.floor(F.zeroifnull(F.sum("count").over(earlier)) / rows_per_slot)
     cuts, first_part = measured(sizes.select(*_SLOT, "sort_key", piece.alias("piece"))), F.col("part") * pieces
-    placed = readings.join(cuts, [*_SLOT, "sort_key"], "left").withColumn("part", first_part + F.zeroifnull("piece"))
-    recounted = _count_series(sieve(placed, overfull, _HOUR).where(F.isnotnull("piece")))
-    return placed, series.join(overfull, _SLOT, "left_anti").withColumn("part", first_part).unionByName(recounted)
-
-
-def _with_events(series: DataFrame, ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per slot and file: its `series`, and the requested `events` that select it, the empty one included."""
-    asked = ledger.where(F.col("event") != "").join(measured(requests.select("event").distinct()), "event", "left_semi")
-    events = asked.groupBy("source_file").agg(F.collect_set("event").alias("events"))
-    counts = F.collect_list(F.struct("parameter_name", "size", "first_ts", "last_ts")).alias("series")
-    files = series.groupBy(*_SLOT, "source_file").agg(counts).join(splittable(events), "source_file", "left")
-    return materialize(files.withColumn("events", F.array_append(F.coalesce("events", F.array()), "")), "files")
+    return readings.join(cuts, [*_SLOT, "sort_key"], "left").withColumn("part", first_part + F.zeroifnull("piece"))
 
 
 def _tallies(files: DataFrame, choices: DataFrame) -> DataFrame:
     """Readings per slot for each event and name that is asked of its machine, be it "any event" or "any name".
 
-    However many files and rows a slot has, a request meets one tally in it per listed name.
+    However many files and rows a slot has, a request meets one tally in it per listed name. The files are
+    shuffled before they are multiplied by their events and names.
     """
     selectable = (
-        files.withColumn("event", F.explode("events"))
-        .select(*_SLOT, "event", F.inline("series"))
+        _in_blocks(files)
+        .withColumn("event", F.explode("events"))
+        .select("block", *_SLOT, "event", F.inline("series"))
         .withColumn("choice", F.explode(F.array(F.array("parameter_name"), F.array())))
     )
-    return materialize(_sum_tallies(sieve(selectable, choices, [*MACHINE, *_SELECTOR])), "tallies")
+    asked = sieve(selectable, choices, [*MACHINE, *_SELECTOR])
+    return materialize(_sum_tallies(asked, "block").drop("block"), "tallies")
 
 
-def _sum_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_SLOT, *_SELECTOR).agg(
+def _sum_tallies(tallies: DataFrame, *within: str) -> DataFrame:
+    return tallies.groupBy(*within, *_SLOT, *_SELECTOR).agg(
         F.sum("size").alias("size"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
 
 
-def _needed_slots(choices: DataFrame, tallies: DataFrame, most_parts: int) -> DataFrame:
-    """Each request's slots with readings, up to the one in which it is certain to reach its limit.
+def _needed_hours(choices: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each request's hours with readings, up to the one in which it is certain to reach its limit.
 
-    The search runs on weeks before hours, and where hours were cut, on groups of `ZOOM` slots before
-    single ones. So a request meets neither every hour of its machine nor every slot of a busy hour.
+    The search runs on weeks first, so a request does not meet every hour of its machine.
     """
-    if most_parts > 1:
-        group = F.floor(F.col("part") / ZOOM)
-        wider = _needed_slots(choices, _sum_tallies(tallies.withColumn("part", group)), math.ceil(most_parts / ZOOM))
-        groups = wider.select("request_id", "hour", F.col("part").alias("group"))
-    else:
-        group = F.floor(F.col("hour") / HOURS_PER_WEEK)
-        weeks = _sum_tallies(tallies.withColumn("hour", group))
-        groups = _up_to_limit(choices.join(weeks, [*MACHINE, *_SELECTOR])).selectExpr("request_id", "hour AS group")
-    key = [*MACHINE, *_SELECTOR, *groups.columns[1:]]
-    return _up_to_limit(choices.join(groups, "request_id").join(tallies.withColumn("group", group), key))
+    hours = tallies.withColumn("part", _uncut())
+    weeks = _up_to_limit(choices.join(_sum_tallies(hours.withColumn("hour", _week())), [*MACHINE, *_SELECTOR]))
+    needed = measured(weeks).selectExpr("request_id", "hour AS group")
+    return _narrowed(needed, choices, hours.withColumn("group", _week()))
+
+
+def _needed_parts(hours: DataFrame, choices: DataFrame, tallies: DataFrame, most_parts: int) -> DataFrame:
+    """The slots needed within `hours`. Groups of `ZOOM` go first, so no request meets every slot of a busy hour."""
+    if most_parts == 1:
+        return hours
+    group = F.floor(F.col("part") / ZOOM)
+    wider = _needed_parts(hours, choices, tallies.withColumn("part", group), math.ceil(most_parts / ZOOM))
+    needed = wider.selectExpr("request_id", "hour", "part AS group")
+    return _narrowed(needed, choices, tallies.withColumn("group", group))
+
+
+def _narrowed(groups: DataFrame, choices: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One step of the search. Only the tallies whose `group` some request still needs are shuffled, and once."""
+    wanted, key = choices.join(groups, "request_id"), [*MACHINE, *_SELECTOR, *groups.columns[1:]]
+    finer = _sum_tallies(sieve(tallies, wanted, key).repartition(*key), "group")
+    return measured(_up_to_limit(wanted.join(finer, key)))
 
 
 def _up_to_limit(met: DataFrame) -> DataFrame:
@@ -265,7 +305,7 @@ def _wanted_series(slotted_requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def _matching_readings(targets: DataFrame, readings: DataFrame) -> DataFrame:
     return (
-        sieve(readings, targets, ["hour", *_SERIES])
+        sieve(readings, targets, ["hour", "part", *_SERIES])
         .join(targets, [*_SLOT, *_SERIES])
         .where(_in_bounds("ts", "ts"))
         .select("request_id", "row_limit", "hour", "part", *READING_ORDER)

@@ -31,14 +31,15 @@ def measured(summary: DataFrame) -> DataFrame:
     return materialize(summary, "lookup")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
     """All `rows` whose `key` is among the `wanted`, and a few others, without shuffling them.
 
     Each wanted key sets one bit in a table of bounded size. Both sides need the same key types.
+    With `how` set to `left_anti`, exactly the remaining rows are returned.
     """
     code = F.xxhash64(*key)
     word, bit = F.pmod(code, F.lit(FILTER_ROWS)), F.shiftrightunsigned(code, 58).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
     is_set = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)

@@ -23,3 +23,22 @@ def test_only_what_is_asked_for_is_tallied_and_shuffled(unhinted, monkeypatch):
     assert rows_through(answer, "Exchange", "shuffleRecordsWritten", carrying="value#") == [3, 3]
     assert sorted((row.row_no, row.value_numeric) for row in answer.collect()) == [(1, 1), (2, 3), (3, 5)]
     assert written["tallies"].count() == 100
+
+
+def _quiet_and_busy(spark):
+    """A request for all 40 readings of a quiet machine, and one for the first 3 of the 200 in another's hour."""
+    quiet = [reading(at(60 * n), n, machine="8") for n in range(40)]
+    busy = [reading(at(n / 10), n) for n in range(200)]
+    requests = [{**quiet[0], "request_id": 1}, {**busy[0], "request_id": 2, "row_limit": 3}]
+    inputs = zip((EXTRACT_REQUESTS, READINGS, LEDGER), (requests, quiet + busy, []))
+    return batch_extract.answer_requests(*(frame(spark, *table) for table in inputs), rows_per_slot=10)
+
+
+def test_cutting_a_busy_hour_moves_nothing_of_other_machines(unhinted, monkeypatch):
+    met, up_to_limit = [], batch_extract._up_to_limit
+    monkeypatch.setattr(batch_extract, "_up_to_limit", lambda tallies: met.append(tallies) or up_to_limit(tallies))
+    answer = _quiet_and_busy(unhinted)
+    assert sorted(rows_through(answer, "Exchange", "shuffleRecordsWritten", carrying="value#")) == [50, 50, 200]
+    assert met[-1].select("machine_no").distinct().collect() == [("007",)]
+    expected = [(request_id, n + 1, n) for request_id, size in ((1, 40), (2, 3)) for n in range(size)]
+    assert sorted((row.request_id, row.row_no, row.value_numeric) for row in answer.collect()) == expected
