@@ -49,6 +49,7 @@ _HOUR = [*MACHINE, "hour"]
 _SLOT = [*_HOUR, "part"]
 _SELECTOR = ["event", "choice"]
 _SERIES = ["source_file", "parameter_name"]
+_PIECE = ["request_id", "piece"]
 
 
 def answer_requests(
@@ -95,22 +96,45 @@ def answer_metadata(answers: DataFrame) -> DataFrame:
 
 def answer_clashes(answers: DataFrame) -> DataFrame:
     """For each answer that cannot be pivoted, the first `ts` and `parameter_name` that it has twice."""
-    repeated = answers.groupBy("request_id", "ts", "parameter_name").count().where(F.col("count") > 1)
+    answers, tasks = _with_pieces(answers)
+    cells = answers.repartition(tasks, *_PIECE).groupBy(*_PIECE, "ts", "parameter_name").count()
+    repeated = cells.where(F.col("count") > 1)
     first = repeated.groupBy("request_id").agg(F.min(F.struct("ts", "parameter_name")).alias("cell"))
     return first.select("request_id", "cell.*")
 
 
-def pivot_answers(answers: DataFrame) -> DataFrame:
-    """Answers without clashes as one row per request and time.
+def pivot_answers(answers: DataFrame, clashes: DataFrame | None = None) -> DataFrame:
+    """Answers as one row per request and time. The requests in `clashes` are left out; any other clash is an error.
 
     Requests differ in their columns, so these are the parallel arrays `sensor_names` and `sensor_values`.
+    The readings are shuffled once: the names are brought to each piece of an answer.
     """
-    names = answers.groupBy("request_id").agg(F.sort_array(F.collect_set("parameter_name")).alias("sensor_names"))
-    cells = F.map_from_entries(F.collect_list(F.struct("parameter_name", "value_numeric")))
-    rows = answers.groupBy("request_id", "ts").agg(cells.alias("cells"))
-    values = F.transform("sensor_names", lambda name: F.try_element_at("cells", name))
-    named = rows.join(splittable(names), "request_id")
-    return named.select("request_id", "ts", "sensor_names", values.alias("sensor_values"))
+    answers, tasks = _with_pieces(answers)
+    names = (
+        answers.select(*_PIECE, "parameter_name")
+        .distinct()
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_set("parameter_name")).alias("sensor_names"), F.collect_set("piece").alias("piece"))
+    )
+    if clashes is not None:
+        names = names.join(clashes, "request_id", "left_anti")
+    cells = F.collect_list(F.struct("parameter_name", "value_numeric")).alias("cells")
+    rows = answers.repartition(tasks, *_PIECE).groupBy(*_PIECE, "ts").agg(cells)
+    named = rows.join(names.withColumn("piece", F.explode("piece")), _PIECE)
+    # The outer `transform` builds a row's map once, and not again for every name.
+    values = F.transform(
+        F.array(F.map_from_entries("cells")),
+        lambda by_name: F.transform("sensor_names", lambda name: F.try_element_at(by_name, name)),
+    )
+    return named.select("request_id", "ts", "sensor_names", values[0].alias("sensor_values"))
+
+
+def _with_pieces(answers: DataFrame) -> tuple[DataFrame, int]:
+    """`answers` with a `piece` that deals out the times of a long one, and the number of tasks that hold them all."""
+    sizes = answers.groupBy("request_id").count()
+    rows, longest = sizes.agg(F.sum("count"), F.max("count")).first()
+    piece = F.pmod(F.xxhash64("ts"), F.lit(math.ceil((longest or 1) / ROWS_PER_SORT)))
+    return answers.withColumn("piece", piece), tasks_to_hold(answers.sparkSession, rows or 0)
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def deliver_requests(requests: DataFrame, readings: DataFrame, ledger: DataFrame
     """
     answers = materialize(batch_extract.answer_requests(requests, readings, ledger), "answers")
     clashes = write_table(batch_extract.answer_clashes(answers), f"{output}/quarantine")
-    wide = batch_extract.pivot_answers(answers.join(clashes, "request_id", "left_anti"))
+    wide = batch_extract.pivot_answers(answers, clashes)
     return write_table(wide.sortWithinPartitions("request_id", "ts"), f"{output}/wide")
 
 
